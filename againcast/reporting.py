@@ -1,0 +1,32 @@
+"""What jobs tell their caller: a few figures, logged and returned."""
+
+import logging
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from againcast.sources.tables import Table
+
+Report = dict[str, Any]
+
+log = logging.getLogger("againcast")
+
+
+def report(job: str, **figures: Any) -> Report:
+    log.info("%s: %s", job, figures)
+    return figures
+
+
+def replace_table(rows: DataFrame, location: str, **aggregates: Column) -> Report:
+    """Replace the table; return its ``rows`` and the aggregates, measured during the write."""
+    observation = Observation()
+    named = [column.alias(name) for name, column in aggregates.items()]
+    observed = rows.observe(observation, F.expr("count(1) AS rows"), *named)
+    Table(rows.sparkSession, location).replace(observed)
+    return observation.get
+
+
+def as_records(summary: DataFrame) -> list[dict[str, Any]]:
+    """A summary whose size does not grow with the data, as plain dictionaries."""
+    return [row.asDict() for row in summary.collect()]
