@@ -14,13 +14,13 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from againcast.functions.times import naive_utc
+from againcast.jobs import job, replace_table
 from againcast.model import inputs, training
 from againcast.model import queries as model_queries
 from againcast.plans import entities, event_reports, ingest, sketches, synthesis, training_sets
 from againcast.plans import queries as plan_queries
-from againcast.reporting import replace_table
-from againcast.serving import queries as serving_queries
 from againcast.serving import scoring
+from againcast.serving import queries as serving_queries
 from againcast.sources.scratch import scratch_scope
 from againcast.store import cache, offline, online, point_in_time
 from againcast.store import queries as store_queries
@@ -30,6 +30,7 @@ from againcast.streaming import queries as streaming_queries
 
 JOBS = (
     ingest.import_history,
+    ingest.export_history,
     ingest.publish_events,
     ingest.merge_topic,
     event_reports.describe_log,
@@ -38,6 +39,8 @@ JOBS = (
     sketches.add_reach_sketches,
     training_sets.build_training_set,
     training_sets.refresh_training_set,
+    training_sets.export_training_set,
+    training_sets.import_training_set,
     point_in_time.build_training_set_from_view,
     offline.prepare_view_source,
     offline.build_user_view,
@@ -58,6 +61,7 @@ JOBS = (
     scoring.validate_requests,
     scoring.score_from_cache,
     scoring.score_from_view,
+    scoring.score_from_history,
     scoring.score_purchased_pairs,
     topic_ingest.ingest_topic,
     topic_ingest.keep_daily_totals,

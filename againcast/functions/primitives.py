@@ -1,6 +1,6 @@
 """Aggregates and calendar transforms that a caller chooses by name."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from againcast.functions.measures import Measure
+from againcast.validation import require_known
 
 AGGREGATES = ("count", "max", "mean", "min", "sum")
 
@@ -60,10 +61,3 @@ class Aggregation:
 
     def columns(self) -> list[Column]:
         return [F.expr(f"{formula} AS {name}") for name, formula in self.formulas.items()]
-
-
-def require_known(names: Iterable[str], known: Iterable[str], what: str) -> None:
-    known = list(known)
-    for name in names:
-        if name not in known:
-            raise ValueError(f"Unknown {what} {name!r}; choose from {', '.join(known)}")

@@ -38,7 +38,7 @@ def in_micros(span: timedelta) -> int:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.expr("interval 1 microsecond"))
 
 
 def epoch_micros(time: Column) -> Column:

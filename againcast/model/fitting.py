@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,6 +24,8 @@ from againcast.sources.scratch import scratch_path
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+MAX_CONCURRENT_FITS = 5
+
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -110,5 +113,8 @@ def side_by_side[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run independent fits as concurrent Spark jobs; one alone idles the cluster between levels."""
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(work), items))
+    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
+        return [fit.result() for fit in started]

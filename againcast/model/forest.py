@@ -85,9 +85,7 @@ class Forest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``probability`` and the ``model_version``."""
-        return rows.withColumns(
-            {"probability": self.probability(rows), "model_version": F.lit(self.version)}
-        )
+        return rows.withColumns({"probability": self.probability(rows), "model_version": F.lit(self.version)})
 
     @cached_property
     def _depth(self) -> int:

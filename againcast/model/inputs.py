@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.scores import finite, finite_or_zero
+from againcast.jobs import Report, job, log, replace_table
 from againcast.operators.encoding import text_codes, text_columns, with_codes
-from againcast.reporting import Report, replace_table, report
 from againcast.schemas import LABEL, PAIR
-from againcast.sources.tables import read_table, require_columns
+from againcast.sources.scratch import stage
+from againcast.sources.tables import read_table
+from againcast.validation import require_columns
 
 IDENTIFIERS = ("row_id", *PAIR, "cutoff_time")
 
@@ -22,10 +24,14 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 
 def read_examples(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a training table that are labelled 0 or 1."""
+    """The rows of a training table that are labelled 0 or 1, with text inputs as sorted codes."""
     rows = read_table(spark, location)
     require_columns(rows, [LABEL, *example_keys(rows)], location)
-    return labelled(rows)
+    examples = labelled(rows)
+    if texts := [name for name in text_columns(examples) if name not in IDENTIFIERS]:
+        log.warning("The text inputs %s are replaced by codes; rows to score need the same codes", texts)
+        return stage(with_codes(examples, stage(text_codes(examples.select(*texts))), texts))
+    return examples
 
 
 def example_keys(examples: DataFrame) -> list[str]:
@@ -98,13 +104,13 @@ def feature_summary(examples: DataFrame) -> DataFrame:
     )
 
 
+@job
 def encode_text_columns(spark: SparkSession, table: str, output: str, codes: str) -> Report:
     """Write the table with dense sorted codes in place of its texts, and the code book."""
     rows = read_table(spark, table)
     distinct_texts = replace_table(text_codes(rows), codes)["rows"]
     encoded = with_codes(rows, read_table(spark, codes), text_columns(rows))
-    return report(
-        "encode_text_columns",
+    return Report(
         **replace_table(encoded, output),
         columns=text_columns(rows),
         distinct_texts=distinct_texts,

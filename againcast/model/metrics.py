@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from againcast.functions.measures import Measure
 from againcast.functions.scores import decision, is_probability
+from againcast.jobs import Report, as_records
 from againcast.model.inputs import labelled
 from againcast.operators.ranges import Ranges
 from againcast.operators.running import running
-from againcast.reporting import Report, as_records
 from againcast.schemas import LABEL
 
 # A label's scores are summarised by this many quantiles, each off by at most 1 / accuracy in rank.
@@ -28,9 +28,7 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 def confusion_matrix(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Four rows per group: the count of every actual and predicted label, empty cells included."""
     cells = ", ".join(f"{actual}, {predicted}, n{actual}{predicted}" for actual, predicted in _CELLS)
-    return _cell_counts(scores, by).selectExpr(
-        *by, f"stack(4, {cells}) AS (actual, predicted, row_count)"
-    )
+    return _cell_counts(scores, by).selectExpr(*by, f"stack(4, {cells}) AS (actual, predicted, row_count)")
 
 
 def classification_report(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

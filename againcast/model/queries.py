@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from againcast.jobs import log
 from againcast.model import inputs, metrics, training
 from againcast.model.registry import load_model
 from againcast.model.splits import grouped_split
-from againcast.reporting import report
 from againcast.schemas import LABEL
 from againcast.sources.dataset import Dataset
 from againcast.sources.scratch import scratch_path
@@ -29,7 +29,7 @@ def string_column_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_matrix_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training file as clean, ordered model inputs with labels."""
     examples = _examples(spark, data_dir)
-    report("training_matrix_prepare", feature_names=inputs.input_names(examples))
+    log.info("The inputs, in order: %s", inputs.input_names(examples))
     return inputs.training_matrix(examples)
 
 

@@ -33,9 +33,7 @@ def stratified_split(
     return shuffled.select(*examples.columns, _split_name(is_test))
 
 
-def grouped_split(
-    rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
+def grouped_split(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split_name``, drawn once per key, so that no key is on both sides."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_HASH_BUCKETS))
     return rows.select("*", _split_name(bucket < test_share * _HASH_BUCKETS))
@@ -48,9 +46,7 @@ def stratified_folds(examples: DataFrame, order: Sequence[str], folds: int) -> D
     counts = class_counts(examples)
     size = f"IF({LABEL} = 1, {counts.get(1, 1)}L, {counts.get(0, 1)}L)"
     in_order = numbered(examples, Ranges.of(examples, [LABEL], order), "_number")
-    return in_order.selectExpr(
-        *examples.columns, f"int({folds} * (_number - 1) div {size} + 1) AS fold_no"
-    )
+    return in_order.selectExpr(*examples.columns, f"int({folds} * (_number - 1) div {size} + 1) AS fold_no")
 
 
 def _split_name(is_test: Column) -> Column:

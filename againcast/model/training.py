@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from againcast.functions.scores import decision
 from againcast.functions.times import at, utc_now
+from againcast.jobs import Report, job, log, replace_table
 from againcast.model import metrics
 from againcast.model.fitting import FittedForest, ForestSettings, fit_forest, side_by_side
 from againcast.model.forest import Forest
@@ -19,7 +20,6 @@ from againcast.model.splits import IS_TEST, IS_TRAIN, stratified_folds, stratifi
 from againcast.plans.history_features import with_features
 from againcast.plans.labels import HORIZON, labelled_first_purchases
 from againcast.plans.training_sets import build_training_set
-from againcast.reporting import Report, replace_table, report
 from againcast.schemas import FEATURES, HABIT_FEATURES, LABEL
 from againcast.sources.events import read_events
 from againcast.sources.scratch import stage
@@ -28,6 +28,7 @@ from againcast.sources.tables import read_table
 _DEFAULT = ForestSettings()
 
 
+@job
 def train_model(
     spark: SparkSession,
     training: str,
@@ -38,8 +39,7 @@ def train_model(
     """Fit the forest on a whole training table and save it under its training time."""
     examples = read_examples(spark, training)
     fitted = fit_forest(examples, input_names(examples), settings)
-    return report(
-        "train_model",
+    return Report(
         model_version=save_model(fitted, registry, trained_at or utc_now()),
         rows=sum(fitted.class_counts.values()),
         features=len(fitted.feature_names),
@@ -48,6 +48,7 @@ def train_model(
     )
 
 
+@job
 def evaluate_holdout(
     spark: SparkSession, training: str, scores: str, settings: ForestSettings = _DEFAULT
 ) -> Report:
@@ -57,9 +58,10 @@ def evaluate_holdout(
     fitted = fit_forest(split.where(IS_TRAIN), input_names(examples), settings)
     scored = _score_test_rows(split, {"probability": fitted.forest})
     replace_table(scored.withColumn("predicted", decision(F.col("probability"))), scores)
-    return report("evaluate_holdout", **metrics.evaluation(read_table(spark, scores)))
+    return metrics.evaluation(read_table(spark, scores))
 
 
+@job
 def cross_validate(
     spark: SparkSession,
     training: str,
@@ -80,8 +82,7 @@ def cross_validate(
     replace_table(scored.select(*keys, LABEL, "fold_no", "probability"), scores)
     areas = _areas(read_table(spark, scores), "fold_no")
     known = [area for area in areas.values() if area is not None]
-    return report(
-        "cross_validate",
+    return Report(
         fold_auc=areas,
         mean_auc=fmean(known) if known else None,
         auc_spread=2 * pstdev(known) if known else None,
@@ -91,12 +92,13 @@ def cross_validate(
 def feature_importance(examples: DataFrame, settings: ForestSettings = _DEFAULT) -> DataFrame:
     """The features ranked by how much a forest fitted on the examples relies on them."""
     ranking = fit_forest(examples, input_names(examples), settings).importances()
-    report("feature_importance", most_important=ranking[:10])
+    log.info("The most important features: %s", ranking[:10])
     rows = [(name, share, rank) for rank, (name, share) in enumerate(ranking, start=1)]
     layout = "feature_name string, importance double, importance_rank int"
     return examples.sparkSession.createDataFrame(rows, layout)
 
 
+@job
 def retrain(
     spark: SparkSession,
     events: str,
@@ -110,14 +112,14 @@ def retrain(
 
     The model is saved last and in one step, so a stopped run can simply be repeated.
     """
-    return report(
-        "retrain",
+    return Report(
         training_set=build_training_set(spark, events, training),
         holdout=evaluate_holdout(spark, training, scores, settings),
         model=train_model(spark, training, registry, trained_at, settings),
     )
 
 
+@job
 def walk_forward(
     spark: SparkSession,
     training: str,
@@ -153,13 +155,13 @@ def walk_forward(
     versions = [save_model(m, registry, start) for m, start in zip(models, starts) if m]
     replace_table(reduce(DataFrame.union, scored), scores)
     areas = _areas(read_table(spark, scores), "test_month")
-    return report(
-        "walk_forward",
+    return Report(
         model_versions=versions,
         monthly_auc={month.isoformat(): area for month, area in areas.items()},
     )
 
 
+@job
 def try_habit_features(
     spark: SparkSession,
     events: str,
@@ -183,8 +185,7 @@ def try_habit_features(
     replace_table(_score_test_rows(split, forests), scores)
     by_model = read_table(spark, scores).unpivot(LABEL, list(forests), "model", "probability")
     areas = _areas(by_model, "model")
-    return report(
-        "try_habit_features",
+    return Report(
         base_auc=areas.get("base_probability"),
         extended_auc=areas.get("extended_probability"),
         model_version=save_model(fitted, registry, trained_at or utc_now()),

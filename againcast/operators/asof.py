@@ -6,7 +6,7 @@ totals at its place in it, which takes one shuffle and one row of work per input
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
 
@@ -18,29 +18,31 @@ from againcast.functions.times import span_number
 from againcast.operators.ranges import Ranges
 from againcast.operators.running import running
 
-# Within an instant, probes sort by a 32-bit hash, so a crowd of them can be cut into ranges.
-# History rows sort before or after them all.
+# Within an instant, rows sort by a 32-bit hash, so that a crowd of them can be cut into ranges.
+# These offsets put the history rows before or after all probes.
 _BEFORE_PROBES = -(2**32)
 _AFTER_PROBES = 2**32
 
 
 @dataclass(frozen=True)
 class History:
-    """Timed rows and what to measure over those behind (or ``ahead`` of) a probe.
+    """Timed rows, and what to measure over those ``behind`` a probe and those ``ahead`` of it.
 
-    ``ties`` says whether rows at the probe's own instant count.
+    Rows at the probe's own instant are behind it, unless ``ties_behind`` is false.
     """
 
     rows: DataFrame
     time: Column
-    measures: Sequence[Measure]
-    ties: bool = True
-    ahead: bool = False
+    behind: Sequence[Measure] = ()
+    ahead: Sequence[Measure] = ()
+    ties_behind: bool = True
 
+    @property
+    def measures(self) -> list[Measure]:
+        return [*self.behind, *self.ahead]
 
-def aggregate_as_of(
-    probes: DataFrame, keys: Sequence[str], time: str, *histories: History
-) -> DataFrame:
+
+def aggregate_as_of(probes: DataFrame, keys: Sequence[str], time: str, *histories: History) -> DataFrame:
     """Every probe row with the measures over its key's history, null where no row counts.
 
     Null keys and null times match nothing. The inputs are scanned more than once to find hot
@@ -67,8 +69,8 @@ def aggregate_as_of(
     totals = running(
         merged,
         ranges,
-        behind=[m.over_partials() for h in histories if not h.ahead for m in h.measures],
-        ahead=[m.over_partials() for h in histories if h.ahead for m in h.measures],
+        behind=[measure.over_partials() for history in histories for measure in history.behind],
+        ahead=[measure.over_partials() for history in histories for measure in history.ahead],
     )
     return totals.where("_probe IS NOT NULL").selectExpr(
         *[name if name in identity else f"_probe.`{name}`" for name in probes.columns],
@@ -79,43 +81,42 @@ def aggregate_as_of(
 def aggregate_trailing(
     probes: DataFrame, keys: Sequence[str], time: str, history: History, span: timedelta
 ) -> DataFrame:
-    """Like ``aggregate_as_of``, over history that is at most ``span`` older than the probe.
+    """Each distinct probe with the measures over history that is at most ``span`` behind it.
 
     A minimum cannot be un-counted when a row leaves the window. But with time cut into blocks of
     one span, any window is the start of one block plus the end of the block before, and both are
-    running totals: the first looking back, the second looking ahead at when rows expire.
+    running totals. So a probe looks twice: back from the window's end, and ahead from its start.
     """
-    block = span_number(history.time, span)
-    this_block = History(
-        history.rows.withColumn("_block", block),
-        history.time,
-        [measure.renamed(f"_new_{measure.name}") for measure in history.measures],
-        ties=history.ties,
+    older = [measure.renamed(f"_older_{measure.name}") for measure in history.behind]
+    in_blocks = history.rows.withColumn("_block", span_number(history.time, span))
+    steps_back = F.col("_steps_back")
+    looks = probes.withColumn("_steps_back", F.explode(F.lit([0, 1]))).withColumns(
+        {
+            "_block": span_number(F.col(time), span) - steps_back,
+            "_edge": F.col(time) - steps_back * F.lit(span + timedelta.resolution),
+        }
     )
-    block_before = History(
-        history.rows.withColumn("_block", block + 1),
-        history.time + F.lit(span),
-        [measure.renamed(f"_old_{measure.name}") for measure in history.measures],
-        ahead=True,
+    seen = aggregate_as_of(looks, [*keys, "_block"], "_edge", replace(history, rows=in_blocks, ahead=older))
+    halves = seen.groupBy(*probes.columns).agg(
+        *[F.expr(f"max(IF(_steps_back = 0, {m.name}, NULL)) AS {m.name}") for m in history.behind],
+        *[F.expr(f"max(IF(_steps_back = 1, {m.name}, NULL)) AS {m.name}") for m in older],
     )
-    in_blocks = probes.withColumn("_block", span_number(F.col(time), span))
-    halves = aggregate_as_of(in_blocks, [*keys, "_block"], time, this_block, block_before)
-    merged = [m.of_both(f"_new_{m.name}", f"_old_{m.name}") for m in history.measures]
+    merged = [newer.of_both(newer.name, old.name) for newer, old in zip(history.behind, older)]
     return halves.select(*probes.columns, *merged)
 
 
 def _entries(history: History, keys: Sequence[str], fold_ties: bool) -> DataFrame:
     """The history's part of the timeline, optionally with one row per key and instant."""
-    identity = [*keys, *subkeys(history.measures)]
+    divisions = subkeys(history.measures)
     values = [measure.of_row() for measure in history.measures]
-    entries = history.rows.select(*identity, history.time.alias("_time"), *values).where(
+    entries = history.rows.select(*keys, *divisions, history.time.alias("_time"), *values).where(
         " AND ".join(f"{name} IS NOT NULL" for name in [*keys, "_time"])
     )
     if fold_ties:
         partials = [measure.of_partials() for measure in history.measures]
-        entries = entries.groupBy(*identity, "_time").agg(*partials)
-    place = _BEFORE_PROBES if history.ties != history.ahead else _AFTER_PROBES
-    return entries.withColumn("_place", F.lit(place))
+        entries = entries.groupBy(*keys, *divisions, "_time").agg(*partials)
+    side = _BEFORE_PROBES if history.ties_behind else _AFTER_PROBES
+    return entries.withColumn("_place", F.lit(side) + F.hash(*keys, *divisions))
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:

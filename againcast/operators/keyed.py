@@ -5,13 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
+
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``KEY_HASH``, to lead the keys wherever Spark sorts by them.
+
+    A sort is fast while the first eight bytes tell rows apart. Ids such as ``user_00001234`` all
+    start alike, and their hashes do not.
+    """
+    return rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``, nulls lowest. Tasks pick their own winner first."""
     others = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
     columns = [name if name in keys else f"_winner.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(winner).select(*columns)
+    return with_key_hash(rows, keys).groupBy(KEY_HASH, *keys).agg(winner).select(*columns)
 
 
 def top_per_key(
@@ -24,13 +35,14 @@ def top_per_key(
     """
 
     def trimmed(table: DataFrame, partition: Sequence[str]) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        number = F.row_number().over(Window.partitionBy(KEY_HASH, *partition).orderBy(*order))
         return table.withColumn(rank, number).where(F.col(rank) <= limit)
 
+    hashed = with_key_hash(rows, keys)
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.withColumn("_salt", F.spark_partition_id())
-        rows = trimmed(salted, [*keys, "_salt"]).drop("_salt")
-    return trimmed(rows, keys)
+        salted = hashed.withColumn("_salt", F.spark_partition_id())
+        hashed = trimmed(salted, [*keys, "_salt"]).drop("_salt")
+    return trimmed(hashed, keys).drop(KEY_HASH)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,11 +51,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution broadcasts the table if it measures it as small, and otherwise splits the
     crowded partitions of the join. It can only split if both sides come straight from a shuffle
     of the join's own, which is not so for a table just aggregated by the same keys. Joining on
-    the keys' hash as well makes Spark plan those shuffles.
+    a hash of the keys as well makes Spark plan those shuffles.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    join_hash = F.xxhash64(F.lit("join"), *keys)
+    left, right = rows.withColumn("_join_hash", join_hash), table.withColumn("_join_hash", join_hash)
+    return left.join(right, ["_join_hash", *keys], how).drop("_join_hash")
 
 
 def having_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 # Session setting: the fewest rows that are worth a range of their own.
 MIN_ROWS_SETTING = "spark.againcast.minRowsPerRange"
-DEFAULT_MIN_ROWS = 2_000
+DEFAULT_MIN_ROWS = 5_000
 
-RANGES_PER_TASK = 4
-MAX_RANGES = 20_000
-SAMPLES_PER_RANGE = 40
+RANGES_PER_TASK = 16
+MAX_RANGES = 50_000
+SAMPLES_PER_RANGE = 20
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -30,7 +30,7 @@ def task_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Ranges:
-    """Cut points for the order of every hot key; at most ``MAX_RANGES`` of them."""
+    """Cut points for the order of every hot key; about ``MAX_RANGES`` at most, whatever the data."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -50,16 +50,13 @@ class Ranges:
             return cls(keys, order)
 
         step = min(SAMPLES_PER_RANGE, rows_per_range)
-        sample = rows.select(_point(keys, order).alias("point")).sample(step / rows_per_range, 0)
+        drawn = rows.select(*keys, *order).sample(step / rows_per_range, seed=0)
+        sample = drawn.select(_point(keys, order).alias("point"))
+        position = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point"))
         cuts = sorted(
-            sample.select(
-                F.col("point.key_hash"),
-                F.row_number()
-                .over(Window.partitionBy("point.key_hash").orderBy("point"))
-                .alias("position"),
-                F.to_json("point", _JSON_OPTIONS).alias("point"),
-            )
+            sample.withColumn("position", position)
             .where(F.col("position") % step == 0)
+            .select("point.key_hash", "position", F.to_json("point", _JSON_OPTIONS).alias("point"))
             .collect()
         )
         return cls(
@@ -79,20 +76,22 @@ class Ranges:
         hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
         return F.expr(f"{_key_hash(self.keys)} IN ({hashes})" if hashes else "false")
 
-    def number(self) -> Column:
-        """The row's range, rising with the order within a key; 0 for keys that are not hot."""
-        if not self.cuts:
-            return F.lit(0)
-        point = _point(self.keys, self.order)
-        text = F.lit(f"[{','.join(self.cuts)}]")
-        cuts = F.from_json(text, f"array<{self.cut_type}>", _JSON_OPTIONS)
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-
-        def binary_search_step(below: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, below + stride - 1) < point, below + stride).otherwise(below)
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's range, rising with the order within a key; 0 for keys that are not hot.
 
-        cuts_below = F.aggregate(F.lit(strides), F.lit(0), binary_search_step)
-        return F.when(self.is_hot(), cuts_below).otherwise(0)
+        The range is the number of cuts below the row. Each step of the binary search for it is a
+        projection of its own, which keeps the search inside generated code.
+        """
+        ranged = rows.withColumn(name, F.lit(0))
+        if not self.cuts:
+            return ranged
+        ranged = ranged.withColumn("_point", F.when(self.is_hot(), _point(self.keys, self.order)))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = F.lit(f"[{','.join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])}]")
+            middle = F.get(F.from_json(middles, f"array<{self.cut_type}>", _JSON_OPTIONS), name)
+            is_above = F.when(F.col("_point") > middle, 1).otherwise(0)
+            ranged = ranged.withColumn(name, F.col(name) * 2 + is_above)
+        return ranged.drop("_point")
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -32,12 +32,8 @@ def running(
     directed = [(m, "ASC") for m in behind] + [(m, "DESC") for m in ahead]
     replaced = {measure.name for measure, _ in directed}
     kept = [name for name in rows.columns if name not in replaced]
-    marked = rows.select(
-        *kept,
-        ranges.number().alias(_RANGE),
-        F.lit(True).alias(_IS_ROW),
-        *[measure.of_row() for measure, _ in directed],
-    )
+    values = [measure.of_row() for measure, _ in directed]
+    marked = ranges.assign(rows, _RANGE).select(*kept, _RANGE, F.lit(True).alias(_IS_ROW), *values)
     if ranges.cuts:
         seeds = _seeds(marked.where(ranges.is_hot()), ranges.keys, directed)
         marked = marked.unionByName(seeds, allowMissingColumns=True)
@@ -65,9 +61,7 @@ def numbered(rows: DataFrame, ranges: Ranges, name: str) -> DataFrame:
     return running(rows, ranges, [Measure(name, "sum", "1L")])
 
 
-def _seeds(
-    hot: DataFrame, keys: Sequence[str], directed: Sequence[tuple[Measure, str]]
-) -> DataFrame:
+def _seeds(hot: DataFrame, keys: Sequence[str], directed: Sequence[tuple[Measure, str]]) -> DataFrame:
     """One row per range, and per subkey within it, with the totals that the range starts from."""
     measures = [measure for measure, _ in directed]
     divisions = subkeys(measures)
@@ -89,11 +83,11 @@ def _seeds(
     return per_range.selectExpr(*keys, _RANGE, *divisions, f"false AS {_IS_ROW}", *totals)
 
 
-def _running_fold(
-    measure: Measure, partition: Sequence[str], order: Sequence[str], inclusive: bool
-) -> str:
+def _running_fold(measure: Measure, partition: Sequence[str], order: Sequence[str], inclusive: bool) -> str:
+    # Led by a hash, the window's sort rarely has to compare the keys themselves.
+    keys = ", ".join(partition)
     return (
-        f"{measure.fold}({measure.name}) OVER (PARTITION BY {', '.join(partition)} "
+        f"{measure.fold}({measure.name}) OVER (PARTITION BY xxhash64({keys}), {keys} "
         f"ORDER BY {', '.join(order)} "
         f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'})"
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from againcast.functions.measures import Measure
 from againcast.functions.primitives import AGGREGATES, TRANSFORMS, Aggregation, transform
+from againcast.jobs import Report, job, replace_table
 from againcast.operators.asof import History, aggregate_as_of
 from againcast.operators.keyed import lookup
 from againcast.plans.labels import first_purchases
-from againcast.reporting import Report, replace_table, report
 from againcast.schemas import PAIR
 from againcast.sources.events import read_events
 from againcast.sources.scratch import stage
@@ -29,6 +29,7 @@ def entity_table(events: DataFrame, key: str, aggregates: Sequence[str] = AGGREG
     return totals.select(key, *aggregation.columns(), "first_event_time", "last_event_time")
 
 
+@job
 def build_entity_set(spark: SparkSession, events: str, output: str) -> Report:
     """Normalise the event log into the tables events, users and products under ``output``."""
     log = read_events(spark, events)
@@ -37,8 +38,7 @@ def build_entity_set(spark: SparkSession, events: str, output: str) -> Report:
         "users": entity_table(log, "user_id"),
         "products": entity_table(log, "product_id"),
     }
-    sizes = {name: replace_table(rows, f"{output}/{name}")["rows"] for name, rows in tables.items()}
-    return report("build_entity_set", **sizes)
+    return {name: replace_table(rows, f"{output}/{name}")["rows"] for name, rows in tables.items()}
 
 
 def aggregates_at_cutoffs(

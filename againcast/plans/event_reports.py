@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from againcast.functions.features import IS_PURCHASE, IS_VIEW
 from againcast.functions.measures import Measure
 from againcast.functions.times import DAY, at, days_between, in_micros, micros_between
+from againcast.jobs import Report, as_records, job
 from againcast.operators.keyed import lookup
 from againcast.operators.ranges import Ranges
 from againcast.operators.running import running
 from againcast.plans.labels import HORIZON, labelled_first_purchases, purchase_times
-from againcast.reporting import Report, as_records, report
 from againcast.schemas import EVENTS, LABEL, PAIR
 from againcast.sources.events import read_event_log
 from againcast.sources.scratch import stage
@@ -77,11 +77,11 @@ def repeat_purchases(log: DataFrame) -> DataFrame:
     )
 
 
+@job
 def describe_log(spark: SparkSession, events: str) -> Report:
     """Summarise the event log and its repeat purchases, with the earliest events as a preview."""
     log = read_event_log(spark, events)
-    return report(
-        "describe_log",
+    return Report(
         **as_records(log_profile(log))[0],
         **as_records(repeat_purchases(log))[0],
         earliest_events=as_records(earliest_events(log)),

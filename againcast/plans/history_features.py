@@ -35,14 +35,11 @@ def with_features(
 
     Events at that very time count if ``ties``; later ones never do.
     """
-    histories = [History(events, F.col("event_time"), TRAINING, ties)]
+    measures = TRAINING if "product_id" in probes.columns else user_level(TRAINING)
+    sources = [(events, measures)]
     if set(names) & set(HABIT_FEATURES):
-        histories = [
-            History(events, F.col("event_time"), TRAINING + RHYTHM, ties),
-            History(stage(first_touches(events)), F.col("event_time"), VARIETY, ties),
-        ]
-    if "product_id" not in probes.columns:
-        histories = [History(h.rows, h.time, user_level(h.measures), ties) for h in histories]
+        sources = [(events, [*measures, *RHYTHM]), (stage(first_touches(events)), VARIETY)]
+    histories = [History(rows, F.col("event_time"), behind, ties_behind=ties) for rows, behind in sources]
     totals = aggregate_as_of(probes, ["user_id"], time, *histories)
     return totals.select(*probes.columns, *feature_columns(F.col(time), names))
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from againcast.jobs import Report, job, replace_table
 from againcast.operators.keyed import lacking_key
-from againcast.reporting import Report, replace_table, report
 from againcast.schemas import CSV_LINES, EVENTS
-from againcast.sources.csv_exports import parse_export_lines, read_export_lines
+from againcast.sources.csv_exports import FITS_A_RECORD, parse_export_lines, read_export_lines, write_export
 from againcast.sources.events import IS_USABLE, read_event_log, read_events
 from againcast.sources.scratch import stage
 from againcast.sources.tables import in_order
@@ -22,28 +22,36 @@ from againcast.sources.topic import (
 _EVENT_IDENTITY = ("user_id", "product_id", "event_type", "event_time")
 
 
+@job
 def import_history(spark: SparkSession, exports: str, output: str, rejects: str) -> Report:
     """Load CSV exports into an event table in time order, and quarantine the bad lines."""
     parsed = parse_export_lines(read_export_lines(spark, exports))
     parsed = stage(parsed.withColumn("line_text", F.expr(f"IF({IS_VALID}, NULL, line_text)")))
     accepted = parsed.where(IS_VALID).select("line_id", *EVENTS).orderBy("event_time", "line_id")
     rejected = parsed.where(f"NOT {IS_VALID}").select(*CSV_LINES, "reject_reason")
-    return report(
-        "import_history",
+    return Report(
         accepted=replace_table(accepted, output)["rows"],
         rejected=replace_table(rejected, rejects)["rows"],
     )
 
 
-def publish_events(
-    spark: SparkSession, events: str, topic: str, unsent: str, partitions: int = 8
-) -> Report:
+@job
+def export_history(spark: SparkSession, events: str, exports: str, rejects: str) -> Report:
+    """Write the event log as CSV files in time order; rows that no record can hold are set aside."""
+    log = read_event_log(spark, events)
+    write_export(in_order(log.where(FITS_A_RECORD), "event_time"), exports)
+    rejected = replace_table(log.where(f"NOT {FITS_A_RECORD}"), rejects)["rows"]
+    return Report(exported=log.count() - rejected, rejected=rejected)
+
+
+@job
+def publish_events(spark: SparkSession, events: str, topic: str, unsent: str, partitions: int = 8) -> Report:
     """Publish logged events to the topic, keyed by user; incomplete rows go to ``unsent``."""
     log = read_event_log(spark, events)
     is_complete = F.expr(f"{IS_USABLE} AND event_type IS NOT NULL")
     not_sent = replace_table(log.where(~is_complete), unsent)["rows"]
     send_events(log.where(is_complete), topic, partitions)
-    return report("publish_events", sent=log.count() - not_sent, not_sent=not_sent)
+    return Report(sent=log.count() - not_sent, not_sent=not_sent)
 
 
 def sift_messages(messages: DataFrame, rejects: str) -> tuple[DataFrame, int]:
@@ -61,10 +69,11 @@ def merged_log(history: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+@job
 def merge_topic(spark: SparkSession, events: str, topic: str, output: str, rejects: str) -> Report:
     """Write the event log extended by the topic's events, without doubling shared ones."""
     history = read_events(spark, events)
     arrived, invalid = sift_messages(read_topic(spark, topic), rejects)
     merged = in_order(merged_log(history, arrived), "event_time")
     written = replace_table(merged, output, added=F.expr("count_if(origin = 'topic')"))
-    return report("merge_topic", **written, invalid_messages=invalid)
+    return Report(**written, invalid_messages=invalid)

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from againcast.functions.features import IS_PURCHASE
 from againcast.functions.measures import Measure
 from againcast.functions.times import DAY, at
-from againcast.operators.keyed import having_key, lacking_key, lookup, top_per_key
+from againcast.operators.keyed import KEY_HASH, having_key, lacking_key, lookup, with_key_hash
 from againcast.operators.ranges import Ranges
 from againcast.operators.running import running
 from againcast.schemas import LABEL, PAIR
@@ -44,13 +44,15 @@ def first_purchases(events: DataFrame) -> DataFrame:
 
 def labelled_first_purchases(events: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """``first_purchases`` with the ``next_purchase_time`` and the label."""
-    times = purchase_times(events).distinct()
-    first_two = top_per_key(times, PAIR, [F.col("event_time")], 2, "position")
-    spine = first_two.groupBy(*PAIR).agg(
+    times = with_key_hash(purchase_times(events).distinct(), PAIR)
+    position = F.row_number().over(Window.partitionBy(KEY_HASH, *PAIR).orderBy("event_time"))
+    # Spark applies this limit before the shuffle, so a busy pair sends two rows per task.
+    first_two = times.withColumn("position", position).where("position <= 2")
+    spine = first_two.groupBy(KEY_HASH, *PAIR).agg(
         F.expr("min(event_time) AS cutoff_time"),
         F.expr("min(IF(position = 2, event_time, NULL)) AS next_purchase_time"),
     )
-    return spine.select("*", label(horizon))
+    return spine.drop(KEY_HASH).select("*", label(horizon))
 
 
 def labelled_purchases(events: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
@@ -76,9 +78,7 @@ def sample_cutoffs(cutoffs: DataFrame, size: int = 1000, seed: int = SEED) -> Da
     return cutoffs.orderBy(draw, *cutoffs.columns).limit(size)
 
 
-def labels_by_horizon(
-    events: DataFrame, horizon_days: Sequence[int], observed_until: datetime
-) -> DataFrame:
+def labels_by_horizon(events: DataFrame, horizon_days: Sequence[int], observed_until: datetime) -> DataFrame:
     """Each first purchase labelled for each horizon; censored if the window is still open."""
     observed = events.where(F.col("event_time") <= at(observed_until))
     horizon = F.col("horizon_days") * F.lit(DAY)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.times import at
+from againcast.jobs import as_records, log
 from againcast.plans import audits, entities, event_reports, ingest, labels, sketches, training_sets
 from againcast.plans.history_features import with_features
 from againcast.plans.synthesis import synthesize
-from againcast.reporting import as_records, report
-from againcast.schemas import FEATURES, HABIT_FEATURES, LABEL, ORDER_LINES, ORDERS, PAIR
+from againcast.schemas import EVENTS, FEATURES, HABIT_FEATURES, LABEL, ORDER_LINES, ORDERS, PAIR
+from againcast.sources.csv_exports import parse_export_lines, read_export_lines
 from againcast.sources.dataset import LOG_END, Dataset
 from againcast.sources.events import purchases_from_orders
 from againcast.sources.requests import accepted_requests
@@ -31,6 +32,13 @@ def event_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{out}/events").unionByName(rejected, allowMissingColumns=True)
 
 
+def event_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log written as CSV files, as an import reads them back."""
+    events, out = Dataset(spark, data_dir).path("shop_events"), scratch_path(spark, "export")
+    ingest.export_history(spark, events, f"{out}/files", f"{out}/rejects")
+    return parse_export_lines(read_export_lines(spark, f"{out}/files")).select(*EVENTS)
+
+
 def event_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log published as keyed JSON messages, as a consumer reads them back."""
     out = scratch_path(spark, "publish")
@@ -52,9 +60,9 @@ def history_topic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume by type, date range and revenue of the log; its earliest events are logged."""
-    log = Dataset(spark, data_dir).event_log()
-    report("event_log_profile", earliest_events=as_records(event_reports.earliest_events(log)))
-    return event_reports.log_profile(log)
+    events = Dataset(spark, data_dir).event_log()
+    log.info("The earliest events: %s", as_records(event_reports.earliest_events(events)))
+    return event_reports.log_profile(events)
 
 
 def repeat_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +85,7 @@ def cutoff_sample(spark: SparkSession, data_dir: str, size: int = 1000) -> DataF
     return labels.sample_cutoffs(labels.user_cutoffs(Dataset(spark, data_dir).events()), size)
 
 
-def repeat_labels_by_horizon(
-    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END
-) -> DataFrame:
+def repeat_labels_by_horizon(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
     """Every first purchase labelled for 7, 30 and 90 days, with open windows marked."""
     return labels.labels_by_horizon(Dataset(spark, data_dir).events(), (7, 30, 90), as_of)
 
@@ -145,6 +151,14 @@ def training_set_from_order_lines(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def training_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored training file after an export to CSV and an import from it."""
+    training, out = Dataset(spark, data_dir).path("training_rows"), scratch_path(spark, "exchange")
+    training_sets.export_training_set(spark, training, f"{out}/files")
+    training_sets.import_training_set(spark, f"{out}/files", f"{out}/training")
+    return read_table(spark, f"{out}/training")
+
+
 def request_time_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 training features at each request's own time, in place of default values."""
     data = Dataset(spark, data_dir)
@@ -194,9 +208,7 @@ def product_aggregates_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFra
     return entities.product_history_at_first_purchases(Dataset(spark, data_dir).events())
 
 
-def user_stacked_aggregates(
-    spark: SparkSession, data_dir: str, before: datetime = LOG_END
-) -> DataFrame:
+def user_stacked_aggregates(spark: SparkSession, data_dir: str, before: datetime = LOG_END) -> DataFrame:
     """Second-level features: a user's aggregates of the aggregates of their products."""
     events = Dataset(spark, data_dir).events()
     return entities.stacked_user_aggregates(events.where(F.col("event_time") < at(before)))
@@ -204,8 +216,8 @@ def user_stacked_aggregates(
 
 def event_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day, month and weekday of every event."""
-    log = Dataset(spark, data_dir).event_log().drop("amount")
-    return entities.with_calendar(log, "event_time", "event")
+    events = Dataset(spark, data_dir).event_log().drop("amount")
+    return entities.with_calendar(events, "event_time", "event")
 
 
 def automatic_feature_synthesis(spark: SparkSession, data_dir: str, depth: int = 2) -> DataFrame:

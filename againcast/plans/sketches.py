@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.features import IS_PURCHASE, IS_VIEW, LIVE_WINDOW
-from againcast.reporting import Report, report
+from againcast.jobs import Report, job
+from againcast.operators.keyed import KEY_HASH, with_key_hash
 from againcast.sources.events import read_events
 from againcast.sources.tables import Table
 
@@ -24,10 +25,9 @@ def _estimate(sketches: str) -> Column:
 
 def reach_sketches(events: DataFrame) -> DataFrame:
     """Per user, sketches of the products viewed and of the products bought."""
-    return events.groupBy("user_id").agg(
-        _sketch("product_id", IS_VIEW).alias("viewed"),
-        _sketch("product_id", IS_PURCHASE).alias("purchased"),
-    )
+    viewed, purchased = _sketch("product_id", IS_VIEW), _sketch("product_id", IS_PURCHASE)
+    per_user = with_key_hash(events, ["user_id"]).groupBy(KEY_HASH, "user_id")
+    return per_user.agg(viewed.alias("viewed"), purchased.alias("purchased")).drop(KEY_HASH)
 
 
 def estimated_reach(sketches: DataFrame) -> DataFrame:
@@ -38,11 +38,12 @@ def estimated_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
+@job
 def add_reach_sketches(spark: SparkSession, events: str, sketches: str) -> Report:
     """Add per-user summaries of these events to the saved ones, without rereading old events."""
     table = Table(spark, sketches)
     table.append(reach_sketches(read_events(spark, events)))
-    return report("add_reach_sketches", stored_sketches=table.read().count())
+    return Report(stored_sketches=table.read().count())
 
 
 def rolling_store_size(

@@ -17,13 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from againcast.functions.primitives import AGGREGATES, TRANSFORMS, require_known
+from againcast.functions.primitives import AGGREGATES, TRANSFORMS
+from againcast.jobs import Report, job, replace_table
 from againcast.plans.entities import ENTITY_KEYS, aggregates_at_cutoffs, with_calendar
-from againcast.reporting import Report, replace_table, report
 from againcast.schemas import PAIR
 from againcast.sources.events import read_events
 from againcast.sources.scratch import stage
-from againcast.sources.tables import read_table, require_columns
+from againcast.sources.tables import read_table
+from againcast.validation import require_columns, require_known
 
 _OTHER_PARENT = {"user": "product", "product": "user"}
 _EVENT_KEYS = (*PAIR, "event_time")
@@ -55,9 +56,12 @@ def synthesize(
         plain = events.select(*_EVENT_KEYS, "amount")
         if levels == 0:
             return plain
-        timed = plain.withColumn("cutoff_time", F.col("event_time"))
+        # An id tells the copies of an event apart, so that a crowd of them can be split over tasks.
+        identified = stage(plain.withColumn("event_id", F.monotonically_increasing_id()))
+        timed = identified.withColumn("cutoff_time", F.col("event_time"))
         inherited = with_entity_features(timed, _OTHER_PARENT[for_entity], levels)
-        return with_calendar(stage(inherited.drop("cutoff_time")), "event_time", "event", transforms)
+        enriched = stage(inherited.drop("event_id", "cutoff_time"))
+        return with_calendar(enriched, "event_time", "event", transforms)
 
     matrix = with_calendar(cutoffs, "cutoff_time", "cutoff", transforms)
     for entity in targets:
@@ -65,6 +69,7 @@ def synthesize(
     return matrix
 
 
+@job
 def synthesize_features(
     spark: SparkSession,
     events: str,
@@ -78,4 +83,4 @@ def synthesize_features(
     given = read_table(spark, cutoffs)
     matrix = synthesize(given, read_events(spark, events), aggregates, transforms, depth)
     names = [name for name in matrix.columns if name not in given.columns]
-    return report("synthesize_features", **replace_table(matrix, output), feature_names=names)
+    return Report(**replace_table(matrix, output), feature_names=names)

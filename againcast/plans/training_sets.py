@@ -5,18 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from againcast.functions.primitives import require_known
 from againcast.functions.times import at
+from againcast.jobs import Report, job, replace_table
 from againcast.operators.keyed import having_key
 from againcast.plans.history_features import with_features, with_live_features
 from againcast.plans.ingest import sift_messages
 from againcast.plans.labels import labelled_first_purchases, labelled_purchases
-from againcast.reporting import Report, replace_table, report
 from againcast.schemas import FEATURES, LABEL, PAIR, TRAINING_SET
 from againcast.sources.events import IS_USABLE, read_event_log, read_events
 from againcast.sources.scratch import stage
 from againcast.sources.tables import Table, read_table
 from againcast.sources.topic import read_topic
+from againcast.sources.training_files import read_training_file, write_training_file
+from againcast.validation import require_known
 
 
 def at_first_purchases(events: DataFrame) -> DataFrame:
@@ -44,6 +45,7 @@ RECIPES = {
 }
 
 
+@job
 def build_training_set(
     spark: SparkSession, events: str, output: str, recipe: str = "first_purchase"
 ) -> Report:
@@ -54,14 +56,27 @@ def build_training_set(
     require_known([recipe], RECIPES, "recipe")
     log = read_event_log(spark, events)
     examples = RECIPES[recipe](log.where(IS_USABLE))
-    return report(
-        "build_training_set",
+    return Report(
         **replace_table(examples, output, positive_share=F.avg(LABEL)),
         feature_names=list(FEATURES),
         events_set_aside=log.where(f"NOT ({IS_USABLE})").count(),
     )
 
 
+@job
+def export_training_set(spark: SparkSession, training: str, files: str) -> Report:
+    """Write a training table as CSV files, for tools outside Spark."""
+    examples = read_table(spark, training)
+    write_training_file(examples, files)
+    return Report(rows=examples.count())
+
+
+@job
+def import_training_set(spark: SparkSession, files: str, output: str) -> Report:
+    """Load CSV training files into a typed training table, replacing the previous one."""
+    return replace_table(read_training_file(spark, files), output, positive_share=F.avg(LABEL))
+
+
 def training_changes(stored: DataFrame, old_events: DataFrame, new_events: DataFrame) -> DataFrame:
     """The first-purchase rows that new events insert or update, with their ``change_type``.
 
@@ -79,6 +94,7 @@ def training_changes(stored: DataFrame, old_events: DataFrame, new_events: DataF
     )
 
 
+@job
 def refresh_training_set(
     spark: SparkSession,
     events: str,
@@ -103,4 +119,4 @@ def refresh_training_set(
     )
     if counts.pop("rows"):
         Table(spark, training).upsert(read_table(spark, changes, TRAINING_SET), PAIR)
-    return report("refresh_training_set", **counts, invalid_messages=invalid)
+    return Report(**counts, invalid_messages=invalid)

@@ -28,6 +28,15 @@ FEATURES: Schema = {
     "view_to_purchase_ratio": "double",
 }
 
+# The five features that cache payloads and CSV training files spell differently.
+LONG_FEATURE_NAMES = {
+    "events_count": "COUNT(events)",
+    "amount_max": "MAX(events.amount)",
+    "amount_mean": "MEAN(events.amount)",
+    "amount_min": "MIN(events.amount)",
+    "amount_sum": "SUM(events.amount)",
+}
+
 # Product variety, purchase rhythm and weekend share: in the user view, but not model inputs.
 HABIT_FEATURES: Schema = {
     "distinct_products_viewed": "bigint",

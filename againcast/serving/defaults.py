@@ -29,9 +29,7 @@ VIEW_DEFAULTS = {
 CACHE_DEFAULTS = {**VIEW_DEFAULTS, "days_since_last_purchase": 5.0}
 
 
-def or_defaults(
-    rows: DataFrame, is_found: Column, source: str, defaults: Mapping[str, float]
-) -> DataFrame:
+def or_defaults(rows: DataFrame, is_found: Column, source: str, defaults: Mapping[str, float]) -> DataFrame:
     """Give the defaults to rows without stored features, and say which in ``feature_source``.
 
     Defaults replace a whole row or nothing: a gap within stored features becomes 0.

@@ -59,7 +59,7 @@ def prediction_outcomes(predictions: DataFrame, log: DataFrame, observed_until:
         .distinct()
     )
     next_purchase = [Measure("next_purchase_time", "min", "event_time")]
-    later = History(purchase_times(log), F.col("event_time"), next_purchase, ties=False, ahead=True)
+    later = History(purchase_times(log), F.col("event_time"), ahead=next_purchase)
     outcomes = aggregate_as_of(stage(settled), PAIR, "cutoff_time", later).select("*", label())
     return outcomes.groupBy("model_version", confidence(probability).alias("confidence")).agg(
         F.count("*").alias("predictions"),
@@ -72,9 +72,7 @@ def prediction_outcomes(predictions: DataFrame, log: DataFrame, observed_until:
 
 def rollout_comparison(examples: DataFrame, old: Forest, new: Forest) -> DataFrame:
     """How the examples move between confidence bands, and how many decisions flip."""
-    scored = examples.select(
-        old.probability(examples).alias("old"), new.probability(examples).alias("new")
-    )
+    scored = examples.select(old.probability(examples).alias("old"), new.probability(examples).alias("new"))
     before, after = F.col("old"), F.col("new")
     bands = confidence(before).alias("old_band"), confidence(after).alias("new_band")
     return scored.groupBy(*bands).agg(

@@ -30,9 +30,15 @@ def batch_scoring_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{out}/predictions").drop("features_used")
 
 
-def score_all_purchased_pairs(
-    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END
-) -> DataFrame:
+def batch_scoring_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests scored by the newest model with features computed from the event log."""
+    data, out = Dataset(spark, data_dir), scratch_path(spark, "scoring")
+    inputs = [data.path(name) for name in ("score_requests", "shop_events", "model_trees")]
+    scoring.score_from_history(spark, *inputs, f"{out}/predictions", f"{out}/rejects")
+    return read_table(spark, f"{out}/predictions")
+
+
+def score_all_purchased_pairs(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
     """A score for every product that a user has ever bought, from the full event log."""
     data, out = Dataset(spark, data_dir), scratch_path(spark, "scores")
     events, registry = data.path("shop_events"), data.path("model_trees")
@@ -73,9 +79,7 @@ def model_usage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.usage_catalog(versions, data.predictions())
 
 
-def served_prediction_outcomes(
-    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END
-) -> DataFrame:
+def served_prediction_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
     """Served predictions against later purchases, per model version and confidence band."""
     data = Dataset(spark, data_dir)
     return monitoring.prediction_outcomes(data.predictions(), data.event_log(), as_of)

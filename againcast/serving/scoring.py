@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from againcast.functions.scores import confidence
 from againcast.functions.times import at
+from againcast.jobs import Report, job, log, replace_table
 from againcast.model.forest import Forest
 from againcast.model.inputs import cleaned
 from againcast.model.registry import load_model
 from againcast.operators.keyed import lookup
-from againcast.plans.history_features import purchased_pair_features
-from againcast.reporting import Report, log, replace_table, report
+from againcast.plans.history_features import purchased_pair_features, with_features
 from againcast.schemas import FEATURES, PAIR, REQUESTS
 from againcast.serving.defaults import CACHE_DEFAULTS, VIEW_DEFAULTS, or_defaults
 from againcast.sources.cache_entries import Payload, is_feature_key
@@ -60,15 +60,26 @@ def predict_from_view(requests: DataFrame, view_log: DataFrame, model: Forest) -
     return predictions(featured, model, 3, _feature_map(names).alias("features_used"))
 
 
+def predict_from_history(requests: DataFrame, events: DataFrame, model: Forest) -> DataFrame:
+    """Answer in three bands with features computed from the event log at the request's time.
+
+    These are the definitions that the model was trained on. Only unknown users get defaults.
+    """
+    found = with_features(requests, "requested_at", events)
+    return predictions(or_defaults(found, F.col("events_count") > 0, "history", VIEW_DEFAULTS), model, 3)
+
+
+@job
 def score_from_cache(
     spark: SparkSession, requests: str, cache: str, registry: str, output: str, rejects: str
 ) -> Report:
     """Score requests with cached pair features, or defaults where none are fresh."""
     model, asked = load_model(spark, registry), read_table(spark, requests, ASKED)
     answers = predict_from_cache(accepted_requests(asked), read_cache_writes(spark, cache), model)
-    return report("score_from_cache", **_write_answers(asked, answers, model, output, rejects))
+    return _write_answers(asked, answers, model, output, rejects)
 
 
+@job
 def score_from_view(
     spark: SparkSession, requests: str, view_log: str, registry: str, output: str, rejects: str
 ) -> Report:
@@ -80,9 +91,20 @@ def score_from_view(
     rows = USER_BEHAVIOR.read_log(spark, view_log)
     answers = predict_from_view(accepted_requests(asked), rows, model)
     written = _write_answers(asked, answers, model, output, rejects)
-    return report("score_from_view", **written, features_not_in_view=lacking)
+    return Report(**written, features_not_in_view=lacking)
 
 
+@job
+def score_from_history(
+    spark: SparkSession, requests: str, events: str, registry: str, output: str, rejects: str
+) -> Report:
+    """Score requests with features computed from the event log, without any feature store."""
+    model, asked = load_model(spark, registry), read_table(spark, requests, ASKED)
+    answers = predict_from_history(accepted_requests(asked), read_events(spark, events), model)
+    return _write_answers(asked, answers, model, output, rejects)
+
+
+@job
 def score_purchased_pairs(
     spark: SparkSession, events: str, registry: str, output: str, as_of: datetime
 ) -> Report:
@@ -91,7 +113,7 @@ def score_purchased_pairs(
     scored = model.score(purchased_pair_features(read_events(spark, events), as_of))
     rows = scored.select(*PAIR, "probability", "model_version", at(as_of).alias("scored_at"))
     Table(spark, output).upsert(rows, ["scored_at"])
-    return report("score_purchased_pairs", scored_at=as_of, model_version=model.version)
+    return Report(scored_at=as_of, model_version=model.version)
 
 
 def current_features(users: DataFrame, view_log: DataFrame, now: datetime) -> DataFrame:
@@ -149,19 +171,17 @@ def batch_totals(requests: DataFrame) -> DataFrame:
     )
 
 
+@job
 def validate_requests(spark: SparkSession, requests: str, output: str, rejects: str) -> Report:
     """Write each batch's totals, and the rejected requests with the fields that they lack."""
     asked = read_table(spark, requests, REQUESTS)
-    return report(
-        "validate_requests",
+    return Report(
         batches=replace_table(batch_totals(asked), output)["rows"],
         rejected=replace_table(rejected_requests(asked), rejects)["rows"],
     )
 
 
-def _write_answers(
-    asked: DataFrame, answers: DataFrame, model: Forest, output: str, rejects: str
-) -> Report:
+def _write_answers(asked: DataFrame, answers: DataFrame, model: Forest, output: str, rejects: str) -> Report:
     written = replace_table(answers, output, defaults=F.expr("count_if(feature_source = 'default')"))
     return {
         "scored": written["rows"],

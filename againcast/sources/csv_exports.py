@@ -4,18 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.json_objects import evaluated_once
-from againcast.functions.times import parse_iso
+from againcast.functions.times import format_iso, parse_iso
 from againcast.schemas import CSV_LINES, EVENTS
 from againcast.sources.folders import Location
 from againcast.sources.tables import read_table
 
 HEADER = "user_id,product_id,event_type,amount,timestamp"
+QUOTING = {"quote": '"', "escape": '"'}
+
+# What a record needs: three texts that are not empty and have no line break, and a time.
+FITS_A_RECORD = """coalesce(
+    user_id <> '' AND product_id <> '' AND event_type <> '' AND event_time IS NOT NULL
+    AND concat(user_id, product_id, event_type) NOT RLIKE '[\\r\\n]', false)"""
 
 _RECORD = ", ".join(f"`{name}` string" for name in [*HEADER.split(","), "misshapen"])
-_DIALECT = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+_DIALECT = {**QUOTING, "columnNameOfCorruptRecord": "misshapen"}
 _PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
+def write_csv(rows: DataFrame, location: str) -> None:
+    """Write a new folder of CSV files, each with a header, keeping all white space."""
+    if Location(rows.sparkSession, location).exists():
+        raise FileExistsError(f"{location} exists; an export needs a new folder")
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(location, header=True, **QUOTING, **untrimmed)
+
+
+def write_export(events: DataFrame, location: str) -> None:
+    records = events.select(*EVENTS).withColumn("event_time", format_iso(F.col("event_time")))
+    write_csv(records.toDF(*HEADER.split(",")), location)
+
+
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """The records of ``.csv`` files, one per line, or of a table that holds them as text."""
     source = Location(spark, location)

@@ -7,7 +7,7 @@ them without deleting anything, and a micro-batch writes only the rows that it c
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,6 +18,7 @@ from againcast.functions.times import from_epoch_micros
 from againcast.operators.keyed import having_key, latest_per_key
 from againcast.schemas import Schema
 from againcast.sources.folders import Location
+from againcast.validation import require_columns
 
 # How many writes a keyed table gathers before they are folded into one.
 MAX_PARTS = 32
@@ -29,12 +30,6 @@ def read_table(spark: SparkSession, location: str, schema: Schema | None = None)
     return conformed(rows, schema, location) if schema else rows
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
-    missing = [name for name in names if name not in rows.columns]
-    if missing:
-        raise ValueError(f"{what} lacks the columns {', '.join(missing)}")
-
-
 def conformed(rows: DataFrame, schema: Schema, what: str) -> DataFrame:
     """The schema's columns with the declared types; zoned timestamps become UTC."""
     require_columns(rows, schema, what)
@@ -72,7 +67,7 @@ class _Part(NamedTuple):
 
 
 class Table:
-    """A table at a location, with one writing job at a time.
+    """A table at a location, as it was when opened plus this object's writes. One job writes at a time.
 
     Writes may carry a ``tag``, such as a micro-batch's identity. A write whose tag is already
     committed is skipped, which makes a replay after a crash harmless.
@@ -82,6 +77,7 @@ class Table:
         self._spark = spark
         self._root = Location(spark, location)
         self._commits = self._root / "_commits"
+        self._parts = [_Part(*name.split("-", 3)) for name in self._commits.names()]
         self._written: list[_Part] = []
         self._schema = None
 
@@ -107,14 +103,14 @@ class Table:
         self._commit(rows, "keyed", tag, rule)
 
     def exists(self) -> bool:
-        return bool(self._parts())
+        return bool(self._parts)
 
     def last_tag(self) -> str:
-        return self._parts()[-1].tag
+        return self._parts[-1].tag
 
     def read(self) -> DataFrame:
-        if parts := self._parts():
-            return self._resolved(parts)
+        if self._parts:
+            return self._resolved(self._parts)
         if not self._root.exists() or "_table" in self._root.names():
             raise FileNotFoundError(f"No table at {self._root.path}")
         return self._spark.read.parquet(self._root.path)
@@ -124,20 +120,19 @@ class Table:
 
         ``within`` has key columns and narrows the read to its keys before anything is shuffled.
         """
-        parts = self._parts(without=tag)
+        parts = self._parts_before(tag)
         return self._resolved(parts, within).select(*like.columns) if parts else like.limit(0)
 
     def versions_before(self, tag: str, like: DataFrame) -> DataFrame:
         """Like ``read_before``, but a plain scan that may also yield superseded rows."""
-        parts = self._parts(without=tag)
+        parts = self._parts_before(tag)
         return self._scan(parts).select(*like.columns) if parts else like.limit(0)
 
-    def _parts(self, without: str | None = None) -> list[_Part]:
-        parts = [_Part(*name.split("-", 3)) for name in self._commits.names()]
-        return [part for part in parts if not without or part.tag != _file_name(without)]
+    def _parts_before(self, tag: str) -> list[_Part]:
+        return [part for part in self._parts if part.tag != _file_name(tag)]
 
     def _is_replay(self, tag: str) -> bool:
-        return bool(tag) and any(part.tag == _file_name(tag) for part in self._parts())
+        return bool(tag) and any(part.tag == _file_name(tag) for part in self._parts)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
@@ -156,17 +151,17 @@ class Table:
     def _commit(self, rows: DataFrame, kind: str, tag: str, rule: dict | None = None) -> None:
         if self._is_replay(tag):
             return
-        parts = self._parts()
-        if not parts:
+        if not self._parts:
             self._claim()
-        number = int(parts[-1].number) + 1 if parts else 1
+        number = int(self._parts[-1].number) + 1 if self._parts else 1
         part = _Part(f"{number:09d}", kind, uuid4().hex[:8], _file_name(tag))
         rows.write.parquet(f"{self._root.path}/{part.name}")
         if rule:
             (self._root / f"{part.name}/_keys.json").create(json.dumps(rule))
         (self._commits / part.name).create()
         if kind == "full":
-            self._remove_own_parts(keep=_current(parts))
+            self._remove_own_parts(keep=_current(self._parts))
+        self._parts.append(part)
         self._written.append(part)
         self._schema = rows.schema
 
@@ -180,9 +175,8 @@ class Table:
 
     def _fold_parts(self, next_tag: str, retain: Column | None = None) -> None:
         """Rewrite many small parts as one, unless the write that follows is a replay."""
-        parts = self._parts()
-        if len(_current(parts)) >= MAX_PARTS and not self._is_replay(next_tag):
-            rows = self._resolved(parts)
+        if len(_current(self._parts)) >= MAX_PARTS and not self._is_replay(next_tag):
+            rows = self._resolved(self._parts)
             self.replace(rows if retain is None else rows.where(retain))
 
     def _remove_own_parts(self, keep: list[_Part]) -> None:
@@ -190,6 +184,7 @@ class Table:
         for part in [part for part in self._written if part not in keep]:
             (self._commits / part.name).remove()
             (self._root / part.name).remove()
+            self._parts.remove(part)
             self._written.remove(part)
 
 

@@ -19,9 +19,12 @@ ARRIVAL = ("received_at", "message_id")
 IS_VALID = "reject_reason IS NULL"
 
 _TEXT_MEMBERS = ("user_id", "product_id", "event_type", "session_id")
-_EVENT = JsonObject([*_TEXT_MEMBERS, "amount", "timestamp"])
+_EVENT = JsonObject(strings=[*_TEXT_MEMBERS, "timestamp"], numbers=["amount"])
 _MAX_KAFKA_PARTITIONS = 65_536
 
+# A message counts as sent once all replicas have it.
+_DELIVERY = {"kafka.acks": "all", "kafka.retries": "3"}
+
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Add each event's ``message_key`` and ``message_value``."""
@@ -122,7 +125,7 @@ def send_events(events: DataFrame, topic: str, partitions: int) -> None:
     if address := kafka_address(topic):
         by_user = events.repartition("user_id").sortWithinPartitions("event_time")
         records = encode_events(by_user).selectExpr("message_key AS key", "message_value AS value")
-        options = {"kafka.bootstrap.servers": address[0], "topic": address[1], "kafka.acks": "all"}
+        options = {"kafka.bootstrap.servers": address[0], "topic": address[1], **_DELIVERY}
         records.write.format("kafka").options(**options).save()
         return
     placed = events.withColumn("partition", F.pmod(F.hash("user_id"), F.lit(partitions)))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from againcast.functions.features import RHYTHM, TRAINING, feature_columns
 from againcast.functions.measures import Measure
 from againcast.functions.times import at, utc_now, whole_spans_between
+from againcast.jobs import Report, job, replace_table
 from againcast.operators.ranges import Ranges
 from againcast.operators.running import running
 from againcast.plans.history_features import user_level
-from againcast.reporting import Report, replace_table, report
 from againcast.schemas import PAIR
 from againcast.sources.events import read_events
 from againcast.sources.tables import Table, conformed, read_table
@@ -30,9 +30,8 @@ SNAPSHOT_FEATURES = (
 )
 
 
-def prepare_view_source(
-    spark: SparkSession, training: str, output: str, run_time: datetime
-) -> Report:
+@job
+def prepare_view_source(spark: SparkSession, training: str, output: str, run_time: datetime) -> Report:
     """Reshape a training table into the user view's source, stamped with the run time.
 
     Declared fields that the training table lacks are left out and reported.
@@ -44,7 +43,7 @@ def prepare_view_source(
     lacking = [name for name in view.fields if name not in rows.columns]
     layout = {view.id_column: "bigint"} | {n: t for n, t in view.schema.items() if n not in lacking}
     source = conformed(rows.withColumns(stamps), layout, training)
-    return report("prepare_view_source", **replace_table(source, output), missing_fields=lacking)
+    return Report(**replace_table(source, output), missing_fields=lacking)
 
 
 def user_behavior(events: DataFrame, as_of: datetime) -> DataFrame:
@@ -66,6 +65,7 @@ def user_behavior(events: DataFrame, as_of: datetime) -> DataFrame:
     return conformed(rows, {name: view.schema[name] for name in rows.columns}, view.name)
 
 
+@job
 def build_user_view(spark: SparkSession, events: str, log: str, as_of: datetime) -> Report:
     """Add every user's row for one moment to the view's log, replacing rows of the same moment."""
     view = USER_BEHAVIOR
@@ -73,12 +73,10 @@ def build_user_view(spark: SparkSession, events: str, log: str, as_of: datetime)
         {view.id_column: F.xxhash64(view.key, view.time_column), view.written_column: at(utc_now())}
     )
     Table(spark, log).upsert(rows.select(*view.schema), [view.time_column])
-    return report("build_user_view", feature_timestamp=as_of, fields=list(view.fields))
+    return Report(feature_timestamp=as_of, fields=list(view.fields))
 
 
-def user_snapshots(
-    events: DataFrame, first: datetime, count: int, step: timedelta = WEEK
-) -> DataFrame:
+def user_snapshots(events: DataFrame, first: datetime, count: int, step: timedelta = WEEK) -> DataFrame:
     """Every known user's features at ``count`` evenly spaced times, active or not.
 
     Events are summed per user and period first, so a user's window holds ``count`` rows at most.
@@ -103,6 +101,7 @@ def user_snapshots(
     return snapshots.select("user_id", "feature_timestamp", *features)
 
 
+@job
 def backfill_snapshots(
     spark: SparkSession, events: str, output: str, first_week: datetime, weeks: int
 ) -> Report:
@@ -112,7 +111,7 @@ def backfill_snapshots(
     snapshots = user_snapshots(read_events(spark, events), first_week, weeks)
     Table(spark, output).upsert(snapshots, ["feature_timestamp"])
     last_week = first_week + (weeks - 1) * WEEK
-    return report("backfill_snapshots", first_week=first_week, last_week=last_week)
+    return Report(first_week=first_week, last_week=last_week)
 
 
 def validity_intervals(view: FeatureView, log: DataFrame) -> DataFrame:
@@ -140,11 +139,9 @@ def validity_intervals(view: FeatureView, log: DataFrame) -> DataFrame:
     )
 
 
-def compact_view_log(
-    spark: SparkSession, log: str, output: str, view: str = USER_BEHAVIOR.name
-) -> Report:
+@job
+def compact_view_log(spark: SparkSession, log: str, output: str, view: str = USER_BEHAVIOR.name) -> Report:
     """Write a view's log as validity periods, without the rows that corrections superseded."""
     declared = view_named(view)
     periods = validity_intervals(declared, declared.read_log(spark, log))
-    written = replace_table(periods, output, superseded=F.sum("superseded_count"))
-    return report("compact_view_log", **written)
+    return replace_table(periods, output, superseded=F.sum("superseded_count"))

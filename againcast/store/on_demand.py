@@ -11,9 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from againcast.schemas import Schema, ddl
-from againcast.sources.tables import require_columns
 from againcast.store.point_in_time import ViewLookup, join_views
 from againcast.store.views import USER_PUSHED, FeatureView
+from againcast.validation import require_columns
 
 
 @dataclass(frozen=True)

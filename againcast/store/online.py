@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.times import at
+from againcast.jobs import Report, job, replace_table
 from againcast.operators.keyed import latest_per_key, lookup
-from againcast.reporting import Report, replace_table, report
 from againcast.sources.tables import Table, conformed, read_table
 from againcast.store.views import USER_BEHAVIOR, USER_PUSHED, FeatureView, view_named
 
@@ -30,12 +30,11 @@ def newest_rows(view: FeatureView, log: DataFrame) -> DataFrame:
     return latest_per_key(log.where(view.is_placed), [view.key], view.precedence)
 
 
-def newest_rows_between(
-    view: FeatureView, log: DataFrame, start: datetime, end: datetime
-) -> DataFrame:
+def newest_rows_between(view: FeatureView, log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return newest_rows(view, log.where(F.col(view.time_column).between(at(start), at(end))))
 
 
+@job
 def materialize_view(
     spark: SparkSession,
     log: str,
@@ -58,7 +57,7 @@ def materialize_view(
         rows = rows.withColumns({name: F.lit(None) for name in lacking})
     newest = newest_rows_between(declared, conformed(rows, declared.schema, log), start, end)
     Table(spark, online).upsert(newest, [declared.key], newest_by=declared.precedence)
-    return report("materialize_view", view=view, start=start, end=end, missing_fields=lacking)
+    return Report(view=view, start=start, end=end, missing_fields=lacking)
 
 
 def with_online_features(
@@ -73,17 +72,17 @@ def with_online_features(
     )
 
 
+@job
 def retrieve_features(
     spark: SparkSession, entities: str, online: str, output: str, view: str, features: Sequence[str]
 ) -> Report:
     """Write a table of entities with the named features from a view's online table."""
     rows = with_online_features(read_table(spark, entities), read_table(spark, online), view, features)
-    return report("retrieve_features", **replace_table(rows, output, found=F.count_if("is_found")))
+    return replace_table(rows, output, found=F.count_if("is_found"))
 
 
-def merge_online_sources(
-    spark: SparkSession, log: str, pushes: str, online: str, as_of: datetime
-) -> Report:
+@job
+def merge_online_sources(spark: SparkSession, log: str, pushes: str, online: str, as_of: datetime) -> Report:
     """Upsert batch-loaded and pushed rows into one table in which each user's newest row wins."""
 
     def candidates(view: FeatureView, location: str, origin: str) -> DataFrame:
@@ -100,4 +99,4 @@ def merge_online_sources(
     known = both.where(F.col("user_id").isNotNull() & (F.col("feature_time") <= at(as_of)))
     newest = latest_per_key(known, ["user_id"], _MERGED_PRECEDENCE)
     Table(spark, online).upsert(newest, ["user_id"], newest_by=_MERGED_PRECEDENCE)
-    return report("merge_online_sources", as_of=as_of, fields=list(SHARED_FIELDS))
+    return Report(as_of=as_of, fields=list(SHARED_FIELDS))

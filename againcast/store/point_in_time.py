@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.measures import Measure
+from againcast.jobs import Report, job, replace_table
 from againcast.operators.asof import History, aggregate_as_of
 from againcast.plans.labels import labelled_first_purchases
-from againcast.reporting import Report, replace_table, report
 from againcast.schemas import LABEL
 from againcast.sources.events import read_events
 from againcast.sources.scratch import stage
@@ -69,6 +69,7 @@ def join_views(probes: DataFrame, time: str, *lookups: ViewLookup) -> DataFrame:
     return found.selectExpr(*probes.columns, *taken)
 
 
+@job
 def build_training_set_from_view(
     spark: SparkSession, events: str, log: str, output: str, view: str = USER_BEHAVIOR.name
 ) -> Report:
@@ -76,10 +77,9 @@ def build_training_set_from_view(
     declared = view_named(view)
     lookup = ViewLookup(declared, declared.read_log(spark, log), as_known=True)
     examples = labelled_first_purchases(read_events(spark, events)).drop("next_purchase_time")
-    written = replace_table(
+    return replace_table(
         join_views(stage(examples), "cutoff_time", lookup),
         output,
         rows_with_features=F.count(declared.id_column),
         positive_share=F.avg(LABEL),
     )
-    return report("build_training_set_from_view", **written)

@@ -22,9 +22,7 @@ def feature_view_prepare(spark: SparkSession, data_dir: str, as_of: datetime = N
     return read_table(spark, out)
 
 
-def user_behavior_view_build(
-    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END
-) -> DataFrame:
+def user_behavior_view_build(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
     """All 15 fields of the user view, computed from the event log."""
     out = scratch_path(spark, "view-log")
     offline.build_user_view(spark, Dataset(spark, data_dir).path("shop_events"), out, as_of)
@@ -104,9 +102,7 @@ def custom_request_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_requests(Dataset(spark, data_dir), PROJECTED_SPEND)
 
 
-def realtime_features_backfill(
-    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END
-) -> DataFrame:
+def realtime_features_backfill(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
     """The live 30-day features of all pairs, computed in one batch to fill an empty cache."""
     out = scratch_path(spark, "cache")
     cache.backfill_cache(spark, Dataset(spark, data_dir).path("shop_events"), out, as_of)

@@ -6,9 +6,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from againcast.functions.primitives import require_known
 from againcast.schemas import FEATURES, HABIT_FEATURES, Schema
 from againcast.sources.tables import read_table
+from againcast.validation import require_known
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from againcast.functions.features import LIVE, LIVE_WINDOW, feature_columns
 from againcast.functions.measures import Measure
+from againcast.jobs import Report, job
 from againcast.operators.keyed import having_key, top_per_key
 from againcast.operators.sliding import over_buffer
-from againcast.reporting import Report, report
 from againcast.schemas import FEATURES, PAIR
 from againcast.sources.scratch import stage
 from againcast.sources.tables import Table
@@ -50,6 +50,7 @@ class BufferReplay:
         )
 
 
+@job
 def log_feature_changes(
     spark: SparkSession,
     topic: str,
@@ -68,5 +69,4 @@ def log_feature_changes(
         featured = replay.features_at(live_events(batch), tag)
         changes.append(featured.select(*ARRIVAL, *PAIR, *FEATURES), tag)
 
-    progress = run(decoded_stream(spark, topic, pace), append, checkpoint, pace)
-    return report("log_feature_changes", **progress)
+    return run(decoded_stream(spark, topic, pace), append, checkpoint, pace)

@@ -8,26 +8,20 @@ from pyspark.sql import functions as F
 from againcast.functions.features import IS_PURCHASE, IS_VIEW
 from againcast.functions.measures import Measure
 from againcast.functions.times import at, in_micros, micros_between
+from againcast.jobs import Report, job
 from againcast.operators.bursts import bursts
 from againcast.operators.ranges import Ranges
 from againcast.operators.running import running
-from againcast.reporting import Report, report
 from againcast.schemas import EVENTS
 from againcast.sources.scratch import stage
 from againcast.sources.tables import Table
 from againcast.sources.topic import ARRIVAL, IS_VALID, dead_letters
-from againcast.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    decoded_stream,
-    run,
-    state_table,
-    topic_stream,
-)
+from againcast.streaming.runner import CATCH_UP, Pace, decoded_stream, run, state_table, topic_stream
 
 HOUR = timedelta(hours=1)
 
 
+@job
 def ingest_topic(
     spark: SparkSession,
     topic: str,
@@ -43,9 +37,10 @@ def ingest_topic(
         accepted.append(batch.where(IS_VALID).select(*ARRIVAL, *EVENTS, "session_id"), tag)
         set_aside.append(dead_letters(batch), tag)
 
-    return report("ingest_topic", **run(decoded_stream(spark, topic, pace), append, checkpoint, pace))
+    return run(decoded_stream(spark, topic, pace), append, checkpoint, pace)
 
 
+@job
 def keep_daily_totals(
     spark: SparkSession, topic: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> Report:
@@ -67,9 +62,10 @@ def keep_daily_totals(
     def upsert(changed_days: DataFrame, tag: str) -> None:
         table.upsert(changed_days, ["event_date"], tag)
 
-    return report("keep_daily_totals", **run(totals, upsert, checkpoint, pace, mode="update"))
+    return run(totals, upsert, checkpoint, pace, mode="update")
 
 
+@job
 def drop_retries(
     spark: SparkSession,
     topic: str,
@@ -106,9 +102,10 @@ def drop_retries(
         sightings.append(unfinished.select("message_value", "last_time"), tag, retain=matters)
 
     messages = topic_stream(spark, topic, pace).where("message_value IS NOT NULL").drop("message_key")
-    return report("drop_retries", **run(messages, append, checkpoint, pace))
+    return run(messages, append, checkpoint, pace)
 
 
+@job
 def route_late_events(
     spark: SparkSession,
     topic: str,
@@ -146,5 +143,4 @@ def route_late_events(
         maxima = timeline.groupBy("user_id").agg(F.max("event_time").alias("event_time"))
         latest.upsert(maxima, ["user_id"], tag)
 
-    progress = run(decoded_stream(spark, topic, pace), append, checkpoint, pace)
-    return report("route_late_events", **progress)
+    return run(decoded_stream(spark, topic, pace), append, checkpoint, pace)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.times import EPOCH, at
+from againcast.jobs import Report, job
 from againcast.operators.keyed import lacking_key
-from againcast.reporting import Report, report
 from againcast.sources.tables import Table
 from againcast.store.online import newest_rows
 from againcast.store.views import USER_PUSHED, view_named
 from againcast.streaming.runner import CATCH_UP, Pace, folder_stream, run
 
 
+@job
 def apply_pushes(
     spark: SparkSession,
     pushes: str,
@@ -42,4 +43,4 @@ def apply_pushes(
         newest.upsert(winners, [declared.key], tag, newest_by=declared.precedence)
 
     stream = folder_stream(spark, pushes, declared.schema, pace)
-    return report("apply_pushes", **run(stream, apply, checkpoint, pace))
+    return run(stream, apply, checkpoint, pace)

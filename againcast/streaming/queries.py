@@ -35,27 +35,21 @@ def topic_ingest_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_U
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def topic_daily_profile_stream(
-    spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
-) -> DataFrame:
+def topic_daily_profile_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Views, purchases and revenue per event date."""
     run = _Run(spark, data_dir)
     ingest.keep_daily_totals(spark, run.topic, run.output, run.checkpoint, pace)
     return run.result()
 
 
-def topic_retry_dedup_stream(
-    spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
-) -> DataFrame:
+def topic_retry_dedup_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The topic without the copies that sender retries put on it."""
     run = _Run(spark, data_dir)
     ingest.drop_retries(spark, run.topic, run.output, run.checkpoint, pace=pace)
     return run.result()
 
 
-def late_event_routing_stream(
-    spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
-) -> DataFrame:
+def late_event_routing_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Every event of the main and the late table, with its delay, route and order flag."""
     run = _Run(spark, data_dir)
     ingest.route_late_events(
@@ -77,9 +71,7 @@ def feature_store_stats(spark: SparkSession, data_dir: str, pace: Pace = CATCH_U
     return buffers.store_stats(_buffer_table(spark, data_dir, pace))
 
 
-def realtime_features_stream(
-    spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
-) -> DataFrame:
+def realtime_features_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The cache of every buffered pair's 14 live features."""
     run = _Run(spark, data_dir)
     live_features.keep_cache_fresh(spark, run.topic, run.output, run.rejects, run.checkpoint, pace=pace)
@@ -115,9 +107,7 @@ def lifetime_features_stream(
     return run.result()
 
 
-def feature_changelog_stream(
-    spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
-) -> DataFrame:
+def feature_changelog_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The live features as they stood right after each message."""
     run = _Run(spark, data_dir)
     changelog.log_feature_changes(spark, run.topic, run.output, run.rejects, run.checkpoint, pace=pace)
@@ -143,14 +133,10 @@ def feature_push_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_U
     run = _Run(spark, data_dir)
     source = run.data.path("feature_pushes")
     pushes.apply_pushes(spark, source, run.side_output, run.output, run.rejects, run.checkpoint, pace=pace)
-    return run.result().select(
-        "user_id", "push_id", "event_timestamp", "expires_at", *USER_PUSHED.fields
-    )
+    return run.result().select("user_id", "push_id", "event_timestamp", "expires_at", *USER_PUSHED.fields)
 
 
-def request_enrichment_stream(
-    spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
-) -> DataFrame:
+def request_enrichment_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Each request with the pushed features that had arrived by its time."""
     run = _Run(spark, data_dir)
     sources = run.data.path("score_requests"), run.data.path("feature_pushes")
@@ -160,9 +146,7 @@ def request_enrichment_stream(
     return run.result().select("request_id", "push_id", "age_micros", *USER_PUSHED.fields)
 
 
-def live_request_scoring_stream(
-    spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
-) -> DataFrame:
+def live_request_scoring_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Each request scored with the features that the topic had cached by then, or defaults."""
     run = _Run(spark, data_dir)
     sources = run.data.path("score_requests"), run.topic, run.data.path("model_trees")

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.times import EPOCH, at, micros_between
+from againcast.jobs import Report, job
 from againcast.model.registry import load_model
-from againcast.reporting import Report, report
 from againcast.serving.defaults import CACHE_DEFAULTS, or_defaults
 from againcast.serving.scoring import ASKED, predictions
 from againcast.sources.cache_entries import CACHE_LIFETIME
 from againcast.sources.requests import accepted_requests, rejected_requests
-from againcast.sources.scratch import scratch_scope
 from againcast.sources.tables import Table
 from againcast.sources.topic import live_events
 from againcast.store.point_in_time import ViewLookup, join_views
@@ -62,12 +61,12 @@ def run_in_step(
     progress = run(requests.unionByName(updates, allowMissingColumns=True), release, checkpoint, pace)
     if inputs_complete and waiting.exists() and not (rest := waiting.read()).isEmpty():
         tag = f"{waiting.last_tag()}.rest"
-        with scratch_scope(spark):
-            handle(rest, tag)
+        handle(rest, tag)
         waiting.replace(rest.limit(0), tag)
     return progress
 
 
+@job
 def enrich_requests(
     spark: SparkSession,
     requests: str,
@@ -97,10 +96,10 @@ def enrich_requests(
         known.append(pushed, tag, retain=can_be_alive)
 
     streams = folder_stream(spark, requests, ASKED, pace), folder_stream(spark, pushes, view.schema, pace)
-    progress = run_in_step(*streams, view.written_column, append, checkpoint, pace, inputs_complete)
-    return report("enrich_requests", **progress)
+    return run_in_step(*streams, view.written_column, append, checkpoint, pace, inputs_complete)
 
 
+@job
 def score_live_requests(
     spark: SparkSession,
     requests: str,
@@ -133,4 +132,4 @@ def score_live_requests(
 
     streams = folder_stream(spark, requests, ASKED, pace), live_events(decoded_stream(spark, topic, pace))
     progress = run_in_step(*streams, "received_at", append, checkpoint, pace, inputs_complete)
-    return report("score_live_requests", **progress, model_version=model.version)
+    return Report(**progress, model_version=model.version)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.times import EPOCH, at, in_micros, naive_utc
-from againcast.reporting import Report
+from againcast.jobs import Report
 from againcast.schemas import MESSAGES, Schema, ddl
 from againcast.sources.folders import Location
 from againcast.sources.scratch import scratch_scope, stage
@@ -46,9 +46,7 @@ def folder_stream(spark: SparkSession, location: str, schema: Schema, pace: Pace
     return rows
 
 
-def topic_stream(
-    spark: SparkSession, topic: str, pace: Pace, start_at: datetime | None = None
-) -> DataFrame:
+def topic_stream(spark: SparkSession, topic: str, pace: Pace, start_at: datetime | None = None) -> DataFrame:
     """The topic's raw messages, from the first or from those received at ``start_at``."""
     if address := kafka_address(topic):
         options = {"kafka.bootstrap.servers": address[0], "subscribe": address[1]}
@@ -68,9 +66,7 @@ def decoded_stream(
     return decode_messages(topic_stream(spark, topic, pace, start_at))
 
 
-def run(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace, mode: str = "append"
-) -> Report:
+def run(stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace, mode: str = "append") -> Report:
     """Call ``handle(batch, tag)`` for every micro-batch; a replayed batch has the same tag.
 
     The batch is staged first. So sources and stateful operators run once however often the
@@ -81,8 +77,7 @@ def run(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal handled
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(spark):
-            handle(stage(batch, spark), f"{query_id}.{batch_id}")
+        _handle_batch(spark, handle, batch, f"{query_id}.{batch_id}")
         handled += 1
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
@@ -98,6 +93,11 @@ def run(
     return {"batches": handled}
 
 
+def _handle_batch(spark: SparkSession, handle: BatchHandler, batch: DataFrame, tag: str) -> None:
+    with scratch_scope(spark):
+        handle(stage(batch, spark), tag)
+
+
 def state_table(spark: SparkSession, checkpoint: str, name: str) -> Table:
     """A table of a job's own state, kept beside its progress."""
     return Table(spark, f"{checkpoint}/{name}")

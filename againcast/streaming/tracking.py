@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.measures import Measure
+from againcast.jobs import Report, job
 from againcast.operators.bursts import bursts
 from againcast.plans.labels import HORIZON, labelled_first_purchases, purchase_times
-from againcast.reporting import Report, report
 from againcast.schemas import LABEL, PAIR
 from againcast.sources.cache_entries import CACHE_LIFETIME
 from againcast.sources.tables import Table
@@ -14,6 +14,7 @@ from againcast.sources.topic import live_events
 from againcast.streaming.runner import CATCH_UP, Clock, Pace, decoded_stream, run
 
 
+@job
 def track_cache_lifetimes(
     spark: SparkSession, topic: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> Report:
@@ -36,7 +37,7 @@ def track_cache_lifetimes(
         table.upsert(periods.toDF(*renewals.columns), ["user_id"], tag)
 
     receipts = live_events(decoded_stream(spark, topic, pace)).select("user_id", "received_at")
-    return report("track_cache_lifetimes", **run(receipts, extend, checkpoint, pace))
+    return run(receipts, extend, checkpoint, pace)
 
 
 def with_liveness(periods: DataFrame) -> DataFrame:
@@ -45,6 +46,7 @@ def with_liveness(periods: DataFrame) -> DataFrame:
     return periods.withColumn("is_live", F.col("expires_at") > now)
 
 
+@job
 def track_labels(
     spark: SparkSession, topic: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> Report:
@@ -80,4 +82,4 @@ def track_labels(
         table.upsert(labels_of(known_purchases.unionByName(batch.drop("received_at"))), PAIR, tag)
 
     events = live_events(decoded_stream(spark, topic, pace)).drop("message_id", "amount")
-    return report("track_labels", **run(events, relabel, checkpoint, pace))
+    return run(events, relabel, checkpoint, pace)

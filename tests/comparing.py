@@ -1,7 +1,9 @@
 """Compares Spark results with DuckDB's, or with rows written out in a test."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,12 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float | dict | list)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
