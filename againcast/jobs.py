@@ -5,7 +5,7 @@ from collections.abc import Callable
 from functools import wraps
 from typing import Any, Concatenate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.sources.scratch import scratch_scope
@@ -32,12 +32,15 @@ def job[**Options](function: Job[Options]) -> Job[Options]:
 
 
 def replace_table(rows: DataFrame, location: str, **aggregates: Column) -> Report:
-    """Replace the table; return its ``rows`` and the aggregates, measured during the write."""
-    observation = Observation()
+    """Replace the table; return its number of ``rows`` and the aggregates, read from what was written.
+
+    An ``Observation`` would save the read, but in Spark 4.1 it stops every fitted ``pyspark.ml``
+    model of the session from being sent to executors.
+    """
+    table = Table(rows.sparkSession, location)
+    table.replace(rows)
     named = [column.alias(name) for name, column in aggregates.items()]
-    observed = rows.observe(observation, F.expr("count(1) AS rows"), *named)
-    Table(rows.sparkSession, location).replace(observed)
-    return observation.get
+    return as_records(table.read().agg(F.expr("count(1) AS rows"), *named))[0]
 
 
 def as_records(summary: DataFrame) -> list[dict[str, Any]]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from againcast.functions.scores import decision
 from againcast.functions.times import at, utc_now
-from againcast.jobs import Report, job, log, replace_table
+from againcast.jobs import Report, job, log
 from againcast.model import metrics
 from againcast.model.fitting import FittedForest, ForestSettings, fit_forest, side_by_side
 from againcast.model.forest import Forest
@@ -23,7 +23,7 @@ from againcast.plans.training_sets import build_training_set
 from againcast.schemas import FEATURES, HABIT_FEATURES, LABEL
 from againcast.sources.events import read_events
 from againcast.sources.scratch import stage
-from againcast.sources.tables import read_table
+from againcast.sources.tables import Table, read_table
 
 _DEFAULT = ForestSettings()
 
@@ -57,7 +57,7 @@ def evaluate_holdout(
     split = stage(stratified_split(examples, example_keys(examples), seed=settings.seed))
     fitted = fit_forest(split.where(IS_TRAIN), input_names(examples), settings)
     scored = _score_test_rows(split, {"probability": fitted.forest})
-    replace_table(scored.withColumn("predicted", decision(F.col("probability"))), scores)
+    Table(spark, scores).replace(scored.withColumn("predicted", decision(F.col("probability"))))
     return metrics.evaluation(read_table(spark, scores))
 
 
@@ -79,7 +79,7 @@ def cross_validate(
         return fitted.forest.score(folded.where(f"fold_no = {fold}"))
 
     scored = reduce(DataFrame.union, side_by_side(spark, held_out, range(1, folds + 1)))
-    replace_table(scored.select(*keys, LABEL, "fold_no", "probability"), scores)
+    Table(spark, scores).replace(scored.select(*keys, LABEL, "fold_no", "probability"))
     areas = _areas(read_table(spark, scores), "fold_no")
     known = [area for area in areas.values() if area is not None]
     return Report(
@@ -153,7 +153,7 @@ def walk_forward(
 
     models, scored = zip(*side_by_side(spark, back_test, starts))
     versions = [save_model(m, registry, start) for m, start in zip(models, starts) if m]
-    replace_table(reduce(DataFrame.union, scored), scores)
+    Table(spark, scores).replace(reduce(DataFrame.union, scored))
     areas = _areas(read_table(spark, scores), "test_month")
     return Report(
         model_versions=versions,
@@ -182,7 +182,7 @@ def try_habit_features(
 
     (_, base), (fitted, extended) = side_by_side(spark, fit, [list(FEATURES), extended_features])
     forests = {"base_probability": base, "extended_probability": extended}
-    replace_table(_score_test_rows(split, forests), scores)
+    Table(spark, scores).replace(_score_test_rows(split, forests))
     by_model = read_table(spark, scores).unpivot(LABEL, list(forests), "model", "probability")
     areas = _areas(by_model, "model")
     return Report(

@@ -139,14 +139,14 @@ class Table:
         return reader.parquet(*[f"{self._root.path}/{part.name}" for part in _current(parts)])
 
     def _resolved(self, parts: list[_Part], within: DataFrame | None = None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if within is None else having_key(rows, within, within.columns)
+
+        if len(_current(parts)) == 1 or parts[-1].kind != "keyed":
+            return narrowed(self._scan(parts))
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("int")
-        rows = self._scan(parts).withColumn("_write", number)
-        if within is not None:
-            rows = having_key(rows, within, within.columns)
-        if len(_current(parts)) > 1 and parts[-1].kind == "keyed":
-            rule = json.loads((self._root / f"{parts[-1].name}/_keys.json").read_text())
-            rows = _winners(rows, rule["keys"], rule["newest_by"])
-        return rows.drop("_write")
+        rule = json.loads((self._root / f"{parts[-1].name}/_keys.json").read_text())
+        return _winners(narrowed(self._scan(parts).withColumn("_write", number)), **rule).drop("_write")
 
     def _commit(self, rows: DataFrame, kind: str, tag: str, rule: dict | None = None) -> None:
         if self._is_replay(tag):

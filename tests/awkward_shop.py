@@ -22,7 +22,7 @@ from againcast.sources.dataset import LOG_END, NOW
 from againcast.store.views import USER_BEHAVIOR, USER_PUSHED
 from tests.building import DAY, HOUR, TICK, write
 
-USERS = ["ann", "Ann", "ann ", "a", "a:b", 'say "x", y', "é", "é", "", "123", "nan", "u" * 300]
+USERS = ["ann", "Ann", "ann ", "a", "a:b", 'say "x", y', "\u00e9", "e\u0301", "", "123", "nan", "u" * 300]
 PRODUCTS = ["tea", "Tea", "tea ", "c", "b:c", "～", "\U0001f600", "true", "{jam}", "p1", "p2", "p3"]
 TYPES = ["view"] * 5 + ["purchase"] * 5 + ["refund", "Purchase", "view "]
 AMOUNTS = ["0", "0", "19.99", "5", "0.01", "120.5", "-7.25", "99999999.99"]

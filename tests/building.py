@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -40,6 +41,18 @@ def write(path: Path, schema: Schema, rows: Rows) -> str:
     return str(path)
 
 
+def event(user: str, product: str, event_type: str, amount: str | None, time: datetime) -> tuple:
+    return user, product, event_type, amount and Decimal(amount), time
+
+
+def purchase(user: str, product: str, time: datetime, amount: str = "10") -> tuple:
+    return event(user, product, "purchase", amount, time)
+
+
+def view(user: str, product: str, time: datetime) -> tuple:
+    return event(user, product, "view", "0", time)
+
+
 def event_json(user: str, product: str, event_type: str, amount: float, time: datetime) -> str:
     ids = {"user_id": user, "product_id": product}
     return json.dumps({**ids, "event_type": event_type, "amount": amount, "timestamp": time.isoformat()})

@@ -46,7 +46,8 @@ def test_white_space_and_repeated_members_read_as_in_python(spark):
 
 
 def test_decimals_round_half_up_and_keep_every_cent(spark):
-    cents = {"1.005": "1.01", "-2.675": "-2.68", "1e2": "100.00", "9999999999999999.99": "9999999999999999.99"}
+    greatest = "9999999999999999.99"
+    cents = {"1.005": "1.01", "-2.675": "-2.68", "1e2": "100.00", greatest: greatest}
     expected = [(f'{{"size": {sent}}}', True, None, Decimal(kept)) for sent, kept in cents.items()]
     expected.append(('{"size": 1e16}', True, None, None))
     assert_rows(read(spark, [row[0] for row in expected], "decimal(18,2)"), expected)

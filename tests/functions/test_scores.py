@@ -23,7 +23,8 @@ def test_bands_and_decisions_at_their_limits(spark):
         (None, None, None, None),
     ]
     scores = frame(spark, {"p": "double"}, [row[:1] for row in expected])
-    assert_rows(scores.select("p", confidence(scores.p), confidence(scores.p, 2), decision(scores.p)), expected)
+    judged = scores.select("p", confidence(scores.p), confidence(scores.p, 2), decision(scores.p))
+    assert_rows(judged, expected)
 
 
 def test_an_unknown_scale_is_refused(spark):

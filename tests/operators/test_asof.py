@@ -24,7 +24,7 @@ def some_rows(seed, count):
     dice = Random(seed)
     times = [None, *[EPOCH + day * DAY + ticks * TICK for day in range(-6, 7) for ticks in (-1, 0, 0, 1)]]
     keys = ["hot"] * 6 + ["a", "b", f"only-{seed}", None]
-    return [(dice.choice(keys), dice.choice("xyz"), dice.choice(times), number - 20) for number in range(count)]
+    return [(dice.choice(keys), dice.choice("xyz"), dice.choice(times), n - 20) for n in range(count)]
 
 
 HISTORY = some_rows(1, 200) + [("hot", "x", EPOCH, 5)] * 100

@@ -12,7 +12,8 @@ from tests.comparing import assert_rows
 pytestmark = pytest.mark.usefixtures("tiny_ranges")
 
 LAYOUT = {"key": "string", "place": "int", "value": "bigint"}
-ROWS = [(key, place, place * 7 % 11) for key, size in [("hot", 300), (None, 90), ("a", 2)] for place in range(size)]
+SIZES = {"hot": 300, None: 90, "a": 2}
+ROWS = [(key, place, place * 7 % 11) for key, size in SIZES.items() for place in range(size)]
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
@@ -20,7 +21,8 @@ def test_split_keys_give_the_totals_of_one_window(spark, inclusive):
     rows = frame(spark, LAYOUT, ROWS)
     ranges = Ranges.of(rows, ["key"], ["place"])
     assert len(ranges.hot_hashes) == 2
-    totals = running(rows, ranges, [Measure("before", "sum", "value")], [Measure("after", "max", "value")], inclusive)
+    behind, ahead = [Measure("before", "sum", "value")], [Measure("after", "max", "value")]
+    totals = running(rows, ranges, behind, ahead, inclusive)
 
     def expected(key, place, value):
         others = [(p, v) for k, p, v in ROWS if k == key and (inclusive or p != place)]
@@ -40,7 +42,8 @@ def test_a_key_with_most_rows_is_cut_into_small_ranges(spark):
 
 
 def test_texts_are_numbered_in_code_point_order_without_a_key(spark):
-    texts = [f"{start}{number}" for start in ("", " ", "'", '"', "\\", "${x}", "～", "\U0001f600") for number in range(20)]
+    starts = ["", " ", "'", '"', "\\", "${x}", "～", "\U0001f600"]
+    texts = [f"{start}{number}" for start in starts for number in range(20)]
     rows = frame(spark, {"text": "string"}, [(text,) for text in texts])
     ranges = Ranges.of(rows, [], ["text"])
     assert ranges.cuts

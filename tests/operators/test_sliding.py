@@ -39,8 +39,9 @@ def test_equals_replaying_the_buffer_row_by_row(spark, small_arrow_batches, size
         buffer = [row for row in rows if row[0] == key and row[4]][-size:]
         updated = buffer[-1][1] if buffer else None
         values = [row[5] for row in buffer if row[4] >= updated - DAY and row[5] is not None]
-        of_item = sum(row[3] == item for row in buffer) or None
-        expected.append((*rows[-1], updated, sum(values) if values else None, min(values, default=None), of_item))
+        recent = (sum(values), min(values)) if values else (None, None)
+        expected.append((*rows[-1], updated, *recent, sum(row[3] == item for row in buffer) or None))
 
     arrivals = frame(spark, LAYOUT, rows)
-    assert_rows(over_buffer(arrivals, "key", ["arrived", "id"], size, DAY, RECENT, BUFFERED, lane_rows), expected)
+    totals = over_buffer(arrivals, "key", ["arrived", "id"], size, DAY, RECENT, BUFFERED, lane_rows)
+    assert_rows(totals, expected)
