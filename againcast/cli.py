@@ -49,6 +49,7 @@ JOBS = (
     online.materialize_view,
     online.merge_online_sources,
     online.retrieve_features,
+    point_in_time.retrieve_past_features,
     cache.backfill_cache,
     cache.compact_cache,
     inputs.encode_text_columns,

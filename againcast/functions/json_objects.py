@@ -1,24 +1,18 @@
 """Strict, typed access to the members of JSON objects held in a text column."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType, VariantType
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_PARSED_TYPES = {"string": StringType(), "double": DoubleType(), "variant": VariantType()}
 
 # What an array, object, number or truth value looks like once it has been turned into a string.
 _MAYBE_NO_STRING = r'\A(\[|\{|([-+.\deE]+|"?-?Infinity"?|true|false)\z)'
@@ -26,7 +20,12 @@ _MAYBE_NO_STRING = r'\A(\[|\{|([-+.\deE]+|"?-?Infinity"?|true|false)\z)'
 # Below this, a double holds every cent of a number.
 _EXACT_IN_DOUBLE = 1e13
 
-_PLAIN, _VARIANTS = "_json_plain", "_json_variants"
+
+class Member(NamedTuple):
+    """A member's name in the JSON text, and the SQL type to read it as: string or a number type."""
+
+    name: str
+    kind: str
 
 
 def evaluated_once(value: Column) -> Column:
@@ -34,65 +33,48 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-class JsonObject:
-    """Reads the declared members of a JSON object without coercing between JSON types.
+def with_json_members(rows: DataFrame, text: str, columns: Mapping[str, Member]) -> DataFrame:
+    """Add ``is_object`` and the columns, each null unless its member has the right JSON type.
 
     ``from_json`` turns any value into a string on request. The few texts where that may have
-    happened, or where a member has another type, are parsed again into variants, which keep their
-    JSON type but cost twice as much to read.
+    happened, or that it rejects, are parsed again into variants, which keep their JSON type but
+    cost twice as much to read.
     """
-
-    def __init__(self, strings: Iterable[str] = (), numbers: Iterable[str] = ()):
-        self._types = dict.fromkeys(numbers, DoubleType()) | dict.fromkeys(strings, StringType())
-        # Fields go by position because Spark resolves names ignoring case, and JSON does not.
-        self._fields = {name: f"m{index}" for index, name in enumerate(self._types)}
-
-    def parse(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Attach the parsed text to the rows; the other methods are columns of the result."""
-        is_doubtful = F.lit(False)
-        for name, kind in self._types.items():
-            value = F.col(_PLAIN)[self._fields[name]]
-            is_string = kind == StringType()
-            is_doubtful |= value.rlike(_MAYBE_NO_STRING) if is_string else F.abs(value) >= _EXACT_IN_DOUBLE
-        plain = self._with_object(rows, _PLAIN, text, self._types)
-        plain = plain.withColumn(_PLAIN, F.when(is_doubtful, None).otherwise(F.col(_PLAIN)))
-        remaining = F.when(F.col(_PLAIN).isNull(), text)
-        return self._with_object(plain, _VARIANTS, remaining, dict.fromkeys(self._types, VariantType()))
-
-    def is_object(self) -> Column:
-        return F.expr(f"{_PLAIN} IS NOT NULL OR {_VARIANTS} IS NOT NULL")
-
-    def string(self, member: str) -> Column:
-        """The member if it is a JSON string, else null."""
-        plain, variant = self._readings(member, StringType())
-        strict = f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)"
-        return F.expr(f"coalesce({plain}, {strict})")
-
-    def number(self, member: str, kind: str = "double") -> Column:
-        """The member if it is a JSON number that fits the type, else null."""
-        plain, variant = self._readings(member, DoubleType())
-        is_other = f"schema_of_variant({variant}) IN ('STRING', 'BOOLEAN')"
-        strict = f"IF({is_other}, NULL, try_cast({variant} AS {kind}))"
-        return F.expr(f"coalesce(try_cast({plain} AS {kind}), {strict})")
-
-    def _readings(self, member: str, wanted: DataType) -> tuple[str, str]:
-        field = self._fields[member]
-        return f"{_PLAIN}.{field}" if self._types[member] == wanted else "NULL", f"{_VARIANTS}.{field}"
-
-    def _with_object(
-        self, rows: DataFrame, name: str, text: Column, types: Mapping[str, DataType]
-    ) -> DataFrame:
-        """Add a struct of the members; null unless the text is one object that fits the types.
-
-        ``from_json`` ignores what follows the first value, so the text is parsed as the first of
-        two array elements, which only succeeds if it is exactly one complete value.
-        """
-        members = StructType([StructField(member, kind) for member, kind in types.items()])
-        wrapper = StructType().add("items", ArrayType(members)).add("broken", StringType())
-        parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), wrapper, _STRICT)
-        positional = ", ".join(f"{self._fields[member]}: {t.simpleString()}" for member, t in types.items())
-        only_item = F.expr(
-            f"CASE WHEN {name}.broken IS NULL AND size({name}.items) = 2 "
-            f"THEN CAST(get({name}.items, 0) AS struct< {positional} >) END"
-        )
-        return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, only_item)
+    kinds = {member.name: "string" if member.kind == "string" else "double" for member in columns.values()}
+    is_doubtful = F.lit(False)
+    for index, kind in enumerate(kinds.values()):
+        value = F.col(f"_plain.m{index}")
+        is_doubtful |= value.rlike(_MAYBE_NO_STRING) if kind == "string" else F.abs(value) >= _EXACT_IN_DOUBLE
+    parsed = _with_object(rows, "_plain", F.col(text), kinds)
+    parsed = parsed.withColumn("_plain", F.when(is_doubtful, None).otherwise(F.col("_plain")))
+    remaining = F.when(F.col("_plain").isNull(), F.col(text))
+    parsed = _with_object(parsed, "_variants", remaining, dict.fromkeys(kinds, "variant"))
+
+    values = [_value(list(kinds).index(m.name), m.kind).alias(name) for name, m in columns.items()]
+    is_object = F.expr("_plain IS NOT NULL OR _variants IS NOT NULL AS is_object")
+    return parsed.select(*rows.columns, F.inline(F.array(F.struct(is_object, *values))))
+
+
+def _with_object(rows: DataFrame, name: str, text: Column, kinds: Mapping[str, str]) -> DataFrame:
+    """Add a struct of the members; null unless the text is one object whose members fit the kinds.
+
+    ``from_json`` ignores what follows the first value, so the text is parsed as the first of two
+    array elements, which only succeeds if it is exactly one complete value. The fields are then
+    named by position, because Spark resolves names ignoring case and JSON does not.
+    """
+    members = StructType([StructField(member, _PARSED_TYPES[kind]) for member, kind in kinds.items()])
+    wrapper = StructType().add("items", ArrayType(members)).add("broken", StringType())
+    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), wrapper, _STRICT)
+    positional = ", ".join(f"m{index}: {kind}" for index, kind in enumerate(kinds.values()))
+    only_item = F.expr(
+        f"CASE WHEN {name}.broken IS NULL AND size({name}.items) = 2 "
+        f"THEN CAST(get({name}.items, 0) AS struct< {positional} >) END"
+    )
+    return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, only_item)
+
+
+def _value(index: int, kind: str) -> Column:
+    variant = f"_variants.m{index}"
+    fitting = "= 'STRING'" if kind == "string" else "NOT IN ('STRING', 'BOOLEAN')"
+    checked = f"IF(schema_of_variant({variant}) {fitting}, try_cast({variant} AS {kind}), NULL)"
+    return F.expr(f"coalesce(try_cast(_plain.m{index} AS {kind}), {checked})")

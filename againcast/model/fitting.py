@@ -1,11 +1,12 @@
 """Fits random forests with ``pyspark.ml`` and exports them as tree tables."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -109,12 +110,8 @@ def fit_forest(
     return FittedForest(spark, model, list(features), settings, counts)
 
 
-def side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, *fits: Callable[[], Any]) -> list[Any]:
     """Run independent fits as concurrent Spark jobs; one alone idles the cluster between levels."""
     with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
-        started = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
-        ]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(fit)) for fit in fits]
         return [fit.result() for fit in started]

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
-from functools import reduce
+from functools import partial, reduce
 from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +37,7 @@ def train_model(
     settings: ForestSettings = _DEFAULT,
 ) -> Report:
     """Fit the forest on a whole training table and save it under its training time."""
-    examples = read_examples(spark, training)
-    fitted = fit_forest(examples, input_names(examples), settings)
-    return Report(
-        model_version=save_model(fitted, registry, trained_at or utc_now()),
-        rows=sum(fitted.class_counts.values()),
-        features=len(fitted.feature_names),
-        class_counts=fitted.class_counts,
-        most_important=fitted.importances()[:10],
-    )
+    return _save_and_describe(_fit_on_all(spark, training, settings), registry, trained_at)
 
 
 @job
@@ -78,7 +70,8 @@ def cross_validate(
         fitted = fit_forest(folded.where(f"fold_no <> {fold}"), features, settings)
         return fitted.forest.score(folded.where(f"fold_no = {fold}"))
 
-    scored = reduce(DataFrame.union, side_by_side(spark, held_out, range(1, folds + 1)))
+    fits = [partial(held_out, fold) for fold in range(1, folds + 1)]
+    scored = reduce(DataFrame.union, side_by_side(spark, *fits))
     Table(spark, scores).replace(scored.select(*keys, LABEL, "fold_no", "probability"))
     areas = _areas(read_table(spark, scores), "fold_no")
     known = [area for area in areas.values() if area is not None]
@@ -112,11 +105,14 @@ def retrain(
 
     The model is saved last and in one step, so a stopped run can simply be repeated.
     """
-    return Report(
-        training_set=build_training_set(spark, events, training),
-        holdout=evaluate_holdout(spark, training, scores, settings),
-        model=train_model(spark, training, registry, trained_at, settings),
+    training_set = build_training_set(spark, events, training)
+    holdout, fitted = side_by_side(
+        spark,
+        partial(evaluate_holdout, spark, training, scores, settings),
+        partial(_fit_on_all, spark, training, settings),
     )
+    model = _save_and_describe(fitted, registry, trained_at)
+    return Report(training_set=training_set, holdout=holdout, model=model)
 
 
 @job
@@ -151,7 +147,7 @@ def walk_forward(
             probability.alias("probability"),
         )
 
-    models, scored = zip(*side_by_side(spark, back_test, starts))
+    models, scored = zip(*side_by_side(spark, *[partial(back_test, start) for start in starts]))
     versions = [save_model(m, registry, start) for m, start in zip(models, starts) if m]
     Table(spark, scores).replace(reduce(DataFrame.union, scored))
     areas = _areas(read_table(spark, scores), "test_month")
@@ -175,20 +171,32 @@ def try_habit_features(
     pairs = stage(labelled_first_purchases(log).drop("next_purchase_time"))
     pairs = stage(stratified_split(pairs, example_keys(pairs), seed=settings.seed))
     split = stage(with_features(pairs, "cutoff_time", log, extended_features))
+    fit = partial(fit_forest, split.where(IS_TRAIN), settings=settings)
+    base, extended = side_by_side(spark, partial(fit, list(FEATURES)), partial(fit, extended_features))
 
-    def fit(features: Sequence[str]) -> tuple[FittedForest, Forest]:
-        fitted = fit_forest(split.where(IS_TRAIN), features, settings)
-        return fitted, fitted.forest
-
-    (_, base), (fitted, extended) = side_by_side(spark, fit, [list(FEATURES), extended_features])
-    forests = {"base_probability": base, "extended_probability": extended}
+    forests = {"base_probability": base.forest, "extended_probability": extended.forest}
     Table(spark, scores).replace(_score_test_rows(split, forests))
     by_model = read_table(spark, scores).unpivot(LABEL, list(forests), "model", "probability")
     areas = _areas(by_model, "model")
     return Report(
         base_auc=areas.get("base_probability"),
         extended_auc=areas.get("extended_probability"),
+        model_version=save_model(extended, registry, trained_at or utc_now()),
+    )
+
+
+def _fit_on_all(spark: SparkSession, training: str, settings: ForestSettings) -> FittedForest:
+    examples = read_examples(spark, training)
+    return fit_forest(examples, input_names(examples), settings)
+
+
+def _save_and_describe(fitted: FittedForest, registry: str, trained_at: datetime | None) -> Report:
+    return Report(
         model_version=save_model(fitted, registry, trained_at or utc_now()),
+        rows=sum(fitted.class_counts.values()),
+        features=len(fitted.feature_names),
+        class_counts=fitted.class_counts,
+        most_important=fitted.importances()[:10],
     )
 
 

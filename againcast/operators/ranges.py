@@ -5,16 +5,18 @@ would stall the job. A sample of fixed size finds such keys and the points at wh
 order. The cuts affect only the balance of the work: any choice of them gives the same results.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Session setting: the fewest rows that are worth a range of their own.
-MIN_ROWS_SETTING = "spark.againcast.minRowsPerRange"
-DEFAULT_MIN_ROWS = 5_000
+# A key is hot if it has more rows than the average task, or than this session setting.
+HOT_ROWS_SETTING = "spark.againcast.hotKeyRows"
+DEFAULT_HOT_ROWS = 200_000
 
+MIN_ROWS_PER_RANGE = 5_000
 RANGES_PER_TASK = 16
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
@@ -43,9 +45,9 @@ class Ranges:
         """Plan the cuts from these rows, or from any cheaper table that is distributed alike."""
         keys, order = tuple(keys), tuple(order)
         spark, total = rows.sparkSession, rows.count()
-        wanted = min(RANGES_PER_TASK * task_count(spark), MAX_RANGES)
-        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        rows_per_range = max(total // wanted, min_rows)
+        tasks, hot_rows = task_count(spark), int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        wanted = min(RANGES_PER_TASK * tasks, MAX_RANGES)
+        rows_per_range = max(total // wanted, min(MIN_ROWS_PER_RANGE, hot_rows))
         if total < 2 * rows_per_range:
             return cls(keys, order)
 
@@ -59,11 +61,13 @@ class Ranges:
             .select("point.key_hash", "position", F.to_json("point", _JSON_OPTIONS).alias("point"))
             .collect()
         )
+        ranges_of_key = Counter(cut.key_hash for cut in cuts)
+        hot = {key for key, n in ranges_of_key.items() if n * rows_per_range >= min(total // tasks, hot_rows)}
         return cls(
             keys,
             order,
-            hot_hashes=tuple(dict.fromkeys(cut.key_hash for cut in cuts)),
-            cuts=tuple(cut.point for cut in cuts),
+            hot_hashes=tuple(sorted(hot)),
+            cuts=tuple(cut.point for cut in cuts if cut.key_hash in hot),
             cut_type=sample.schema["point"].dataType.simpleString(),
         )
 

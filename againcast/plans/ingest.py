@@ -8,8 +8,8 @@ from againcast.operators.keyed import lacking_key
 from againcast.schemas import CSV_LINES, EVENTS
 from againcast.sources.csv_exports import FITS_A_RECORD, parse_export_lines, read_export_lines, write_export
 from againcast.sources.events import IS_USABLE, read_event_log, read_events
+from againcast.sources.layout import in_order
 from againcast.sources.scratch import stage
-from againcast.sources.tables import in_order
 from againcast.sources.topic import (
     IS_VALID,
     dead_letters,

@@ -3,11 +3,13 @@
 Those that run a job write its tables to scratch and return what was written.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from againcast.functions.primitives import AGGREGATES, TRANSFORMS
 from againcast.functions.times import at
 from againcast.jobs import as_records, log
 from againcast.plans import audits, entities, event_reports, ingest, labels, sketches, training_sets
@@ -197,10 +199,13 @@ def entity_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.unionByName(products)
 
 
-def user_aggregates_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, maximum, mean, minimum and sum of each user's amounts at each distinct cutoff."""
+def user_aggregates_at_cutoffs(
+    spark: SparkSession, data_dir: str, aggregates: Sequence[str] = AGGREGATES, column: str = "amount"
+) -> DataFrame:
+    """The named aggregates of a column over each user's events, at each distinct cutoff."""
     events = Dataset(spark, data_dir).events()
-    return entities.aggregates_at_cutoffs(stage(labels.user_cutoffs(events)), events, "user_id")
+    cutoffs = stage(labels.user_cutoffs(events))
+    return entities.aggregates_at_cutoffs(cutoffs, events, "user_id", aggregates, [column])
 
 
 def product_aggregates_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,10 +219,12 @@ def user_stacked_aggregates(spark: SparkSession, data_dir: str, before: datetime
     return entities.stacked_user_aggregates(events.where(F.col("event_time") < at(before)))
 
 
-def event_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day, month and weekday of every event."""
+def event_calendar_features(
+    spark: SparkSession, data_dir: str, transforms: Sequence[str] = tuple(TRANSFORMS)
+) -> DataFrame:
+    """The named calendar parts of every event's time: day, month and weekday by default."""
     events = Dataset(spark, data_dir).event_log().drop("amount")
-    return entities.with_calendar(events, "event_time", "event")
+    return entities.with_calendar(events, "event_time", "event", transforms)
 
 
 def automatic_feature_synthesis(spark: SparkSession, data_dir: str, depth: int = 2) -> DataFrame:

@@ -31,19 +31,23 @@ def reach_sketches(events: DataFrame) -> DataFrame:
 
 
 def estimated_reach(sketches: DataFrame) -> DataFrame:
-    """Merge each user's sketches into estimates. Events sketched twice still count once."""
-    return sketches.groupBy("user_id").agg(
-        _estimate("viewed").alias("distinct_products_viewed"),
-        _estimate("purchased").alias("distinct_products_purchased"),
+    return sketches.select(
+        "user_id",
+        F.hll_sketch_estimate("viewed").alias("distinct_products_viewed"),
+        F.hll_sketch_estimate("purchased").alias("distinct_products_purchased"),
     )
 
 
 @job
 def add_reach_sketches(spark: SparkSession, events: str, sketches: str) -> Report:
-    """Add per-user summaries of these events to the saved ones, without rereading old events."""
-    table = Table(spark, sketches)
-    table.append(reach_sketches(read_events(spark, events)))
-    return Report(stored_sketches=table.read().count())
+    """Merge these events into each user's saved sketches. Events added twice still count once."""
+    table, added = Table(spark, sketches), read_events(spark, events)
+    merged = reach_sketches(added)
+    if table.exists():
+        both = merged.union(table.read(within=added.select("user_id")))
+        merged = both.groupBy("user_id").agg(*[F.hll_union_agg(n).alias(n) for n in ("viewed", "purchased")])
+    table.upsert(merged, ["user_id"])
+    return Report(users=table.read().count())
 
 
 def rolling_store_size(

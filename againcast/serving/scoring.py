@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from againcast.functions.json_objects import with_json_members
 from againcast.functions.scores import confidence
 from againcast.functions.times import at
 from againcast.jobs import Report, job, log, replace_table
@@ -16,7 +17,7 @@ from againcast.operators.keyed import lookup
 from againcast.plans.history_features import purchased_pair_features, with_features
 from againcast.schemas import FEATURES, PAIR, REQUESTS
 from againcast.serving.defaults import CACHE_DEFAULTS, VIEW_DEFAULTS, or_defaults
-from againcast.sources.cache_entries import Payload, is_feature_key
+from againcast.sources.cache_entries import is_feature_key, payload_member
 from againcast.sources.events import read_events
 from againcast.sources.requests import HAS_BOTH_IDS, accepted_requests, rejected_requests
 from againcast.sources.tables import Table, read_table
@@ -133,17 +134,16 @@ def input_vectors(writes: DataFrame, versions: DataFrame) -> DataFrame:
     if len(orders) > MAX_VERSIONS:
         raise ValueError(f"Select at most {MAX_VERSIONS} model versions")
     names = sorted({name for order in orders.values() for name in order if name is not None})
-    payload = Payload(names)
+    members = {f"number_{index}": payload_member(name) for index, name in enumerate(names)}
     layouts = [
         F.struct(F.lit(version), F.lit([names.index(n) if n in names else -1 for n in order]))
         for version, order in orders.items()
     ]
     layout_type = "array<struct<model_version: string, positions: array<int>>>"
-    numbers = F.array(*[payload.feature(name) for name in names]).cast("array<double>")
     return (
-        payload.attach(writes.where(is_feature_key()))
-        .where(payload.is_object())
-        .select("write_id", numbers.alias("numbers"))
+        with_json_members(writes.where(is_feature_key()), "payload", members)
+        .where("is_object")
+        .select("write_id", F.array(*members).cast("array<double>").alias("numbers"))
         .select("*", F.inline(F.array(*layouts).cast(layout_type)))
         .withColumn("arranged", F.expr("transform(positions, position -> get(numbers, position))"))
         .selectExpr(

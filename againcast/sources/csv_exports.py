@@ -7,6 +7,7 @@ from againcast.functions.json_objects import evaluated_once
 from againcast.functions.times import format_iso, parse_iso
 from againcast.schemas import CSV_LINES, EVENTS
 from againcast.sources.folders import Location
+from againcast.sources.layout import spread_for_parsing
 from againcast.sources.tables import read_table
 
 HEADER = "user_id,product_id,event_type,amount,timestamp"
@@ -39,12 +40,13 @@ def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """The records of ``.csv`` files, one per line, or of a table that holds them as text."""
     source = Location(spark, location)
     if not any(name.endswith((".csv", ".csv.gz")) for name in [source.path, *source.names()]):
-        return read_table(spark, location, CSV_LINES)
+        return spread_for_parsing(read_table(spark, location, CSV_LINES), source)
     if not source.exists():
         raise FileNotFoundError(f"No CSV export at {location}")
-    return spark.read.text(location).selectExpr(
+    lines = spark.read.text(location).selectExpr(
         "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text"
     )
+    return spread_for_parsing(lines, source)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

@@ -14,11 +14,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from againcast.functions.times import from_epoch_micros
 from againcast.operators.keyed import having_key, latest_per_key
 from againcast.schemas import Schema
 from againcast.sources.folders import Location
-from againcast.validation import require_columns
+from againcast.sources.layout import conformed
 
 # How many writes a keyed table gathers before they are folded into one.
 MAX_PARTS = 32
@@ -30,29 +29,6 @@ def read_table(spark: SparkSession, location: str, schema: Schema | None = None)
     return conformed(rows, schema, location) if schema else rows
 
 
-def conformed(rows: DataFrame, schema: Schema, what: str) -> DataFrame:
-    """The schema's columns with the declared types; zoned timestamps become UTC."""
-    require_columns(rows, schema, what)
-    found = dict(rows.dtypes)
-
-    def column(name: str, kind: str) -> Column | str:
-        if found[name] == kind:
-            return name
-        if (found[name], kind) == ("timestamp", "timestamp_ntz"):
-            return from_epoch_micros(F.unix_micros(name)).alias(name)
-        return F.col(name).cast(kind).alias(name)
-
-    if rows.dtypes == list(schema.items()):
-        return rows
-    return rows.select(*[column(name, kind) for name, kind in schema.items()])
-
-
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort across files for writing. Ties are split by origin, so copies do not share a task."""
-    salted = rows.withColumn("_origin", F.spark_partition_id())
-    return salted.orderBy(*order, "_origin").drop("_origin")
-
-
 class _Part(NamedTuple):
     """One write. ``kind`` is 'full' if it replaces all before it, else 'more' or 'keyed'."""
 
@@ -95,6 +71,7 @@ class Table:
     ) -> None:
         """Let the rows of each key replace all earlier rows of that key.
 
+        A row that holds nothing but its key is never read, so writing it alone removes the key.
         With ``newest_by``, a key has one row per write and the greatest by these columns wins,
         whenever it was written.
         """
@@ -108,18 +85,16 @@ class Table:
     def last_tag(self) -> str:
         return self._parts[-1].tag
 
-    def read(self) -> DataFrame:
+    def read(self, within: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``within`` has key columns and narrows them to its keys."""
         if self._parts:
-            return self._resolved(self._parts)
+            return self._resolved(self._parts, within)
         if not self._root.exists() or "_table" in self._root.names():
             raise FileNotFoundError(f"No table at {self._root.path}")
-        return self._spark.read.parquet(self._root.path)
+        return _narrowed(self._spark.read.parquet(self._root.path), within)
 
     def read_before(self, tag: str, like: DataFrame, within: DataFrame | None = None) -> DataFrame:
-        """The contents without the tagged write, in the columns of ``like``; maybe no rows.
-
-        ``within`` has key columns and narrows the read to its keys before anything is shuffled.
-        """
+        """The rows without the tagged write, in the columns of ``like``; none if there is no table yet."""
         parts = self._parts_before(tag)
         return self._resolved(parts, within).select(*like.columns) if parts else like.limit(0)
 
@@ -139,14 +114,15 @@ class Table:
         return reader.parquet(*[f"{self._root.path}/{part.name}" for part in _current(parts)])
 
     def _resolved(self, parts: list[_Part], within: DataFrame | None = None) -> DataFrame:
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if within is None else having_key(rows, within, within.columns)
-
-        if len(_current(parts)) == 1 or parts[-1].kind != "keyed":
-            return narrowed(self._scan(parts))
-        number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("int")
+        rows = self._scan(parts)
+        if parts[-1].kind != "keyed":
+            return _narrowed(rows, within)
         rule = json.loads((self._root / f"{parts[-1].name}/_keys.json").read_text())
-        return _winners(narrowed(self._scan(parts).withColumn("_write", number)), **rule).drop("_write")
+        number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("int")
+        versions = _narrowed(rows.withColumn("_write", number), within)
+        latest = _winners(versions, **rule) if len(_current(parts)) > 1 else versions
+        has_value = " OR ".join(f"`{name}` IS NOT NULL" for name in rows.columns if name not in rule["keys"])
+        return latest.where(has_value).drop("_write")
 
     def _commit(self, rows: DataFrame, kind: str, tag: str, rule: dict | None = None) -> None:
         if self._is_replay(tag):
@@ -188,6 +164,10 @@ class Table:
             self._written.remove(part)
 
 
+def _narrowed(rows: DataFrame, within: DataFrame | None) -> DataFrame:
+    return rows if within is None else having_key(rows, within, within.columns)
+
+
 def _winners(rows: DataFrame, keys: list[str], newest_by: list[str]) -> DataFrame:
     if newest_by:
         return latest_per_key(rows, keys, [*newest_by, "_write"])

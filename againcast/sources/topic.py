@@ -9,17 +9,28 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from againcast.functions.json_objects import JsonObject, evaluated_once
+from againcast.functions.json_objects import Member, evaluated_once, with_json_members
 from againcast.functions.scores import finite_or_zero
 from againcast.functions.times import at, format_iso, from_epoch_micros, parse_iso, utc_now
 from againcast.schemas import EVENTS, MESSAGES
-from againcast.sources.tables import in_order, read_table
+from againcast.sources.folders import Location
+from againcast.sources.layout import in_order, spread_for_parsing
+from againcast.sources.tables import read_table
 
 ARRIVAL = ("received_at", "message_id")
 IS_VALID = "reject_reason IS NULL"
 
-_TEXT_MEMBERS = ("user_id", "product_id", "event_type", "session_id")
-_EVENT = JsonObject(strings=[*_TEXT_MEMBERS, "timestamp"], numbers=["amount"])
+# ``amount`` is rounded to cents, as in the event log; ``sent_amount`` is the number as it was sent.
+_MEMBERS = {
+    "user_id": Member("user_id", "string"),
+    "product_id": Member("product_id", "string"),
+    "event_type": Member("event_type", "string"),
+    "session_id": Member("session_id", "string"),
+    "amount": Member("amount", EVENTS["amount"]),
+    "sent_amount": Member("amount", "double"),
+    "iso_timestamp": Member("timestamp", "string"),
+}
+
 _MAX_KAFKA_PARTITIONS = 65_536
 
 # A message counts as sent once all replicas have it.
@@ -39,19 +50,8 @@ def encode_events(events: DataFrame) -> DataFrame:
 
 
 def message_members(messages: DataFrame) -> DataFrame:
-    """Add the declared members of ``message_value``, null where absent or of another JSON type.
-
-    ``amount`` is in cents as in the event log; ``sent_amount`` is the number as it was sent.
-    """
-    members = F.struct(
-        _EVENT.is_object().alias("is_object"),
-        *[_EVENT.string(name).alias(name) for name in _TEXT_MEMBERS],
-        _EVENT.number("amount", EVENTS["amount"]).alias("amount"),
-        _EVENT.number("amount").alias("sent_amount"),
-        _EVENT.string("timestamp").alias("iso_timestamp"),
-    )
-    parsed = _EVENT.parse(messages, F.col("message_value"))
-    return parsed.select(*messages.columns, F.inline(F.array(members)))
+    """Add the declared members of ``message_value``, null where absent or of another JSON type."""
+    return with_json_members(messages, "message_value", _MEMBERS)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     if address := kafka_address(topic):
         options = {"kafka.bootstrap.servers": address[0], "subscribe": address[1]}
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
-    return read_table(spark, topic, MESSAGES)
+    return spread_for_parsing(read_table(spark, topic, MESSAGES), Location(spark, topic))
 
 
 def send_events(events: DataFrame, topic: str, partitions: int) -> None:

@@ -14,7 +14,8 @@ from againcast.operators.running import running
 from againcast.plans.history_features import user_level
 from againcast.schemas import PAIR
 from againcast.sources.events import read_events
-from againcast.sources.tables import Table, conformed, read_table
+from againcast.sources.layout import conformed
+from againcast.sources.tables import Table, read_table
 from againcast.store.views import USER_BEHAVIOR, FeatureView, view_named
 
 WEEK = timedelta(weeks=1)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from againcast.functions.times import at
 from againcast.jobs import Report, job, replace_table
 from againcast.operators.keyed import latest_per_key, lookup
-from againcast.sources.tables import Table, conformed, read_table
+from againcast.sources.layout import conformed
+from againcast.sources.tables import Table, read_table
 from againcast.store.views import USER_BEHAVIOR, USER_PUSHED, FeatureView, view_named
 
 # The fields that both user views have.

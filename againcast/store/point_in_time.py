@@ -1,5 +1,6 @@
 """Joins requests and cutoffs to the view rows that were valid at their time."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -14,7 +15,9 @@ from againcast.plans.labels import labelled_first_purchases
 from againcast.schemas import LABEL
 from againcast.sources.events import read_events
 from againcast.sources.scratch import stage
+from againcast.sources.tables import read_table
 from againcast.store.views import USER_BEHAVIOR, FeatureView, view_named
+from againcast.validation import require_columns
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,15 @@ class ViewLookup:
         return F.when(row[self.view.time_column] >= time - F.lit(lifetime), row)
 
 
+def features_by_view(references: Sequence[str]) -> dict[str, list[str]]:
+    """Sort references of the form ``<view>:<feature>`` by their view, and check that they exist."""
+    features = defaultdict(list)
+    for reference in references:
+        view, _, feature = reference.partition(":")
+        features[view] += view_named(view).checked_features([feature])
+    return dict(features)
+
+
 def join_views(probes: DataFrame, time: str, *lookups: ViewLookup) -> DataFrame:
     """Add each view's newest living row: its id, its time and the features, or nulls.
 
@@ -57,6 +69,7 @@ def join_views(probes: DataFrame, time: str, *lookups: ViewLookup) -> DataFrame:
     keys = {lookup.view.key for lookup in lookups}
     if len(keys) != 1:
         raise ValueError("Views that are joined together need one common key")
+    require_columns(probes, [*keys, time], "The table to look up")
     names = [*probes.columns, *[name for lookup in lookups for name in lookup.columns]]
     if clashing := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"The join would repeat the columns {', '.join(clashing)}")
@@ -69,6 +82,24 @@ def join_views(probes: DataFrame, time: str, *lookups: ViewLookup) -> DataFrame:
     return found.selectExpr(*probes.columns, *taken)
 
 
+@job
+def retrieve_past_features(
+    spark: SparkSession,
+    entities: str,
+    time_column: str,
+    log: str,
+    output: str,
+    view: str,
+    features: Sequence[str] | None = None,
+    lifetime: timedelta | None = None,
+    as_known: bool = False,
+) -> Report:
+    """Write a table of entities with a view's features as they were valid at each row's time."""
+    declared, probes = view_named(view), read_table(spark, entities)
+    lookup = ViewLookup(declared, declared.read_log(spark, log), features, lifetime, as_known)
+    return replace_table(join_views(probes, time_column, lookup), output, found=F.count(declared.time_column))
+
+
 @job
 def build_training_set_from_view(
     spark: SparkSession, events: str, log: str, output: str, view: str = USER_BEHAVIOR.name

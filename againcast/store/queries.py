@@ -1,7 +1,7 @@
 """Named queries on the feature views and the cache of a data folder."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,23 @@ from againcast.sources.scratch import scratch_path
 from againcast.sources.tables import read_table
 from againcast.store import cache, offline, online
 from againcast.store.on_demand import PROJECTED_SPEND, REQUEST_CONTEXT, OnDemandView
-from againcast.store.point_in_time import ViewLookup, build_training_set_from_view, join_views
-from againcast.store.views import USER_BEHAVIOR, USER_PUSHED
+from againcast.store.point_in_time import (
+    ViewLookup,
+    build_training_set_from_view,
+    features_by_view,
+    join_views,
+)
+from againcast.store.views import USER_BEHAVIOR, USER_PUSHED, VIEWS, FeatureView, view_named
+
+_LOG_TABLES = {USER_BEHAVIOR.name: "user_feature_log", USER_PUSHED.name: "feature_pushes"}
+
+_REQUEST_FEATURES = (
+    "user_behavior:events_count",
+    "user_behavior:amount_mean",
+    "user_behavior:total_spend",
+    "user_pushed:purchase_count",
+    "user_pushed:view_count",
+)
 
 
 def feature_view_prepare(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
@@ -45,23 +60,26 @@ def feature_view_validity_intervals(spark: SparkSession, data_dir: str) -> DataF
     return read_table(spark, out).drop(*USER_BEHAVIOR.fields)
 
 
-def feature_view_materialize(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
-    """The online table: each user's newest feature row of the last 30 days."""
-    log, out = Dataset(spark, data_dir).path("user_feature_log"), scratch_path(spark, "online")
-    online.materialize_view(spark, log, out, as_of - USER_BEHAVIOR.lifetime, as_of)
+def feature_view_materialize(
+    spark: SparkSession, data_dir: str, view: str = USER_BEHAVIOR.name, as_of: datetime = NOW
+) -> DataFrame:
+    """A view's online table: each user's newest feature row within the view's lifetime."""
+    start, out = as_of - view_named(view).lifetime, scratch_path(spark, "online")
+    online.materialize_view(spark, Dataset(spark, data_dir).path(_LOG_TABLES[view]), out, start, as_of, view)
     return read_table(spark, out)
 
 
 def online_feature_retrieval(
     spark: SparkSession,
     data_dir: str,
+    view: str = USER_BEHAVIOR.name,
     features: Sequence[str] = ("view_count", "purchase_count", "total_spend"),
     as_of: datetime = NOW,
 ) -> DataFrame:
     """The named features from the online table, for the user of every request."""
     users = Dataset(spark, data_dir).requests().select("request_id", "user_id")
-    table = feature_view_materialize(spark, data_dir, as_of)
-    return online.with_online_features(users, table, USER_BEHAVIOR.name, features)
+    table = feature_view_materialize(spark, data_dir, view, as_of)
+    return online.with_online_features(users, table, view, features)
 
 
 def online_store_merge(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
@@ -72,17 +90,22 @@ def online_store_merge(spark: SparkSession, data_dir: str, as_of: datetime = NOW
     return read_table(spark, out).drop("written_at")
 
 
-def point_in_time_view_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request with the rows of both user views that were valid at its time."""
+def point_in_time_view_join(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = _REQUEST_FEATURES,
+    behavior_lifetime: timedelta = USER_BEHAVIOR.lifetime,
+    pushed_lifetime: timedelta = USER_PUSHED.lifetime,
+) -> DataFrame:
+    """Each request with the features, named as view:feature, that were valid at its time."""
     data = Dataset(spark, data_dir)
-    log = data.read("user_feature_log", USER_BEHAVIOR.schema)
-    pushes = data.read("feature_pushes", USER_PUSHED.schema)
-    return join_views(
-        data.requests().select("request_id", "user_id", "requested_at"),
-        "requested_at",
-        ViewLookup(USER_BEHAVIOR, log, ["events_count", "amount_mean", "total_spend"]),
-        ViewLookup(USER_PUSHED, pushes, ["purchase_count", "view_count"]),
-    ).drop("user_id", "requested_at")
+    lifetimes = {USER_BEHAVIOR.name: behavior_lifetime, USER_PUSHED.name: pushed_lifetime}
+    lookups = [
+        ViewLookup(VIEWS[view], _log_of(data, VIEWS[view]), names, lifetimes[view])
+        for view, names in features_by_view(features).items()
+    ]
+    requests = data.requests().select("request_id", "user_id", "requested_at")
+    return join_views(requests, "requested_at", *lookups).drop("user_id", "requested_at")
 
 
 def training_set_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +145,11 @@ def cache_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache.daily_hit_rates(accepted_requests(data.requests()), data.cache_writes())
 
 
+def _log_of(data: Dataset, view: FeatureView) -> DataFrame:
+    return data.read(_LOG_TABLES[view.name], view.schema)
+
+
 def _on_requests(data: Dataset, derived: OnDemandView) -> DataFrame:
     requests = data.requests().drop("batch_id", "product_id")
-    rows = derived.apply(requests, data.read("feature_pushes", derived.view.schema))
+    rows = derived.apply(requests, _log_of(data, derived.view))
     return rows.select("request_id", "user_id", *derived.stored_features, *derived.schema)

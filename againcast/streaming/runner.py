@@ -11,6 +11,7 @@ from againcast.functions.times import EPOCH, at, in_micros, naive_utc
 from againcast.jobs import Report
 from againcast.schemas import MESSAGES, Schema, ddl
 from againcast.sources.folders import Location
+from againcast.sources.layout import spread_for_parsing
 from againcast.sources.scratch import scratch_scope, stage
 from againcast.sources.tables import Table
 from againcast.sources.topic import decode_messages, from_kafka_records, kafka_address
@@ -39,11 +40,7 @@ def folder_stream(spark: SparkSession, location: str, schema: Schema, pace: Pace
         raise FileNotFoundError(f"No stream source at {location}")
     limit = {"maxFilesPerTrigger": pace.batch_limit} if pace.batch_limit else {}
     reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **limit)
-    rows = reader.parquet(location)
-    if source.is_file():
-        # A lone file may be a single row group, which would leave all parsing to one task.
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    return reader.parquet(location)
 
 
 def topic_stream(spark: SparkSession, topic: str, pace: Pace, start_at: datetime | None = None) -> DataFrame:
@@ -56,7 +53,7 @@ def topic_stream(spark: SparkSession, topic: str, pace: Pace, start_at: datetime
             options["maxOffsetsPerTrigger"] = pace.batch_limit
         messages = from_kafka_records(spark.readStream.format("kafka").options(**options).load())
     else:
-        messages = folder_stream(spark, topic, MESSAGES, pace)
+        messages = spread_for_parsing(folder_stream(spark, topic, MESSAGES, pace), Location(spark, topic))
     return messages.where(F.col("received_at") >= at(start_at)) if start_at else messages
 
 

@@ -35,9 +35,10 @@ def write(path: Path, schema: Schema, rows: Rows) -> str:
     """Add a Parquet file to the folder. A stream reads the files in the order in which they were added."""
     path.mkdir(exist_ok=True)
     number = len(list(path.iterdir()))
-    file = path / f"part-{number}.parquet"
-    pq.write_table(arrow_table(schema, rows), file)
-    os.utime(file, (file.stat().st_atime, file.stat().st_mtime + number))
+    hidden = path / "_unfinished"
+    pq.write_table(arrow_table(schema, rows), hidden)
+    os.utime(hidden, (hidden.stat().st_atime, hidden.stat().st_mtime + number))
+    hidden.rename(path / f"part-{number}.parquet")
     return str(path)
 
 

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from againcast.operators.ranges import MIN_ROWS_SETTING
+from againcast.operators.ranges import HOT_ROWS_SETTING
 from tests.awkward_shop import write_awkward_shop
 
 
@@ -46,9 +46,9 @@ def awkward_shop(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 @pytest.fixture(scope="module")
 def tiny_ranges(spark: SparkSession) -> Iterator[None]:
     """Treat keys of a few rows as hot, so that small tables take the path that large ones do."""
-    spark.conf.set(MIN_ROWS_SETTING, "8")
+    spark.conf.set(HOT_ROWS_SETTING, "8")
     yield
-    spark.conf.unset(MIN_ROWS_SETTING)
+    spark.conf.unset(HOT_ROWS_SETTING)
 
 
 @pytest.fixture(scope="module")

@@ -3,14 +3,11 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from againcast.functions.json_objects import JsonObject
+from againcast.functions.json_objects import Member, with_json_members
 from tests.building import frame
 from tests.comparing import assert_rows
 
-READER = JsonObject(strings=["name"], numbers=["size", "Size"])
-
 LOOKALIKES = st.sampled_from(["12", "-1.5e3", "true", "null", "[1]", "{}", "NaN", "Infinity", ""])
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text() | LOOKALIKES
 VALUES = SCALARS | st.lists(SCALARS, max_size=2) | st.dictionaries(st.just("name"), SCALARS)
@@ -18,8 +15,9 @@ OBJECTS = st.dictionaries(st.sampled_from(["name", "size", "Size", "items", "bro
 
 
 def read(spark, texts, kind="double"):
-    parsed = READER.parse(frame(spark, {"text": "string"}, [(text,) for text in texts]), F.col("text"))
-    return parsed.select("text", READER.is_object(), READER.string("name"), READER.number("size", kind))
+    rows = frame(spark, {"text": "string"}, [(text,) for text in texts])
+    columns = {"name": Member("name", "string"), "size": Member("size", kind), "other": Member("Size", kind)}
+    return with_json_members(rows, "text", columns).drop("other")
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)

@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from againcast.sources import tables
-from againcast.sources.tables import Table, conformed, read_table
+from againcast.sources.layout import conformed
+from againcast.sources.tables import Table, read_table
 from tests.building import frame, write
 from tests.comparing import assert_rows
 
@@ -29,6 +30,12 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path, location):
         read_table(spark, write(tmp_path / "plain", LAYOUT, []), {"key": "string", "other": "int"})
 
 
+def test_numbers_may_be_read_as_text_but_not_the_other_way(rows):
+    assert_rows(conformed(rows(("a", 1)), {"value": "string"}, "The table"), [("1",)])
+    with pytest.raises(ValueError, match="holds key as string, but it is declared as double"):
+        conformed(rows(), {"key": "double"}, "The table")
+
+
 def test_zoned_timestamps_are_read_as_utc(spark):
     zoned = spark.sql("SELECT timestamp '2025-03-01 12:00:00+02:00' AS time")
     assert_rows(conformed(zoned, {"time": "timestamp_ntz"}, "times"), [(datetime(2025, 3, 1, 10),)])
@@ -76,6 +83,13 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, location, rows):
     assert_rows(read_table(spark, location), [("a", 0), ("b", 3), ("c", 4)])
 
 
+def test_a_bare_key_removes_its_rows(spark, location, rows):
+    Table(spark, location).upsert(rows(("a", 1), ("b", 2), ("c", None)), ["key"])
+    assert_rows(read_table(spark, location), [("a", 1), ("b", 2)])
+    Table(spark, location).upsert(rows(("a", None)), ["key"])
+    assert_rows(read_table(spark, location), [("b", 2)])
+
+
 def test_a_long_run_of_upserts_keeps_few_parts(spark, tmp_path, location, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 3)
     table = Table(spark, location)

@@ -7,7 +7,7 @@ from againcast.sources.dataset import NOW, Dataset
 from againcast.sources.tables import read_table
 from againcast.sql_specs import sql_spec
 from againcast.store import offline, online
-from againcast.store.point_in_time import ViewLookup, join_views
+from againcast.store.point_in_time import ViewLookup, features_by_view, join_views, retrieve_past_features
 from againcast.store.views import USER_BEHAVIOR, USER_PUSHED
 from tests.building import DAY, HOUR, START, frame, purchase, write
 from tests.comparing import assert_matches_sql, assert_rows
@@ -69,12 +69,13 @@ def test_rerunning_some_weeks_replaces_only_those(spark, tmp_path):
 @pytest.mark.parametrize(
     ("options", "row_id"), [({}, 2), ({"as_known": True}, 1), ({"lifetime": HOUR}, None)]
 )
-def test_a_lookup_can_hide_later_corrections_and_shorten_the_lifetime(spark, options, row_id):
+def test_a_lookup_can_hide_later_corrections_and_shorten_the_lifetime(spark, tmp_path, options, row_id):
     original = {"user_id": "ann", "row_id": 1, "feature_timestamp": START, "created_timestamp": START}
     correction = {**original, "row_id": 2, "created_timestamp": START + 2 * DAY}
-    lookup = ViewLookup(USER_BEHAVIOR, frame(spark, USER_BEHAVIOR.schema, [original, correction]), **options)
-    joined = join_views(frame(spark, PROBES, [("ann", START + DAY)]), "time", lookup)
-    assert_rows(joined.select("row_id"), [(row_id,)])
+    log = write(tmp_path / "log", USER_BEHAVIOR.schema, [original, correction])
+    probes, output = write(tmp_path / "probes", PROBES, [("ann", START + DAY)]), f"{tmp_path}/output"
+    retrieve_past_features(spark, probes, "time", log, output, USER_BEHAVIOR.name, **options)
+    assert_rows(read_table(spark, output).select("row_id"), [(row_id,)])
 
 
 def test_unknown_and_clashing_features_are_refused(spark):
@@ -87,3 +88,5 @@ def test_unknown_and_clashing_features_are_refused(spark):
         join_views(probes, "time", *lookups("view_count"))
     with pytest.raises(ValueError, match="Unknown feature .* 'tenure'"):
         join_views(probes, "time", *lookups("tenure"))
+    with pytest.raises(ValueError, match="Unknown feature view 'users'"):
+        features_by_view(["users:view_count"])

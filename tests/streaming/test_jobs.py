@@ -1,10 +1,14 @@
+from concurrent.futures import ThreadPoolExecutor
+from time import monotonic, sleep
+
 import pytest
 
-from againcast.schemas import MESSAGES
+from againcast.schemas import MESSAGES, MODEL_TREES
 from againcast.serving.scoring import ASKED
-from againcast.sources.tables import read_table
+from againcast.sources.tables import Table, read_table
 from againcast.store.views import USER_PUSHED
 from againcast.streaming import buffers, ingest, live_features, pushes, requests, tracking
+from againcast.streaming.runner import Pace
 from tests.building import DAY, HOUR, START, TICK, event_json, write
 from tests.comparing import assert_rows
 
@@ -78,6 +82,37 @@ def test_a_consumer_joins_late_resumes_and_drops_products_that_leave_the_buffer(
     assert_rows(summary, [("ann", 2, 1, 0, START + HOUR, 2, 1, 10.0)])
 
 
+def test_a_score_goes_when_the_users_last_purchase_leaves_the_buffer(spark, run, tmp_path):
+    registry = write(tmp_path / "trees", MODEL_TREES, [(1, "v1", [{"positive_share": 0.5}])])
+    run.send(START, bought("tea"), bought("tea", user="bob"))
+    run.send(START, viewed("tea"))
+    locations = run.topic, registry, run.output, run.rejects, run.checkpoint
+    live_features.keep_scores_fresh(spark, *locations, events_kept=1, pace=Pace(batch_limit=1))
+    assert_rows(run.read("user_id", "probability"), [("bob", 0.5)])
+
+
+def test_a_paced_job_runs_on_until_it_is_stopped(spark, run):
+    def wait_for(rows):
+        deadline = monotonic() + 120
+        while not (Table(spark, run.output).exists() and run.read("*").count() == rows):
+            assert not running.done() and monotonic() < deadline
+            sleep(0.2)
+
+    run.send(START, viewed("tea"))
+    locations = run.topic, run.output, run.rejects, run.checkpoint
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ingest.ingest_topic, spark, *locations, Pace(every_seconds=0.5))
+        try:
+            wait_for(1)
+            run.send(START, viewed("jam"))
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result() == {"batches": 2}
+
+
 def test_an_idle_users_features_age_as_other_users_move_the_clock(spark, run):
     def idle_user():
         live_features.keep_features_aged(spark, run.topic, run.output, run.rejects, run.checkpoint)
