@@ -63,7 +63,7 @@ def sift_messages(messages: DataFrame, rejects: str) -> tuple[DataFrame, int]:
 def merged_log(history: DataFrame, arrived: DataFrame) -> DataFrame:
     """The history plus the arrived events that it does not hold yet, each with its ``origin``."""
     earliest = arrived.agg(F.min("event_time")).scalar()
-    new = lacking_key(arrived, history.where(F.col("event_time") >= earliest), _EVENT_IDENTITY)
+    new = stage(lacking_key(arrived, history.where(F.col("event_time") >= earliest), _EVENT_IDENTITY))
     return history.withColumn("origin", F.lit("history")).unionByName(
         new.withColumn("origin", F.lit("topic"))
     )

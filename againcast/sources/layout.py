@@ -42,9 +42,13 @@ def spread_for_parsing(rows: DataFrame, source: Location) -> DataFrame:
 
 
 def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort across files for writing. Ties are split by origin, so copies do not share a task."""
-    salted = rows.withColumn("_origin", F.spark_partition_id())
-    return salted.orderBy(*order, "_origin").drop("_origin")
+    """Sort rows across tasks, spreading copies by a hash of their position.
+
+    A smaller salt would compress away with the copies, and adaptive execution would merge their
+    partitions again. The rows must come straight from files, so that a retry finds the same positions.
+    """
+    salted = rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+    return salted.orderBy(*order, "_salt").drop("_salt")
 
 
 def _family(kind: str) -> str:

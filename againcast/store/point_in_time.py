@@ -52,11 +52,11 @@ class ViewLookup:
         return F.when(row[self.view.time_column] >= time - F.lit(lifetime), row)
 
 
-def features_by_view(references: Sequence[str]) -> dict[str, list[str]]:
-    """Sort references of the form ``<view>:<feature>`` by their view, and check that they exist."""
+def features_by_view(full_names: Sequence[str]) -> dict[str, list[str]]:
+    """Sort names of the form ``<view>:<feature>`` by their view, and check that they exist."""
     features = defaultdict(list)
-    for reference in references:
-        view, _, feature = reference.partition(":")
+    for full_name in full_names:
+        view, _, feature = full_name.partition(":")
         features[view] += view_named(view).checked_features([feature])
     return dict(features)
 
