@@ -4,6 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.llm import mixing, personal_data, quality, secret_scan
+from againcast.llm.jaccard_join import jaccard_classes
+from againcast.llm.linking import Similarity
+from againcast.llm.neighbours import VectorIndex
+from againcast.llm.paragraph_dedup import dedup_paragraphs
+from againcast.llm.piece_model import PieceModel
+from againcast.llm.piece_sampling import sample_segmentations
+from againcast.llm.suffix_dedup import remove_repeats
+from againcast.llm.toxicity import fit_toxicity
 
 MIX = mixing.Recipe(weights=(3, 1, 2), share=1.5, max_epochs=2)
 
@@ -12,6 +20,38 @@ def read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFram
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all vectors, by cosine, for every vector whose id is divisible by 50."""
+    vectors = read(spark, sf_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its toxicity and toxic passages. The labels of a quarter are ``held_out`` of training."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    docs = read(spark, sf_dir)
+    model = fit_toxicity(docs, read(spark, sf_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.3D) AS predicted"),
+        F.expr("concat_ws(',', transform(passages, one -> concat_ws(':', one.start, one.end))) AS passages"),
+    )
+
+
+def paragraph_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its repeated paragraphs and passages, and its text without the later copies."""
+    return dedup_paragraphs(read(spark, sf_dir))
+
+
+def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, what repeated strings of 200 bytes cover, and a digest of the rest."""
+    return remove_repeats(read(spark, sf_dir), window=200).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, counts and a digest of the identifiers in plain sight, and all spans."""
     findings = F.col("findings")
@@ -52,11 +92,21 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, different sampled segmentations with their scores, each decoded again as a check."""
+    return sample_segmentations(read(spark, sf_dir), PieceModel.load())
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words that a mix of one and a half corpora takes from it."""
     return mixing.plan_mix(read(spark, sf_dir), MIX)
 
 
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its class under a Jaccard similarity of 0.9 or more on three-word shingles."""
+    return jaccard_classes(read(spark, sf_dir), Similarity(shingle_words=3, threshold=0.9))
+
+
 def _count_of(kind: str, findings: Column) -> Column:
     return F.size(F.filter(findings, lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
