@@ -41,6 +41,10 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, F.expr("interval 1 microsecond"))
 
 
+def to_epoch_micros(time: Column) -> Column:
+    return micros_between(at(EPOCH), time)
+
+
 def from_epoch_micros(micros: Column) -> Column:
     return at(EPOCH) + F.expr("interval 1 microsecond") * micros
 

@@ -8,8 +8,8 @@ from typing import Any, Concatenate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from againcast.sources.outputs import Output
 from againcast.sources.scratch import scratch_scope
-from againcast.sources.tables import Table
 
 Report = dict[str, Any]
 
@@ -37,7 +37,7 @@ def replace_table(rows: DataFrame, location: str, **aggregates: Column) -> Repor
     An ``Observation`` would save the read, but in Spark 4.1 it stops every fitted ``pyspark.ml``
     model of the session from being sent to executors.
     """
-    table = Table(rows.sparkSession, location)
+    table = Output(rows.sparkSession, location)
     table.replace(rows)
     named = [column.alias(name) for name, column in aggregates.items()]
     return as_records(table.read().agg(F.expr("count(1) AS rows"), *named))[0]

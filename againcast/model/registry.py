@@ -15,7 +15,8 @@ from againcast.functions.times import at, naive_utc
 from againcast.model.fitting import FittedForest
 from againcast.model.forest import Forest
 from againcast.schemas import MODEL_TREES, MODEL_VERSIONS
-from againcast.sources.tables import Table, read_table
+from againcast.sources.outputs import Output
+from againcast.sources.tables import read_table
 
 MODEL_TYPE = "random_forest"
 
@@ -34,7 +35,7 @@ def save_model(fitted: FittedForest, registry: str, trained_at: datetime) -> str
             "model_params": F.lit(json.dumps(settings)),
         }
     )
-    Table(fitted.spark, registry).append(rows, tag=version)
+    Output(fitted.spark, registry).append(rows, tag=version)
     return version
 
 

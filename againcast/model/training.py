@@ -22,8 +22,9 @@ from againcast.plans.labels import HORIZON, labelled_first_purchases
 from againcast.plans.training_sets import build_training_set
 from againcast.schemas import FEATURES, HABIT_FEATURES, LABEL
 from againcast.sources.events import read_events
+from againcast.sources.outputs import Output
 from againcast.sources.scratch import stage
-from againcast.sources.tables import Table, read_table
+from againcast.sources.tables import read_table
 
 _DEFAULT = ForestSettings()
 
@@ -49,7 +50,7 @@ def evaluate_holdout(
     split = stage(stratified_split(examples, example_keys(examples), seed=settings.seed))
     fitted = fit_forest(split.where(IS_TRAIN), input_names(examples), settings)
     scored = _score_test_rows(split, {"probability": fitted.forest})
-    Table(spark, scores).replace(scored.withColumn("predicted", decision(F.col("probability"))))
+    Output(spark, scores).replace(scored.withColumn("predicted", decision(F.col("probability"))))
     return metrics.evaluation(read_table(spark, scores))
 
 
@@ -72,7 +73,7 @@ def cross_validate(
 
     fits = [partial(held_out, fold) for fold in range(1, folds + 1)]
     scored = reduce(DataFrame.union, side_by_side(spark, *fits))
-    Table(spark, scores).replace(scored.select(*keys, LABEL, "fold_no", "probability"))
+    Output(spark, scores).replace(scored.select(*keys, LABEL, "fold_no", "probability"))
     areas = _areas(read_table(spark, scores), "fold_no")
     known = [area for area in areas.values() if area is not None]
     return Report(
@@ -149,7 +150,7 @@ def walk_forward(
 
     models, scored = zip(*side_by_side(spark, *[partial(back_test, start) for start in starts]))
     versions = [save_model(m, registry, start) for m, start in zip(models, starts) if m]
-    Table(spark, scores).replace(reduce(DataFrame.union, scored))
+    Output(spark, scores).replace(reduce(DataFrame.union, scored))
     areas = _areas(read_table(spark, scores), "test_month")
     return Report(
         model_versions=versions,
@@ -175,7 +176,7 @@ def try_habit_features(
     base, extended = side_by_side(spark, partial(fit, list(FEATURES)), partial(fit, extended_features))
 
     forests = {"base_probability": base.forest, "extended_probability": extended.forest}
-    Table(spark, scores).replace(_score_test_rows(split, forests))
+    Output(spark, scores).replace(_score_test_rows(split, forests))
     by_model = read_table(spark, scores).unpivot(LABEL, list(forests), "model", "probability")
     areas = _areas(by_model, "model")
     return Report(

@@ -10,14 +10,7 @@ from againcast.sources.csv_exports import FITS_A_RECORD, parse_export_lines, rea
 from againcast.sources.events import IS_USABLE, read_event_log, read_events
 from againcast.sources.layout import in_order
 from againcast.sources.scratch import stage
-from againcast.sources.topic import (
-    IS_VALID,
-    dead_letters,
-    decode_messages,
-    logged_events,
-    read_topic,
-    send_events,
-)
+from againcast.sources.topic import IS_VALID, dead_letters, decode_messages, read_topic, send_events
 
 _EVENT_IDENTITY = ("user_id", "product_id", "event_type", "event_time")
 
@@ -55,9 +48,10 @@ def publish_events(spark: SparkSession, events: str, topic: str, unsent: str, pa
 
 
 def sift_messages(messages: DataFrame, rejects: str) -> tuple[DataFrame, int]:
-    """Decode once, write the invalid messages aside, and return the events and the reject count."""
+    """Decode once, write the invalid messages aside, and return the events by id and the reject count."""
     decoded = stage(decode_messages(messages))
-    return logged_events(decoded), replace_table(dead_letters(decoded), rejects)["rows"]
+    events = decoded.where(IS_VALID).select("message_id", *EVENTS)
+    return events, replace_table(dead_letters(decoded), rejects)["rows"]
 
 
 def merged_log(history: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -74,6 +68,11 @@ def merge_topic(spark: SparkSession, events: str, topic: str, output: str, rejec
     """Write the event log extended by the topic's events, without doubling shared ones."""
     history = read_events(spark, events)
     arrived, invalid = sift_messages(read_topic(spark, topic), rejects)
-    merged = in_order(merged_log(history, arrived), "event_time")
-    written = replace_table(merged, output, added=F.expr("count_if(origin = 'topic')"))
+    merged = in_order(merged_log(history, arrived.select(*EVENTS)), "event_time")
+    written = replace_table(
+        merged,
+        output,
+        added=F.expr("count_if(origin = 'topic')"),
+        oversized_amounts=F.expr("count_if(origin = 'topic' AND amount IS NULL)"),
+    )
     return Report(**written, invalid_messages=invalid)

@@ -1,20 +1,22 @@
 """Labelled training tables whose features never look past their cutoff."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.times import at
 from againcast.jobs import Report, job, replace_table
-from againcast.operators.keyed import having_key
+from againcast.operators.keyed import having_key, lacking_key
 from againcast.plans.history_features import with_features, with_live_features
 from againcast.plans.ingest import sift_messages
 from againcast.plans.labels import labelled_first_purchases, labelled_purchases
-from againcast.schemas import FEATURES, LABEL, PAIR, TRAINING_SET
+from againcast.schemas import EVENTS, FEATURES, LABEL, PAIR, TRAINING_SET
 from againcast.sources.events import IS_USABLE, read_event_log, read_events
+from againcast.sources.outputs import Output
 from againcast.sources.scratch import stage
-from againcast.sources.tables import Table, read_table
+from againcast.sources.tables import read_table
 from againcast.sources.topic import read_topic
 from againcast.sources.training_files import read_training_file, write_training_file
 from againcast.validation import require_known
@@ -56,8 +58,11 @@ def build_training_set(
     require_known([recipe], RECIPES, "recipe")
     log = read_event_log(spark, events)
     examples = RECIPES[recipe](log.where(IS_USABLE))
+    written = replace_table(examples, output, positive_share=F.avg(LABEL))
+    if (applied := _applied_messages(spark, output)).exists():
+        applied.clear()
     return Report(
-        **replace_table(examples, output, positive_share=F.avg(LABEL)),
+        **written,
         feature_names=list(FEATURES),
         events_set_aside=log.where(f"NOT ({IS_USABLE})").count(),
     )
@@ -106,17 +111,26 @@ def refresh_training_set(
 ) -> Report:
     """Bring a stored first-purchase table up to date with messages that the log lacks.
 
-    The table then equals a rebuild from both sources; ``changes`` lists the rows written.
+    The table then equals a rebuild from the log and the messages of all refreshes since it was built,
+    which are kept beside it. ``changes`` lists the rows that this refresh inserted or updated.
     """
-    stored = read_table(spark, training, TRAINING_SET)
+    stored, applied = read_table(spark, training, TRAINING_SET), _applied_messages(spark, training)
     messages = read_topic(spark, topic).where(F.col("received_at") >= at(received_from))
-    new_events, invalid = sift_messages(messages, rejects)
+    arrived, invalid = sift_messages(messages, rejects)
+    earlier = applied.read() if applied.exists() else arrived.limit(0)
+    history = read_events(spark, events).union(lacking_key(earlier, arrived, ["message_id"]).select(*EVENTS))
     counts = replace_table(
-        training_changes(stored, read_events(spark, events), new_events),
+        training_changes(stored, history, arrived.select(*EVENTS)),
         changes,
         inserted=F.expr("count_if(change_type = 'inserted')"),
         updated=F.expr("count_if(change_type = 'updated')"),
     )
     if counts.pop("rows"):
-        Table(spark, training).upsert(read_table(spark, changes, TRAINING_SET), PAIR)
+        changed = read_table(spark, changes, TRAINING_SET)
+        Output(spark, training).replace(lacking_key(stored, changed, PAIR).union(changed))
+    applied.append(lacking_key(arrived, earlier, ["message_id"]), tag=uuid4().hex)
     return Report(**counts, invalid_messages=invalid)
+
+
+def _applied_messages(spark: SparkSession, training: str) -> Output:
+    return Output(spark, f"{training}/_refreshes/messages")

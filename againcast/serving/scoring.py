@@ -19,8 +19,9 @@ from againcast.schemas import FEATURES, PAIR, REQUESTS
 from againcast.serving.defaults import CACHE_DEFAULTS, VIEW_DEFAULTS, or_defaults
 from againcast.sources.cache_entries import is_feature_key, payload_member
 from againcast.sources.events import read_events
+from againcast.sources.outputs import Output
 from againcast.sources.requests import HAS_BOTH_IDS, accepted_requests, rejected_requests
-from againcast.sources.tables import Table, read_table
+from againcast.sources.tables import read_table
 from againcast.store.cache import read_cache_writes, with_cached_features
 from againcast.store.online import newest_rows_between
 from againcast.store.point_in_time import ViewLookup, join_views
@@ -113,7 +114,7 @@ def score_purchased_pairs(
     model = load_model(spark, registry)
     scored = model.score(purchased_pair_features(read_events(spark, events), as_of))
     rows = scored.select(*PAIR, "probability", "model_version", at(as_of).alias("scored_at"))
-    Table(spark, output).upsert(rows, ["scored_at"])
+    Output(spark, output).replace(rows, partition_by="scored_at")
     return Report(scored_at=as_of, model_version=model.version)
 
 

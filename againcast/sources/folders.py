@@ -42,6 +42,12 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder to a path that does not exist yet."""
+        self._files.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
     def remove(self) -> None:
         """Delete the file or folder. Only for what the running process has made itself."""
         self._files.delete(self._hadoop_path, True)

@@ -1,5 +1,7 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -50,4 +52,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="againcast-")
+    """A new folder for a session without a cluster, which lasts as long as the process."""
+    folder = tempfile.mkdtemp(prefix="againcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

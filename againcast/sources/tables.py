@@ -1,15 +1,16 @@
-"""Parquet tables: declared reads, and writes that take effect whole or not at all.
+"""Reads tables, and keeps the keyed tables in which a write replaces single keys.
 
-Every write goes to a new subfolder of the table's location and counts only once its name is
-entered in ``_commits``. So a stopped job leaves the previous contents readable, a rerun replaces
-them without deleting anything, and a micro-batch writes only the rows that it changed.
+Parquet has no upsert, so each write of a ``Table`` is a numbered subfolder with only the keys that
+changed, and reading picks the newest rows of each key. All other outputs are plain (``outputs``).
 """
 
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,28 @@ from againcast.operators.keyed import having_key, latest_per_key
 from againcast.schemas import Schema
 from againcast.sources.folders import Location
 from againcast.sources.layout import conformed
+from againcast.sources.outputs import OUTPUT_MARK, Output, file_name, written_aside
 
 # How many writes a keyed table gathers before they are folded into one.
 MAX_PARTS = 32
 
+# Files are sorted by key in small pages, so a lookup of up to so many keys reads a page for each.
+PAGE_ROWS = 1_000
+MAX_KEYS_IN_FILTER = 500
+
+_KEYED_MARK = "_table"
+_PART_NAME = re.compile(r"(\d{9})-(\w+)-(.*)")
+
 
 def read_table(spark: SparkSession, location: str, schema: Schema | None = None) -> DataFrame:
-    """Read plain Parquet or a ``Table``, checked against and cut down to the schema if given."""
-    rows = Table(spark, location).read()
+    """Read any Parquet table, checked against and cut down to the schema if given."""
+    root = Location(spark, location)
+    if (root / _KEYED_MARK).exists():
+        rows = Table(spark, location).read()
+    elif (root / OUTPUT_MARK).exists() or not root.exists():
+        rows = Output(spark, location).read()
+    else:
+        rows = spark.read.parquet(root.path)
     return conformed(rows, schema, location) if schema else rows
 
 
@@ -34,7 +49,6 @@ class _Part(NamedTuple):
 
     number: str
     kind: str
-    attempt: str
     tag: str
 
     @property
@@ -52,8 +66,7 @@ class Table:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._root = Location(spark, location)
-        self._commits = self._root / "_commits"
-        self._parts = [_Part(*name.split("-", 3)) for name in self._commits.names()]
+        self._parts = [_Part(*found.groups()) for found in map(_PART_NAME.fullmatch, self._root.names()) if found]
         self._written: list[_Part] = []
         self._schema = None
 
@@ -77,7 +90,7 @@ class Table:
         """
         rule = {"keys": list(keys), "newest_by": list(newest_by)}
         self._fold_parts(tag)
-        self._commit(rows, "keyed", tag, rule)
+        self._commit(rows.sortWithinPartitions(keys[0]), "keyed", tag, rule)
 
     def exists(self) -> bool:
         return bool(self._parts)
@@ -87,27 +100,20 @@ class Table:
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows. ``within`` has key columns and narrows them to its keys."""
-        if self._parts:
-            return self._resolved(self._parts, within)
-        if not self._root.exists() or "_table" in self._root.names():
+        if not self._parts:
             raise FileNotFoundError(f"No table at {self._root.path}")
-        return _narrowed(self._spark.read.parquet(self._root.path), within)
+        return self._resolved(self._parts, within)
 
     def read_before(self, tag: str, like: DataFrame, within: DataFrame | None = None) -> DataFrame:
         """The rows without the tagged write, in the columns of ``like``; none if there is no table yet."""
         parts = self._parts_before(tag)
         return self._resolved(parts, within).select(*like.columns) if parts else like.limit(0)
 
-    def versions_before(self, tag: str, like: DataFrame) -> DataFrame:
-        """Like ``read_before``, but a plain scan that may also yield superseded rows."""
-        parts = self._parts_before(tag)
-        return self._scan(parts).select(*like.columns) if parts else like.limit(0)
-
     def _parts_before(self, tag: str) -> list[_Part]:
-        return [part for part in self._parts if part.tag != _file_name(tag)]
+        return [part for part in self._parts if part.tag != file_name(tag)]
 
     def _is_replay(self, tag: str) -> bool:
-        return bool(tag) and any(part.tag == _file_name(tag) for part in self._parts)
+        return bool(tag) and any(part.tag == file_name(tag) for part in self._parts)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
@@ -117,7 +123,7 @@ class Table:
         rows = self._scan(parts)
         if parts[-1].kind != "keyed":
             return _narrowed(rows, within)
-        rule = json.loads((self._root / f"{parts[-1].name}/_keys.json").read_text())
+        rule = self._rule(parts[-1])
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("int")
         versions = _narrowed(rows.withColumn("_write", number), within)
         latest = _winners(versions, **rule) if len(_current(parts)) > 1 else versions
@@ -127,45 +133,47 @@ class Table:
     def _commit(self, rows: DataFrame, kind: str, tag: str, rule: dict | None = None) -> None:
         if self._is_replay(tag):
             return
-        if not self._parts:
-            self._claim()
         number = int(self._parts[-1].number) + 1 if self._parts else 1
-        part = _Part(f"{number:09d}", kind, uuid4().hex[:8], _file_name(tag))
-        rows.write.parquet(f"{self._root.path}/{part.name}")
-        if rule:
-            (self._root / f"{part.name}/_keys.json").create(json.dumps(rule))
-        (self._commits / part.name).create()
+        part = _Part(f"{number:09d}", kind, file_name(tag))
+        with written_aside(rows.write.option("parquet.page.row.count.limit", PAGE_ROWS), self._root, _KEYED_MARK) as pending:
+            if rule:
+                (pending / "_keys.json").create(json.dumps(rule))
+            pending.move_to(self._root / part.name)
         if kind == "full":
             self._remove_own_parts(keep=_current(self._parts))
         self._parts.append(part)
         self._written.append(part)
         self._schema = rows.schema
 
-    def _claim(self) -> None:
-        """Mark an unused location as a table, and refuse one that holds other data."""
-        names = self._root.names()
-        if "_table" not in names:
-            if names or self._root.is_file():
-                raise FileExistsError(f"{self._root.path} holds data that is not an output table")
-            (self._root / "_table").create()
+    def _rule(self, part: _Part) -> dict:
+        return json.loads((self._root / f"{part.name}/_keys.json").read_text())
 
     def _fold_parts(self, next_tag: str, retain: Column | None = None) -> None:
         """Rewrite many small parts as one, unless the write that follows is a replay."""
         if len(_current(self._parts)) >= MAX_PARTS and not self._is_replay(next_tag):
             rows = self._resolved(self._parts)
+            if self._parts[-1].kind == "keyed":
+                rows = rows.orderBy(*self._rule(self._parts[-1])["keys"], F.hash(*rows.columns))
             self.replace(rows if retain is None else rows.where(retain))
 
     def _remove_own_parts(self, keep: list[_Part]) -> None:
         """Drop what this object wrote two generations ago; readers may still be on the last one."""
         for part in [part for part in self._written if part not in keep]:
-            (self._commits / part.name).remove()
             (self._root / part.name).remove()
             self._parts.remove(part)
             self._written.remove(part)
 
 
 def _narrowed(rows: DataFrame, within: DataFrame | None) -> DataFrame:
-    return rows if within is None else having_key(rows, within, within.columns)
+    """The rows with these keys. A few keys also become a filter, with which Parquet skips other pages."""
+    if within is None:
+        return rows
+    leading = within.columns[0]
+    values = [value for (value,) in within.select(leading).distinct().take(MAX_KEYS_IN_FILTER + 1)]
+    if len(values) <= MAX_KEYS_IN_FILTER:
+        # Parquet is only told the least and greatest value of a longer list.
+        rows = rows.where(reduce(or_, [F.col(leading).isin(*few) for few in batched(values, 10)], F.lit(False)))
+    return having_key(rows, within, within.columns)
 
 
 def _winners(rows: DataFrame, keys: list[str], newest_by: list[str]) -> DataFrame:
@@ -179,7 +187,3 @@ def _current(parts: list[_Part]) -> list[_Part]:
     """The last full write and everything after it."""
     full = [index for index, part in enumerate(parts) if part.kind == "full"]
     return parts[full[-1] :] if full else parts
-
-
-def _file_name(tag: str) -> str:
-    return re.sub(r"[^\w.-]", "_", tag)

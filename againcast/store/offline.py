@@ -15,7 +15,8 @@ from againcast.plans.history_features import user_level
 from againcast.schemas import PAIR
 from againcast.sources.events import read_events
 from againcast.sources.layout import conformed
-from againcast.sources.tables import Table, read_table
+from againcast.sources.outputs import Output
+from againcast.sources.tables import read_table
 from againcast.store.views import USER_BEHAVIOR, FeatureView, view_named
 
 WEEK = timedelta(weeks=1)
@@ -73,7 +74,7 @@ def build_user_view(spark: SparkSession, events: str, log: str, as_of: datetime)
     rows = user_behavior(read_events(spark, events), as_of).withColumns(
         {view.id_column: F.xxhash64(view.key, view.time_column), view.written_column: at(utc_now())}
     )
-    Table(spark, log).upsert(rows.select(*view.schema), [view.time_column])
+    Output(spark, log).replace(rows.select(*view.schema), partition_by=view.time_column)
     return Report(feature_timestamp=as_of, fields=list(view.fields))
 
 
@@ -110,7 +111,7 @@ def backfill_snapshots(
     if weeks < 1:
         raise ValueError("A backfill needs at least one week")
     snapshots = user_snapshots(read_events(spark, events), first_week, weeks)
-    Table(spark, output).upsert(snapshots, ["feature_timestamp"])
+    Output(spark, output).replace(snapshots, partition_by="feature_timestamp")
     last_week = first_week + (weeks - 1) * WEEK
     return Report(first_week=first_week, last_week=last_week)
 

@@ -13,8 +13,8 @@ from againcast.jobs import Report, job
 from againcast.operators.keyed import having_key, top_per_key
 from againcast.operators.sliding import over_buffer
 from againcast.schemas import FEATURES, PAIR
+from againcast.sources.outputs import Output
 from againcast.sources.scratch import stage
-from againcast.sources.tables import Table
 from againcast.sources.topic import ARRIVAL, dead_letters, live_events
 from againcast.streaming.buffers import EVENTS_KEPT
 from againcast.streaming.runner import CATCH_UP, Pace, decoded_stream, run, state_table
@@ -61,7 +61,7 @@ def log_feature_changes(
     pace: Pace = CATCH_UP,
 ) -> Report:
     """Append, for every message, the features of its pair as serving could have seen them."""
-    changes, set_aside = Table(spark, output), Table(spark, rejects)
+    changes, set_aside = Output(spark, output), Output(spark, rejects)
     replay = BufferReplay(spark, checkpoint, events_kept)
 
     def append(batch: DataFrame, tag: str) -> None:

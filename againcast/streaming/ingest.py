@@ -13,6 +13,7 @@ from againcast.operators.bursts import bursts
 from againcast.operators.ranges import Ranges
 from againcast.operators.running import running
 from againcast.schemas import EVENTS
+from againcast.sources.outputs import Output
 from againcast.sources.scratch import stage
 from againcast.sources.tables import Table
 from againcast.sources.topic import ARRIVAL, IS_VALID, dead_letters
@@ -31,7 +32,7 @@ def ingest_topic(
     pace: Pace = CATCH_UP,
 ) -> Report:
     """Append the topic's events to a typed table, and bad messages to a dead-letter table."""
-    accepted, set_aside = Table(spark, events), Table(spark, rejects)
+    accepted, set_aside = Output(spark, events), Output(spark, rejects)
 
     def append(batch: DataFrame, tag: str) -> None:
         accepted.append(batch.where(IS_VALID).select(*ARRIVAL, *EVENTS, "session_id"), tag)
@@ -79,7 +80,7 @@ def drop_retries(
     Every copy renews the window, kept or not, which ``dropDuplicatesWithinWatermark`` does not
     do. The state is the texts of the last window only.
     """
-    kept, sightings = Table(spark, output), state_table(spark, checkpoint, "sightings")
+    kept, sightings = Output(spark, output), state_table(spark, checkpoint, "sightings")
     first_message = Measure("first", "min", "struct(first_time AS received_at, message_id)")
 
     def append(batch: DataFrame, tag: str) -> None:
@@ -117,7 +118,7 @@ def route_late_events(
     pace: Pace = CATCH_UP,
 ) -> Report:
     """Flag late, early and out-of-order events; append late ones to a side table."""
-    main, side, set_aside = (Table(spark, location) for location in (events, late_events, rejects))
+    main, side, set_aside = (Output(spark, location) for location in (events, late_events, rejects))
     latest = state_table(spark, checkpoint, "latest_event_times")
     route = f"""CASE WHEN delay_micros > {in_micros(allowed_lateness)} THEN 'late'
         WHEN delay_micros < 0 THEN 'ahead' ELSE 'on_time' END AS route"""

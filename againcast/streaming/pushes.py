@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from againcast.functions.times import EPOCH, at
 from againcast.jobs import Report, job
 from againcast.operators.keyed import lacking_key
+from againcast.sources.outputs import Output
 from againcast.sources.tables import Table
 from againcast.store.online import newest_rows
 from againcast.store.views import USER_PUSHED, view_named
@@ -28,7 +29,7 @@ def apply_pushes(
     A push sent twice keeps its push time, so only that stretch of the log is searched for it.
     """
     declared = view_named(view)
-    offline, newest, set_aside = (Table(spark, location) for location in (log, online, rejects))
+    offline, newest, set_aside = Output(spark, log), Table(spark, online), Output(spark, rejects)
     written_at = F.col(declared.written_column)
     expires_at = F.col(declared.time_column) + F.lit(declared.lifetime)
 
@@ -36,7 +37,7 @@ def apply_pushes(
         set_aside.append(batch.where(f"NOT {declared.is_placed}"), tag)
         placed = batch.where(declared.is_placed)
         earliest = placed.agg(F.min(written_at)).first()[0] or EPOCH
-        logged = offline.read_before(tag, like=placed)
+        logged = offline.read() if offline.exists() else placed.limit(0)
         recent = logged.where((written_at >= at(earliest)) | written_at.isNull())
         offline.append(lacking_key(placed.distinct(), recent, [declared.id_column]), tag)
         winners = newest_rows(declared, placed).withColumn("expires_at", expires_at)

@@ -4,6 +4,8 @@ A stream-to-stream join would pair each request with every update of its user in
 the two streams are merged in time order and each request reads the state at its own place.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from againcast.model.registry import load_model
 from againcast.serving.defaults import CACHE_DEFAULTS, or_defaults
 from againcast.serving.scoring import ASKED, predictions
 from againcast.sources.cache_entries import CACHE_LIFETIME
+from againcast.sources.outputs import Output
 from againcast.sources.requests import accepted_requests, rejected_requests
-from againcast.sources.tables import Table
 from againcast.sources.topic import live_events
 from againcast.store.point_in_time import ViewLookup, join_views
 from againcast.store.views import USER_PUSHED
@@ -23,7 +25,9 @@ from againcast.streaming.changelog import BufferReplay
 from againcast.streaming.runner import (
     CATCH_UP,
     BatchHandler,
+    Clock,
     Pace,
+    Timers,
     decoded_stream,
     folder_stream,
     run,
@@ -48,21 +52,19 @@ def run_in_step(
     still come when the streams end, and the waiting rows are handed on as well.
     """
     spark = requests.sparkSession
-    waiting = state_table(spark, checkpoint, "waiting")
-    arrival = F.coalesce("requested_at", update_time)
+    waiting, clock = Timers(spark, checkpoint), Clock(spark, checkpoint, "requested_at", update_time)
+    tick = F.lit(timedelta.resolution)
+    settles_at = F.coalesce("requested_at", update_time) + tick
 
     def release(batch: DataFrame, tag: str) -> None:
-        rows = batch.union(waiting.read_before(tag, like=batch))
-        reached = rows.select(F.max("requested_at"), F.max(update_time)).first()
-        is_settled = F.lit(False) if None in tuple(reached) else arrival < at(min(reached))
-        handle(rows.where(is_settled), tag)
-        waiting.replace(rows.where(~is_settled), tag)
+        before, now = clock.advance(batch, tag)
+        is_settled = F.coalesce(settles_at <= now, F.lit(False))
+        handle(batch.where(is_settled).union(waiting.due(tag, batch, before + tick, now)), tag)
+        waiting.add(batch.where(~is_settled), settles_at, tag, before + tick)
 
     progress = run(requests.unionByName(updates, allowMissingColumns=True), release, checkpoint, pace)
-    if inputs_complete and waiting.exists() and not (rest := waiting.read()).isEmpty():
-        tag = f"{waiting.last_tag()}.rest"
-        handle(rest, tag)
-        waiting.replace(rest.limit(0), tag)
+    if inputs_complete:
+        waiting.flush(handle, clock.now() + tick)
     return progress
 
 
@@ -79,7 +81,7 @@ def enrich_requests(
 ) -> Report:
     """Append each request with its user's newest living push among those that had arrived."""
     view = USER_PUSHED
-    enriched, set_aside = Table(spark, output), Table(spark, rejects)
+    enriched, set_aside = Output(spark, output), Output(spark, rejects)
     known = state_table(spark, checkpoint, "pushes")
 
     def append(rows: DataFrame, tag: str) -> None:
@@ -118,7 +120,7 @@ def score_live_requests(
     under an hour old. Other requests are scored with the defaults.
     """
     model, replay = load_model(spark, registry), BufferReplay(spark, checkpoint, events_kept)
-    answers, set_aside = Table(spark, output), Table(spark, rejects)
+    answers, set_aside = Output(spark, output), Output(spark, rejects)
     is_fresh = F.col("requested_at") < F.col("last_updated") + F.lit(CACHE_LIFETIME)
     is_cached = is_fresh & F.col("buffered_for_product").isNotNull()
 

@@ -1,13 +1,13 @@
 """Stream sources, and the micro-batch loop that all streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from againcast.functions.times import EPOCH, at, in_micros, naive_utc
+from againcast.functions.times import EPOCH, at, in_micros, naive_utc, to_epoch_micros
 from againcast.jobs import Report
 from againcast.schemas import MESSAGES, Schema, ddl
 from againcast.sources.folders import Location
@@ -18,6 +18,14 @@ from againcast.sources.topic import decode_messages, from_kafka_records, kafka_a
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+# State lives on disk, and a batch checkpoints only its changes, unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,6 +46,8 @@ def folder_stream(spark: SparkSession, location: str, schema: Schema, pace: Pace
     source = Location(spark, location)
     if not source.exists():
         raise FileNotFoundError(f"No stream source at {location}")
+    if Table(spark, location).exists():
+        raise ValueError(f"{location} is a keyed table; its files hold replaced rows and cannot be streamed")
     limit = {"maxFilesPerTrigger": pace.batch_limit} if pace.batch_limit else {}
     reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **limit)
     return reader.parquet(location)
@@ -77,6 +87,8 @@ def run(stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace, mo
         _handle_batch(spark, handle, batch, f"{query_id}.{batch_id}")
         handled += 1
 
+    for setting, default in STATE_DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, default))
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)
@@ -101,19 +113,56 @@ def state_table(spark: SparkSession, checkpoint: str, name: str) -> Table:
 
 
 class Clock:
-    """The greatest time that a stream has shown so far, kept across restarts."""
+    """The latest time that a stream has shown in all of some columns, kept across restarts.
 
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        self._table = state_table(spark, checkpoint, "clock")
+    A watermark would drop late rows and is only as fine as a millisecond; this does neither.
+    """
 
-    def advance(self, batch: DataFrame, time: str, tag: str) -> tuple[Column, Column]:
+    def __init__(self, spark: SparkSession, checkpoint: str, *times: str):
+        self._table, self._times = state_table(spark, checkpoint, "clock"), times
+
+    def advance(self, batch: DataFrame, tag: str) -> tuple[Column, Column]:
         """Take in a batch; return the clock before and after it, which are null until it starts."""
-        latest = batch.agg(F.max(time).alias("now"))
-        earlier = self._table.read_before(tag, latest).selectExpr("now AS before", "now")
-        both = earlier.unionByName(latest, allowMissingColumns=True)
-        self._table.replace(both.selectExpr("max(before) AS before", "max(now) AS now"), tag)
-        before, now = (
-            at(moment) if moment else F.lit(None).cast("timestamp_ntz")
-            for moment in self._table.read().first()
-        )
-        return before, now
+        maxima = [F.max(name).alias(name) for name in self._times]
+        earlier = self._table.read_before(tag, like=batch.select(*self._times))
+        before = _least(earlier.agg(*maxima).first())
+        self._table.replace(earlier.union(batch.select(*self._times)).agg(*maxima), tag)
+        return before, self.now()
+
+    def now(self) -> Column:
+        return _least(self._table.read().first() if self._table.exists() else [None])
+
+
+class Timers:
+    """Rows that wait for a time. Files are in that order, so a batch reads only what falls due.
+
+    The time is stored as a number, because Spark skips no Parquet pages by a zoneless timestamp.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._table = state_table(spark, checkpoint, "timers")
+
+    def due(self, tag: str, like: DataFrame, start: Column, end: Column) -> DataFrame:
+        """The rows of earlier batches that are due from start to end, in the columns of ``like``."""
+        waiting = self._table.read_before(tag, like.withColumn("_due", to_epoch_micros(end)))
+        return waiting.where(_not_due_before(start) & (F.col("_due") <= to_epoch_micros(end))).drop("_due")
+
+    def add(self, rows: DataFrame, due_at: Column, tag: str, start: Column) -> None:
+        """Set a timer for each row. Those due before ``start`` are of no further use."""
+        timed = rows.withColumn("_due", to_epoch_micros(due_at)).where(_not_due_before(start))
+        self._table.append(timed.sortWithinPartitions("_due"), tag, retain=_not_due_before(start))
+
+    def flush(self, handle: BatchHandler, start: Column) -> None:
+        """Hand on all rows that are due from ``start`` on, without waiting any longer."""
+        if self._table.exists() and not (rest := self._table.read().where(_not_due_before(start))).isEmpty():
+            tag = f"{self._table.last_tag()}.rest"
+            handle(rest.drop("_due"), tag)
+            self._table.replace(rest.limit(0), tag)
+
+
+def _not_due_before(time: Column) -> Column:
+    return F.col("_due") >= to_epoch_micros(F.coalesce(time, at(datetime.min)))
+
+
+def _least(times: Sequence[datetime | None]) -> Column:
+    return F.lit(None).cast("timestamp_ntz") if None in tuple(times) else at(min(times))

@@ -9,9 +9,10 @@ from againcast.operators.bursts import bursts
 from againcast.plans.labels import HORIZON, labelled_first_purchases, purchase_times
 from againcast.schemas import LABEL, PAIR
 from againcast.sources.cache_entries import CACHE_LIFETIME
+from againcast.sources.scratch import stage
 from againcast.sources.tables import Table
 from againcast.sources.topic import live_events
-from againcast.streaming.runner import CATCH_UP, Clock, Pace, decoded_stream, run
+from againcast.streaming.runner import CATCH_UP, Clock, Pace, Timers, decoded_stream, run
 
 
 @job
@@ -55,11 +56,11 @@ def track_labels(
     The stored cutoff and repeat time are all that a late purchase needs to be weighed against.
     A batch rewrites the pairs with a new purchase and those whose window it closes.
     """
-    table, clock = Table(spark, output), Clock(spark, checkpoint)
+    table, clock, timers = Table(spark, output), Clock(spark, checkpoint, "received_at"), Timers(spark, checkpoint)
     closes_at = F.col("cutoff_time") + F.lit(HORIZON)
 
     def relabel(batch: DataFrame, tag: str) -> None:
-        before, now = clock.advance(batch, "received_at", tag)
+        before, now = clock.advance(batch, tag)
 
         def labels_of(events: DataFrame) -> DataFrame:
             repeats = F.col(LABEL) == 1
@@ -71,15 +72,16 @@ def track_labels(
                 state.alias("label_state"),
             )
 
-        layout = labels_of(batch)
-        closing = table.versions_before(tag, layout).where(closes_at.between(before, now))
-        affected = purchase_times(batch).select(*PAIR).union(closing.select(*PAIR))
-        known_purchases = table.read_before(tag, layout, within=affected).selectExpr(
+        bought = purchase_times(batch).select(*PAIR)
+        affected = bought.union(timers.due(tag, bought, before, now))
+        known_purchases = table.read_before(tag, labels_of(batch), within=affected).selectExpr(
             *PAIR,
             "'purchase' AS event_type",
             "explode(array_compact(array(cutoff_time, repeat_time))) AS event_time",
         )
-        table.upsert(labels_of(known_purchases.unionByName(batch.drop("received_at"))), PAIR, tag)
+        labels = stage(labels_of(known_purchases.unionByName(batch.drop("received_at"))))
+        table.upsert(labels, PAIR, tag)
+        timers.add(labels.where("label_state = 'pending'"), closes_at, tag, before)
 
     events = live_events(decoded_stream(spark, topic, pace)).drop("message_id", "amount")
     return run(events, relabel, checkpoint, pace)

@@ -2,12 +2,13 @@
 
 import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -40,6 +41,21 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, ``total`` is the number of rows that its Spark stages read from their sources."""
+    context, scanned = spark.sparkContext._jsc.sc(), SimpleNamespace(total=0)
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        source = context.env().metricsSystem().getSourcesByName("executor").head()
+        return source.metricRegistry().counter("recordsRead").getCount()
+
+    before = so_far()
+    yield scanned
+    scanned.total = so_far() - before
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float | dict | list)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]

@@ -1,11 +1,11 @@
 import pytest
 
 from againcast.plans import training_sets
-from againcast.schemas import EVENTS, FEATURES, LABEL, LONG_FEATURE_NAMES, TRAINING_FILE
+from againcast.schemas import EVENTS, FEATURES, LABEL, LONG_FEATURE_NAMES, MESSAGES, TRAINING_FILE
 from againcast.sources.dataset import LOG_END, Dataset
 from againcast.sources.tables import read_table
 from againcast.sources.topic import decode_messages, logged_events, read_topic
-from tests.building import DAY, HOUR, START, TICK, frame, purchase, view, write
+from tests.building import DAY, HOUR, START, TICK, event_json, frame, purchase, view, write
 from tests.comparing import assert_rows
 
 HISTORY = [
@@ -65,6 +65,23 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, awkw
     assert_rows(read_table(spark, training), rebuilt.collect())
 
 
+def test_consecutive_refreshes_remember_each_other_until_the_next_build(spark, tmp_path):
+    events, training = write(tmp_path / "events", EVENTS, [view("ann", "tea", START)]), f"{tmp_path}/training"
+
+    def refreshed(number, product):
+        time = START + number * DAY
+        topic = write(tmp_path / "topic", MESSAGES, [(number, time, None, event_json("ann", product, "purchase", 1, time))])
+        training_sets.refresh_training_set(spark, events, topic, time, training, f"{tmp_path}/changes", f"{tmp_path}/rejects")
+        return spark.read.parquet(training).select("product_id", "events_count", LABEL)
+
+    training_sets.build_training_set(spark, events, training)
+    assert_rows(refreshed(1, "tea"), [("tea", 2, 0)])
+    assert_rows(refreshed(2, "jam"), [("tea", 2, 0), ("jam", 3, 0)])
+    assert_rows(refreshed(3, "tea"), [("tea", 2, 1), ("jam", 3, 0)])
+    training_sets.build_training_set(spark, events, training)
+    assert_rows(refreshed(4, "jam"), [("jam", 2, 0)])
+
+
 def test_a_file_joined_on_the_user_alone_keeps_only_each_products_own_label(spark, tmp_path):
     features = [LONG_FEATURE_NAMES.get(name, name) for name in FEATURES]
     values = ["3.0"] * 13 + [""]

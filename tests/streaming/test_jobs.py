@@ -2,15 +2,18 @@ from concurrent.futures import ThreadPoolExecutor
 from time import monotonic, sleep
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from againcast.schemas import MESSAGES, MODEL_TREES
 from againcast.serving.scoring import ASKED
-from againcast.sources.tables import Table, read_table
+from againcast.sources.folders import Location
+from againcast.sources.outputs import Output
+from againcast.sources.tables import read_table
 from againcast.store.views import USER_PUSHED
-from againcast.streaming import buffers, ingest, live_features, pushes, requests, tracking
+from againcast.streaming import buffers, changelog, ingest, live_features, pushes, requests, tracking
 from againcast.streaming.runner import Pace
 from tests.building import DAY, HOUR, START, TICK, event_json, write
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_scanned
 
 
 class Run:
@@ -94,7 +97,7 @@ def test_a_score_goes_when_the_users_last_purchase_leaves_the_buffer(spark, run,
 def test_a_paced_job_runs_on_until_it_is_stopped(spark, run):
     def wait_for(rows):
         deadline = monotonic() + 120
-        while not (Table(spark, run.output).exists() and run.read("*").count() == rows):
+        while not (Output(spark, run.output).exists() and run.read("*").count() == rows):
             assert not running.done() and monotonic() < deadline
             sleep(0.2)
 
@@ -182,3 +185,38 @@ def test_a_request_waits_until_the_pushes_have_caught_up_with_it(spark, run, tmp
 
     assert_rows(answered(push(1, START - HOUR, START - HOUR)), [])
     assert_rows(answered(push(2, START, START - TICK), push(3, START + TICK, START)), [(1, 2)])
+
+
+def test_a_consumer_never_sees_a_write_that_crashed_before_its_commit(spark, run, monkeypatch):
+    def crash(*arguments):
+        raise RuntimeError("made-up crash")
+
+    run.send(START, bought("tea"), bought("tea"), bought("jam"))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patched.setattr(Location, "move_to", crash)
+        patched.setattr(Location, "remove", lambda location: None)
+        ingest.drop_retries(spark, run.topic, run.side, run.checkpoint)
+    ingest.drop_retries(spark, run.topic, run.side, run.checkpoint)
+    ingest.ingest_topic(spark, run.side, run.output, run.rejects, f"{run.checkpoint}-next")
+    assert_rows(run.read("product_id"), [("tea",), ("jam",)])
+
+
+def test_aggregates_keep_their_state_in_rocksdb(spark, run, tmp_path):
+    run.send(START, bought("tea"))
+    ingest.keep_daily_totals(spark, run.topic, run.output, run.checkpoint)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/progress/offsets/0").read_text()
+
+
+@pytest.mark.parametrize("job", [tracking.track_labels, changelog.log_feature_changes])
+def test_a_small_batch_reads_no_more_from_a_state_ten_times_larger(spark, tmp_path_factory, job):
+    def rows_read(n_users):
+        run = Run(spark, tmp_path_factory.mktemp("state"))
+        outputs = (run.output,) if job is tracking.track_labels else (run.output, run.rejects)
+        run.send(START, *[bought("tea", user=f"user-{number}") for number in range(n_users)])
+        job(spark, run.topic, *outputs, run.checkpoint)
+        run.send(START + HOUR, *[bought("tea", START + HOUR, user="user-2500")] * 10)
+        with rows_scanned(spark) as scanned:
+            job(spark, run.topic, *outputs, run.checkpoint)
+        return scanned.total
+
+    assert 0 < rows_read(50_000) < 1.5 * rows_read(5_000)
