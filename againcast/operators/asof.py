@@ -7,28 +7,33 @@ totals at its place in it, which takes one shuffle and one row of work per input
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from againcast.functions.measures import Measure, subkeys
-from againcast.functions.times import span_number
-from againcast.operators.ranges import Ranges
+from againcast.functions.times import EPOCH, at, span_number
+from againcast.operators.ranges import Ranges, sampled
 from againcast.operators.running import running
 
 # Within an instant, rows sort by a 32-bit hash, so that a crowd of them can be cut into ranges.
 # These offsets put the history rows before or after all probes.
 _BEFORE_PROBES = -(2**32)
 _AFTER_PROBES = 2**32
+_ORDER = ("_time", "_place")
+
+# The hashed keys of up to so many probes are broadcast; more probes are likely to want most keys anyway.
+MAX_BROADCAST_PROBES = 1_000_000
 
 
 @dataclass(frozen=True)
 class History:
     """Timed rows, and what to measure over those ``behind`` a probe and those ``ahead`` of it.
 
-    Rows at the probe's own instant are behind it, unless ``ties_behind`` is false.
+    Rows at the probe's own instant are behind it, unless ``ties_behind`` is false. A staged ``sample``
+    of the rows (see ``ranges.sampled``) spares the pass that looks for hot keys.
     """
 
     rows: DataFrame
@@ -36,17 +41,50 @@ class History:
     behind: Sequence[Measure] = ()
     ahead: Sequence[Measure] = ()
     ties_behind: bool = True
+    sample: DataFrame | None = None
 
     @property
     def measures(self) -> list[Measure]:
         return [*self.behind, *self.ahead]
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The keys and times that a table of probes asks about. Other history need not be shuffled."""
+
+    probes: DataFrame
+    keys: Sequence[str]
+    count: int
+    first: datetime
+    last: datetime
+
+    @classmethod
+    def of(cls, probes: DataFrame, keys: Sequence[str], time: str) -> "Reach":
+        moment = F.col(time).cast("timestamp_ntz")
+        count, first, last = probes.agg(F.count("*"), F.min(moment), F.max(moment)).first()
+        return cls(probes, keys, count, first or EPOCH, last or EPOCH)
+
+    def start(self, lifetime: timedelta) -> Column:
+        """The earliest time of a row that any probe can find alive."""
+        return at(self.first) - F.lit(lifetime)
+
+    def narrow(self, history: DataFrame, time: str, lifetime: timedelta | None = None) -> DataFrame:
+        """Leave out rows that no probe can see: later than all, expired for all, or of another key."""
+        visible = history.where(F.col(time) <= at(self.last))
+        if lifetime is not None:
+            visible = visible.where(F.col(time) >= self.start(lifetime))
+        if self.count > MAX_BROADCAST_PROBES:
+            return visible
+        key_hash = F.xxhash64(*[F.col(key).cast("string") for key in self.keys])
+        asked = F.broadcast(self.probes.select(key_hash.alias("_asked")))
+        return visible.join(asked, key_hash == F.col("_asked"), "left_semi")
+
+
 def aggregate_as_of(probes: DataFrame, keys: Sequence[str], time: str, *histories: History) -> DataFrame:
     """Every probe row with the measures over its key's history, null where no row counts.
 
-    Null keys and null times match nothing. The inputs are scanned more than once to find hot
-    keys, so ``stage`` those that are costly to compute.
+    Null keys and null times match nothing. The inputs are scanned once to find hot keys, once for
+    the work and once more if there are such keys, so ``stage`` those that are costly to compute.
     """
     measures = [measure for history in histories for measure in history.measures]
     identity = [*keys, *subkeys(measures)]
@@ -62,12 +100,15 @@ def aggregate_as_of(probes: DataFrame, keys: Sequence[str], time: str, *historie
         parts = [_entries(history, keys, fold_ties) for history in histories]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, asked)
 
-    merged = timeline(fold_ties=False)
-    ranges = Ranges.of(merged, keys, ["_time", "_place"])
-    if ranges.has_heavy_ties:
-        merged = timeline(fold_ties=True)
+    def sample_of(history: History) -> DataFrame:
+        if history.sample is None:
+            return sampled(_entries(history, keys, fold_ties=False).select(*keys, *_ORDER))
+        return _entries(replace(history, rows=history.sample), keys, fold_ties=False).select(*keys, *_ORDER)
+
+    sample = reduce(DataFrame.union, map(sample_of, histories), sampled(asked.select(*keys, *_ORDER)))
+    ranges = Ranges.of_sample(sample, keys, _ORDER)
     totals = running(
-        merged,
+        timeline(fold_ties=ranges.has_heavy_ties),
         ranges,
         behind=[measure.over_partials() for history in histories for measure in history.behind],
         ahead=[measure.over_partials() for history in histories for measure in history.ahead],
@@ -88,7 +129,9 @@ def aggregate_trailing(
     running totals. So a probe looks twice: back from the window's end, and ahead from its start.
     """
     older = [measure.renamed(f"_older_{measure.name}") for measure in history.behind]
-    in_blocks = history.rows.withColumn("_block", span_number(history.time, span))
+    block = span_number(history.time, span)
+    sample = None if history.sample is None else history.sample.withColumn("_block", block)
+    in_blocks = replace(history, rows=history.rows.withColumn("_block", block), ahead=older, sample=sample)
     steps_back = F.col("_steps_back")
     looks = probes.withColumn("_steps_back", F.explode(F.lit([0, 1]))).withColumns(
         {
@@ -96,7 +139,7 @@ def aggregate_trailing(
             "_edge": F.col(time) - steps_back * F.lit(span + timedelta.resolution),
         }
     )
-    seen = aggregate_as_of(looks, [*keys, "_block"], "_edge", replace(history, rows=in_blocks, ahead=older))
+    seen = aggregate_as_of(looks, [*keys, "_block"], "_edge", in_blocks)
     halves = seen.groupBy(*probes.columns).agg(
         *[F.expr(f"max(IF(_steps_back = 0, {m.name}, NULL)) AS {m.name}") for m in history.behind],
         *[F.expr(f"max(IF(_steps_back = 1, {m.name}, NULL)) AS {m.name}") for m in older],

@@ -1,7 +1,7 @@
 """Cuts the rows of hot keys into ranges of about equal size.
 
 Spark runs a window partition in one task and never splits it, so a key with a third of the rows
-would stall the job. A sample of fixed size finds such keys and the points at which to cut their
+would stall the job. One sampling pass finds such keys and the points at which to cut their
 order. The cuts affect only the balance of the work: any choice of them gives the same results.
 """
 
@@ -21,6 +21,9 @@ RANGES_PER_TASK = 16
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
 
+# Tasks add their number to a seed, so the second draw must start far from the first.
+_SECOND_SEED = 2**40
+
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -30,6 +33,15 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def sample_rate(spark: SparkSession) -> float:
+    """A share of rows that is enough for the finest cuts, and so can be drawn before the size is known."""
+    return min(SAMPLES_PER_RANGE / min(MIN_ROWS_PER_RANGE, _hot_rows(spark)), 1.0)
+
+
+def sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(sample_rate(rows.sparkSession), seed=0)
+
+
 @dataclass(frozen=True)
 class Ranges:
     """Cut points for the order of every hot key; about ``MAX_RANGES`` at most, whatever the data."""
@@ -43,16 +55,27 @@ class Ranges:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ranges":
         """Plan the cuts from these rows, or from any cheaper table that is distributed alike."""
-        keys, order = tuple(keys), tuple(order)
-        spark, total = rows.sparkSession, rows.count()
-        tasks, hot_rows = task_count(spark), int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        return cls.of_sample(sampled(rows.select(*keys, *order)), keys, order)
+
+    @classmethod
+    def of_sample(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ranges":
+        """Plan the cuts from ``sampled`` rows. They are computed once, and tell the table's size as well."""
+        try:
+            return cls._planned(sample.persist(), keys, order)
+        finally:
+            sample.unpersist()
+
+    @classmethod
+    def _planned(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ranges":
+        keys, order, spark = tuple(keys), tuple(order), rows.sparkSession
+        total, tasks, hot_rows = round(rows.count() / sample_rate(spark)), task_count(spark), _hot_rows(spark)
         wanted = min(RANGES_PER_TASK * tasks, MAX_RANGES)
         rows_per_range = max(total // wanted, min(MIN_ROWS_PER_RANGE, hot_rows))
         if total < 2 * rows_per_range:
             return cls(keys, order)
 
         step = min(SAMPLES_PER_RANGE, rows_per_range)
-        drawn = rows.select(*keys, *order).sample(step / rows_per_range, seed=0)
+        drawn = rows.sample(min(step / rows_per_range / sample_rate(spark), 1.0), seed=_SECOND_SEED)
         sample = drawn.select(_point(keys, order).alias("point"))
         position = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point"))
         cuts = sorted(
@@ -98,6 +121,10 @@ class Ranges:
         return ranged.drop("_point")
 
 
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from againcast.operators.ranges import sampled
 from againcast.plans.history_features import with_features, with_live_features
 from againcast.plans.labels import first_purchases, labelled_first_purchases
 from againcast.schemas import LABEL
@@ -47,8 +48,9 @@ def user_join_fanout(events: DataFrame) -> DataFrame:
 def training_serving_skew(events: DataFrame) -> DataFrame:
     """Per feature, how its training and live definitions differ at the training cutoffs."""
     cutoffs = stage(first_purchases(events).groupBy("user_id", "cutoff_time").count())
-    training = with_features(cutoffs, "cutoff_time", events, COMPARED_FEATURES)
-    serving = with_live_features(cutoffs, "cutoff_time", events, COMPARED_FEATURES)
+    sample = stage(sampled(events))
+    training = with_features(cutoffs, "cutoff_time", events, COMPARED_FEATURES, sample=sample)
+    serving = with_live_features(cutoffs, "cutoff_time", events, COMPARED_FEATURES, sample)
     both = training.alias("training").join(serving.alias("serving"), cutoffs.columns)
 
     def mean(value: str) -> str:

@@ -1,6 +1,7 @@
 """Features of users and pairs from their events, at many moments or at one."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -30,26 +31,33 @@ def with_features(
     events: DataFrame,
     names: Sequence[str] = tuple(FEATURES),
     ties: bool = True,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add training features over all the user's events up to each probe's time.
 
-    Events at that very time count if ``ties``; later ones never do.
+    Events at that very time count if ``ties``; later ones never do. A staged ``sample`` of the events
+    spares one pass over them.
     """
     measures = TRAINING if "product_id" in probes.columns else user_level(TRAINING)
-    sources = [(events, measures)]
+    logged = History(events, F.col("event_time"), measures, ties_behind=ties, sample=sample)
+    histories = [logged]
     if set(names) & set(HABIT_FEATURES):
-        sources = [(events, [*measures, *RHYTHM]), (stage(first_touches(events)), VARIETY)]
-    histories = [History(rows, F.col("event_time"), behind, ties_behind=ties) for rows, behind in sources]
+        touches = replace(logged, rows=stage(first_touches(events)), behind=VARIETY, sample=None)
+        histories = [replace(logged, behind=[*measures, *RHYTHM]), touches]
     totals = aggregate_as_of(probes, ["user_id"], time, *histories)
     return totals.select(*probes.columns, *feature_columns(F.col(time), names))
 
 
 def with_live_features(
-    probes: DataFrame, time: str, events: DataFrame, names: Sequence[str] = tuple(FEATURES)
+    probes: DataFrame,
+    time: str,
+    events: DataFrame,
+    names: Sequence[str] = tuple(FEATURES),
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add live features over the user's events in the 30 days up to each probe's time."""
     measures = LIVE if "product_id" in probes.columns else user_level(LIVE)
-    history = History(events, F.col("event_time"), measures)
+    history = History(events, F.col("event_time"), measures, sample=sample)
     totals = aggregate_trailing(probes, ["user_id"], time, history, LIVE_WINDOW)
     return totals.select(*probes.columns, *feature_columns(F.col(time), names))
 
@@ -74,10 +82,13 @@ def pair_totals(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     return lookup(pairs, user_totals(rows, measures), ["user_id"], "inner")
 
 
-def purchased_pair_features(events: DataFrame, as_of: datetime) -> DataFrame:
+def purchased_pair_features(events: DataFrame, as_of: datetime, names: Sequence[str] = tuple(FEATURES)) -> DataFrame:
     """Training features, at one moment, of every pair bought by then."""
-    totals = pair_totals(events.where(F.col("event_time") <= at(as_of)), TRAINING)
-    return totals.where("n_product_purchases > 0").select(*PAIR, *feature_columns(at(as_of)))
+    known = events.where(F.col("event_time") <= at(as_of))
+    totals = pair_totals(known, [*TRAINING, *RHYTHM]).where("n_product_purchases > 0")
+    if set(names) & set(HABIT_FEATURES):
+        totals = lookup(totals, user_totals(first_touches(known), VARIETY), ["user_id"])
+    return totals.select(*PAIR, *feature_columns(at(as_of), names))
 
 
 def live_pair_features(events: DataFrame, as_of: datetime) -> DataFrame:

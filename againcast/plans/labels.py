@@ -6,7 +6,6 @@ purchase in the cutoff's own instant is part of the same basket, not a repeat.
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 from againcast.functions.features import IS_PURCHASE
 from againcast.functions.measures import Measure
 from againcast.functions.times import DAY, at
-from againcast.operators.keyed import KEY_HASH, having_key, lacking_key, lookup, with_key_hash
+from againcast.operators.asof import History, aggregate_as_of
+from againcast.operators.keyed import KEY_HASH, lookup, with_key_hash
 from againcast.operators.ranges import Ranges
 from againcast.operators.running import running
 from againcast.schemas import LABEL, PAIR
@@ -23,9 +23,6 @@ from againcast.sources.scratch import stage
 HORIZON = timedelta(days=30)
 SEED = 42
 
-# A pair with more distinct purchase times than this is never gathered into one array.
-MAX_TIMES_IN_ARRAY = 10_000
-
 
 def label(horizon: timedelta | Column = HORIZON) -> Column:
     """The label of a row with ``cutoff_time`` and ``next_purchase_time``."""
@@ -96,67 +93,30 @@ def labels_by_horizon(events: DataFrame, horizon_days: Sequence[int], observed_u
     )
 
 
-def disjoint_windows(
-    events: DataFrame, horizon: timedelta = HORIZON, max_times_in_array: int = MAX_TIMES_IN_ARRAY
-) -> DataFrame:
+def disjoint_windows(events: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """Label windows that do not overlap: each starts at the first purchase after the last one.
 
-    Where a window starts depends on the one before it. Ordinary pairs settle that in one pass
-    over an array of their purchase times; busy pairs take one distributed step per window.
+    Every purchase time is first told which would follow it. The chain from a pair's first purchase is
+    then walked in jumps that double, so the steps grow with the logarithm of the longest chain.
     """
     times = stage(purchase_times(events).groupBy(*PAIR, "event_time").count())
-    sizes = times.groupBy(*PAIR).agg(F.count("*").alias("size"))
-    busy = stage(sizes.where(F.col("size") > max_times_in_array))
-    if busy.isEmpty():
-        return _windows_from_arrays(times, horizon)
-    ordinary = _windows_from_arrays(lacking_key(times, busy, PAIR), horizon)
-    return ordinary.unionByName(_windows_step_by_step(stage(having_key(times, busy, PAIR)), horizon))
-
-
-def _windows_from_arrays(times: DataFrame, horizon: timedelta) -> DataFrame:
-    def add_if_outside(cutoffs: Column, time: Column) -> Column:
-        outside = time > F.element_at(cutoffs, -1) + F.lit(horizon)
-        return F.when(outside, F.array_append(cutoffs, time)).otherwise(cutoffs)
-
-    purchases = F.sort_array(F.collect_list(F.struct("event_time", "count"))).alias("purchases")
-    first_cutoff = F.expr("CAST(slice(purchases.event_time, 1, 1) AS array<timestamp_ntz>)")
-    cutoffs = F.aggregate("purchases.event_time", first_cutoff, add_if_outside)
-    inside = F.filter("purchases", lambda purchase: _in_window(purchase["event_time"], horizon))
-    return (
-        times.groupBy(*PAIR)
-        .agg(purchases)
-        .select("*", F.posexplode(cutoffs).alias("position", "cutoff_time"))
-        .withColumn("inside", inside)
-        .selectExpr(
-            *PAIR,
-            "position + 1 AS window_no",
-            "cutoff_time",
-            "aggregate(inside.count, 0L, (total, n) -> total + n) AS purchases_in_window",
-            f"int(size(inside) > 1) AS {LABEL}",
-        )
-    )
-
-
-def _windows_step_by_step(times: DataFrame, horizon: timedelta) -> DataFrame:
     time = F.col("event_time")
-    inside = _in_window(time, horizon)
-    starts = times.groupBy(*PAIR).agg(F.min(time).alias("cutoff_time"))
-    windows: list[DataFrame] = []
-    while not starts.isEmpty():
-        step = stage(
-            lookup(times, starts, PAIR, "inner")
-            .where(time >= F.col("cutoff_time"))
-            .groupBy(*PAIR, F.lit(len(windows) + 1).alias("window_no"), "cutoff_time")
-            .agg(
-                F.sum(F.when(inside, F.col("count"))).alias("purchases_in_window"),
-                (F.count_if(inside) > 1).cast("int").alias(LABEL),
-                F.min(F.when(~inside, time)).alias("next_start"),
-            )
-        )
-        windows.append(step.drop("next_start"))
-        starts = step.where("next_start IS NOT NULL").selectExpr(*PAIR, "next_start AS cutoff_time")
-    return reduce(DataFrame.unionByName, windows)
-
-
-def _in_window(time: Column, horizon: timedelta) -> Column:
-    return time.between(F.col("cutoff_time"), F.col("cutoff_time") + F.lit(horizon))
+    starts = times.select(*PAIR, time.alias("cutoff_time"), "count", (time + F.lit(horizon)).alias("closes_at"))
+    around = History(times, time, [Measure("bought", "sum", "count")], [Measure("next_start", "min", "event_time")])
+    candidates = stage(aggregate_as_of(starts, PAIR, "closes_at", around))
+
+    start = [*PAIR, "cutoff_time"]
+    chosen = times.groupBy(*PAIR).agg(F.min(time).alias("cutoff_time"), F.lit(1).alias("window_no"))
+    jumps, length = candidates.where("next_start IS NOT NULL").select(*start, "next_start"), 1
+    while not jumps.isEmpty():
+        reached = chosen.join(jumps, start).select(*PAIR, "next_start", F.col("window_no") + length)
+        chosen = stage(chosen.union(reached))
+        halfway = jumps.selectExpr(*PAIR, "cutoff_time AS origin", "next_start AS cutoff_time")
+        doubled = lookup(halfway, jumps, start, "inner").selectExpr(*PAIR, "origin AS cutoff_time", "next_start")
+        jumps, length = stage(doubled), 2 * length
+
+    inside = F.col("bought") - F.lag("bought", 1, 0).over(Window.partitionBy(*PAIR).orderBy("window_no"))
+    repeats = (inside > F.col("count")).cast("int")
+    return chosen.join(candidates, start).select(
+        *PAIR, "window_no", "cutoff_time", inside.alias("purchases_in_window"), repeats.alias(LABEL)
+    )

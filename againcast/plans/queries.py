@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from againcast.functions.primitives import AGGREGATES, TRANSFORMS
 from againcast.functions.times import at
 from againcast.jobs import as_records, log
+from againcast.operators.asof import Reach
 from againcast.plans import audits, entities, event_reports, ingest, labels, sketches, training_sets
 from againcast.plans.history_features import with_features
 from againcast.plans.synthesis import synthesize
@@ -157,7 +158,7 @@ def training_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training file after an export to CSV and an import from it."""
     training, out = Dataset(spark, data_dir).path("training_rows"), scratch_path(spark, "exchange")
     training_sets.export_training_set(spark, training, f"{out}/files")
-    training_sets.import_training_set(spark, f"{out}/files", f"{out}/training")
+    training_sets.import_training_set(spark, f"{out}/files", f"{out}/training", multi_line=True)
     return read_table(spark, f"{out}/training")
 
 
@@ -165,7 +166,8 @@ def request_time_history_features(spark: SparkSession, data_dir: str) -> DataFra
     """The 14 training features at each request's own time, in place of default values."""
     data = Dataset(spark, data_dir)
     requests = accepted_requests(data.requests()).select("request_id", *PAIR, "requested_at")
-    featured = with_features(requests, "requested_at", data.events())
+    relevant = Reach.of(requests, ["user_id"], "requested_at").narrow(data.events(), "event_time")
+    featured = with_features(requests, "requested_at", relevant)
     return featured.select("request_id", *PAIR, *FEATURES)
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from againcast.functions.times import at
 from againcast.jobs import Report, job, replace_table
 from againcast.operators.keyed import having_key, lacking_key
+from againcast.operators.ranges import sample_rate
 from againcast.plans.history_features import with_features, with_live_features
 from againcast.plans.ingest import sift_messages
 from againcast.plans.labels import labelled_first_purchases, labelled_purchases
-from againcast.schemas import EVENTS, FEATURES, LABEL, PAIR, TRAINING_SET
+from againcast.schemas import EVENTS, FEATURES, LABEL, PAIR, TRAINING_FILE, TRAINING_SET
 from againcast.sources.events import IS_USABLE, read_event_log, read_events
 from againcast.sources.outputs import Output
 from againcast.sources.scratch import stage
@@ -22,22 +23,22 @@ from againcast.sources.training_files import read_training_file, write_training_
 from againcast.validation import require_known
 
 
-def at_first_purchases(events: DataFrame) -> DataFrame:
+def at_first_purchases(events: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """One row per bought pair, with the user's whole history up to its first purchase."""
     examples = stage(labelled_first_purchases(events).drop("next_purchase_time"))
-    return with_features(examples, "cutoff_time", events).select(*TRAINING_SET)
+    return with_features(examples, "cutoff_time", events, sample=sample).select(*TRAINING_SET)
 
 
-def at_every_purchase(events: DataFrame) -> DataFrame:
+def at_every_purchase(events: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """One row per purchase time, from strictly earlier events, so recency and repeats vary."""
     examples = stage(labelled_purchases(events).drop("next_purchase_time"))
-    return with_features(examples, "cutoff_time", events, ties=False).select(*TRAINING_SET)
+    return with_features(examples, "cutoff_time", events, ties=False, sample=sample).select(*TRAINING_SET)
 
 
-def as_served(events: DataFrame) -> DataFrame:
+def as_served(events: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """One row per bought pair, with the 30-day features that the live path would have served."""
     examples = stage(labelled_first_purchases(events).drop("next_purchase_time"))
-    return with_live_features(examples, "cutoff_time", events).select(*TRAINING_SET)
+    return with_live_features(examples, "cutoff_time", events, sample=sample).select(*TRAINING_SET)
 
 
 RECIPES = {
@@ -57,15 +58,20 @@ def build_training_set(
     """
     require_known([recipe], RECIPES, "recipe")
     log = read_event_log(spark, events)
-    examples = RECIPES[recipe](log.where(IS_USABLE))
+    sample, set_aside = _sample_and_unusable_count(log)
+    examples = RECIPES[recipe](log.where(IS_USABLE), sample)
     written = replace_table(examples, output, positive_share=F.avg(LABEL))
     if (applied := _applied_messages(spark, output)).exists():
         applied.clear()
-    return Report(
-        **written,
-        feature_names=list(FEATURES),
-        events_set_aside=log.where(f"NOT ({IS_USABLE})").count(),
-    )
+    return Report(**written, feature_names=list(FEATURES), events_set_aside=set_aside)
+
+
+def _sample_and_unusable_count(log: DataFrame) -> tuple[DataFrame, int]:
+    """In one pass, sample the usable events and leave an empty row for each of the others."""
+    is_usable = F.expr(IS_USABLE)
+    drawn = log.where(~is_usable | (F.rand(0) < sample_rate(log.sparkSession)))
+    kept = stage(drawn.select(*[F.when(is_usable, F.col(name)).alias(name) for name in log.columns]))
+    return kept.where(is_usable), kept.where(~is_usable).count()
 
 
 @job
@@ -77,9 +83,23 @@ def export_training_set(spark: SparkSession, training: str, files: str) -> Repor
 
 
 @job
-def import_training_set(spark: SparkSession, files: str, output: str) -> Report:
-    """Load CSV training files into a typed training table, replacing the previous one."""
-    return replace_table(read_training_file(spark, files), output, positive_share=F.avg(LABEL))
+def import_training_set(
+    spark: SparkSession, files: str, output: str, rejects: str | None = None, multi_line: bool = False
+) -> Report:
+    """Load CSV training files into a typed training table, replacing the previous one.
+
+    Records that are no examples are counted by reason, and written to ``rejects`` if it is given.
+    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
+    """
+    records = stage(read_training_file(spark, files, multi_line))
+    examples, rejected = records.where("reject_reason IS NULL"), records.where("reject_reason IS NOT NULL")
+    if rejects:
+        Output(spark, rejects).replace(rejected)
+    return Report(
+        **replace_table(examples.select(*TRAINING_FILE), output, positive_share=F.avg(LABEL)),
+        unreadable_values=examples.selectExpr("coalesce(sum(unreadable_values), 0)").first()[0],
+        rejected=dict(sorted(rejected.groupBy("reject_reason").count().collect())),
+    )
 
 
 def training_changes(stored: DataFrame, old_events: DataFrame, new_events: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 The files spell the five aggregate features as cache payloads do, such as ``COUNT(events)``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from againcast.operators.keyed import lookup
 from againcast.schemas import FEATURES, LABEL, LONG_FEATURE_NAMES, PAIR, TRAINING_FILE
 from againcast.sources.csv_exports import QUOTING, write_csv
 from againcast.sources.folders import Location
+from againcast.sources.scratch import stage
 from againcast.validation import require_columns
 
 # In a file whose labels were joined on the user alone: the features' product and the label's.
@@ -20,27 +22,56 @@ def write_training_file(examples: DataFrame, location: str) -> None:
     write_csv(examples.withColumns(as_text).withColumnsRenamed(LONG_FEATURE_NAMES), location)
 
 
-def read_training_file(spark: SparkSession, location: str) -> DataFrame:
-    """The files' rows in the ``TRAINING_FILE`` layout; a value that cannot be read becomes null.
+def read_training_file(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
+    """Every record in the ``TRAINING_FILE`` layout, with a ``reject_reason`` unless it is an example.
 
-    Rows without an id are numbered in file order. Where the files name two products, only the
-    rows whose features and label belong to the same one are examples.
+    A value that cannot be read becomes null, and is counted in ``unreadable_values``. A record with the
+    wrong number of fields keeps its ``record_text``. Rows without an id are numbered in file order.
+    With ``multi_line``, quoted fields may hold line breaks, but then each file is read by one task.
     """
     if not Location(spark, location).exists():
         raise FileNotFoundError(f"No training file at {location}")
     # With a null marker that never occurs, a bare empty field is null and a quoted one is text.
-    texts = spark.read.csv(location, header=True, multiLine=True, nullValue="\0", **QUOTING)
+    reader = spark.read.options(header=True, multiLine=multi_line, nullValue="\0", **QUOTING)
+    fields = reader.csv(location).schema.add("record_text", "string")
+    texts = reader.schema(fields).csv(location, columnNameOfCorruptRecord="record_text")
     texts = texts.withColumnsRenamed({long: name for name, long in LONG_FEATURE_NAMES.items()})
-    if {FEATURE_PRODUCT, LABEL_PRODUCT} <= set(texts.columns):
-        matching = texts.where(F.col(FEATURE_PRODUCT) == F.col(LABEL_PRODUCT))
-        texts = matching.withColumnRenamed(FEATURE_PRODUCT, "product_id")
+    if is_fanned_out := {FEATURE_PRODUCT, LABEL_PRODUCT} <= set(texts.columns):
+        texts = texts.withColumnRenamed(FEATURE_PRODUCT, "product_id")
     require_columns(texts, [*PAIR, *FEATURES, LABEL], location)
-    optional = {"row_id": F.monotonically_increasing_id(), "cutoff_time": F.lit(None)}
+    optional = {"row_id": F.monotonically_increasing_id(), "cutoff_time": F.lit(None), LABEL_PRODUCT: F.col("product_id")}
     texts = texts.withColumns({name: value for name, value in optional.items() if name not in texts.columns})
 
-    def typed(name: str, kind: str) -> str:
+    def typed(name: str) -> Column:
         # Whole numbers may be written as '3.0', which only a fractional type accepts.
-        text = f"try_cast({name} AS decimal(38,10))" if kind in ("int", "bigint") else name
-        return f"try_cast({text} AS {kind}) AS {name}"
+        is_whole = TRAINING_FILE[name] in ("int", "bigint")
+        return (F.col(name).try_cast("decimal(38,10)") if is_whole else F.col(name)).try_cast(TRAINING_FILE[name])
 
-    return texts.selectExpr(*[typed(name, kind) for name, kind in TRAINING_FILE.items()])
+    is_unreadable = [(F.col(name).cast("string") != "") & typed(name).isNull() for name in TRAINING_FILE]
+    records = texts.select(
+        *[typed(name).alias(name) for name in TRAINING_FILE],
+        sum(F.when(condition, 1).otherwise(0) for condition in is_unreadable).alias("unreadable_values"),
+        "record_text",
+        F.when(F.col("record_text").isNotNull(), "field_count")
+        .when(~F.col("product_id").eqNullSafe(F.col(LABEL_PRODUCT)), "other_product")
+        .alias("reject_reason"),
+    )
+    return _without_other_cutoffs(stage(records)) if is_fanned_out else records
+
+
+def _without_other_cutoffs(records: DataFrame) -> DataFrame:
+    """Reject the rows whose five aggregates were not taken at their own pair's cutoff.
+
+    A join on the user gives each pair the aggregates of all the user's cutoffs, later ones included.
+    ``events_count`` (an aggregate) and ``purchase_count`` (the pair's own) both rise from cutoff to
+    cutoff, so equal ranks belong together. If some cutoffs are missing, the events must be exactly the
+    pair's purchases and views; a pair for which that cannot be told is left without an example.
+    """
+    counts = ["user_id", "events_count", "purchase_count"]
+    ranks = [F.dense_rank().over(Window.partitionBy("user_id").orderBy(name)) for name in counts[1:]]
+    ranked = records.where("reject_reason IS NULL").select(*counts).distinct().withColumns(dict(zip(("a", "b"), ranks)))
+    is_complete = "max(a) OVER (PARTITION BY user_id) = max(b) OVER (PARTITION BY user_id)"
+    by_rank = ranked.selectExpr(*counts, f"IF({is_complete}, a = b, NULL) AS is_own")
+    adds_up = "events_count = purchase_count + view_count AND abs(amount_sum - total_spend) < 0.005"
+    reason = F.expr(f"coalesce(reject_reason, IF(coalesce(is_own, {adds_up}), NULL, 'other_cutoff'))")
+    return lookup(records, by_rank, counts).withColumn("reject_reason", reason).select(*records.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from againcast.functions.measures import Measure
 from againcast.jobs import Report, job, replace_table
-from againcast.operators.asof import History, aggregate_as_of
+from againcast.operators.asof import History, Reach, aggregate_as_of
 from againcast.plans.labels import labelled_first_purchases
 from againcast.schemas import LABEL
 from againcast.sources.events import read_events
@@ -38,18 +38,22 @@ class ViewLookup:
         view = self.view
         return [view.id_column, view.time_column, *view.checked_features(self.features)]
 
-    def history(self, name: str) -> History:
+    @property
+    def alive_for(self) -> timedelta:
+        return self.view.lifetime if self.lifetime is None else self.lifetime
+
+    def history(self, name: str, reach: Reach) -> History:
         """The running maximum of rows led by their precedence is the newest row so far."""
         view = self.view
         row = f"struct({', '.join(dict.fromkeys([*view.precedence, *self.columns]))})"
         visible = F.col(view.time_column)
         if self.as_known:
             visible = F.greatest(view.time_column, view.written_column)
-        return History(self.log.where(view.is_placed), visible, [Measure(name, "max", row)])
+        relevant = reach.narrow(self.log.where(view.is_placed), view.time_column, self.alive_for)
+        return History(relevant, visible, [Measure(name, "max", row)])
 
     def if_alive(self, row: Column, time: Column) -> Column:
-        lifetime = self.view.lifetime if self.lifetime is None else self.lifetime
-        return F.when(row[self.view.time_column] >= time - F.lit(lifetime), row)
+        return F.when(row[self.view.time_column] >= time - F.lit(self.alive_for), row)
 
 
 def features_by_view(full_names: Sequence[str]) -> dict[str, list[str]]:
@@ -75,7 +79,8 @@ def join_views(probes: DataFrame, time: str, *lookups: ViewLookup) -> DataFrame:
         raise ValueError(f"The join would repeat the columns {', '.join(clashing)}")
 
     slots = {f"_view_{index}": lookup for index, lookup in enumerate(lookups)}
-    histories = [lookup.history(slot) for slot, lookup in slots.items()]
+    reach = Reach.of(probes, list(keys), time)
+    histories = [lookup.history(slot, reach) for slot, lookup in slots.items()]
     alive = {slot: lookup.if_alive(F.col(slot), F.col(time)) for slot, lookup in slots.items()}
     found = aggregate_as_of(probes, list(keys), time, *histories).withColumns(alive)
     taken = [f"{slot}.{name}" for slot, lookup in slots.items() for name in lookup.columns]

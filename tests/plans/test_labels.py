@@ -4,7 +4,6 @@ import pytest
 
 from againcast.plans import labels, queries
 from againcast.schemas import EVENTS, LABEL
-from againcast.sources.dataset import Dataset
 from againcast.sql_specs import sql_spec
 from tests.building import DAY, START, TICK, frame, purchase, view
 from tests.comparing import assert_matches_sql, assert_rows
@@ -25,9 +24,11 @@ def test_a_repeat_is_the_same_product_bought_later_within_30_days(spark):
     assert_rows(labelled.where("product_id = 'tea'").select("user_id", LABEL), expected)
 
 
-def test_busy_pairs_get_the_same_disjoint_windows_without_arrays(spark, awkward_shop):
-    windows = labels.disjoint_windows(Dataset(spark, awkward_shop).events(), max_times_in_array=2)
-    assert_matches_sql(windows, sql_spec("disjoint_label_windows"), awkward_shop)
+def test_disjoint_windows_follow_chains_of_any_length(spark, tiny_ranges):
+    daily = [purchase("ann", "tea", START + day * DAY) for day in range(700)]
+    windows = labels.disjoint_windows(frame(spark, EVENTS, daily + daily[:1]))
+    sizes = [32, *[31] * 21, 18]
+    assert_rows(windows, [("ann", "tea", n + 1, START + 31 * n * DAY, size, 1) for n, size in enumerate(sizes)])
 
 
 def test_a_sample_larger_than_the_cutoffs_holds_them_all(spark, awkward_shop):

@@ -1,12 +1,15 @@
 import pytest
 
 from againcast.plans import training_sets
+from againcast.plans.audits import training_serving_skew
 from againcast.schemas import EVENTS, FEATURES, LABEL, LONG_FEATURE_NAMES, MESSAGES, TRAINING_FILE
 from againcast.sources.dataset import LOG_END, Dataset
+from againcast.sources.events import read_events
 from againcast.sources.tables import read_table
 from againcast.sources.topic import decode_messages, logged_events, read_topic
+from againcast.sources.training_files import read_training_file
 from tests.building import DAY, HOUR, START, TICK, event_json, frame, purchase, view, write
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_scanned
 
 HISTORY = [
     purchase("ann", "jam", START - 31 * DAY, "30"),
@@ -95,3 +98,41 @@ def test_a_file_joined_on_the_user_alone_keeps_only_each_products_own_label(spar
     imported = read_table(spark, f"{tmp_path}/training")
     assert imported.dtypes == list(TRAINING_FILE.items())
     assert_rows(imported, [(0, "007", "tea", None, *[3] * 13, None, 1)])
+
+
+def test_such_a_file_yields_no_example_from_another_cutoff(spark, tmp_path):
+    def line(user, events, spent, product, purchases, label):
+        values = dict.fromkeys(FEATURES, 0) | {"events_count": events, "amount_sum": spent, "amount_max": "much"}
+        values |= {"purchase_count": purchases, "total_spend": 10 * purchases}
+        return ",".join(map(str, [user, *values.values(), product, *label]))
+
+    # Ann also has events that are neither views nor purchases. Bob's first cutoff is not in the file.
+    cutoffs, pairs = [("ann", 2, 10), ("ann", 5, 20), ("bob", 2, 20)], [("tea", 1), ("jam", 2)]
+    lines = [line(*cutoff, *pair, label) for cutoff in cutoffs for pair in pairs for label in [("tea", 1), ("jam", 0)]]
+    header = ",".join(["user_id", *FEATURES, "product_id_x", "product_id_y", LABEL])
+    (tmp_path / "file.csv").write_text("\n".join([header, *lines, "cut,off"]))
+    report = training_sets.import_training_set(spark, f"{tmp_path}/file.csv", f"{tmp_path}/out", f"{tmp_path}/aside")
+    imported = read_table(spark, f"{tmp_path}/out").select("user_id", "product_id", "events_count", LABEL)
+    assert_rows(imported, [("ann", "tea", 2, 1), ("ann", "jam", 5, 0), ("bob", "jam", 2, 0)])
+    assert report["rejected"] == {"field_count": 1, "other_cutoff": 3, "other_product": 6}
+    assert (report["unreadable_values"], read_table(spark, f"{tmp_path}/aside").count()) == (3, 10)
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    lines = [",".join(["user_id", "product_id", *FEATURES, LABEL]), *["ann,tea" + ",1" * 15] * 500]
+    (tmp_path / "file.csv").write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    records = read_training_file(session, f"{tmp_path}/file.csv").selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.row_id for row in records if not row.reject_reason}) == 500
+    assert len({row.task for row in records}) > 3
+
+
+def test_the_log_is_scanned_three_times_for_a_training_set_and_four_for_the_skew_report(spark, tmp_path):
+    logged = [(view if n % 200 else purchase)(f"user-{n % 999}", "tea", START + n * TICK) for n in range(20_000)]
+    events = write(tmp_path / "events", EVENTS, [*logged, view(None, "tea", START)])
+    with rows_scanned(spark) as building:
+        training_sets.build_training_set(spark, events, f"{tmp_path}/training")
+    with rows_scanned(spark) as comparing:
+        training_serving_skew(read_events(spark, events)).collect()
+    assert (building.total // len(logged), comparing.total // len(logged)) == (3, 4)
