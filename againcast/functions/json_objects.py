@@ -5,7 +5,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -17,12 +26,12 @@ _PARSED_TYPES = {"string": StringType(), "double": DoubleType(), "variant": Vari
 # What an array, object, number or truth value looks like once it has been turned into a string.
 _MAYBE_NO_STRING = r'\A(\[|\{|([-+.\deE]+|"?-?Infinity"?|true|false)\z)'
 
-# Below this, a double holds every cent of a number.
-_EXACT_IN_DOUBLE = 1e13
+# The member of the two objects that a text is parsed between.
+_SEAL = "__seal__"
 
 
 class Member(NamedTuple):
-    """A member's name in the JSON text, and the SQL type to read it as: string or a number type."""
+    """A member's name in the JSON text, and the SQL type to read it as: string, double or a decimal."""
 
     name: str
     kind: str
@@ -43,38 +52,84 @@ def with_json_members(rows: DataFrame, text: str, columns: Mapping[str, Member])
     kinds = {member.name: "string" if member.kind == "string" else "double" for member in columns.values()}
     is_doubtful = F.lit(False)
     for index, kind in enumerate(kinds.values()):
-        value = F.col(f"_plain.m{index}")
-        is_doubtful |= value.rlike(_MAYBE_NO_STRING) if kind == "string" else F.abs(value) >= _EXACT_IN_DOUBLE
+        if kind == "string":
+            is_doubtful |= F.col(f"_plain.m{index}").rlike(_MAYBE_NO_STRING)
     parsed = _with_object(rows, "_plain", F.col(text), kinds)
     parsed = parsed.withColumn("_plain", F.when(is_doubtful, None).otherwise(F.col("_plain")))
     remaining = F.when(F.col("_plain").isNull(), F.col(text))
     parsed = _with_object(parsed, "_variants", remaining, dict.fromkeys(kinds, "variant"))
 
-    values = [_value(list(kinds).index(m.name), m.kind).alias(name) for name, m in columns.items()]
+    def value(member: Member) -> Column:
+        found = _value(list(kinds).index(member.name), kinds[member.name])
+        return _as_decimal(found, F.col(text), member) if member.kind.startswith("decimal") else found
+
+    values = [value(member).alias(name) for name, member in columns.items()]
     is_object = F.expr("_plain IS NOT NULL OR _variants IS NOT NULL AS is_object")
     return parsed.select(*rows.columns, F.inline(F.array(F.struct(is_object, *values))))
 
 
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add all members as an array of ``key`` and variant ``value``; null unless the text is one object."""
+    parsed = _with_only_value(rows, name, F.col(text), MapType(StringType(), VariantType()))
+    return parsed.withColumn(name, F.map_entries(name))
+
+
+def json_member(members: Column, key: Column | str) -> Column:
+    """The variant of that name among such members; the last, if there are several."""
+    return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
+
+
+def json_number(value: Column) -> Column:
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
+def json_integer(value: Column) -> Column:
+    """Null unless the variant is written as a whole number that fits 32 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+
+
+def json_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
 def _with_object(rows: DataFrame, name: str, text: Column, kinds: Mapping[str, str]) -> DataFrame:
     """Add a struct of the members; null unless the text is one object whose members fit the kinds.
 
-    ``from_json`` ignores what follows the first value, so the text is parsed as the first of two
-    array elements, which only succeeds if it is exactly one complete value. The fields are then
-    named by position, because Spark resolves names ignoring case and JSON does not.
+    The fields are named by position, because Spark resolves names ignoring case and JSON does not.
+    """
+    sealed = {**kinds, _SEAL: "string"}
+    members = StructType([StructField(member, _PARSED_TYPES[kind]) for member, kind in sealed.items()])
+    positional = ", ".join(f"m{index}: {kind}" for index, kind in enumerate(sealed.values()))
+    return _with_only_value(rows, name, text, members).withColumn(name, F.col(name).cast(f"struct< {positional} >"))
+
+
+def _with_only_value(rows: DataFrame, name: str, text: Column, kind: StructType | MapType) -> DataFrame:
+    """Add the parsed text; null unless it is exactly one complete value of that kind.
+
+    ``from_json`` ignores what follows the first value, so the text is parsed as the middle of three
+    array elements. The outer two hold a hash of the text, which the text itself cannot imitate.
     """
-    members = StructType([StructField(member, _PARSED_TYPES[kind]) for member, kind in kinds.items()])
-    wrapper = StructType().add("items", ArrayType(members)).add("broken", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), wrapper, _STRICT)
-    positional = ", ".join(f"m{index}: {kind}" for index, kind in enumerate(kinds.values()))
-    only_item = F.expr(
-        f"CASE WHEN {name}.broken IS NULL AND size({name}.items) = 2 "
-        f"THEN CAST(get({name}.items, 0) AS struct< {positional} >) END"
-    )
-    return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, only_item)
+    seal = F.xxhash64(text).cast("string")
+    guard = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
+    wrapper = StructType().add("items", ArrayType(kind)).add("broken", StringType())
+    items = F.col(name)["items"]
+    is_whole = F.col(name)["broken"].isNull() & (F.size(items) == 3)
+    for end in (0, 2):
+        is_whole &= F.get(items, end)[_SEAL].try_cast("string") == seal
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, wrapper, _STRICT)))
+    return parsed.withColumn(name, F.when(is_whole, F.get(items, 1)))
 
 
 def _value(index: int, kind: str) -> Column:
-    variant = f"_variants.m{index}"
-    fitting = "= 'STRING'" if kind == "string" else "NOT IN ('STRING', 'BOOLEAN')"
-    checked = f"IF(schema_of_variant({variant}) {fitting}, try_cast({variant} AS {kind}), NULL)"
-    return F.expr(f"coalesce(try_cast(_plain.m{index} AS {kind}), {checked})")
+    checked = json_string if kind == "string" else json_number
+    return F.coalesce(f"_plain.m{index}", checked(F.col(f"_variants.m{index}")))
+
+
+def _as_decimal(number: Column, text: Column, member: Member) -> Column:
+    """The number as written, rounded half up. Where a double is too coarse to decide, the text is read again."""
+    kind = DataType.fromDDL(member.kind)
+    units = F.abs(number) * 10.0**kind.scale
+    is_undecided = (F.abs(units % 1 - 0.5) <= units * 1e-15) & (units < 10.0 ** (kind.precision + 1))
+    exact = F.from_json(text, StructType().add(member.name, kind))[member.name]
+    return F.when(is_undecided, exact).otherwise(number.try_cast(kind))

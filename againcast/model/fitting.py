@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
@@ -17,25 +17,31 @@ from pyspark.sql import functions as F
 from againcast.model.forest import Forest
 from againcast.model.inputs import class_counts, cleaned, example_keys
 from againcast.model.splits import SEED
-from againcast.operators.ranges import task_count
+from againcast.operators.encoding import text_codes, text_columns, with_codes
 from againcast.schemas import LABEL
-from againcast.sources.scratch import scratch_path
+from againcast.sources.scratch import scratch_path, stage
 
-# Every task sends statistics for every open node, so small inputs train faster on few tasks.
-MIN_ROWS_PER_TASK = 4_000
-MAX_ROWS_PER_TASK = 1_000_000
-
-MAX_CONCURRENT_FITS = 5
+# Every task sends statistics for every open node, so tasks grow only as the root of the rows over this.
+_ROWS_PER_TASK_SQUARED = 500
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The same rows and settings give the same forest in any session.
+
+    Bootstrap draws depend on the ``partitions`` that the rows are dealt into, so that number is saved
+    with the model; by default it follows from the number of rows. Jobs that fit several forests run
+    ``concurrent_fits`` at once, each with its own prepared copy of the rows.
+    """
+
     trees: int = 100
     max_depth: int = 10
     min_rows_per_leaf: int = 2
     seed: int = SEED
+    partitions: int | None = None
+    concurrent_fits: int = 5
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,6 +51,7 @@ class FittedForest:
     feature_names: Sequence[str]
     settings: ForestSettings
     class_counts: dict[int, int]
+    codes: DataFrame | None = None
 
     @cached_property
     def trees(self) -> DataFrame:
@@ -67,7 +74,7 @@ class FittedForest:
 
     @cached_property
     def forest(self) -> Forest:
-        return Forest.collect(self.trees, self.model.uid, self.model.totalNumNodes)
+        return Forest.collect(self.trees, self.model.uid, self.model.totalNumNodes, self.codes)
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the decrease in Gini impurity, the most important first."""
@@ -78,19 +85,25 @@ class FittedForest:
 def fit_forest(
     examples: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> FittedForest:
-    """Fit a forest on labelled examples, weighting the classes inversely to their size."""
+    """Fit a forest on labelled examples, weighting the classes inversely to their size.
+
+    Text inputs become sorted codes, which stay with the model.
+    """
     spark, counts = examples.sparkSession, class_counts(examples)
     total = sum(counts.values())
     if not total:
         raise ValueError("There are no labelled examples to train on")
     weights = [total / (len(counts) * counts.get(label, total)) for label in (0, 1)]
-    tasks = max(
-        min(math.ceil(total / MIN_ROWS_PER_TASK), task_count(spark)),
-        math.ceil(total / MAX_ROWS_PER_TASK),
-    )
+    if settings.partitions is None:
+        settings = replace(settings, partitions=math.ceil(math.sqrt(total / _ROWS_PER_TASK_SQUARED)))
+    codes = None
+    if texts := text_columns(examples.select(*[name for name in features if name in examples.columns])):
+        codes = stage(text_codes(examples.select(*texts)))
+        examples = with_codes(examples, codes, texts)
     # Bootstrap draws follow row positions. Fixing those makes reruns and retried tasks agree.
     keys = example_keys(examples)
-    placed = cleaned(examples, features).repartition(tasks, *keys).sortWithinPartitions(*keys)
+    dealt = cleaned(examples, features).repartition(settings.partitions, *keys)
+    placed = dealt.sortWithinPartitions(*keys, LABEL, *features)
     assembled = VectorAssembler(inputCols=list(features), outputCol="_inputs").transform(placed)
     learner = RandomForestClassifier(
         numTrees=settings.trees,
@@ -107,11 +120,11 @@ def fit_forest(
             F.lit(weights)[F.col(LABEL)].alias("weight"),
         )
     )
-    return FittedForest(spark, model, list(features), settings, counts)
+    return FittedForest(spark, model, list(features), settings, counts, codes)
 
 
-def side_by_side(spark: SparkSession, *fits: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, settings: ForestSettings, *fits: Callable[[], Any]) -> list[Any]:
     """Run independent fits as concurrent Spark jobs; one alone idles the cluster between levels."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(settings.concurrent_fits) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(fit)) for fit in fits]
         return [fit.result() for fit in started]

@@ -5,6 +5,7 @@ SQL expression one would have tens of thousands of branches, so the trees are br
 and every Arrow batch descends them level by level.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.scores import finite_or_zero
+from againcast.jobs import log
+from againcast.operators.encoding import text_columns, with_codes
 
 # The most nodes that a forest may have to be collected and broadcast; about 200 MB.
 MAX_NODES = 5_000_000
@@ -23,7 +26,10 @@ MAX_NODES = 5_000_000
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """The nodes of all trees end to end. A leaf is its own child, so descents may overshoot."""
+    """The nodes of all trees end to end. A leaf is its own child, so descents may overshoot.
+
+    ``codes`` is the code book of the inputs that were texts in training, if any were.
+    """
 
     version: str
     feature_names: tuple[str, ...]
@@ -32,9 +38,10 @@ class Forest:
     thresholds: np.ndarray
     children: np.ndarray
     shares: np.ndarray
+    codes: DataFrame | None = None
 
     @classmethod
-    def collect(cls, trees: DataFrame, version: str, node_count: int) -> "Forest":
+    def collect(cls, trees: DataFrame, version: str, node_count: int, codes: DataFrame | None = None) -> "Forest":
         """Gather one model's trees, which have ``node_count`` nodes in all."""
         if node_count > MAX_NODES:
             raise ValueError(f"Model {version} has {node_count} nodes; at most {MAX_NODES} fit")
@@ -59,10 +66,29 @@ class Forest:
             thresholds=values("threshold"),
             children=np.column_stack([child("left_child"), child("right_child")]),
             shares=values("positive_share"),
+            codes=codes,
         )
 
-    def probability(self, rows: DataFrame) -> Column:
-        """The chance of label 1 for each of the rows; absent or unusable features count as 0."""
+    def absent_inputs(self, offered: Iterable[str], source: str) -> list[str]:
+        """Warn about the inputs that the trees use and a source does not offer, and return them."""
+        if absent := sorted(set(self.feature_names) - set(offered)):
+            log.warning("%s lacks the model's features %s; they count as 0 for model %s", source, absent, self.version)
+        return absent
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``probability`` and the ``model_version``."""
+        return self.with_probability(rows).withColumn("model_version", F.lit(self.version))
+
+    def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the chance of label 1. Absent or unusable features, and texts without a code, count as 0."""
+        texts = [] if self.codes is None else [text for text in text_columns(rows) if text in self.feature_names]
+        if not texts:
+            return rows.withColumn(name, self._probability(rows))
+        encoded = with_codes(rows.withColumn("_texts", F.struct(*texts)), self.codes, texts)
+        restored = {text: F.col("_texts")[text] for text in texts}
+        return encoded.withColumns({name: self._probability(encoded)} | restored).drop("_texts")
+
+    def _probability(self, rows: DataFrame) -> Column:
         shared, depth = self._shared, self._depth
 
         @F.arrow_udf("double")
@@ -83,10 +109,6 @@ class Forest:
         inputs = [finite_or_zero(n) if n in present else F.lit(0.0) for n in self.feature_names]
         return mean_leaf_share(F.array(*inputs).cast("array<double>"))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``probability`` and the ``model_version``."""
-        return rows.withColumns({"probability": self.probability(rows), "model_version": F.lit(self.version)})
-
     @cached_property
     def _depth(self) -> int:
         depth, level = 0, self.roots

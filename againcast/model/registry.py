@@ -1,7 +1,8 @@
 """The model registry: a table of trees, versioned by training time.
 
 Every tree row also carries its model's metadata, so one atomic write saves a whole model and the
-same location serves as both the tree table and the version table.
+same location serves as both the tree table and the version table. The code books of text inputs
+lie in a hidden subfolder, and are written first.
 """
 
 import json
@@ -22,9 +23,13 @@ MODEL_TYPE = "random_forest"
 
 
 def save_model(fitted: FittedForest, registry: str, trained_at: datetime) -> str:
-    """Add the model and return its version. A version that is already saved stays as it is."""
+    """Add the model and return its version.
+
+    A version names one model for good: saving it again is harmless, and saving another under it fails.
+    """
     version = naive_utc(trained_at).isoformat(timespec="microseconds")
-    settings = {**asdict(fitted.settings), "class_weight": "balanced"}
+    settings = {name: value for name, value in asdict(fitted.settings).items() if name != "concurrent_fits"}
+    settings |= {"n_estimators": settings["trees"], "min_samples_leaf": settings["min_rows_per_leaf"], "class_weight": "balanced"}
     rows = fitted.trees.withColumns(
         {
             "model_version": F.lit(version),
@@ -35,7 +40,16 @@ def save_model(fitted: FittedForest, registry: str, trained_at: datetime) -> str
             "model_params": F.lit(json.dumps(settings)),
         }
     )
-    Output(fitted.spark, registry).append(rows, tag=version)
+    parts = [(Output(fitted.spark, registry), rows)]
+    if fitted.codes is not None:
+        parts.insert(0, (_code_books(fitted.spark, registry), fitted.codes.withColumn("model_version", F.lit(version))))
+    for table, new in parts:
+        if table.holds(version):
+            saved = table.read().where(F.col("model_version") == version)
+            if not saved.exceptAll(new).union(new.exceptAll(saved)).isEmpty():
+                raise FileExistsError(f"{registry} holds another model under the version {version}")
+    for table, new in parts:
+        table.append(new, tag=version)
     return version
 
 
@@ -45,21 +59,28 @@ def read_model_versions(spark: SparkSession, location: str) -> DataFrame:
 
 def newest_models(spark: SparkSession, registry: str, count: int) -> list[Forest]:
     """Up to ``count`` models, the newest first."""
-    return _newest(read_table(spark, registry, MODEL_TREES), count)
+    return _newest(read_table(spark, registry, MODEL_TREES), _code_books(spark, registry), count)
 
 
 def load_model(spark: SparkSession, registry: str, version: str | None = None) -> Forest:
     """The model of the given version, or the newest."""
     trees = read_table(spark, registry, MODEL_TREES)
-    found = _newest(trees.where(F.col("model_version") == version) if version else trees, 1)
+    chosen = trees.where(F.col("model_version") == version) if version else trees
+    found = _newest(chosen, _code_books(spark, registry), 1)
     if not found:
         raise FileNotFoundError(f"No saved model{f' {version}' if version else ''} at {registry}")
     return found[0]
 
 
-def _newest(trees: DataFrame, count: int) -> list[Forest]:
+def _code_books(spark: SparkSession, registry: str) -> Output:
+    return Output(spark, f"{registry}/_texts/codes")
+
+
+def _newest(trees: DataFrame, books: Output, count: int) -> list[Forest]:
+    def collect(version: str, node_count: int) -> Forest:
+        is_own = F.col("model_version") == version
+        codes = books.read().where(is_own) if books.holds(version) else None
+        return Forest.collect(trees.where(is_own), version, node_count, codes)
+
     sizes = trees.groupBy("model_version").agg(F.sum(F.size("nodes.threshold")))
-    return [
-        Forest.collect(trees.where(F.col("model_version") == version), version, node_count)
-        for version, node_count in sizes.orderBy(F.desc("model_version")).take(count)
-    ]
+    return [collect(*model) for model in sizes.orderBy(F.desc("model_version")).take(count)]

@@ -72,7 +72,7 @@ def cross_validate(
         return fitted.forest.score(folded.where(f"fold_no = {fold}"))
 
     fits = [partial(held_out, fold) for fold in range(1, folds + 1)]
-    scored = reduce(DataFrame.union, side_by_side(spark, *fits))
+    scored = reduce(DataFrame.union, side_by_side(spark, settings, *fits))
     Output(spark, scores).replace(scored.select(*keys, LABEL, "fold_no", "probability"))
     areas = _areas(read_table(spark, scores), "fold_no")
     known = [area for area in areas.values() if area is not None]
@@ -109,6 +109,7 @@ def retrain(
     training_set = build_training_set(spark, events, training)
     holdout, fitted = side_by_side(
         spark,
+        settings,
         partial(evaluate_holdout, spark, training, scores, settings),
         partial(_fit_on_all, spark, training, settings),
     )
@@ -128,7 +129,7 @@ def walk_forward(
     """Back-test monthly retraining: predict each month from labels complete before it began.
 
     Each month's model is saved with the month's start as its version. A month whose history
-    lacks a label gets no model and null probabilities.
+    lacks a label gets no model and null probabilities. A rerun on other data needs a new registry.
     """
     examples = read_examples(spark, training)
     features, cutoff = input_names(examples), F.col("cutoff_time")
@@ -138,17 +139,17 @@ def walk_forward(
         known = examples.where(cutoff <= at(start - HORIZON))
         counts = class_counts(known)
         fitted = fit_forest(known, features, settings) if len(counts) == 2 else None
-        probability = fitted.forest.probability(examples) if fitted else F.lit(None).cast("double")
-        in_month = (cutoff >= at(start)) & (cutoff < at(start) + F.expr("interval 1 month"))
-        return fitted, examples.where(in_month).select(
+        tested = examples.where((cutoff >= at(start)) & (cutoff < at(start) + F.expr("interval 1 month")))
+        unscored = tested.withColumn("probability", F.lit(None).cast("double"))
+        return fitted, (fitted.forest.with_probability(tested) if fitted else unscored).select(
             *example_keys(examples),
             F.lit(start.date()).alias("test_month"),
             F.lit(sum(counts.values())).cast("bigint").alias("train_count"),
             LABEL,
-            probability.alias("probability"),
+            "probability",
         )
 
-    models, scored = zip(*side_by_side(spark, *[partial(back_test, start) for start in starts]))
+    models, scored = zip(*side_by_side(spark, settings, *[partial(back_test, start) for start in starts]))
     versions = [save_model(m, registry, start) for m, start in zip(models, starts) if m]
     Output(spark, scores).replace(reduce(DataFrame.union, scored))
     areas = _areas(read_table(spark, scores), "test_month")
@@ -173,7 +174,7 @@ def try_habit_features(
     pairs = stage(stratified_split(pairs, example_keys(pairs), seed=settings.seed))
     split = stage(with_features(pairs, "cutoff_time", log, extended_features))
     fit = partial(fit_forest, split.where(IS_TRAIN), settings=settings)
-    base, extended = side_by_side(spark, partial(fit, list(FEATURES)), partial(fit, extended_features))
+    base, extended = side_by_side(spark, settings, partial(fit, list(FEATURES)), partial(fit, extended_features))
 
     forests = {"base_probability": base.forest, "extended_probability": extended.forest}
     Output(spark, scores).replace(_score_test_rows(split, forests))
@@ -204,9 +205,10 @@ def _save_and_describe(fitted: FittedForest, registry: str, trained_at: datetime
 def _score_test_rows(split: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Every example's keys, label and side, with a column of test scores per forest."""
     columns = [*example_keys(split), LABEL, "split_name"]
-    chances = [forest.probability(split).alias(name) for name, forest in forests.items()]
-    tested = split.where(IS_TEST).select(*columns, *chances)
-    return tested.unionByName(split.where(IS_TRAIN).select(*columns), allowMissingColumns=True)
+    tested = split.where(IS_TEST)
+    for name, forest in forests.items():
+        tested = forest.with_probability(tested, name)
+    return tested.select(*columns, *forests).unionByName(split.where(IS_TRAIN).select(*columns), allowMissingColumns=True)
 
 
 def _areas(scores: DataFrame, model: str) -> dict:

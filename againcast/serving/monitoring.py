@@ -2,19 +2,37 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from againcast.functions.json_objects import (
+    json_integer,
+    json_member,
+    json_number,
+    json_string,
+    with_json_object,
+)
 from againcast.functions.measures import Measure
 from againcast.functions.scores import confidence, decision, is_probability
-from againcast.functions.times import at
+from againcast.functions.times import at, parse_iso
+from againcast.jobs import Report, job, log, replace_table
 from againcast.model.forest import Forest
+from againcast.model.registry import read_model_versions
 from againcast.operators.asof import History, aggregate_as_of
+from againcast.operators.keyed import lookup
 from againcast.plans.labels import HORIZON, label, purchase_times
-from againcast.schemas import LABEL, PAIR
+from againcast.schemas import FEATURES, LABEL, MODEL_TREES, PAIR
+from againcast.serving.scoring import ASKED
+from againcast.sources.cache_entries import payload_key
+from againcast.sources.requests import accepted_requests
 from againcast.sources.scratch import stage
+from againcast.sources.tables import read_table
+from againcast.store.cache import read_cache_writes, with_cached_payload
+from againcast.store.point_in_time import ViewLookup, join_views
+from againcast.store.views import USER_BEHAVIOR
 
 LISTED_FEATURES = 10
+REPORTED_SETTINGS = ("n_estimators", "max_depth", "min_samples_split", "min_samples_leaf")
 
 ROLLOUT_LAYOUT = (
     "old_band string, new_band string, row_count bigint, flipped_count bigint, "
@@ -50,6 +68,93 @@ def usage_catalog(versions: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def model_metadata(versions: DataFrame, trees: DataFrame) -> DataFrame:
+    """Every model that has metadata or trees: its inputs, training date and settings, and if it is served."""
+    sizes = trees.groupBy("model_version").agg(F.count("*").alias("tree_count"))
+    both = versions.withColumn("is_described", F.lit(True)).join(sizes, "model_version", "full")
+    names, settings = F.coalesce("feature_names", F.array()), F.col("settings")
+    status = F.when(F.isnull("is_described"), "metadata_not_found").when(F.isnull("tree_count"), "model_not_found")
+    return with_json_object(both, "model_params", "settings").select(
+        "model_version",
+        status.otherwise("ok").alias("status"),
+        F.col("model_version").eqNullSafe(trees.agg(F.max("model_version")).scalar()).alias("is_current"),
+        F.expr("coalesce(tree_count, 0) AS tree_count"),
+        F.expr("coalesce(model_type, 'Unknown') AS model_type"),
+        F.size(names).alias("n_features"),
+        names.alias("feature_names"),
+        parse_iso(F.col("model_version")).alias("training_date"),
+        "model_params",
+        *[json_integer(json_member(settings, name)).alias(name) for name in REPORTED_SETTINGS],
+        json_string(json_member(settings, "class_weight")).alias("class_weight"),
+    )
+
+
+@job
+def describe_models(spark: SparkSession, registry: str, output: str, versions: str | None = None) -> Report:
+    """Write the metadata of all saved models. ``versions`` is needed if the registry holds only trees."""
+    described = model_metadata(read_model_versions(spark, versions or registry), read_table(spark, registry, MODEL_TREES))
+    return replace_table(
+        described,
+        output,
+        current_version=F.expr("max(IF(is_current, model_version, NULL))"),
+        incomplete=F.expr("count_if(status <> 'ok')"),
+    )
+
+
+def zero_filled_inputs(requests: DataFrame, writes: DataFrame, view_log: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per model, store and input, the requests that the store gives nothing or nothing usable for it.
+
+    What the stores give is counted by name first, so the requests are not repeated for every model.
+    """
+    members = with_json_object(with_cached_payload(requests, writes), "payload", "members")
+    viewed = join_views(requests, "requested_at", ViewLookup(USER_BEHAVIOR, view_log))
+
+    def given(key: Column, number: Column, is_default: bool = False) -> Column:
+        is_usable = F.coalesce(F.abs(number) < float("inf"), F.lit(False))
+        return F.struct(F.lit(is_default).alias("is_default"), key.alias("key"), is_usable.alias("is_usable"))
+
+    def counted(store: str, rows: DataFrame, found: Column) -> DataFrame:
+        defaults = F.array(*[given(F.lit(name), F.lit(0.0), is_default=True) for name in FEATURES])
+        by_key = rows.select(F.inline(F.coalesce(found, defaults))).groupBy(F.lit(store).alias("store_name"), "is_default", "key")
+        return by_key.agg(F.expr("count(1) AS given"), F.expr("count_if(NOT is_usable) AS unusable"))
+
+    in_payload = F.transform(F.array_distinct("members.key"), lambda key: given(key, json_number(json_member(F.col("members"), key))))
+    in_view = F.array(*[given(F.lit(name), F.col(name).cast("double")) for name in USER_BEHAVIOR.fields])
+    counts = counted("cache", members, in_payload).union(
+        counted("view", viewed, F.when(F.isnotnull(USER_BEHAVIOR.time_column), in_view))
+    )
+    name = F.col("feature_name")
+    wanted = (
+        versions.selectExpr("model_version", "explode(array_distinct(array_compact(feature_names))) AS feature_name")
+        .withColumn("store_name", F.explode(F.lit(["cache", "view"])))
+        .withColumn("is_default", F.explode(F.lit([False, True])))
+        .withColumn("key", F.when(F.expr("store_name = 'cache' AND NOT is_default"), payload_key(name)).otherwise(name))
+    )
+    total = F.lit(requests.count()).cast("long")
+    return (
+        lookup(wanted, counts, ["store_name", "is_default", "key"])
+        .groupBy("model_version", "store_name", "feature_name", total.alias("requests"))
+        .agg(
+            (total - F.expr("coalesce(sum(given), 0)")).alias("absent_count"),
+            F.expr("coalesce(sum(unusable), 0) AS unusable_count"),
+        )
+        .withColumn("zero_filled_share", F.expr("try_divide(absent_count + unusable_count, requests)"))
+    )
+
+
+@job
+def check_model_inputs(spark: SparkSession, requests: str, cache: str, view_log: str, registry: str, output: str) -> Report:
+    """Write how often scoring would fill each model input with 0, and warn about the absent ones."""
+    asked = accepted_requests(read_table(spark, requests, ASKED))
+    stores = read_cache_writes(spark, cache), USER_BEHAVIOR.read_log(spark, view_log)
+    lines = zero_filled_inputs(asked, *stores, read_model_versions(spark, registry))
+    report = replace_table(lines, output, absent_inputs=F.expr("count_if(absent_count > 0)"))
+    absent = read_table(spark, output).where("absent_count > 0")
+    for line in absent.select("model_version", "store_name", "feature_name", "absent_count").toLocalIterator():
+        log.warning("For model %s, the %s lacks the input %s in %d requests", *line)
+    return report
+
+
 def prediction_outcomes(predictions: DataFrame, log: DataFrame, observed_until: datetime) -> DataFrame:
     """Predictions against what was then bought, per version and band, for closed windows only."""
     probability = F.col("probability")
@@ -72,7 +177,7 @@ def prediction_outcomes(predictions: DataFrame, log: DataFrame, observed_until:
 
 def rollout_comparison(examples: DataFrame, old: Forest, new: Forest) -> DataFrame:
     """How the examples move between confidence bands, and how many decisions flip."""
-    scored = examples.select(old.probability(examples).alias("old"), new.probability(examples).alias("new"))
+    scored = new.with_probability(old.with_probability(examples, "old"), "new")
     before, after = F.col("old"), F.col("new")
     bands = confidence(before).alias("old_band"), confidence(after).alias("new_band")
     return scored.groupBy(*bands).agg(

@@ -79,6 +79,21 @@ def model_usage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.usage_catalog(versions, data.predictions())
 
 
+def model_metadata_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model's type, inputs, training date and settings, and which one is served."""
+    data, out = Dataset(spark, data_dir), scratch_path(spark, "models")
+    monitoring.describe_models(spark, data.path("model_trees"), out, data.path("model_versions"))
+    return read_table(spark, out)
+
+
+def absent_model_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved model, store and input, the requests for which scoring would put in 0."""
+    data, out = Dataset(spark, data_dir), scratch_path(spark, "inputs")
+    tables = ("score_requests", "cache_writes", "user_feature_log", "model_versions")
+    monitoring.check_model_inputs(spark, *map(data.path, tables), out)
+    return read_table(spark, out)
+
+
 def served_prediction_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
     """Served predictions against later purchases, per model version and confidence band."""
     data = Dataset(spark, data_dir)

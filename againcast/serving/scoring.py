@@ -6,30 +6,29 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from againcast.functions.json_objects import with_json_members
+from againcast.functions.json_objects import json_member, json_number, with_json_object
 from againcast.functions.scores import confidence
 from againcast.functions.times import at
-from againcast.jobs import Report, job, log, replace_table
+from againcast.jobs import Report, job, replace_table
 from againcast.model.forest import Forest
 from againcast.model.inputs import cleaned
 from againcast.model.registry import load_model
+from againcast.operators.asof import Reach
 from againcast.operators.keyed import lookup
 from againcast.plans.history_features import purchased_pair_features, with_features
-from againcast.schemas import FEATURES, PAIR, REQUESTS
+from againcast.schemas import FEATURES, HABIT_FEATURES, PAIR, REQUESTS
 from againcast.serving.defaults import CACHE_DEFAULTS, VIEW_DEFAULTS, or_defaults
-from againcast.sources.cache_entries import is_feature_key, payload_member
+from againcast.sources.cache_entries import is_feature_key, payload_key, with_payload
 from againcast.sources.events import read_events
+from againcast.sources.layout import conformed
 from againcast.sources.outputs import Output
 from againcast.sources.requests import HAS_BOTH_IDS, accepted_requests, rejected_requests
 from againcast.sources.tables import read_table
-from againcast.store.cache import read_cache_writes, with_cached_features
+from againcast.store.cache import read_cache_writes, with_cached_payload
 from againcast.store.online import newest_rows_between
 from againcast.store.point_in_time import ViewLookup, join_views
 from againcast.store.views import USER_BEHAVIOR
 
-# The most model versions whose input orders are written into one query.
-MAX_VERSIONS = 1_000
-
 ASKED = {name: REQUESTS[name] for name in ("request_id", *PAIR, "requested_at")}
 
 
@@ -49,15 +48,16 @@ def predictions(featured: DataFrame, model: Forest, bands: int, *extra: Column)
 
 def predict_from_cache(requests: DataFrame, writes: DataFrame, model: Forest) -> DataFrame:
     """Answer with the pair's cached features at the request's time, on the two-band scale."""
-    found = with_cached_features(requests, writes, _with_usual(model.feature_names))
-    featured = or_defaults(found, F.col("cache_outcome") == "hit", "cache", CACHE_DEFAULTS)
+    names = _with_usual([name for name in model.feature_names if name not in requests.columns])
+    found = with_payload(with_cached_payload(requests, writes), names)
+    featured = or_defaults(found, F.col("is_object"), "cache", CACHE_DEFAULTS)
     return predictions(featured, model, 2)
 
 
 def predict_from_view(requests: DataFrame, view_log: DataFrame, model: Forest) -> DataFrame:
     """Answer with the user view at the request's time, in three bands, with the features used."""
     found = join_views(requests, "requested_at", ViewLookup(USER_BEHAVIOR, view_log))
-    names = _with_usual(model.feature_names)
+    names = _with_usual([name for name in model.feature_names if name not in requests.columns])
     featured = cleaned(_view_or_defaults(found), [n for n in names if n not in FEATURES])
     return predictions(featured, model, 3, _feature_map(names).alias("features_used"))
 
@@ -67,7 +67,9 @@ def predict_from_history(requests: DataFrame, events: DataFrame, model: Forest)
 
     These are the definitions that the model was trained on. Only unknown users get defaults.
     """
-    found = with_features(requests, "requested_at", events)
+    names = _with_usual([name for name in model.feature_names if name in HABIT_FEATURES])
+    relevant = Reach.of(requests, ["user_id"], "requested_at").narrow(events, "event_time")
+    found = with_features(requests, "requested_at", relevant, names)
     return predictions(or_defaults(found, F.col("events_count") > 0, "history", VIEW_DEFAULTS), model, 3)
 
 
@@ -76,9 +78,10 @@ def score_from_cache(
     spark: SparkSession, requests: str, cache: str, registry: str, output: str, rejects: str
 ) -> Report:
     """Score requests with cached pair features, or defaults where none are fresh."""
-    model, asked = load_model(spark, registry), read_table(spark, requests, ASKED)
+    model, asked = _model_and_requests(spark, registry, requests)
     answers = predict_from_cache(accepted_requests(asked), read_cache_writes(spark, cache), model)
-    return _write_answers(asked, answers, model, output, rejects)
+    absent = model.absent_inputs([*FEATURES, *asked.columns], "The cache")
+    return Report(**_write_answers(asked, answers, model, output, rejects), absent_inputs=absent)
 
 
 @job
@@ -86,14 +89,11 @@ def score_from_view(
     spark: SparkSession, requests: str, view_log: str, registry: str, output: str, rejects: str
 ) -> Report:
     """Score requests with the user view, or defaults where it has no living row."""
-    model, asked = load_model(spark, registry), read_table(spark, requests, ASKED)
-    lacking = sorted(set(model.feature_names) - set(USER_BEHAVIOR.fields))
-    if lacking:
-        log.warning("The user view lacks the model's features %s; they count as 0", lacking)
+    model, asked = _model_and_requests(spark, registry, requests)
     rows = USER_BEHAVIOR.read_log(spark, view_log)
     answers = predict_from_view(accepted_requests(asked), rows, model)
-    written = _write_answers(asked, answers, model, output, rejects)
-    return Report(**written, features_not_in_view=lacking)
+    absent = model.absent_inputs([*USER_BEHAVIOR.fields, *asked.columns], "The user view")
+    return Report(**_write_answers(asked, answers, model, output, rejects), absent_inputs=absent)
 
 
 @job
@@ -101,9 +101,10 @@ def score_from_history(
     spark: SparkSession, requests: str, events: str, registry: str, output: str, rejects: str
 ) -> Report:
     """Score requests with features computed from the event log, without any feature store."""
-    model, asked = load_model(spark, registry), read_table(spark, requests, ASKED)
+    model, asked = _model_and_requests(spark, registry, requests)
     answers = predict_from_history(accepted_requests(asked), read_events(spark, events), model)
-    return _write_answers(asked, answers, model, output, rejects)
+    absent = model.absent_inputs([*FEATURES, *HABIT_FEATURES, *asked.columns], "The event log")
+    return Report(**_write_answers(asked, answers, model, output, rejects), absent_inputs=absent)
 
 
 @job
@@ -112,10 +113,12 @@ def score_purchased_pairs(
 ) -> Report:
     """Score every pair ever bought, from the full event log; replaces scores of the same time."""
     model = load_model(spark, registry)
-    scored = model.score(purchased_pair_features(read_events(spark, events), as_of))
+    names = _with_usual([name for name in model.feature_names if name in HABIT_FEATURES])
+    scored = model.score(purchased_pair_features(read_events(spark, events), as_of, names))
     rows = scored.select(*PAIR, "probability", "model_version", at(as_of).alias("scored_at"))
     Output(spark, output).replace(rows, partition_by="scored_at")
-    return Report(scored_at=as_of, model_version=model.version)
+    absent = model.absent_inputs(names, "The event log")
+    return Report(scored_at=as_of, model_version=model.version, absent_inputs=absent)
 
 
 def current_features(users: DataFrame, view_log: DataFrame, now: datetime) -> DataFrame:
@@ -131,22 +134,14 @@ def input_vectors(writes: DataFrame, versions: DataFrame) -> DataFrame:
 
     A payload is parsed once, and its row then unfolds into one row per model.
     """
-    orders = dict(versions.select("model_version", "feature_names").take(MAX_VERSIONS + 1))
-    if len(orders) > MAX_VERSIONS:
-        raise ValueError(f"Select at most {MAX_VERSIONS} model versions")
-    names = sorted({name for order in orders.values() for name in order if name is not None})
-    members = {f"number_{index}": payload_member(name) for index, name in enumerate(names)}
-    layouts = [
-        F.struct(F.lit(version), F.lit([names.index(n) if n in names else -1 for n in order]))
-        for version, order in orders.items()
-    ]
-    layout_type = "array<struct<model_version: string, positions: array<int>>>"
+    orders = versions.agg(F.collect_list(F.struct("model_version", "feature_names"))).scalar()
+    members = F.col("members")
     return (
-        with_json_members(writes.where(is_feature_key()), "payload", members)
-        .where("is_object")
-        .select("write_id", F.array(*members).cast("array<double>").alias("numbers"))
-        .select("*", F.inline(F.array(*layouts).cast(layout_type)))
-        .withColumn("arranged", F.expr("transform(positions, position -> get(numbers, position))"))
+        with_json_object(writes.where(is_feature_key()), "payload", "members")
+        .where(members.isNotNull())
+        .select("write_id", members, F.inline(orders))
+        .withColumn("keys", F.transform("feature_names", payload_key))
+        .withColumn("arranged", F.transform("keys", lambda key: json_number(json_member(members, key))))
         .selectExpr(
             "write_id",
             "model_version",
@@ -182,6 +177,13 @@ def validate_requests(spark: SparkSession, requests: str, output: str, rejects:
     )
 
 
+def _model_and_requests(spark: SparkSession, registry: str, requests: str) -> tuple[Forest, DataFrame]:
+    """The newest model, and the requests with those of its inputs that only they can bring."""
+    model, rows = load_model(spark, registry), read_table(spark, requests)
+    wanted = set(model.feature_names) - {*FEATURES, *HABIT_FEATURES}
+    return model, conformed(rows, ASKED | {name: kind for name, kind in rows.dtypes if name in wanted}, requests)
+
+
 def _write_answers(asked: DataFrame, answers: DataFrame, model: Forest, output: str, rejects: str) -> Report:
     written = replace_table(answers, output, defaults=F.expr("count_if(feature_source = 'default')"))
     return {

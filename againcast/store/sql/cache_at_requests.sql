@@ -1,4 +1,4 @@
-SELECT r.*, w.numbers, (epoch_us(requested_at) - epoch_us(written_at)) / 1000000 AS age_seconds,
+SELECT r.*, w.doc, w.numbers, (epoch_us(requested_at) - epoch_us(written_at)) / 1000000 AS age_seconds,
     CASE WHEN write_id IS NULL THEN 'never_written' WHEN age_seconds >= 3600 THEN 'expired'
         WHEN doc IS NULL THEN 'unreadable' ELSE 'hit' END AS outcome
 FROM score_requests r

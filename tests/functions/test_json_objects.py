@@ -4,7 +4,7 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from againcast.functions.json_objects import Member, with_json_members
+from againcast.functions.json_objects import Member, with_json_members, with_json_object
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -35,7 +35,10 @@ def test_only_one_complete_object_is_an_object(spark):
     # Corrupted on purpose.
     texts = [None, "", " ", "null", "3", '"x"', "[{}]", '{"name": "a"', "{} x", "{},{}", "{'name': 'a'}"]
     texts += ['{"size": NaN}', '{"size": 01}', '{"name": "a",}', '{"name": "a"}]', "{}{}"]
+    texts += ["{},null]} junk", '{},{}],"x":[1', '{},{}]}', '{}],"items":[{},{}']
     assert_rows(read(spark, texts), [(text, False, None, None) for text in texts])
+    rows = frame(spark, {"text": "string"}, [(text,) for text in texts])
+    assert with_json_object(rows, "text", "members").where("members IS NOT NULL").isEmpty()
 
 
 def test_white_space_and_repeated_members_read_as_in_python(spark):
@@ -46,6 +49,7 @@ def test_white_space_and_repeated_members_read_as_in_python(spark):
 def test_decimals_round_half_up_and_keep_every_cent(spark):
     greatest = "9999999999999999.99"
     cents = {"1.005": "1.01", "-2.675": "-2.68", "1e2": "100.00", greatest: greatest}
+    cents |= {"1.00499999999999999": "1.00", "100.499999999999999e-2": "1.00", "9999999999999.995": "1e13"}
     expected = [(f'{{"size": {sent}}}', True, None, Decimal(kept)) for sent, kept in cents.items()]
-    expected.append(('{"size": 1e16}', True, None, None))
+    expected += [(f'{{"size": {sent}}}', True, None, None) for sent in ("1e16", f"{greatest}5", "1e999999999")]
     assert_rows(read(spark, [row[0] for row in expected], "decimal(18,2)"), expected)

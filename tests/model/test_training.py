@@ -1,6 +1,7 @@
 """Training jobs on made-up examples whose label no single feature gives away."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from math import inf, nan
 from random import Random
@@ -14,8 +15,9 @@ from againcast.model.fitting import ForestSettings, fit_forest
 from againcast.model.inputs import cleaned, read_examples
 from againcast.model.registry import load_model, read_model_versions, save_model
 from againcast.schemas import EVENTS, FEATURES, HABIT_FEATURES, LABEL
+from againcast.serving.monitoring import describe_models
 from againcast.sources.tables import read_table
-from tests.building import DAY, HOUR, START, purchase, view, write
+from tests.building import DAY, HOUR, START, frame, purchase, view, write
 from tests.comparing import assert_rows
 
 SMALL = ForestSettings(trees=12, max_depth=5)
@@ -116,8 +118,39 @@ def test_text_inputs_are_encoded_and_one_label_is_enough_to_train(spark, tmp_pat
     layout = {"row_id": "bigint", "channel": "string", LABEL: "int"}
     rows = [(1, "web", 0), (2, "app", 0), (3, None, 0)]
     examples = read_examples(spark, write(tmp_path / "examples", layout, rows))
-    scored = fit_forest(examples, ["channel"], SMALL).forest.score(examples)
-    assert_rows(scored.select("row_id", "channel", "probability"), [(1, 2, 0.0), (2, 0, 0.0), (3, 1, 0.0)])
+    fitted = fit_forest(examples, ["channel"], SMALL)
+    assert_rows(fitted.codes.select("text_value", "code"), [("app", 0), ("nan", 1), ("web", 2)])
+    assert_rows(fitted.forest.score(examples).select("row_id", "channel", "probability"), [(*row[:2], 0.0) for row in rows])
+
+
+def test_text_codes_are_saved_with_the_model_and_applied_to_new_rows(spark, tmp_path):
+    layout = {"row_id": "bigint", "channel": "string", LABEL: "int"}
+    rows = [(n, ("app", "mail", "web")[n % 3], int(n % 3 == 2)) for n in range(90)]
+    training.train_model(spark, write(tmp_path / "examples", layout, rows), f"{tmp_path}/models", START, SMALL)
+    scored = load_model(spark, f"{tmp_path}/models").score(frame(spark, {"channel": "string"}, [("web",), ("x",)]))
+    assert_rows(scored.select("channel", "probability"), [("web", 1.0), ("x", 0.0)])
+
+
+def test_a_seed_names_one_forest_whatever_the_sessions_parallelism(spark):
+    def trees(shuffle_partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+        rows = session.range(30_000).selectExpr("id AS row_id", "hash(id) AS spend", f"pmod(hash(id, 1), 2) AS {LABEL}")
+        return sorted(fit_forest(rows, ["spend"], ForestSettings(trees=2, max_depth=3)).trees.collect())
+
+    assert trees("4") == trees("200")
+
+
+def test_a_version_is_never_given_to_another_model(spark, table, tmp_path):
+    registry = f"{tmp_path}/models"
+    for _ in range(2):
+        training.train_model(spark, table, registry, START, SMALL)
+    with pytest.raises(FileExistsError, match="another model"):
+        training.train_model(spark, table, registry, START, replace(SMALL, seed=1))
+    assert describe_models(spark, registry, f"{tmp_path}/metadata")["rows"] == 1
+    saved = spark.read.parquet(f"{tmp_path}/metadata").first()
+    assert (saved.tree_count, saved.n_estimators, saved.training_date) == (SMALL.trees, SMALL.trees, START)
+    assert json.loads(saved.model_params)["partitions"] == 2
 
 
 def test_a_stopped_retraining_leaves_no_model_and_can_be_repeated(spark, events, tmp_path, monkeypatch):

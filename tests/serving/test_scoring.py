@@ -1,13 +1,18 @@
+from datetime import datetime
+
 import pytest
 
-from againcast.schemas import CACHE_WRITES, FEATURES, MESSAGES, MODEL_TREES
-from againcast.serving import scoring
+from againcast.model.registry import load_model
+from againcast.schemas import CACHE_WRITES, EVENTS, FEATURES, MESSAGES, MODEL_TREES, MODEL_VERSIONS
+from againcast.serving import monitoring, scoring
 from againcast.serving.defaults import VIEW_DEFAULTS
+from againcast.sources.dataset import Dataset
 from againcast.sources.tables import read_table
+from againcast.store.queries import point_in_time_view_join
 from againcast.store.views import USER_BEHAVIOR
 from againcast.streaming.live_features import keep_cache_fresh
-from tests.building import HOUR, START, TICK, event_json, stump, write
-from tests.comparing import assert_rows
+from tests.building import HOUR, START, TICK, event_json, frame, purchase, stump, view, write
+from tests.comparing import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -34,6 +39,7 @@ def test_only_a_fresh_readable_last_write_is_a_hit(spark, score, tmp_path):
 
     hit, miss = ("cache", 0.5, "medium"), ("default", 0.9, "high")
     assert [answer[3:6] for answer in answers] == [miss, hit, hit, miss, miss]
+    assert report.pop("absent_inputs") == []
     assert report == {"scored": 5, "scored_with_defaults": 3, "rejected": 1, "model_version": "v1"}
     rejects = read_table(spark, f"{tmp_path}/rejects").select("request_id", "missing_fields")
     assert_rows(rejects, [(5, ["product_id"])])
@@ -54,3 +60,61 @@ def test_requests_can_be_scored_from_the_cache_that_the_stream_keeps(spark, scor
     keep_cache_fresh(spark, topic, cache, f"{tmp_path}/dead-letters", f"{tmp_path}/checkpoint")
     _, answers = score(scoring.score_from_cache, cache, ("ann", "tea", START), ("ann", "tea", START + HOUR))
     assert [answer.feature_source for answer in answers] == ["cache", "default"]
+
+
+def test_scoring_from_the_log_computes_all_that_the_model_was_trained_on(spark, tmp_path):
+    trees = [stump("distinct_products_viewed", 1.0, 0.1, 0.9), stump("height", 1.0, 0.9, 0.1)]
+    registry = write(tmp_path / "trees", MODEL_TREES, [(n, "v1", nodes) for n, nodes in enumerate(trees)])
+    logged = [view("ann", "tea", START), view("ann", "jam", START), purchase("ann", "tea", START)]
+    events = write(tmp_path / "events", EVENTS, logged)
+    asked = write(tmp_path / "requests", scoring.ASKED, [(1, "ann", "tea", START)])
+    reports = [
+        scoring.score_from_history(spark, asked, events, registry, f"{tmp_path}/0", f"{tmp_path}/rejects"),
+        scoring.score_purchased_pairs(spark, events, registry, f"{tmp_path}/1", START),
+    ]
+    for number, report in enumerate(reports):
+        assert report["absent_inputs"] == ["height"]
+        assert_rows(spark.read.parquet(f"{tmp_path}/{number}").select("probability"), [(0.9,)])
+
+
+def test_only_history_that_the_requests_can_see_leaves_the_scan(spark, sample_shop):
+    data, moment = Dataset(spark, sample_shop), datetime(2025, 7, 1, 12)
+    asked, model = frame(spark, scoring.ASKED, [(1, "ann", "tea", moment)]), load_model(spark, data.path("model_trees"))
+    view_log = data.read("user_feature_log", USER_BEHAVIOR.schema)
+    pushed = {
+        "GreaterThanOrEqual(written_at,2025-07-01T11:00)": scoring.predict_from_cache(asked, data.cache_writes(), model),
+        "GreaterThanOrEqual(feature_timestamp,2025-06-01T12:00)": scoring.predict_from_view(asked, view_log, model),
+        "LessThanOrEqual(event_time,2025-07-01T12:00)": scoring.predict_from_history(asked, data.events(), model),
+        "GreaterThanOrEqual(feature_timestamp,": point_in_time_view_join(spark, sample_shop),
+    }
+    for condition, answers in pushed.items():
+        plan = plan_of(answers, "formatted")
+        assert condition in plan and "LeftSemi" in plan
+
+
+def test_any_number_of_models_get_their_input_vectors(spark):
+    models = [(f"v{n}", None, [f"f{n}", "events_count", None], None) for n in range(1001)]
+    writes = frame(spark, CACHE_WRITES, [(1, START, "features:ann:tea", '{"f1000": 2, "f3": "4", "COUNT(events)": 5}')])
+    vectors = scoring.input_vectors(writes, frame(spark, MODEL_VERSIONS, models))
+    assert_rows(vectors, [*[(1, f"v{n}", [0, 5, 0], 2) for n in range(1000)], (1, "v1000", [2, 5, 0], 1)])
+
+
+def test_each_absent_input_is_warned_about_by_model_and_store(spark, tmp_path, caplog):
+    asked = write(tmp_path / "requests", scoring.ASKED, [(1, "ann", "tea", START), (2, "bob", "tea", START)])
+    cache = write(tmp_path / "cache", CACHE_WRITES, [(1, START, "features:ann:tea", '{"height": 1e999, "events_count": 1}')])
+    models = write(tmp_path / "models", MODEL_VERSIONS, [("v1", None, ["height", "events_count", "height"], None)])
+    monitoring.check_model_inputs(spark, asked, cache, write(tmp_path / "log", USER_BEHAVIOR.schema, []), models, f"{tmp_path}/out")
+    counts = read_table(spark, f"{tmp_path}/out").select("store_name", "feature_name", "absent_count", "unusable_count")
+    assert_rows(counts, [("cache", "height", 1, 1), ("cache", "events_count", 1, 0), ("view", "height", 2, 0), ("view", "events_count", 0, 0)])
+    assert "For model v1, the view lacks the input height in 2 requests" in caplog.text
+
+
+def test_model_settings_count_only_if_written_as_what_they_are(spark):
+    settings = '{"n_estimators": 7, "max_depth": 7.0, "min_samples_split": "7", "min_samples_leaf": 7000000000, "class_weight": 1}'
+    versions = frame(spark, MODEL_VERSIONS, [("described", None, ["a"], settings)])
+    trees = frame(spark, MODEL_TREES, [(1, "2025-03-01T13:00:00+01:00", [{"positive_share": 0.5}])])
+    expected = [
+        ("described", "model_not_found", False, 0, "Unknown", 1, ["a"], None, settings, 7, *[None] * 4),
+        ("2025-03-01T13:00:00+01:00", "metadata_not_found", True, 1, "Unknown", 0, [], START, *[None] * 6),
+    ]
+    assert_rows(monitoring.model_metadata(versions, trees), expected)
