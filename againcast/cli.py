@@ -19,7 +19,7 @@ from againcast.model import inputs, training
 from againcast.model import queries as model_queries
 from againcast.plans import entities, event_reports, ingest, sketches, synthesis, training_sets
 from againcast.plans import queries as plan_queries
-from againcast.serving import scoring
+from againcast.serving import monitoring, scoring
 from againcast.serving import queries as serving_queries
 from againcast.sources.scratch import scratch_scope
 from againcast.store import cache, offline, online, point_in_time
@@ -64,12 +64,15 @@ JOBS = (
     scoring.score_from_view,
     scoring.score_from_history,
     scoring.score_purchased_pairs,
+    monitoring.describe_models,
+    monitoring.check_model_inputs,
     topic_ingest.ingest_topic,
     topic_ingest.keep_daily_totals,
     topic_ingest.drop_retries,
     topic_ingest.route_late_events,
     buffers.maintain_buffers,
     live_features.keep_cache_fresh,
+    live_features.hand_over_cache,
     live_features.keep_scores_fresh,
     live_features.keep_features_aged,
     live_features.keep_lifetime_features,

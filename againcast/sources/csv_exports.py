@@ -40,13 +40,13 @@ def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """The records of ``.csv`` files, one per line, or of a table that holds them as text."""
     source = Location(spark, location)
     if not any(name.endswith((".csv", ".csv.gz")) for name in [source.path, *source.names()]):
-        return spread_for_parsing(read_table(spark, location, CSV_LINES), source)
+        return spread_for_parsing(read_table(spark, location, CSV_LINES))
     if not source.exists():
         raise FileNotFoundError(f"No CSV export at {location}")
     lines = spark.read.text(location).selectExpr(
         "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text"
     )
-    return spread_for_parsing(lines, source)
+    return spread_for_parsing(lines)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

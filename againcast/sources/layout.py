@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from againcast.functions.times import from_epoch_micros
 from againcast.schemas import Schema
-from againcast.sources.folders import Location
 from againcast.validation import require_columns
 
+# For input that Spark cannot split, such as one gzip stream or one row group. It costs a shuffle.
+PARSE_TASKS_SETTING = "spark.againcast.parseTasks"
+
 _NUMBERS = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 _TIMES = ("date", "timestamp", "timestamp_ntz")
 
@@ -36,9 +38,10 @@ def conformed(rows: DataFrame, schema: Schema, what: str) -> DataFrame:
     return rows.select(*[column(name, kind) for name, kind in schema.items()])
 
 
-def spread_for_parsing(rows: DataFrame, source: Location) -> DataFrame:
-    """A lone file may be one row group or gzip stream, which would leave all parsing to one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if source.is_file() else rows
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal raw records over as many tasks as the session's ``PARSE_TASKS_SETTING`` asks for, if it does."""
+    tasks = rows.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks else rows
 
 
 def in_order(rows: DataFrame, *order: str) -> DataFrame:

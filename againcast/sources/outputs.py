@@ -81,10 +81,10 @@ class Output:
 def written_aside(writer: DataFrameWriter, root: Location, mark: str) -> Iterator[Location]:
     """Write to a new hidden folder of the location, and afterwards remove what is left of that folder.
 
-    An unused location gets the mark; one that holds anything without it is refused.
+    An unused location gets the mark; one that holds data without it is refused.
     """
     if not (root / mark).exists():
-        if root.names() or root.is_file():
+        if _visible(root.names()) or root.is_file():
             raise FileExistsError(f"{root.path} holds data that is not an output of this kind")
         (root / mark).create()
     pending = root / f"_pending-{uuid4().hex}"

@@ -15,7 +15,7 @@ WITH objects AS (
     FROM objects
 )
 SELECT message_id, received_at, user_id, product_id, event_type, session_id,
-    amount_text::DECIMAL(18, 2) AS amount,
+    try_cast(amount_text AS DECIMAL(18, 2)) AS amount,
     amount_text::DOUBLE AS sent_amount,
     {{iso_instant}} AS event_time,
     CASE WHEN NOT is_object THEN 'not_object'

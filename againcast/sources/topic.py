@@ -20,7 +20,8 @@ from againcast.sources.tables import read_table
 ARRIVAL = ("received_at", "message_id")
 IS_VALID = "reject_reason IS NULL"
 
-# ``amount`` is rounded to cents, as in the event log; ``sent_amount`` is the number as it was sent.
+# ``amount`` is rounded to cents, as in the event log, and null if too large for it. ``sent_amount`` is
+# the number as it was sent.
 _MEMBERS = {
     "user_id": Member("user_id", "string"),
     "product_id": Member("product_id", "string"),
@@ -55,7 +56,10 @@ def message_members(messages: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Each message's arrival with its event, or with a ``reject_reason`` and its raw text."""
+    """Each message's arrival with its event, or with a ``reject_reason``.
+
+    The raw text stays with rejected messages, and with events whose amount is too large.
+    """
     reason = """CASE
         WHEN NOT is_object THEN 'not_object'
         WHEN user_id IS NULL OR product_id IS NULL OR event_type IS NULL THEN 'missing_field'
@@ -66,14 +70,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .withColumn("event_time", evaluated_once(parse_iso(F.col("iso_timestamp"))))
         .withColumns(
             {
-                "amount": F.expr("coalesce(amount, 0)"),
-                "sent_amount": finite_or_zero("sent_amount"),
+                "amount": F.expr("IF(sent_amount IS NULL, 0, amount)"),
+                "sent_amount": F.expr("coalesce(sent_amount, 0)"),
                 "reject_reason": F.expr(reason),
             }
         )
     )
     event = [f"IF({IS_VALID}, {n}, NULL) AS {n}" for n in [*EVENTS, "sent_amount", "session_id"]]
-    raw_text = f"IF({IS_VALID}, NULL, message_value) AS message_value"
+    raw_text = f"IF({IS_VALID} AND amount IS NOT NULL, NULL, message_value) AS message_value"
     return checked.selectExpr(*ARRIVAL, *event, "reject_reason", raw_text)
 
 
@@ -84,7 +88,7 @@ def logged_events(decoded: DataFrame) -> DataFrame:
 
 def live_events(decoded: DataFrame) -> DataFrame:
     """The valid messages as the live features see them: with their arrival, amounts as sent."""
-    valid = decoded.where(IS_VALID).withColumn("amount", F.col("sent_amount"))
+    valid = decoded.where(IS_VALID).withColumn("amount", finite_or_zero("sent_amount"))
     return valid.select(*ARRIVAL, *EVENTS)
 
 
@@ -113,7 +117,7 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     if address := kafka_address(topic):
         options = {"kafka.bootstrap.servers": address[0], "subscribe": address[1]}
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
-    return spread_for_parsing(read_table(spark, topic, MESSAGES), Location(spark, topic))
+    return spread_for_parsing(read_table(spark, topic, MESSAGES))
 
 
 def send_events(events: DataFrame, topic: str, partitions: int) -> None:
@@ -123,14 +127,22 @@ def send_events(events: DataFrame, topic: str, partitions: int) -> None:
     Kafka keeps order only per producer, so there a user's messages leave from one task.
     """
     if address := kafka_address(topic):
-        by_user = events.repartition("user_id").sortWithinPartitions("event_time")
-        records = encode_events(by_user).selectExpr("message_key AS key", "message_value AS value")
+        encoded = encode_events(events).selectExpr("message_key AS key", "message_value AS value", "event_time")
+        records = encoded.repartition("key").sortWithinPartitions("event_time").drop("event_time")
         options = {"kafka.bootstrap.servers": address[0], "topic": address[1], **_DELIVERY}
         records.write.format("kafka").options(**options).save()
         return
+    first_id = _next_message_id(events.sparkSession, topic)
     placed = events.withColumn("partition", F.pmod(F.hash("user_id"), F.lit(partitions)))
     messages = encode_events(in_order(placed, "partition", "event_time")).withColumns(
-        {"message_id": F.monotonically_increasing_id(), "received_at": at(utc_now())}
+        {"message_id": first_id + F.monotonically_increasing_id(), "received_at": at(utc_now())}
     )
     in_files = messages.select("partition", *MESSAGES).sortWithinPartitions("partition", "message_id")
     in_files.write.mode("append").partitionBy("partition").parquet(topic)
+
+
+def _next_message_id(spark: SparkSession, topic: str) -> int:
+    if not Location(spark, topic).exists():
+        return 0
+    sent = spark.read.schema("message_id long").parquet(topic)
+    return sent.selectExpr("coalesce(max(message_id) + 1, 0)").first()[0]

@@ -69,4 +69,4 @@ def log_feature_changes(
         featured = replay.features_at(live_events(batch), tag)
         changes.append(featured.select(*ARRIVAL, *PAIR, *FEATURES), tag)
 
-    return run(decoded_stream(spark, topic, pace), append, checkpoint, pace)
+    return run(decoded_stream(spark, topic, checkpoint, pace), append, checkpoint, pace)

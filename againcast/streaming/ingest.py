@@ -31,14 +31,22 @@ def ingest_topic(
     checkpoint: str,
     pace: Pace = CATCH_UP,
 ) -> Report:
-    """Append the topic's events to a typed table, and bad messages to a dead-letter table."""
-    accepted, set_aside = Output(spark, events), Output(spark, rejects)
+    """Append the topic's events to a typed table, and bad messages to a dead-letter table.
+
+    An amount too large for the table is null. Such an event keeps its ``sent_amount`` and the text of
+    its message, and the report says how many this run has seen.
+    """
+    accepted, set_aside, oversized = Output(spark, events), Output(spark, rejects), 0
 
     def append(batch: DataFrame, tag: str) -> None:
-        accepted.append(batch.where(IS_VALID).select(*ARRIVAL, *EVENTS, "session_id"), tag)
+        nonlocal oversized
+        valid = batch.where(IS_VALID).withColumn("sent_amount", F.expr("IF(amount IS NULL, sent_amount, NULL)"))
+        accepted.append(valid.select(*ARRIVAL, *EVENTS, "session_id", "sent_amount", "message_value"), tag)
         set_aside.append(dead_letters(batch), tag)
+        oversized += valid.where("amount IS NULL").count()
 
-    return run(decoded_stream(spark, topic, pace), append, checkpoint, pace)
+    progress = run(decoded_stream(spark, topic, checkpoint, pace), append, checkpoint, pace)
+    return Report(**progress, oversized_amounts=oversized)
 
 
 @job
@@ -48,14 +56,14 @@ def keep_daily_totals(
     """Keep views, purchases and revenue per event date; a late event corrects its own day."""
     table = Table(spark, output)
     totals = (
-        decoded_stream(spark, topic, pace)
+        decoded_stream(spark, topic, checkpoint, pace)
         .where(IS_VALID)
         .groupBy(F.expr("date(event_time) AS event_date"))
         .agg(
             F.expr("count(1) AS total_events"),
             F.expr(f"count_if({IS_VIEW}) AS view_events"),
             F.expr(f"count_if({IS_PURCHASE}) AS purchase_events"),
-            F.expr(f"sum(IF({IS_PURCHASE}, amount, 0)) AS revenue"),
+            F.expr(f"sum(IF({IS_PURCHASE}, coalesce(amount, 0), 0)) AS revenue"),
             F.expr("max(received_at) AS last_received_at"),
         )
     )
@@ -102,7 +110,7 @@ def drop_retries(
         unfinished = chains.where(F.col("last_time") >= at(latest - retry_window))
         sightings.append(unfinished.select("message_value", "last_time"), tag, retain=matters)
 
-    messages = topic_stream(spark, topic, pace).where("message_value IS NOT NULL").drop("message_key")
+    messages = topic_stream(spark, topic, checkpoint, pace).where("message_value IS NOT NULL").drop("message_key")
     return run(messages, append, checkpoint, pace)
 
 
@@ -144,4 +152,4 @@ def route_late_events(
         maxima = timeline.groupBy("user_id").agg(F.max("event_time").alias("event_time"))
         latest.upsert(maxima, ["user_id"], tag)
 
-    return run(decoded_stream(spark, topic, pace), append, checkpoint, pace)
+    return run(decoded_stream(spark, topic, checkpoint, pace), append, checkpoint, pace)

@@ -151,7 +151,7 @@ def live_request_scoring_stream(spark: SparkSession, data_dir: str, pace: Pace =
     run = _Run(spark, data_dir)
     sources = run.data.path("score_requests"), run.topic, run.data.path("model_trees")
     requests.score_live_requests(
-        spark, *sources, run.output, run.rejects, run.checkpoint, inputs_complete=True, pace=pace
+        spark, *sources, run.output, run.rejects, run.side_output, run.checkpoint, inputs_complete=True, pace=pace
     )
     return run.result()
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from againcast.functions.times import EPOCH, at, micros_between
 from againcast.jobs import Report, job
 from againcast.model.registry import load_model
+from againcast.schemas import FEATURES
 from againcast.serving.defaults import CACHE_DEFAULTS, or_defaults
 from againcast.serving.scoring import ASKED, predictions
 from againcast.sources.cache_entries import CACHE_LIFETIME
 from againcast.sources.outputs import Output
 from againcast.sources.requests import accepted_requests, rejected_requests
-from againcast.sources.topic import live_events
+from againcast.sources.topic import dead_letters, live_events
 from againcast.store.point_in_time import ViewLookup, join_views
 from againcast.store.views import USER_PUSHED
 from againcast.streaming.buffers import EVENTS_KEPT
@@ -109,6 +110,7 @@ def score_live_requests(
     registry: str,
     output: str,
     rejects: str,
+    bad_messages: str,
     checkpoint: str,
     inputs_complete: bool = False,
     events_kept: int = EVENTS_KEPT,
@@ -117,14 +119,18 @@ def score_live_requests(
     """Score each request with the features that the topic had put in the cache by its time.
 
     A pair is cached while its product is in the user's buffer and the user's last message is
-    under an hour old. Other requests are scored with the defaults.
+    under an hour old. Other requests are scored with the defaults. Invalid requests go to ``rejects``,
+    and invalid messages to ``bad_messages``.
     """
     model, replay = load_model(spark, registry), BufferReplay(spark, checkpoint, events_kept)
-    answers, set_aside = Output(spark, output), Output(spark, rejects)
+    answers, set_aside, unread = (Output(spark, location) for location in (output, rejects, bad_messages))
+    absent = model.absent_inputs(FEATURES, "The live feature set")
     is_fresh = F.col("requested_at") < F.col("last_updated") + F.lit(CACHE_LIFETIME)
     is_cached = is_fresh & F.col("buffered_for_product").isNotNull()
 
     def append(rows: DataFrame, tag: str) -> None:
+        unread.append(dead_letters(rows), tag)
+        rows = live_events(rows.where(f"NOT {_IS_REQUEST}")).unionByName(rows.where(_IS_REQUEST).select(*ASKED), allowMissingColumns=True)
         # Within an instant, messages have no request id and so come before requests.
         timeline = accepted_requests(rows).selectExpr("*", "nvl(received_at, requested_at) AS time")
         featured = replay.features_at(timeline, tag, ("time", "request_id", "message_id"))
@@ -132,6 +138,6 @@ def score_live_requests(
         answers.append(predictions(asked, model, 2), tag)
         set_aside.append(rejected_requests(rows.where(_IS_REQUEST).select(*ASKED)), tag)
 
-    streams = folder_stream(spark, requests, ASKED, pace), live_events(decoded_stream(spark, topic, pace))
+    streams = folder_stream(spark, requests, ASKED, pace), decoded_stream(spark, topic, checkpoint, pace)
     progress = run_in_step(*streams, "received_at", append, checkpoint, pace, inputs_complete)
-    return Report(**progress, model_version=model.version)
+    return Report(**progress, model_version=model.version, absent_inputs=absent)

@@ -12,9 +12,10 @@ from againcast.jobs import Report
 from againcast.schemas import MESSAGES, Schema, ddl
 from againcast.sources.folders import Location
 from againcast.sources.layout import spread_for_parsing
+from againcast.sources.outputs import Output
 from againcast.sources.scratch import scratch_scope, stage
 from againcast.sources.tables import Table
-from againcast.sources.topic import decode_messages, from_kafka_records, kafka_address
+from againcast.sources.topic import ARRIVAL, decode_messages, from_kafka_records, kafka_address
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -31,11 +32,13 @@ STATE_DEFAULTS = {
 class Pace:
     """By default a job takes all that has arrived and stops; with ``every_seconds`` it runs on.
 
-    ``batch_limit`` cuts a backlog into batches of that many files, or Kafka records.
+    ``batch_limit`` cuts a backlog into batches of that many files, or Kafka records. With
+    ``from_latest``, a job that starts for the first time skips all that the event topic holds by then.
     """
 
     every_seconds: float | None = None
     batch_limit: int | None = None
+    from_latest: bool = False
 
 
 CATCH_UP = Pace()
@@ -53,24 +56,50 @@ def folder_stream(spark: SparkSession, location: str, schema: Schema, pace: Pace
     return reader.parquet(location)
 
 
-def topic_stream(spark: SparkSession, topic: str, pace: Pace, start_at: datetime | None = None) -> DataFrame:
-    """The topic's raw messages, from the first or from those received at ``start_at``."""
-    if address := kafka_address(topic):
-        options = {"kafka.bootstrap.servers": address[0], "subscribe": address[1]}
-        options["startingTimestamp"] = in_micros(naive_utc(start_at or EPOCH) - EPOCH) // 1000
+def kafka_options(servers: str, name: str, pace: Pace, start_at: datetime | None = None) -> dict:
+    """Spark follows a starting position only while the checkpoint is new."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": name}
+    if start_at and not pace.from_latest:
+        options["startingTimestamp"] = in_micros(naive_utc(start_at) - EPOCH) // 1000
         options["startingOffsetsByTimestampStrategy"] = "latest"
-        if pace.batch_limit:
-            options["maxOffsetsPerTrigger"] = pace.batch_limit
+    else:
+        options["startingOffsets"] = "latest" if pace.from_latest else "earliest"
+    if pace.batch_limit:
+        options["maxOffsetsPerTrigger"] = pace.batch_limit
+    return options
+
+
+def topic_stream(
+    spark: SparkSession, topic: str, checkpoint: str, pace: Pace, start_at: datetime | None = None
+) -> DataFrame:
+    """The topic's raw messages, without those before ``start_at`` or before the position that the pace asks for."""
+    if address := kafka_address(topic):
+        options = kafka_options(*address, pace, start_at)
         messages = from_kafka_records(spark.readStream.format("kafka").options(**options).load())
     else:
-        messages = spread_for_parsing(folder_stream(spark, topic, MESSAGES, pace), Location(spark, topic))
+        messages = spread_for_parsing(folder_stream(spark, topic, MESSAGES, pace))
+        if pace.from_latest:
+            messages = messages.where(_arrived_after_joining(spark, topic, checkpoint))
     return messages.where(F.col("received_at") >= at(start_at)) if start_at else messages
 
 
 def decoded_stream(
-    spark: SparkSession, topic: str, pace: Pace, start_at: datetime | None = None
+    spark: SparkSession, topic: str, checkpoint: str, pace: Pace, start_at: datetime | None = None
 ) -> DataFrame:
-    return decode_messages(topic_stream(spark, topic, pace, start_at))
+    return decode_messages(topic_stream(spark, topic, checkpoint, pace, start_at))
+
+
+def _arrived_after_joining(spark: SparkSession, topic: str, checkpoint: str) -> Column:
+    """A folder's newest position is noted at a job's first start, and holds for all its restarts."""
+    joined = Output(spark, f"{checkpoint}/joined")
+    if not joined.exists():
+        held = spark.read.schema(ddl(MESSAGES)).parquet(topic, recursiveFileLookup=True)
+        joined.replace(held.agg(F.max(F.struct(*ARRIVAL)).alias("newest")))
+    newest = joined.read().first().newest
+    if newest is None:
+        return F.lit(True)
+    received, time = F.col("received_at"), at(newest.received_at)
+    return (received > time) | ((received == time) & (F.col("message_id") > newest.message_id))
 
 
 def run(stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace, mode: str = "append") -> Report:

@@ -37,7 +37,7 @@ def track_cache_lifetimes(
         periods = merged.select("user_id", "first_time", F.col("last_time") + lifetime, "refreshes")
         table.upsert(periods.toDF(*renewals.columns), ["user_id"], tag)
 
-    receipts = live_events(decoded_stream(spark, topic, pace)).select("user_id", "received_at")
+    receipts = live_events(decoded_stream(spark, topic, checkpoint, pace)).select("user_id", "received_at")
     return run(receipts, extend, checkpoint, pace)
 
 
@@ -83,5 +83,5 @@ def track_labels(
         table.upsert(labels, PAIR, tag)
         timers.add(labels.where("label_state = 'pending'"), closes_at, tag, before)
 
-    events = live_events(decoded_stream(spark, topic, pace)).drop("message_id", "amount")
+    events = live_events(decoded_stream(spark, topic, checkpoint, pace)).drop("message_id", "amount")
     return run(events, relabel, checkpoint, pace)

@@ -1,9 +1,17 @@
 from decimal import Decimal
 
-from againcast.schemas import MESSAGES
-from againcast.sources.topic import decode_messages, from_kafka_records, kafka_address
-from tests.building import START, event_json, frame
-from tests.comparing import assert_rows
+from againcast.schemas import EVENTS, MESSAGES
+from againcast.sources.layout import PARSE_TASKS_SETTING
+from againcast.sources.topic import (
+    decode_messages,
+    from_kafka_records,
+    kafka_address,
+    read_topic,
+    send_events,
+)
+from againcast.streaming.runner import Pace, kafka_options
+from tests.building import START, event_json, frame, purchase
+from tests.comparing import assert_rows, plan_of
 
 
 def test_the_first_fault_names_the_reason_and_a_bad_amount_is_none(spark):
@@ -39,3 +47,29 @@ def test_kafka_records_take_the_layout_of_messages(spark):
 def test_a_topic_is_a_kafka_address_or_a_folder():
     assert kafka_address("kafka://one:9092,two:9092/events") == ("one:9092,two:9092", "events")
     assert kafka_address("/data/topic") is None
+
+
+def test_kafka_is_told_where_to_start():
+    def position(pace, start_at=None):
+        options = kafka_options("one:9092", "events", pace, start_at)
+        assert (options.pop("kafka.bootstrap.servers"), options.pop("subscribe")) == ("one:9092", "events")
+        return options
+
+    assert position(Pace(batch_limit=7)) == {"startingOffsets": "earliest", "maxOffsetsPerTrigger": 7}
+    assert position(Pace(from_latest=True), START) == {"startingOffsets": "latest"}
+    assert position(Pace(), START)["startingTimestamp"] == 1_740_830_400_000
+
+
+def test_message_ids_go_on_from_one_publication_to_the_next(spark, tmp_path):
+    for product in ("tea", "jam"):
+        send_events(frame(spark, EVENTS, [purchase("ann", product, START)] * 2), f"{tmp_path}/topic", 2)
+    sent = sorted(decode_messages(read_topic(spark, f"{tmp_path}/topic")).select("message_id", "product_id").collect())
+    assert len({row.message_id for row in sent}) == 4
+    assert [row.product_id for row in sent] == ["tea", "tea", "jam", "jam"]
+
+
+def test_parsing_is_spread_only_on_request(spark, sample_shop):
+    asking = spark.newSession()
+    asking.conf.set(PARSE_TASKS_SETTING, "5")
+    assert "Exchange" not in plan_of(read_topic(spark, f"{sample_shop}/topic_messages.parquet"))
+    assert "RoundRobinPartitioning(5)" in plan_of(read_topic(asking, f"{sample_shop}/topic_messages.parquet"))

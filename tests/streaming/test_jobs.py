@@ -4,7 +4,7 @@ from time import monotonic, sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from againcast.schemas import MESSAGES, MODEL_TREES
+from againcast.schemas import EVENTS, MESSAGES, MODEL_TREES
 from againcast.serving.scoring import ASKED
 from againcast.sources.folders import Location
 from againcast.sources.outputs import Output
@@ -12,7 +12,7 @@ from againcast.sources.tables import read_table
 from againcast.store.views import USER_PUSHED
 from againcast.streaming import buffers, changelog, ingest, live_features, pushes, requests, tracking
 from againcast.streaming.runner import Pace
-from tests.building import DAY, HOUR, START, TICK, event_json, write
+from tests.building import DAY, HOUR, START, TICK, event_json, purchase, write
 from tests.comparing import assert_rows, rows_scanned
 
 
@@ -57,6 +57,30 @@ def test_dead_letters_keep_their_text_and_reason(spark, run):
     assert_rows(run.read("message_value", "reject_reason", table=run.rejects), [("junk", "not_object")])
 
 
+def test_an_amount_too_large_for_the_table_is_null_but_kept_and_counted(spark, run):
+    huge = event_json("ann", "gold", "purchase", 1e17, START)
+    run.send(START, huge, bought("tea"))
+    assert ingest.ingest_topic(spark, run.topic, run.output, run.rejects, run.checkpoint)["oversized_amounts"] == 1
+    assert_rows(run.read("amount", "sent_amount", "message_value"), [(None, 1e17, huge), (10, None, None)])
+
+
+def test_after_a_handover_a_message_adds_to_the_logged_history(spark, run, tmp_path):
+    logged = [purchase("ann", product, START - hours * HOUR) for hours, product in enumerate("dcba")]
+    events = write(tmp_path / "events", EVENTS, [*logged, purchase("bob", "a", START - 40 * DAY)])
+
+    def cached():
+        locations = run.output, run.rejects, run.checkpoint
+        live_features.hand_over_cache(spark, events, run.topic, START, *locations, events_kept=3)
+        return run.read("user_id", "product_id", "last_updated", "events_count")
+
+    run.send(START + HOUR, bought("before joining"))
+    assert_rows(cached(), [*[("ann", product, START, 3) for product in "abc"], ("bob", "a", START, 0)])
+    write(tmp_path / "events", EVENTS, [purchase("logged too late", "a", START - DAY)])
+    run.send(START + HOUR, bought("e"), "junk")
+    assert_rows(cached(), [*[("ann", product, START + HOUR, 3) for product in "bce"], ("bob", "a", START, 0)])
+    assert_rows(run.read("message_value", table=run.rejects), [("junk",)])
+
+
 def test_buffers_are_independent_and_ordered_by_arrival_across_a_restart(spark, run):
     for texts in [(bought("a"), viewed("b", START + DAY)), (viewed("c"), viewed("d", START - DAY))]:
         run.send(START, *texts)
@@ -113,7 +137,7 @@ def test_a_paced_job_runs_on_until_it_is_stopped(spark, run):
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert running.result() == {"batches": 2}
+    assert running.result() == {"batches": 2, "oversized_amounts": 0}
 
 
 def test_an_idle_users_features_age_as_other_users_move_the_clock(spark, run):
