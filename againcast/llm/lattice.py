@@ -18,7 +18,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from againcast.llm.arrays import GOLDEN, binary_column, bounds_of, bytes_of, list_column, mixed, owners_of, ranges
+from againcast.llm.arrays import (
+    GOLDEN,
+    binary_column,
+    bounds_of,
+    bytes_of,
+    list_column,
+    mixed,
+    owners_of,
+    ranges,
+)
 from againcast.llm.piece_model import PieceModel
 
 # Noise made from 52 random bits spans less than 41, so a path this much less likely than its

@@ -5,9 +5,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from againcast.llm.arrays import binary_column, bounds_of, bytes_of, changes, list_column, owners_of, small_batches
+from againcast.llm.arrays import (
+    binary_column,
+    bounds_of,
+    bytes_of,
+    changes,
+    list_column,
+    owners_of,
+    small_batches,
+)
 from againcast.llm.corpus import row_key, texts
 
 _BATCH_BYTES = 8_000_000

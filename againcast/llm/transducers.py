@@ -30,7 +30,8 @@ ARTICLES = ("un", "uno")
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
 _AT = "(?:at|arroba|arobase)"
-_DOT = "(?:dot|punkt|point|punto)"
+_DOT = "(?:dot|punkt|punto)"
+_DETERMINER = "(?:a|an|any|each|every|one|some|that|the|this)"
 _LABEL = "[A-Za-z0-9-]{1,63}"
 
 
@@ -91,18 +92,19 @@ def deobfuscators() -> tuple[Transducer, ...]:
     with a dot, digit or underscore inside.
     """
     homoglyphs = _homoglyphs()
+    dots = rf"(?:{_bracketed(f'(?:{_DOT}|point|[.])')}| (?<=\w )(?i:{_DOT}) (?=\w)| (?<=\d )point (?=\d))"
     at_signs = (
         _bracketed(f"(?:{_AT}|@)"),
-        rf" (?i:{_AT}) (?=(?:{_LABEL}\.){{0,4}}{_LABEL}(?: (?i:{_DOT}) |{_bracketed(rf'(?:{_DOT}|\.)')}))",
-        rf" (?:@|AT|at(?<=[a-z][._0-9]\w{{1,30}} at)) (?={_LABEL}(?:\.[A-Za-z]| (?i:{_DOT}) ))",
+        rf" (?i:{_AT} (?!{_DETERMINER} ))(?=(?:{_LABEL}\.){{0,4}}{_LABEL}{dots})",
+        rf" (?:@|AT|at(?<=[a-z][._0-9]\w{{1,30}} at)) (?={_LABEL}(?:\.[A-Za-z]|{dots}))",
     )
-    dots = (_bracketed(rf"(?:{_DOT}|\.)"), rf" (?<=\w )(?i:{_DOT}) (?=\w)")
+    digits = rf"(?ai)\b(?:plus )?{_DIGIT}(?:(?:, |[ -]){_DIGIT}\b)*+\b"
     return (
         Transducer(regex.compile(r"[\p{Cf}\p{InCombiningDiacriticalMarks}]+"), lambda _: ""),
         Transducer(regex.compile(r"[^\x00-\x7f]+"), lambda run: run.translate(homoglyphs)),
-        Transducer(regex.compile(rf"(?ai)\b(?:plus )?{_DIGIT}(?:(?:, |[ -]){_DIGIT}\b)*+\b"), _spelled_digits),
+        Transducer(regex.compile(digits), _spelled_digits),
         Transducer(regex.compile("|".join(at_signs), regex.ASCII), lambda _: "@"),
-        Transducer(regex.compile("|".join(dots), regex.ASCII), lambda _: "."),
+        Transducer(regex.compile(dots, regex.ASCII), lambda _: "."),
     )
 
 
