@@ -74,6 +74,13 @@ def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Ranges of the bytes, which may overlap, as a binary column."""
+    whole = data.tobytes()
+    extents = zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+    return pa.array([whole[start:end] for start, end in extents], pa.binary())
+
+
 def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds).cast(pa.int32()), values)
 

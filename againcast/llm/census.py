@@ -9,7 +9,7 @@ document costs its shard one entry per chunk.
 
 import math
 from collections.abc import Callable, Iterator
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +27,27 @@ FINGERPRINTS_PER_SHARD = 1_500_000
 MAX_COUNT = np.iinfo(np.uint16).max
 
 
+class Fingerprints(NamedTuple):
+    """A chunk's 64-bit ``values``, the number of the text that owns each, and any ``details`` to hand on."""
+
+    values: np.ndarray
+    owners: np.ndarray
+    details: Any
+
+
 def with_corpus_counts(
     docs: DataFrame,
-    fingerprint: Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray, Any]],
-    describe: Callable[[pa.Table, Any, np.ndarray], pa.Table],
+    fingerprint: Callable[[pa.ChunkedArray], Fingerprints],
+    describe: Callable[[pa.Table, Fingerprints, np.ndarray], pa.Table],
     schema: str,
     bytes_per_fingerprint: float,
 ) -> DataFrame:
     """The rows that ``describe`` makes of every chunk, as a settled table.
 
-    ``fingerprint`` takes a chunk's texts, and returns their 64-bit fingerprints, the number of the text
-    that each belongs to, and whatever else it wants to hand on. ``describe`` takes the chunk (distinct
-    rows as ``doc_id``, ``text``, ``row_key`` and ``copies``), what was handed on, and a count for each
-    fingerprint. Equal fingerprints get equal counts everywhere. A count stops at ``MAX_COUNT``, and is
-    too high for about one fingerprint in 3,000 but never too low.
+    ``fingerprint`` takes a chunk's texts. ``describe`` takes the chunk (distinct rows as ``doc_id``,
+    ``text``, ``row_key`` and ``copies``), its fingerprints, and a count for each. Equal fingerprints get
+    equal counts everywhere. A count stops at ``MAX_COUNT``, and is too high for about one fingerprint in
+    3,000 but never too low.
     """
     rows = texts(docs)
     total_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
@@ -48,30 +55,15 @@ def with_corpus_counts(
     n_chunks = max(tasks, math.ceil(total_bytes / CHUNK_BYTES))
     n_shards = max(tasks, math.ceil(total_bytes / bytes_per_fingerprint / FINGERPRINTS_PER_SHARD))
 
-    def cells_of(fingerprints: np.ndarray) -> np.ndarray:
-        """The shard in the upper half, and the cell within it in the lower."""
-        return fingerprints % np.uint64(n_shards << 32)
-
     def ask(key: tuple[pa.Scalar], chunk: pa.Table) -> pa.Table:
-        fingerprints, owners, _ = fingerprint(chunk["text"])
-        own_cells, extra = cells_of(fingerprints), chunk["copies"].to_numpy()[owners] - 1
-        cells, counts = np.unique(own_cells, return_counts=True)
-        np.add.at(counts, np.searchsorted(cells, own_cells[extra > 0]), extra[extra > 0])
-        starts = np.flatnonzero(changes(cells >> 32))
-        bounds = np.append(starts, len(cells))
-        return pa.table(
-            {
-                "chunk": np.full(len(starts), key[0].as_py()),
-                "shard": (cells[starts] >> 32).astype(np.int64),
-                "cells": binary_column(cells.astype(np.uint32), bounds),
-                "counts": binary_column(_saturated(counts), bounds),
-            }
-        )
+        found = fingerprint(chunk["text"])
+        copies = chunk["copies"].to_numpy()[found.owners]
+        return _questions(key[0].as_py(), _cells(found, n_shards), copies)
 
     def conclude(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        fingerprints, _, handed_on = fingerprint(chunk["text"])
+        found = fingerprint(chunk["text"])
         counts = bytes_of(answers.sort_by("shard")["counts"])[0].view(np.uint16)
-        return describe(chunk, handed_on, counts[np.unique(cells_of(fingerprints), return_inverse=True)[1]])
+        return describe(chunk, found, counts[np.unique(_cells(found, n_shards), return_inverse=True)[1]])
 
     chunks = (
         rows.mapInArrow(_fold_repeated_rows, "doc_id long, text string, copies long")
@@ -93,8 +85,30 @@ def _fold_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         if len(batch["doc_id"].unique()) == len(batch):
             yield batch.append_column("copies", pa.array(np.ones(len(batch), np.int64)))
         else:
-            folded = pa.table(batch).group_by(["doc_id", "text"], use_threads=False).aggregate([([], "count_all")])
-            yield from folded.rename_columns({"count_all": "copies"}).to_batches()
+            equal = pa.table(batch).group_by(["doc_id", "text"], use_threads=False)
+            counted = equal.aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
+
+
+def _cells(found: Fingerprints, n_shards: int) -> np.ndarray:
+    """The shard in the upper half of each number, and the cell within it in the lower."""
+    return found.values % np.uint64(n_shards << 32)
+
+
+def _questions(chunk: int, all_cells: np.ndarray, copies: np.ndarray) -> pa.Table:
+    """A row for each shard, with the chunk's distinct cells there and its own counts of them."""
+    cells, counts = np.unique(all_cells, return_counts=True)
+    np.add.at(counts, np.searchsorted(cells, all_cells[copies > 1]), copies[copies > 1] - 1)
+    starts = np.flatnonzero(changes(cells >> 32))
+    bounds = np.append(starts, len(cells))
+    return pa.table(
+        {
+            "chunk": np.full(len(starts), chunk),
+            "shard": (cells[starts] >> 32).astype(np.int64),
+            "cells": binary_column(cells.astype(np.uint32), bounds),
+            "counts": binary_column(_saturated(counts), bounds),
+        }
+    )
 
 
 def _answer(questions: pa.Table) -> pa.Table:

@@ -1,9 +1,9 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column.
 
-This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Each round takes one more symbol
+This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Each step takes one more symbol
 of every string, from the last to the first, and inserts the suffix that it begins into the sorted
 suffixes so far. No two suffixes are ever compared: place and common prefix both follow from those of
-the suffix one symbol shorter. Shorter strings join later, so that all end in the same round.
+the suffix one symbol shorter. Shorter strings join later, so that all end in the same step.
 """
 
 from dataclasses import dataclass, fields
@@ -12,12 +12,12 @@ import numpy as np
 
 from againcast.llm.arrays import bounds_of
 
-STATE_SCHEMA = "heights binary, columns binary, bwt binary, lcp binary, rows binary, rounds_left long"
+STATE_SCHEMA = "heights binary, columns binary, bwt binary, lcp binary, rows binary, columns_left long"
 
 
 @dataclass
 class CollectionBwt:
-    """The state between two rounds. There is a row for each suffix so far, in sorted order.
+    """The state between two steps. There is a row for each suffix so far, in sorted order.
 
     ``bwt`` holds the symbol before each suffix, and ``lcp`` its common prefix with the row above, up to
     ``cap`` and with a spare entry at the end. ``rows`` points to each string's longest suffix so far.
@@ -29,7 +29,7 @@ class CollectionBwt:
     bwt: np.ndarray
     lcp: np.ndarray
     rows: np.ndarray
-    rounds_left: int
+    columns_left: int
     cap: int
 
     @classmethod
@@ -44,17 +44,18 @@ class CollectionBwt:
 
     @classmethod
     def from_record(cls, record: dict, cap: int) -> "CollectionBwt":
-        kinds = {"heights": np.int64, "columns": np.uint8, "bwt": np.uint8, "lcp": np.min_scalar_type(cap), "rows": np.int64}
+        kinds = dict.fromkeys(("heights", "rows"), np.int64) | dict.fromkeys(("columns", "bwt"), np.uint8)
+        kinds["lcp"] = np.min_scalar_type(cap)
         arrays = {name: np.frombuffer(record[name], kind).copy() for name, kind in kinds.items()}
-        return cls(**arrays, rounds_left=record["rounds_left"], cap=cap)
+        return cls(**arrays, columns_left=record["columns_left"], cap=cap)
 
     def to_record(self) -> dict:
         """The state in the columns of ``STATE_SCHEMA``."""
         arrays = [field.name for field in fields(self) if field.type is np.ndarray]
-        return {name: getattr(self, name).tobytes() for name in arrays} | {"rounds_left": self.rounds_left}
+        return {name: getattr(self, name).tobytes() for name in arrays} | {"columns_left": self.columns_left}
 
-    def advance(self, rounds: int) -> None:
-        for _ in range(min(rounds, self.rounds_left)):
+    def advance(self, columns: int) -> None:
+        for _ in range(min(columns, self.columns_left)):
             self._insert_column()
 
     def repeat_extents(self) -> tuple[np.ndarray, np.ndarray]:
@@ -80,8 +81,8 @@ class CollectionBwt:
     def _insert_column(self) -> None:
         n_strings, n_rows = len(self.rows), len(self.bwt)
         self.bwt[self.rows], self.columns = self.columns[:n_strings], self.columns[n_strings:]
-        self.rounds_left -= 1
-        markers = self.heights[max(self.rounds_left - 1, 0)]
+        self.columns_left -= 1
+        markers = self.heights[max(self.columns_left - 1, 0)]
 
         # Rows sorted stably by their symbol are in the order of the suffixes one symbol longer.
         by_symbol = np.argsort(self.bwt, kind="stable")

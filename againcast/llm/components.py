@@ -1,6 +1,6 @@
 """Connected components of a graph that only fits in a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from againcast.llm.staging import salted_lookup, settle
@@ -8,29 +8,29 @@ from againcast.operators.keyed import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between ``node`` and ``other``, every ``node`` with the ``root`` of its component.
+    """From links between ``node`` and ``root``, in any direction, each ``node`` with its final ``root``.
 
-    The root is the smallest node, and has no row of its own. In each step a node hooks itself and its
-    other lower neighbours to the lowest of them, and then skips to its grandparent. The links never grow
-    in number, paths halve, and the steps end when only stars are left. Each step is a written table.
+    That is the smallest node of the component, which has no row of its own. In each step a node hooks
+    its other lower neighbours to the lowest of them, and itself skips to its grandparent. The links
+    never grow in number, paths halve, and the steps end when only stars are left. Each step is a
+    written table, so a lost executor repeats part of one step at most.
     """
-    ordered = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
-    edges = settle(ordered.where("node != root").distinct())
+    edges = settle(links.select(*_downwards(F.col("node"), F.col("root"))).where("node != root").distinct())
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        above = parents.selectExpr("node AS root", "parent AS above")
-        looked_up = lookup(salted_lookup(edges, above, "root", spread_by="node", how="left"), parents, ["node"])
-        one = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        other = F.coalesce("above", "root")
-        stepped = settle(
-            looked_up.select(
-                F.greatest(one, other).alias("node"),
-                F.least(one, other).alias("root"),
-                F.expr("root != parent OR above IS NOT NULL AS moved"),
-            )
-            .groupBy("node", "root")
-            .agg(F.max("moved").alias("moved"))
-        )
-        edges = stepped.where("node != root").drop("moved")
-        if stepped.where("moved AND node != root").isEmpty():
+        stepped = settle(_step(edges))
+        edges = stepped.drop("moved")
+        if stepped.where("moved").isEmpty():
             return edges
+
+
+def _step(edges: DataFrame) -> DataFrame:
+    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+    next_up = parents.selectExpr("node AS root", "parent AS above")
+    with_above = salted_lookup(edges, next_up, "root", spread_by="node", how="left")
+    ends = _downwards(F.expr("IF(root = parent, node, parent)"), F.coalesce("above", "root"))
+    moved = F.expr("max(root != parent OR above IS NOT NULL) AS moved")
+    return lookup(with_above, parents, ["node"]).groupBy(*ends).agg(moved).where("node != root")
+
+
+def _downwards(one: Column, other: Column) -> tuple[Column, Column]:
+    return F.greatest(one, other).alias("node"), F.least(one, other).alias("root")

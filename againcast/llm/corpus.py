@@ -28,6 +28,11 @@ def row_key() -> Column:
     return F.unhex(F.md5(F.concat_ws(":", name, whole_text()))).alias("row_key")
 
 
+def row_order() -> Column:
+    """Sorts rows that have their ``row_key`` by id, with null ids last and equal ids in a fixed order."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
+
+
 def uniform(*values: Column | str) -> Column:
     """A repeatable number from 0 up to 1 that is spread evenly over different values."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)

@@ -10,23 +10,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from againcast.llm.arrays import bounds_of, list_column, owners_of
-from againcast.llm.census import with_corpus_counts
-from againcast.llm.corpus import row_key
-from againcast.llm.linking import Similarity, link_items
-from againcast.llm.shingles import shingle_sets
-from againcast.llm.staging import salted_lookup, settle
-
-# A shingle in the prefixes of more groups makes no rows of pairs; all its groups go on to be verified.
+from againcast.llm.census import Fingerprints, with_corpus_counts
+from againcast.llm.corpus import row_key, row_order
+from againcast.llm.linking import classify
+from againcast.llm.shingles import Similarity, shingle_sets
+from againcast.llm.staging import repeated, salted_lookup, settle
+
+# A shingle in the prefixes of more groups makes no rows of pairs. Each of its groups is filtered
+# against the most favourable of the others instead.
 CROWD = 32
 
 _BYTES_PER_SHINGLE = 6
+_ROW = ("doc_id", "row_key", "copies", "size")
 
 
-def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, and ``n_links`` if asked for.
 
     ``component_id`` is the smallest id that links reach, the row's own included. ``n_links`` counts the
@@ -34,9 +38,10 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), coun
     than a shingle is one shingle; a null, empty or blank one has none and links to nothing. Rows with
     the same id are separate documents. A null id is skipped in the minimum, which is null if all are.
     """
-    rows = _classified(docs, similarity, count_links)
-    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("doc_id", F.col("size").alias("n_shingles"), "component_id", *["n_links"] * count_links)
+    columns = ["doc_id", "size AS n_shingles", "first.doc_id AS component_id"]
+    if count_links:
+        columns.append("coalesce(n_links, 0) AS n_links")
+    return repeated(_classified(docs, similarity, count_links), "copies", "row_key").selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -44,124 +49,116 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Equal ids are decided by a hash of the text. Of a repeated row one stays, also if it has no words.
     """
-    losers = settle(_classified(docs, similarity).where("row_key != first_row").select("row_key"))
+    losers = settle(_classified(docs, similarity).where("row_key != first.row_key").select("row_key"))
     keyed = docs.select(row_key(), F.struct("*").alias("document"))
     return keyed.dropDuplicates(["row_key"]).join(losers, "row_key", "left_anti").select("document.*")
 
 
 def _classified(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
-    """Each distinct row with its class. A row whose prefix no other text touches is a class of its own."""
+    """Each distinct row with the ``first`` row of its class."""
     rows = _prefixed_rows(docs, similarity)
-    candidates = rows.where("is_candidate")
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
-    sets = settle(
-        candidates.groupBy("set_key")
-        .agg(
-            *[F.first(name).alias(name) for name in ("text", "size", "prefix")],
-            F.sum("copies").alias("copies"),
-            F.min(rank).alias("first"),
-        )
-        .withColumns({"item": F.monotonically_increasing_id(), "group": _group_key()})
+    candidates = rows.where("key IS NOT NULL")
+    equal_sets = candidates.groupBy("key").agg(
+        *[F.first(name).alias(name) for name in ("text", "size", "prefix")],
+        F.sum("copies").alias("copies"),
+        F.min(row_order()).alias("first"),
     )
+    group = F.unhex(F.md5(F.concat_ws(",", "size", F.col("prefix").cast("array<string>"))))
+    sets = settle(equal_sets.withColumns({"item": F.monotonically_increasing_id(), "group": group}))
+
     groups = settle(sets.select("group", "size", "prefix").dropDuplicates(["group"]))
-    members = salted_lookup(sets.select("item", "group"), _filter_groups(groups, similarity), "group", spread_by="item")
+    members = salted_lookup(sets, _filter_groups(groups, similarity), "group", spread_by="item")
     postings = settle(members.select("item", F.explode("tokens").alias("bucket")))
+    classes = classify(sets, postings, similarity, count_links)
 
-    linked = link_items(sets, postings, similarity, count_links)
-    rooted = sets.select("item", "set_key", "copies", "first").join(linked, "item", "left")
-    rooted = settle(rooted.withColumn("root", F.coalesce("root", "item")))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1 if count_links else F.lit(0)
-    classes = salted_lookup(rooted.drop("first"), firsts, "root", spread_by="item").select(
-        "set_key", F.expr("first.doc_id AS component_id"), F.expr("first.row_key AS first_row"), links.alias("n_links")
-    )
-
-    own = ["doc_id", "row_key", "copies", "size"]
-    alone = rows.where("NOT is_candidate").selectExpr(*own, "doc_id AS component_id", "row_key AS first_row", "0L AS n_links")
-    joined = salted_lookup(candidates.select(*own, "set_key"), classes, "set_key", spread_by="row_key")
-    return alone.unionByName(joined.drop("set_key"))
-
-
-def _group_key() -> Column:
-    return F.unhex(F.md5(F.concat_ws(",", "size", F.col("prefix").cast("array<string>"))))
+    joined = salted_lookup(candidates.select(*_ROW, "key"), classes, "key", spread_by="row_key")
+    alone = rows.where("key IS NULL").select(*_ROW, row_order().alias("first"))
+    return joined.unionByName(alone, allowMissingColumns=True)
 
 
 def _prefixed_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct row with its set's size and key, and for candidates the text and the prefix.
+    """Each distinct row with its set's ``size``, and if its prefix is not all its own, what else is needed.
 
-    The prefix is given without its first shingles that occur nowhere else, which can match nothing.
+    That is the set's ``key``, the ``text``, and the ``prefix`` less the shingles that occur nowhere else.
     """
     above, below = similarity.ratio
 
-    def fingerprint(texts: pa.ChunkedArray) -> tuple:
+    def fingerprint(texts: pa.ChunkedArray) -> Fingerprints:
         shingles, bounds = shingle_sets(texts, similarity.shingle_words)
-        return shingles, owners_of(np.diff(bounds)), (shingles, bounds)
+        return Fingerprints(shingles, owners_of(np.diff(bounds)), details=bounds)
 
-    def describe(chunk: pa.Table, sets: tuple, counts: np.ndarray) -> pa.Table:
-        shingles, bounds = sets
-        sizes = np.diff(bounds)
-        n_unique = np.diff(bounds_of(counts == 1)[bounds])
+    def describe(chunk: pa.Table, found: Fingerprints, counts: np.ndarray) -> pa.Table:
+        shingles, bounds, sizes = found.values, found.details, np.diff(found.details)
         lengths = np.minimum(sizes * (below - above) // below + 1, sizes)
-        is_candidate = n_unique < lengths
+        n_unique = np.minimum(np.diff(bounds_of(counts == 1)[bounds]), lengths)
         prefixes, keys = [shingles[:0]], [None] * len(sizes)
-        for row in np.flatnonzero(is_candidate).tolist():
+        for row in np.flatnonzero(n_unique < lengths).tolist():
             own = slice(bounds[row], bounds[row + 1])
             rare_first = np.argsort(counts[own], kind="stable")
             prefixes.append(shingles[own][rare_first[n_unique[row] : lengths[row]]])
             keys[row] = xxhash.xxh3_128_digest(shingles[own])
-        prefix_bounds = bounds_of(np.maximum(lengths - n_unique, 0))
         return pa.table(
-            {name: chunk[name] for name in ("doc_id", "row_key", "copies")}
-            | {
+            {
+                **{name: chunk[name] for name in ("doc_id", "row_key", "copies")},
                 "size": sizes,
-                "is_candidate": is_candidate,
-                "set_key": pa.array(keys, pa.binary()),
-                "prefix": list_column(np.concatenate(prefixes).view(np.int64), prefix_bounds),
-                "text": pc.if_else(is_candidate, chunk["text"], None),
+                "key": pa.array(keys, pa.binary()),
+                "prefix": list_column(np.concatenate(prefixes).view(np.int64), bounds_of(lengths - n_unique)),
+                "text": pc.if_else(n_unique < lengths, chunk["text"], None),
             }
         )
 
-    schema = (
-        "doc_id long, row_key binary, copies long, size long, "
-        "is_candidate boolean, set_key binary, prefix array<long>, text string"
-    )
+    schema = "doc_id long, row_key binary, copies long, size long"
+    schema += ", key binary, prefix array<long>, text string"
     return with_corpus_counts(docs, fingerprint, describe, schema, _BYTES_PER_SHINGLE)
 
 
 def _filter_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each group with the ``tokens`` under which its members must meet others.
-
-    These are one common shingle of every pair of groups that passes the filters, a group and
-    itself included, and the crowded shingles of its prefix.
-    """
+    """Each group with the ``tokens`` under which its members must meet others, and one of its own."""
     above, below = similarity.ratio
-    suffix = f"size - (size * {below - above} div {below} + 1)"
     postings = groups.selectExpr(
-        "group", "size", f"{suffix} AS suffix", "posexplode(reverse(prefix)) AS (following, token)"
+        "group",
+        "size",
+        f"size - (size * {below - above} div {below} + 1) AS suffix",
+        "posexplode(reverse(prefix)) AS (following, token)",
+    ).withColumn("rest", F.col("suffix") + F.col("following"))
+
+    # If this shingle is the first that two sets share, the other can be no larger than this.
+    postings = postings.withColumn("reach", F.expr(f"{above + below} * (rest + 1) div {above} - size"))
+    extremes = postings.groupBy("token").agg(
+        F.count("*").alias("groups"), F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
     )
-    crowds = settle(postings.groupBy("token").count().where(F.col("count") > CROWD).select("token"))
-    marked = salted_lookup(postings, crowds.withColumn("crowded", F.lit(True)), "token", spread_by="group", how="left")
-    crowded = marked.where("crowded").select("group", "token")
+    crowds = settle(extremes.where(F.col("groups") > CROWD))
+    marked = salted_lookup(postings, crowds, "token", spread_by="group", how="left")
+    crowded, sparse = marked.where("groups IS NOT NULL"), marked.where("groups IS NULL")
     n_crowded = crowded.groupBy("group").agg(F.count("*").alias("n_crowded"))
-    sparse = marked.where("crowded IS NULL").join(n_crowded, "group", "left").fillna({"n_crowded": 0})
 
-    entry = F.struct(F.struct("group", "size", "suffix", "n_crowded").alias("of"), "following")
-    sizes_fit = f"{below} * least(one.of.size, other.of.size) >= {above} * greatest(one.of.size, other.of.size)"
-    meetings = (
-        sparse.groupBy("token")
+    tokens = (
+        _filter_pairs(sparse.join(n_crowded, "group", "left").fillna({"n_crowded": 0}), similarity)
+        .union(crowded.where("size <= most_reach AND least_size <= reach").select("group", "token"))
+        .union(groups.select("group", F.xxhash64("group")))
+    )
+    return tokens.groupBy("group").agg(F.collect_set("token").alias("tokens"))
+
+
+def _filter_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Both groups of each pair that passes the filters, with one ``token`` that they share."""
+    above, below = similarity.ratio
+    entry = F.struct(F.struct("group", "size", "suffix", "n_crowded").alias("owner"), "rest")
+    sizes = "one.owner.size, other.owner.size"
+    is_partner = f"one.owner < other.owner AND {below} * least({sizes}) >= {above} * greatest({sizes})"
+    pairs = (
+        postings.groupBy("token")
         .agg(F.collect_list(entry).alias("entries"))
         .selectExpr("token", "entries", "explode(entries) AS one")
-        .selectExpr("token", "one", f"explode(filter(entries, other -> one.of < other.of AND {sizes_fit})) AS other")
-    )
-    pairs = meetings.groupBy(F.col("one.of").alias("a"), F.col("other.of").alias("b")).agg(
-        F.count("*").alias("common"),
-        F.expr("min(least(one.of.suffix + one.following, other.of.suffix + other.following)) AS after_last"),
-        F.min("token").alias("token"),
+        .selectExpr("token", "one", f"explode(filter(entries, other -> {is_partner})) AS other")
+        .groupBy(F.col("one.owner").alias("a"), F.col("other.owner").alias("b"))
+        .agg(
+            F.count("*").alias("common"),
+            F.min(F.least("one.rest", "other.rest")).alias("after_last"),
+            F.min("token").alias("token"),
+        )
     )
     # Further matches are crowded shingles, or lie both after the last common one and in a suffix.
-    most_overlap = "common + least(a.n_crowded, b.n_crowded) + least(after_last, greatest(a.suffix, b.suffix))"
-    passed = pairs.where(f"{above + below} * ({most_overlap}) >= {above} * (a.size + b.size)").selectExpr(
-        "explode(array(a.group, b.group)) AS group", "token"
-    )
-    itself = groups.select("group", F.xxhash64("group").alias("token"))
-    return passed.unionByName(crowded).unionByName(itself).groupBy("group").agg(F.collect_set("token").alias("tokens"))
+    further = "least(a.n_crowded, b.n_crowded) + least(after_last, greatest(a.suffix, b.suffix))"
+    passed = pairs.where(f"{above + below} * (common + {further}) >= {above} * (a.size + b.size)")
+    return passed.selectExpr("explode(array(a.group, b.group)) AS group", "token")

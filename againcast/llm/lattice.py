@@ -72,7 +72,9 @@ class Lattice:
         free = self.edge_bounds[:-1].copy()
         for at, nodes, pieces in reversed(matches):
             edges = free[nodes]
-            self.pieces[edges], self.targets[edges], free[nodes] = pieces, node_at[at + self.lengths[pieces]], edges + 1
+            self.pieces[edges], self.targets[edges], free[nodes] = pieces, node_at[
+                at + self.lengths[pieces]
+            ], edges + 1
         self.log_probabilities = (alpha * model.log_probabilities)[self.pieces]
         self._normalise(bounds_of(np.bincount(left)[1:]), degrees)
         self._shares = np.exp(self.log_probabilities)
@@ -101,8 +103,10 @@ class Lattice:
         return edges
 
 
-def _matches(model: PieceModel, data: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions and the pieces that start there, a length at a time; last, the bytes of unknown characters."""
+def _matches(
+    model: PieceModel, data: np.ndarray, left: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions and the pieces that start there, by length; last, the bytes of unknown characters."""
     steps, is_unknown = pd.Index(model.steps), np.ones(len(data), bool)
     at, states, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
     while len(at):
@@ -119,7 +123,7 @@ def _matches(model: PieceModel, data: np.ndarray, left: np.ndarray) -> Iterator[
 
 
 class _Hypotheses(NamedTuple):
-    """Paths that follow an earlier ``sample`` of a text up to a byte position, and there take another edge."""
+    """Paths that follow an earlier ``sample`` of a text up to a byte, and there take another edge."""
 
     texts: np.ndarray
     samples: np.ndarray
@@ -179,7 +183,9 @@ class PerturbedSearch:
             shared = ranges(self._starts[taken.texts], lengths)
             path[shared] = self._paths[np.repeat(taken.samples, lengths), shared]
             path[taken.positions] = taken.edges
-            resumed, nodes = resumed + lattice.lengths[lattice.pieces[taken.edges]], lattice.targets[taken.edges]
+            resumed, nodes = resumed + lattice.lengths[lattice.pieces[taken.edges]], lattice.targets[
+                taken.edges
+            ]
         free_from = self._ends.copy()
         free_from[taken.texts] = resumed
         whole = np.flatnonzero(lattice.stretch_bounds[:-1] >= free_from[self._stretch_texts])
@@ -188,16 +194,24 @@ class PerturbedSearch:
         streams = self._streams(2 * sample)[np.concatenate([taken.texts, self._stretch_texts[whole]])]
         while len(walking := np.flatnonzero(nodes != lattice.end)):
             positions, nodes, streams = positions.take(walking), nodes.take(walking), streams.take(walking)
-            path[positions] = edges = lattice.draw_edges(nodes, _uniform(streams + positions.view(np.uint64) * GOLDEN))
-            positions, nodes = positions + lattice.lengths.take(lattice.pieces.take(edges)), lattice.targets.take(edges)
+            path[positions] = edges = lattice.draw_edges(
+                nodes, _uniform(streams + positions.view(np.uint64) * GOLDEN)
+            )
+            positions, nodes = positions + lattice.lengths.take(
+                lattice.pieces.take(edges)
+            ), lattice.targets.take(edges)
         return resumed
 
     def _read(self, sample: int) -> tuple[pa.Array, np.ndarray]:
         """Each text's ids and log-probability."""
         positions = np.flatnonzero(self._paths[sample] >= 0)
-        edges, bounds = self._paths[sample].take(positions), np.searchsorted(positions, self._lattice.text_bounds)
+        edges, bounds = self._paths[sample].take(positions), np.searchsorted(
+            positions, self._lattice.text_bounds
+        )
         totals, has_pieces = np.zeros(len(self._seeds)), np.diff(bounds) > 0
-        totals[has_pieces] = np.add.reduceat(self._lattice.log_probabilities.take(edges), bounds[:-1][has_pieces])
+        totals[has_pieces] = np.add.reduceat(
+            self._lattice.log_probabilities.take(edges), bounds[:-1][has_pieces]
+        )
         return list_column(self._lattice.pieces.take(edges), bounds), totals
 
     def _departures(self, sample: int, taken: _Hypotheses, resumed: np.ndarray) -> _Hypotheses:
@@ -223,10 +237,12 @@ class PerturbedSearch:
         perturbed = so_far + np.log(-np.expm1(stays)) + noise
         best = _best_per_text(texts, perturbed, self._k - sample)
         truncated = -np.logaddexp(-perturbed[best], -taken.priorities[parents[best]])
-        return _Hypotheses(texts[best], np.full(len(best), sample), positions[best], edges[best], so_far[best], truncated)
+        return _Hypotheses(
+            texts[best], np.full(len(best), sample), positions[best], edges[best], so_far[best], truncated
+        )
 
     def _branches(self, departures: _Hypotheses) -> _Hypotheses:
-        """A hypothesis for each other edge, perturbed so that the best of a place has the place's priority."""
+        """A hypothesis for each other edge, perturbed so that the best at a place has its priority."""
         lattice = self._lattice
         nodes = np.searchsorted(lattice.edge_bounds, departures.edges, "right") - 1
         degrees = lattice.edge_bounds[nodes + 1] - lattice.edge_bounds[nodes]
@@ -236,13 +252,17 @@ class PerturbedSearch:
         places = _Hypotheses(*(values[at] for values in departures))
         scores = places.log_probabilities + lattice.log_probabilities[edges]
         offsets = (places.positions - self._starts[places.texts]) * self._k + places.samples
-        counters = mixed(mixed(self._seeds[places.texts]) ^ offsets.view(np.uint64)) + GOLDEN * lattice.pieces[edges].astype(np.uint64)
+        counters = mixed(
+            mixed(self._seeds[places.texts]) ^ offsets.view(np.uint64)
+        ) + GOLDEN * lattice.pieces[edges].astype(np.uint64)
         perturbed = scores + _gumbel(mixed(counters))
         highest = np.full(len(nodes), -np.inf)
         np.maximum.at(highest, at, perturbed)
         with np.errstate(divide="ignore"):
             lag = np.log(-np.expm1(perturbed - highest[at])) - perturbed
-        return places._replace(edges=edges, log_probabilities=scores, priorities=-np.logaddexp(lag, -places.priorities))
+        return places._replace(
+            edges=edges, log_probabilities=scores, priorities=-np.logaddexp(lag, -places.priorities)
+        )
 
     def _streams(self, purpose: int) -> np.ndarray:
         """Each text's start of a random sequence, shifted so that its place in the batch does not count."""

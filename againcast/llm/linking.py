@@ -2,196 +2,111 @@
 
 Pairs never become rows. Buckets with the same lowest member, which for near copies is most of them,
 form an *arena*, and a text travels once to each of its arenas. There, one matrix product gives all
-overlaps, and only a spanning forest of the links comes back. An arena too heavy for one task is cut
-into slices, and each *tile* of two slices is a task of its own. In very large arenas a linear sweep
-first finds the largest class, whose members then need not be compared with each other.
+overlaps, and only a spanning forest of the links comes back (``tiles``). An arena too heavy for one
+task is cut into *slices*, and each *tile* of two slices is verified on its own. In very large arenas
+a linear sweep first finds the largest class, whose members then need not meet each other.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from againcast.llm.arrays import bounds_of, cuts_by_weight, owners_of
 from againcast.llm.components import connected_components
-from againcast.llm.shingles import shingle_sets
+from againcast.llm.shingles import Similarity
 from againcast.llm.staging import salted_lookup, settle
-from againcast.operators.keyed import lookup
+from againcast.llm.tiles import MEMBER, verify_tiles
+from againcast.operators.keyed import lookup, top_per_key
 
 # A text weighs its shingles plus this, so that a slice of short texts is bounded in rows as well.
 ROW_WEIGHT = 256
 
-# Arenas of more slices are swept first. This only saves work; the classes are the same.
+# Arenas of more slices are swept first, against so many pivots. The classes are the same either way.
 SWEEP_FROM_SLICES = 8
-
-_MATRIX_CELLS = 4_000_000
-_SHINGLES_AT_ONCE = 300_000
+PIVOTS = 16
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Texts link if the Jaccard similarity of their sets of word shingles reaches the threshold.
+def classify(
+    items: DataFrame, postings: DataFrame, similarity: Similarity, count_links: bool = False
+) -> DataFrame:
+    """Each item's ``key`` with the least ``first`` and the total copies (``members``) of its class.
 
-    Words are split at ASCII white space, with A to Z in lower case. ``slice_weight`` is about half the
-    shingles that a task compares at once, and has no effect on results.
+    ``items`` has a unique ``item`` (long) and ``key``, a ``text``, the ``size`` of its set, its ``copies``
+    and any orderable ``first``. ``postings`` has distinct pairs of ``item`` and ``bucket`` (long). Both
+    should be settled. With ``count_links``, ``n_links`` counts the other copies that a copy links to;
+    that needs every tile, and so is quadratic in the number of different texts of a class.
     """
+    visits = _visits(items, postings).withColumn("joined", F.lit(False))
+    loads, swept = _loads(visits, similarity), None
+    large = loads.where(F.col("open_slices") > SWEEP_FROM_SLICES)
+    if not count_links and not large.isEmpty():
+        crowds = _sliced(visits, large).where("open_slices > 1")
+        swept = connected_components(verify_tiles(_with_pivots(crowds), similarity))
+        visits = _with_largest_classes_joined(visits, _rooted(crowds.select("arena", "item"), swept))
+        loads = _loads(visits, similarity)
+
+    found = verify_tiles(_in_all_tiles(_sliced(visits, loads)), similarity)
+    links = found.select("node", "root")
+    roots = connected_components(links if swept is None else links.union(swept))
+    rooted = settle(_rooted(items.select("item", "key", "copies", "first"), roots))
+    classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("members"))
+    classified = salted_lookup(rooted.drop("first"), classes, "root", spread_by="item")
+    if not count_links:
+        return classified.select("key", "first", "members")
+    counts = found.groupBy(F.col("node").alias("item")).agg(F.sum("n_links").alias("to_others"))
+    n_links = "coalesce(to_others, 0) + copies - 1 AS n_links"
+    return classified.join(counts, "item", "left").selectExpr("key", "first", "members", n_links)
 
-    shingle_words: int = 5
-    threshold: float = 0.8
-    slice_weight: int = 250_000
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Shingles need a word at least, and the threshold must be above 0 and at most 1")
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as whole numbers, so that a pair exactly on it is never lost to rounding."""
-        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
-
-
-def link_items(items: DataFrame, postings: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
-    """The class of every item that shares a bucket: ``item``, ``root``, and ``n_links`` if asked for.
 
-    ``items`` has a unique ``item`` (long), its ``text``, the ``size`` of its set and its ``copies``.
-    ``postings`` has distinct pairs of ``item`` and ``bucket`` (long). Both should be settled.
-    ``n_links`` adds up the copies of the other items that an item links to. Counting needs every tile,
-    and so is quadratic in the size of a class of different texts.
-    """
+def _visits(items: DataFrame, postings: DataFrame) -> DataFrame:
+    """A row for each item and arena. ``seats`` lists all the item's shared buckets with their arenas."""
     arenas = postings.groupBy("bucket").agg(F.min("item").alias("arena"), F.count("*").alias("members"))
     shared = salted_lookup(postings, arenas.where("members > 1"), "bucket", spread_by="item")
     seats = shared.groupBy("item").agg(F.collect_list(F.struct("bucket", "arena")).alias("seats"))
-    seated = settle(items.select("item", "text", "size", "copies").join(seats, "item"))
-    visits = seated.withColumn("arena", F.explode(F.array_distinct("seats.arena")))
-
-    visits, loads = _sliced(visits.withColumn("joined", F.lit(False)), similarity)
-    swept = None
-    if not count_links and not loads.where(F.col("open_slices") > SWEEP_FROM_SLICES).isEmpty():
-        visits, swept = _sweep(visits, similarity)
-    outcome = _verify(visits, _all_partners(), similarity)
-
-    links = outcome.selectExpr("item AS node", "lowest AS other")
-    if swept is not None:
-        links = links.unionByName(swept.selectExpr("item AS node", "root AS other"))
-    roots = connected_components(links).withColumnRenamed("node", "item")
-    classes = seated.select("item").join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
-    if not count_links:
-        return classes
-    counts = outcome.groupBy("item").agg(F.sum("n_links").alias("n_links"))
-    return classes.join(counts, "item", "left").fillna({"n_links": 0})
-
-
-def _sliced(visits: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Deal each arena's visitors into slices: first the open ones, then those known to be ``joined``."""
-    weight = (F.col("size") + ROW_WEIGHT) / similarity.slice_weight
-    loads = settle(
-        visits.groupBy("arena")
-        .agg(
-            F.ceil(F.sum(F.when(F.col("joined"), 0).otherwise(weight))).alias("open_slices"),
-            F.ceil(F.sum(F.when(F.col("joined"), weight).otherwise(0))).alias("joined_slices"),
-        )
-        .where("open_slices > 2 OR joined_slices > 0")
+    seated = settle(items.join(seats, "item").select(*MEMBER))
+    return seated.withColumn("arena", F.explode(F.array_distinct("seats.arena")))
+
+
+def _loads(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """The slices that each arena of more than one tile needs, for open and for joined visitors."""
+    weight = f"(size + {ROW_WEIGHT}) / {similarity.slice_weight}"
+    loads = visits.groupBy("arena").agg(
+        F.expr(f"ceil(sum(IF(joined, 0, {weight}))) AS open_slices"),
+        F.expr(f"ceil(sum(IF(joined, {weight}, 0))) AS joined_slices"),
     )
-    own_slice = F.expr("IF(joined, open_slices + pmod(xxhash64(item), joined_slices), pmod(xxhash64(item), open_slices))")
+    return settle(loads.where("open_slices > 2 OR joined_slices > 0"))
+
+
+def _sliced(visits: DataFrame, loads: DataFrame) -> DataFrame:
+    """Deal each arena's visitors into slices, the open ones first."""
     loaded = salted_lookup(visits, loads, "arena", spread_by="item", how="left")
-    return loaded.fillna({"open_slices": 1, "joined_slices": 0}).withColumn("slice", own_slice), loads
+    place = "IF(joined, open_slices + pmod(xxhash64(item), joined_slices), pmod(xxhash64(item), open_slices))"
+    return loaded.fillna({"open_slices": 1, "joined_slices": 0}).withColumn("slice", F.expr(place))
 
 
-def _all_partners() -> Column:
+def _in_all_tiles(sliced: DataFrame) -> DataFrame:
     """An open slice meets every slice, and a joined one only the open ones."""
-    count = F.expr("IF(joined, open_slices, open_slices + joined_slices)")
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1))
+    n_partners = F.expr("IF(joined, open_slices, open_slices + joined_slices)")
+    partners = F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))
+    return sliced.withColumn("partner", F.explode(partners))
 
 
-def _sweep(visits: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Compare the slices of very large arenas along a binary tree, and mark each arena's largest class."""
-    large = visits.where(F.col("open_slices") > SWEEP_FROM_SLICES)
-    tree = F.expr("filter(array((slice - 1) div 2, 2 * slice + 1, 2 * slice + 2), other -> other < open_slices)")
-    links = _verify(large, tree, similarity).selectExpr("item AS node", "lowest AS other")
-    roots = connected_components(links).withColumnRenamed("node", "item")
-    rooted = large.select("arena", "item").join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
+def _with_pivots(sliced: DataFrame) -> DataFrame:
+    """Every slice as one tile, with the arena's most central items: those in the most shared buckets."""
+    central = top_per_key(sliced, ["arena"], [F.size("seats").desc(), F.asc("item")], PIVOTS, "rank")
+    pivots = central.groupBy("arena").agg(F.collect_list(F.struct(*MEMBER)).alias("pivots"))
+    slices = sliced.select("arena", "slice").distinct()
+    copied = salted_lookup(settle(slices), pivots, "arena", spread_by="slice")
+    guests = copied.select("arena", "slice", F.inline("pivots"))
+    return sliced.select(*guests.columns).union(guests).withColumn("partner", F.col("slice"))
+
+
+def _with_largest_classes_joined(visits: DataFrame, rooted: DataFrame) -> DataFrame:
     sizes = rooted.groupBy("arena", "root").count()
-    largest = sizes.groupBy("arena").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    members = settle(lookup(rooted, largest, ["arena", "root"], "inner").selectExpr("arena", "item", "true AS joined"))
-    marked = visits.drop("joined", "open_slices", "joined_slices", "slice").join(members, ["arena", "item"], "left")
-    return _sliced(marked.fillna({"joined": False}), similarity)[0], roots
-
-
-def _verify(visits: DataFrame, partners: Column, similarity: Similarity) -> DataFrame:
-    """For each linked item of each tile: the ``lowest`` item that it reaches there, and its ``n_links``."""
-    member = F.struct("item", "slice", "copies", "text", "seats")
-    tiles = (
-        visits.withColumn("partner", F.explode(partners))
-        .groupBy("arena", F.least("slice", "partner").alias("first"), F.greatest("slice", "partner").alias("second"))
-        .agg(F.collect_list(member).alias("members"), F.sum("size").alias("size"))
-    )
+    largest = sizes.groupBy("arena").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
+    members = lookup(rooted, largest, ["arena", "root"], "inner")
+    marks = settle(members.selectExpr("arena", "item", "true AS joined"))
+    return visits.drop("joined").join(marks, ["arena", "item"], "left").fillna({"joined": False})
+
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in cuts_by_weight(batch["size"].to_numpy(), _SHINGLES_AT_ONCE):
-                yield _verify_tiles(batch.slice(start, end - start), similarity)
-
-    return settle(tiles.mapInArrow(verify, "item long, lowest long, n_links long"))
-
-
-def _verify_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    members = tiles["members"].flatten()
-    items, slices, copies = (members.field(name).to_numpy() for name in ("item", "slice", "copies"))
-    shingles, set_bounds = shingle_sets(members.field("text"), similarity.shingle_words)
-    seats, seat_bounds = members.field("seats").flatten(), bounds_of(members.field("seats").value_lengths())
-    buckets, bucket_arenas = seats.field("bucket").to_numpy(), seats.field("arena").to_numpy()
-    sizes, (above, below) = np.diff(set_bounds), similarity.ratio
-    shingle_owners, seat_owners = owners_of(sizes), owners_of(np.diff(seat_bounds))
-    lowest, n_links = items.copy(), np.zeros(len(items), np.int64)
-
-    places = pairwise(bounds_of(tiles["members"].value_lengths()).tolist())
-    keys = zip(*(tiles[name].to_pylist() for name in ("arena", "first", "second")), strict=True)
-    for (start, end), (arena, first, second) in zip(places, keys, strict=True):
-        tile, count = slice(start, end), end - start
-        own, seated = slice(set_bounds[start], set_bounds[end]), slice(seat_bounds[start], seat_bounds[end])
-        common = _overlaps(shingle_owners[own] - start, shingles[own], count)
-        linked = below * common >= above * (sizes[tile, None] + sizes[tile] - common)
-        np.fill_diagonal(linked, False)
-        if not linked.any():
-            continue
-        # A pair belongs to the lowest arena in which it shares a bucket, and so is counted once.
-        sitters, where = seat_owners[seated] - start, bucket_arenas[seated]
-        linked &= _overlaps(sitters[where == arena], buckets[seated][where == arena], count) > 0
-        if (where < arena).any():
-            linked &= _overlaps(sitters[where < arena], buckets[seated][where < arena], count) == 0
-        lowest[tile] = _lowest_reachable(linked, items[tile])
-        if first != second:
-            linked &= slices[tile, None] != slices[tile]
-        n_links[tile] = linked @ copies[tile]
-    outcome = pa.record_batch({"item": items, "lowest": lowest, "n_links": n_links})
-    return outcome.filter((lowest != items) | (n_links > 0))
-
-
-def _overlaps(owners: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """How many values any two of ``count`` sets have in common; the diagonal means nothing."""
-    _, places, frequencies = np.unique(values, return_inverse=True, return_counts=True)
-    is_shared = frequencies > 1
-    owners, columns = owners[is_shared[places]], (np.cumsum(is_shared) - 1)[places[is_shared[places]]]
-    n_columns, step = np.count_nonzero(is_shared), max(1, _MATRIX_CELLS // count)
-    common = np.zeros((count, count), np.int64)
-    for first in range(0, n_columns, step):
-        chosen = (columns >= first) & (columns < first + step)
-        incidence = np.zeros((count, min(step, n_columns - first)), np.float32)
-        incidence[owners[chosen], columns[chosen] - first] = 1
-        np.add(common, incidence @ incidence.T, out=common, casting="unsafe")
-    return common
-
-
-def _lowest_reachable(linked: np.ndarray, items: np.ndarray) -> np.ndarray:
-    lowest, unseen = items.copy(), linked.any(axis=1)
-    for source in np.argsort(items).tolist():
-        frontier = [source] if unseen[source] else []
-        while len(frontier):
-            unseen[frontier], lowest[frontier] = False, items[source]
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return lowest
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.withColumnRenamed("node", "item"), "item", "left")
+    return joined.withColumn("root", F.coalesce("root", "item"))

@@ -1,114 +1,32 @@
-"""Nearest neighbours by cosine, through multi-index hashing (Norouzi, Punjani and Fleet 2012).
-
-A learned rotation turns vectors into binary codes (iterative quantisation; Gong and Lazebnik 2011).
-Codes are split into substrings with a table each. Two codes within a Hamming radius are, by the
-pigeonhole principle, close in at least one substring, so probing the tables finds them all. These
-candidates are reranked by their exact cosine.
+"""Nearest neighbours by cosine: multi-index hashing (``multi_index``), then reranking of the floats.
 
 The index is a table in shards of bounded size, dealt by id so that a crowd of equal vectors spreads
-over all of them. Each task probes one shard with one block of queries and keeps their best only.
+over all of them. Each task probes one shard with one block of queries and keeps their best only. All
+shards are probed within a small radius first, and only the queries that still need more go on; so
+where neighbours are near, no shard is searched far.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from againcast.llm.arrays import binary_column, bounds_of, bytes_of, changes, ranges
+from againcast.llm.arrays import binary_column, bytes_of
 from againcast.llm.corpus import uniform
+from againcast.llm.multi_index import Coder, Layout, Shard
 from againcast.llm.staging import settle
-from againcast.operators.keyed import top_per_key
+from againcast.operators.keyed import lookup, top_per_key
 from againcast.validation import require_columns
 
-_QUERIES_AT_ONCE = 256
-_NUMBERS_AT_ONCE = 2_000_000
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Tables work best with about as many slots, ``2 ** substring_bits``, as a shard has rows.
-
-    The rotation is learned from ``sample_rows`` vectors at most, chosen by hash; every row is indexed.
-    """
-
-    substrings: int = 12
-    substring_bits: int = 14
-    shard_rows: int = 16_384
-    block_rows: int = 16_384
-    sample_rows: int = 10_000
-    iterations: int = 20
-    seed: int = 0
+# The radius of each pass over the shards, as a share of the code's bits.
+PASS_RADII = (0.125, 0.25, 1.0)
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.substring_bits <= 16:
-            raise ValueError("A substring has 1 to 16 bits")
-
-    @property
-    def bits(self) -> int:
-        return self.substrings * self.substring_bits
-
-
-@dataclass(frozen=True)
-class Coder:
-    layout: Layout
-    mean: np.ndarray
-    projection: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, layout: Layout) -> "Coder":
-        """Turn the principal axes of unit vectors so that taking signs loses as little as possible."""
-        mean = sample.sum(axis=0) / (len(sample) + 1)
-        centred = sample - mean
-        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, ::-1][:, : layout.bits]
-        projected = centred @ axes
-        aim = np.random.default_rng(layout.seed).standard_normal((axes.shape[1], layout.bits))
-        for _ in range(layout.iterations + 1):
-            left, _, right = np.linalg.svd(aim, full_matrices=False)
-            rotation = left @ right
-            aim = projected.T @ np.sign(projected @ rotation) + rotation
-        return cls(layout, mean, axes @ rotation)
-
-    def encode(self, units: np.ndarray) -> np.ndarray:
-        """A row of substrings for each unit vector."""
-        signs = ((units - self.mean) @ self.projection > 0).reshape(-1, self.layout.substrings, self.layout.substring_bits)
-        return (signs @ (1 << np.arange(self.layout.substring_bits))).astype(np.uint16)
-
-    def radius_for(self, units: np.ndarray, cosines: np.ndarray, recall: float) -> np.ndarray:
-        """The Hamming radius that holds a vector of this cosine with probability ``recall``.
-
-        Each bit differs with a probability of the angle, as seen from the mean, over pi.
-        """
-        half_chord = np.sqrt(np.clip((1 - cosines) / 2, 0, 1))
-        share = 2 / np.pi * np.arcsin(np.minimum(half_chord / np.linalg.norm(units - self.mean, axis=1), 1))
-        expected = self.layout.bits * share
-        return np.ceil(expected + NormalDist().inv_cdf(recall) * np.sqrt(expected * (1 - share)))
-
-
-class SubstringTables:
-    """For each substring, the rows of a shard by its value."""
-
-    def __init__(self, codes: np.ndarray, substring_bits: int):
-        slots = np.arange(1 << substring_bits)
-        self._flips = [slots[np.bitwise_count(slots) == count] for count in range(substring_bits + 1)]
-        self._rows = [np.argsort(values, kind="stable") for values in codes.T]
-        self._bounds = [bounds_of(np.bincount(values, minlength=len(slots))) for values in codes.T]
-
-    def probe(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and row. With those of all smaller radii, they hold every code within ``radius``.
-
-        Each radius takes one table one bit further, so a code not met yet differs in more bits than that.
-        """
-        distance, table = divmod(radius, len(self._rows))
-        slots = codes[:, table, None] ^ self._flips[distance]
-        starts = self._bounds[table][slots]
-        counts = self._bounds[table][slots + 1] - starts
-        queries = np.repeat(np.arange(len(codes)), counts.sum(axis=1))
-        return queries, self._rows[table][ranges(starts[counts > 0], counts[counts > 0])]
+_QUERIES_AT_ONCE = 256
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "needs": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -132,114 +50,85 @@ class VectorIndex:
         rows = rows.where(F.size("embedding") == length)
         draw = uniform(F.lit(layout.seed), "vec_id", "embedding")
         sample = rows.where(draw < layout.sample_rows / total).orderBy(draw).limit(layout.sample_rows)
-        coder = Coder.fit(_units(sample.toArrow()["embedding"], length), layout)
+        coder = Coder.fit(_units(sample.toArrow(), length), layout)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                codes = coder.encode(_units(batch["embedding"], length)).ravel()
-                yield batch.append_column("code", binary_column(codes, np.arange(len(batch) + 1) * layout.substrings))
+                codes = coder.encode(_units(batch, length)).ravel()
+                bounds = np.arange(len(batch) + 1) * layout.substrings
+                yield batch.append_column("code", binary_column(codes, bounds))
 
         n_shards = math.ceil(total / layout.shard_rows)
         coded = rows.distinct().mapInArrow(encode, "vec_id long, embedding array<double>, code binary")
         return cls(coder, settle(coded.withColumn("shard", _dealt(n_shards))), n_shards)
 
-    def search(self, queries: DataFrame, k: int = 5, recall: float = 0.98, radius: int | None = None) -> DataFrame:
-        """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``.
+    def search(self, queries: DataFrame, k: int = 5, recall: float = 0.98) -> DataFrame:
+        """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``.
 
         Queries are rows like those indexed, and never find their own id. Ties go to the smaller id, and
         an id that several rows share counts once, with its best score. The radius grows until a vector
         as near as the k-th found lies within it with probability ``recall``, so there are always ``k``
-        results or all candidates. With a fixed ``radius``, exactly the codes within it are ranked.
+        results or all candidates.
         """
-        coder = self.coder
-        asked = settle(_usable(queries).where(F.size("embedding") == len(coder.mean)).distinct())
-        n_blocks = max(1, math.ceil(asked.count() / coder.layout.block_rows))
-        blocks = asked.withColumns({"block": _dealt(n_blocks), "shard": _each_of(self.n_shards)})
+        bits = self.coder.layout.bits
+        asking, best = self._askable(queries).withColumn("needs", F.lit(bits)), None
+        for radius in (int(share * bits) for share in PASS_RADII):
+            hits = self._probe(asking.withColumn("radius", F.least("needs", F.lit(radius))), k, recall)
+            best = settle(_ranked(hits if best is None else hits.union(best.drop("rank")), k))
+            last = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "needs")
+            needing = lookup(asking.drop("needs"), last, ["vec_id"]).fillna({"needs": bits})
+            asking = settle(needing.where(F.col("needs") > radius))
+            if asking.isEmpty():
+                break
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def search_within(self, queries: DataFrame, radius: int, k: int) -> DataFrame:
+        """Like ``search``, but ranking exactly the vectors whose codes lie within a Hamming radius."""
+        hits = self._probe(self._askable(queries).withColumn("radius", F.lit(radius)), k, recall=None)
+        return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")
+
+    def _askable(self, queries: DataFrame) -> DataFrame:
+        return settle(_usable(queries).where(F.size("embedding") == len(self.coder.mean)).distinct())
+
+    def _probe(self, queries: DataFrame, k: int, recall: float | None) -> DataFrame:
+        """The best of every shard. ``needs`` is the radius that a hit calls for, should it be the k-th."""
+        coder, length = self.coder, len(self.coder.mean)
+
+        def probe(entries: pa.Table, block: pa.Table) -> pa.Table:
+            codes = bytes_of(entries["code"])[0].view(np.uint16).reshape(-1, coder.layout.substrings)
+            shard, found = Shard(coder, entries["vec_id"].to_numpy(), _units(entries, length), codes), []
+            for part in block.to_batches(_QUERIES_AT_ONCE):
+                ids, units, radii = part["vec_id"].to_numpy(), _units(part, length), part["radius"].to_numpy()
+                hits = shard.nearest(ids, units, radii, k, recall)
+                asked = hits.queries
+                needs = coder.radius_for(units[asked], hits.scores, recall) if recall else radii[asked]
+                found.append(pa.record_batch([ids[asked], hits.ids, hits.scores, needs], _HITS))
+            return pa.Table.from_batches(found, _HITS)
+
+        n_blocks = max(1, math.ceil(queries.count() / coder.layout.block_rows))
+        blocks = queries.withColumns({"block": _dealt(n_blocks), "shard": _each_of(self.n_shards)})
         shards = self.entries.withColumn("block", _each_of(n_blocks))
+        pairs = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+        return pairs.applyInArrow(probe, "query_id long, vec_id long, score double, needs long")
 
-        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(coder, shard, block, k, recall, radius)
-
-        found = (
-            shards.groupBy("shard", "block")
-            .cogroup(blocks.groupBy("shard", "block"))
-            .applyInArrow(search_shard, "query_id long, vec_id long, score double")
-            .groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
-        )
-        best = top_per_key(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
 
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    once = hits.groupBy("query_id", "vec_id").agg(F.expr("max(score) score"), F.expr("min(needs) needs"))
+    return top_per_key(once, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
 
-def _search_shard(coder: Coder, shard: pa.Table, block: pa.Table, k: int, recall: float, radius: int | None) -> pa.Table:
-    layout, length = coder.layout, len(coder.mean)
-    ids, units = shard["vec_id"].to_numpy(), _units(shard["embedding"], length)
-    codes = bytes_of(shard["code"])[0].view(np.uint16).reshape(-1, layout.substrings)
-    tables = SubstringTables(codes, layout.substring_bits)
-    nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-
-    def nearest(own_ids: np.ndarray, own_units: np.ndarray) -> tuple[np.ndarray, ...]:
-        own_codes, best = coder.encode(own_units), nothing
-        seen = np.zeros((len(own_ids), len(ids)), bool)
-        wanted = np.full(len(own_ids), layout.bits if radius is None else radius)
-        for reached in range(layout.bits + 1):
-            active = np.flatnonzero(wanted >= reached)
-            if not len(active):
-                break
-            queries, rows = tables.probe(own_codes[active], reached)
-            queries = active[queries]
-            is_new = ~seen[queries, rows]
-            queries, rows = queries[is_new], rows[is_new]
-            seen[queries, rows] = True
-            distances = np.bitwise_count(own_codes[queries] ^ codes[rows]).sum(axis=1)
-            is_near = (distances <= wanted[queries]) & (own_ids[queries] != ids[rows])
-            queries, rows = queries[is_near], rows[is_near]
-            new = (queries, ids[rows], _cosines(own_units, queries, units, rows))
-            best, last = _best(*(np.concatenate(pair) for pair in zip(best, new, strict=True)), k)
-            if radius is None:
-                complete = best[0][last]
-                wanted[complete] = coder.radius_for(own_units[complete], best[2][last], recall)
-        return own_ids[best[0]], best[1], best[2]
-
-    parts = [
-        nearest(part["vec_id"].to_numpy(), _units(part["embedding"], length))
-        for part in block.to_batches(_QUERIES_AT_ONCE)
-    ]
-    columns = [np.concatenate(column) for column in zip(nothing, *parts, strict=True)]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
-
-
-def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[tuple, np.ndarray]:
-    """Each query's ``k`` best different ids, and which of the entries are a k-th."""
-    order = np.lexsort((-scores, ids, queries))
-    order = order[changes(queries[order]) | changes(ids[order])]
-    order = order[np.lexsort((-scores[order], queries[order]))]
-    ranks = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
-    order = order[ranks < k]
-    return (queries[order], ids[order], scores[order]), ranks[ranks < k] == k - 1
-
-
-def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """Summed row by row, so that equal vectors tie exactly wherever they lie."""
-    cosines, step = np.empty(len(left_rows)), max(1, _NUMBERS_AT_ONCE // left.shape[1])
-    for start in range(0, len(cosines), step):
-        part = slice(start, start + step)
-        cosines[part] = (left[left_rows[part]] * right[right_rows[part]]).sum(axis=1)
-    return cosines
-
-
-def _units(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
-    """Vectors of length 1. They are scaled first, so that huge and tiny numbers can be squared."""
-    vectors = pa.chunked_array(column).combine_chunks().flatten().to_numpy().reshape(-1, length)
+
+def _units(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
+    """The embeddings at length 1. They are scaled first, so that huge and tiny numbers can be squared."""
+    vectors = pa.chunked_array(rows["embedding"]).combine_chunks().flatten().to_numpy().reshape(-1, length)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     require_columns(vectors, ["vec_id", "embedding"], "The table of vectors")
-    return vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding").where(
-        "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
-    )
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    has_direction = "exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
+    return rows.where(f"vec_id IS NOT NULL AND {has_direction}")
 
 
 def _dealt(count: int) -> Column:

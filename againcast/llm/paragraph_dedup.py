@@ -1,14 +1,15 @@
 """Removes paragraphs and passages that the corpus repeats, exactly or nearly, by MinHash banding.
 
-A paragraph is a line. A passage pasted into the middle of a longer paragraph would hardly move that
-paragraph's similarity, so long paragraphs also give overlapping *sections*, which start where the
-words themselves say (winnowing; Schleimer, Wilkerson and Aiken 2003) and so line up in every copy.
-Paragraphs and sections, together *units*, are signed with MinHash. Units that collide in a band are
-verified by exact Jaccard similarity, and each connected component keeps its first unit only.
+A paragraph is a line. A passage pasted into a longer paragraph would hardly move its similarity, and
+one made of short lines has no paragraph to speak of. So texts also give overlapping *sections* of the
+least paragraph length, which start where the words themselves say (winnowing; Schleimer, Wilkerson
+and Aiken 2003) and so line up in every copy. Paragraphs and sections, together *units*, are signed
+with MinHash. Units that collide in a band are verified by exact Jaccard similarity, and each
+connected component keeps its first unit only.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from againcast.llm.arrays import (
-    GOLDEN,
-    binary_column,
-    bounds_of,
     bytes_of,
     changes,
+    excerpts,
     list_column,
-    mixed,
     ranges,
     small_batches,
     window_minima,
 )
-from againcast.llm.census import with_corpus_counts
-from againcast.llm.linking import Similarity, link_items
-from againcast.llm.shingles import shingles_from, words_of
+from againcast.llm.census import Fingerprints, with_corpus_counts
+from againcast.llm.corpus import row_order
+from againcast.llm.linking import classify
+from againcast.llm.minhash import Banding
+from againcast.llm.shingles import Similarity, shingles_from, words_of
 from againcast.llm.spans import cut_spans
 from againcast.llm.staging import salted_lookup, settle
 
@@ -37,41 +37,14 @@ _BYTES_PER_WORD = 6
 _BATCH_BYTES = 2_000_000
 
 
-@dataclass(frozen=True)
-class Banding:
-    """Two units collide if all ``rows`` minimum hashes of any of the ``bands`` agree."""
+class _Units(NamedTuple):
+    """Units as byte ranges of a batch of texts. Each is compared up to ``ends``, and cut up to ``cuts``."""
 
-    bands: int
-    rows: int
-
-    @classmethod
-    def tuned(cls, threshold: float, recall: float = 0.995, hashes: int = 72) -> "Banding":
-        """The longest bands, and so the fewest false collisions, that reach the recall at the threshold."""
-        for rows in range(hashes, 0, -1):
-            for bands in range(1, hashes // rows + 1):
-                if (banding := cls(bands, rows)).collision_probability(threshold) >= recall:
-                    return banding
-        raise ValueError(f"{hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}")
-
-    def collision_probability(self, similarity: float) -> float:
-        return 1 - (1 - similarity**self.rows) ** self.bands
-
-    def keys(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchored: np.ndarray | bool = False) -> np.ndarray:
-        """A row of band keys for each range of shingles. The ranges are not empty, and rise by start.
-
-        An ``anchored`` range only collides with those that begin with the same shingle, which keeps a
-        section apart from the neighbours that overlap it.
-        """
-        values = np.append(shingles, np.uint64(0)).astype(np.uint32) | 1
-        edges = np.column_stack([starts, ends]).ravel()
-        multipliers = mixed(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        keys = np.empty((len(starts), self.bands), np.uint64)
-        for band, permutations in enumerate(multipliers.reshape(self.bands, self.rows)):
-            key = shingles[starts] * anchored + np.uint64(band)
-            for multiplier in permutations:
-                key = key * GOLDEN + np.minimum.reduceat(values * multiplier, edges)[::2]
-            keys[:, band] = mixed(key)
-        return keys
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    cuts: np.ndarray
+    is_section: np.ndarray
 
 
 def dedup_paragraphs(
@@ -81,69 +54,68 @@ def dedup_paragraphs(
 
     ``n_repeated`` counts the row's units that are in a class with others, kept first ones included, and
     ``class_ids`` names those classes. ``removed`` lists the maximal runs cut out (UTF-8 bytes, end
-    exclusive), ``n_removed`` bytes of ``n_bytes``. Line ends are never removed.
+    exclusive), ``n_removed`` bytes of ``n_bytes``.
 
-    Paragraphs under ``least_words`` are left alone; sections have that many words, and a repeated run of
-    twice as many within a paragraph holds one. A pair on the threshold is found with probability
-    ``recall``, and an identical pair always. The first unit of a class is that of the smallest id (null
-    last, equal ids by a hash of the text), then the earliest. Repeats of a whole row cannot be told
-    apart: they count as repeated, and all keep what one would keep. A null or empty text gives ''.
+    Repeats well under ``least_words`` are left alone; sections have that many words, and any repeated run
+    of twice as many holds one. A pair on the threshold is found with probability ``recall``, and an
+    identical pair always. The first unit of a class is that of the smallest id (null last, equal ids by
+    a hash of the text), then the earliest. Repeats of a whole row cannot be told apart: they count as
+    repeated, and all keep what one would keep. A null or empty text gives ''.
     """
     if least_words < similarity.shingle_words:
         raise ValueError("A unit must have at least the words of one shingle")
     banding = Banding.tuned(similarity.threshold, recall)
-    units = _colliding_units(docs, similarity.shingle_words, least_words, banding)
-    units = units.withColumn("text_key", F.unhex(F.md5(F.concat_ws(":", "is_section", "text"))))
-
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "start", (-F.col("end")).alias("short"))
-    distinct = units.groupBy("text_key", "is_section").agg(
-        F.first("text").alias("text"), F.sum("copies").alias("copies"), F.min(place).alias("first")
+    units = _colliding_units(docs, similarity, least_words, banding).withColumns(
+        {
+            "key": F.unhex(F.md5(F.concat_ws(":", "is_section", "text"))),
+            "place": F.struct(row_order().alias("row"), "start", "is_section"),
+        }
+    )
+    equal_units = units.groupBy("key", "is_section").agg(
+        F.first("text").alias("text"), F.sum("copies").alias("copies"), F.min("place").alias("first")
     )
-    items = settle(_with_bands(distinct, similarity.shingle_words, banding).withColumn("item", F.monotonically_increasing_id()))
-    linked = link_items(items, items.select("item", F.explode("bands").alias("bucket")), similarity)
-    rooted = items.select("item", "text_key", "copies", "first").join(linked, "item", "left")
-    rooted = settle(rooted.withColumn("root", F.coalesce("root", "item")))
-    classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("members"))
-    members = salted_lookup(rooted.select("text_key", "root"), classes.where("members > 1"), "root", spread_by="text_key")
-
-    repeated = salted_lookup(units.drop("text"), members, "text_key", spread_by="row_key")
-    spans = repeated.groupBy("row_key").agg(
-        F.count("*").alias("n_repeated"),
-        F.sort_array(F.collect_set(F.xxhash64("first"))).alias("class_ids"),
-        F.collect_list(F.when(place != F.col("first"), F.struct("start", "end"))).alias("spans"),
+    signed = _with_bands(equal_units, similarity.shingle_words, banding)
+    items = settle(signed.withColumn("item", F.monotonically_increasing_id()))
+    classes = classify(items, items.select("item", F.explode("bands").alias("bucket")), similarity)
+
+    repeats = salted_lookup(units, classes.where("members > 1"), "key", spread_by="row_key")
+    spans = repeats.groupBy("row_key").agg(
+        F.expr("count(1) AS n_repeated"),
+        F.expr("sort_array(collect_set(xxhash64(first))) AS class_ids"),
+        F.expr("collect_list(IF(place = first, NULL, struct(start, end))) AS spans"),
     )
-    return cut_spans(docs, settle(spans)).select(
+    return cut_spans(docs, settle(spans)).selectExpr(
         "doc_id",
-        F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
-        F.coalesce("class_ids", F.array()).alias("class_ids"),
-        *["n_bytes", "n_removed", "removed"],
-        F.col("kept").cast("string").alias("text"),
+        "coalesce(n_repeated, 0) AS n_repeated",
+        "coalesce(class_ids, array()) AS class_ids",
+        "n_bytes",
+        "n_removed",
+        "removed",
+        "string(kept) AS text",
     )
 
 
-def _colliding_units(docs: DataFrame, width: int, least_words: int, banding: Banding) -> DataFrame:
+def _colliding_units(
+    docs: DataFrame, similarity: Similarity, least_words: int, banding: Banding
+) -> DataFrame:
     """The units that share a band key with any other unit of the corpus."""
 
-    def fingerprint(texts: pa.ChunkedArray) -> tuple:
-        words = words_of(texts)
-        shingles = shingles_from(words.hashes(), words.bounds, width)
-        line_ends = np.flatnonzero(bytes_of(texts)[0] == ord("\n"))
-        paragraphs = np.union1d(words.bounds, np.searchsorted(words.starts, line_ends))
-        first, last, is_section = _unit_ranges(paragraphs, shingles, least_words)
-        owners = np.searchsorted(words.bounds, first, "right") - 1
-        keys = banding.keys(shingles, first, last - width + 1, is_section)
-        units = (owners, words.starts[first], words.ends[last - 1], is_section)
-        return keys.ravel(), np.repeat(owners, banding.bands), units
-
-    def describe(chunk: pa.Table, units: tuple, counts: np.ndarray) -> pa.Table:
+    def fingerprint(texts: pa.ChunkedArray) -> Fingerprints:
+        units, keys = _signed_units(texts, similarity, least_words, banding)
+        return Fingerprints(keys.ravel(), np.repeat(units.owners, banding.bands), details=units)
+
+    def describe(chunk: pa.Table, found: Fingerprints, counts: np.ndarray) -> pa.Table:
         collides = (counts.reshape(-1, banding.bands) > 1).any(axis=1)
-        owners, starts, ends, is_section = (values[collides] for values in units)
+        units = _Units(*(values[collides] for values in found.details))
         data, bounds = bytes_of(chunk["text"])
-        text = binary_column(data[ranges(starts, ends - starts)], bounds_of(ends - starts))
         return pa.table(
-            {name: chunk[name].take(owners) for name in ("doc_id", "row_key", "copies")}
-            | {"start": starts - bounds[owners], "end": ends - bounds[owners]}
-            | {"is_section": is_section, "text": text.view(pa.string())}
+            {
+                **{name: chunk[name].take(units.owners) for name in ("doc_id", "row_key", "copies")},
+                "start": units.starts - bounds[units.owners],
+                "end": units.cuts - bounds[units.owners],
+                "is_section": units.is_section,
+                "text": excerpts(data, units.starts, units.ends - units.starts).view(pa.string()),
+            }
         )
 
     schema = "doc_id long, row_key binary, copies long, start long, end long, is_section boolean, text string"
@@ -151,23 +123,45 @@ def _colliding_units(docs: DataFrame, width: int, least_words: int, banding: Ban
     return with_corpus_counts(docs, fingerprint, describe, schema, bytes_per_key)
 
 
-def _unit_ranges(paragraphs: np.ndarray, shingles: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
-    """The word ranges of whole paragraphs and of sections, by start, and which are sections.
+def _signed_units(
+    texts: pa.ChunkedArray, similarity: Similarity, least_words: int, banding: Banding
+) -> tuple[_Units, np.ndarray]:
+    """All units in the order of the texts, and their band keys.
 
-    Of any ``least_words`` neighbouring places with room for a section, one starts at the smallest shingle.
-    Where a text stutters, and that shingle comes again and again, sections follow each other end to end.
+    Similar sections may differ in their last few words. These are never cut, and sections follow each
+    other closely enough to cover them.
     """
-    starts, lengths = paragraphs[:-1], np.diff(paragraphs)
-    choices = ranges(starts, np.maximum(lengths - 2 * least_words + 2, 0))
-    sections = window_minima(shingles, least_words)[choices].astype(np.int64)
-    sections, is_unit = sections[changes(sections)], lengths >= least_words
-    is_new = changes(shingles[sections]) | (np.diff(sections, prepend=0) >= least_words)
-    stutter_starts = np.maximum.accumulate(sections * is_new)
-    sections = sections[is_new | changes((sections - stutter_starts) // least_words)]
-    first = np.concatenate([starts[is_unit], sections])
-    last = np.concatenate([paragraphs[1:][is_unit], sections + least_words])
+    width, (above, below) = similarity.shingle_words, similarity.ratio
+    stride = least_words - (least_words - width + 1) * (below - above) // (below + above)
+    words = words_of(texts)
+    shingles = shingles_from(words.hashes(), words.bounds, width)
+    line_ends = np.flatnonzero(bytes_of(texts)[0] == ord("\n"))
+    lines = np.union1d(words.bounds, np.searchsorted(words.starts, line_ends))
+    paragraphs = np.flatnonzero(np.diff(lines) >= least_words)
+    sections = _section_starts(words.bounds, shingles, least_words, stride)
+
+    first = np.concatenate([lines[paragraphs], sections])
+    last = np.concatenate([lines[paragraphs + 1], sections + least_words]) - 1
     order = np.argsort(first, kind="stable")
-    return first[order], last[order], order >= np.count_nonzero(is_unit)
+    first, last, is_section = first[order], last[order], order >= len(paragraphs)
+    owners = np.searchsorted(words.bounds, first, "right") - 1
+    cuts = words.ends[np.where(is_section, first + stride - 1, last)]
+    units = _Units(owners, words.starts[first], words.ends[last], cuts, is_section)
+    return units, banding.keys(shingles, first, last - width + 2, anchored=is_section)
+
+
+def _section_starts(bounds: np.ndarray, shingles: np.ndarray, length: int, stride: int) -> np.ndarray:
+    """Of any ``stride`` neighbouring words with room for a section, the one with the smallest shingle.
+
+    Where a text stutters, and that shingle comes again and again, about one start per stride is kept.
+    """
+    choices = ranges(bounds[:-1], np.maximum(np.diff(bounds) - length - stride + 2, 0))
+    starts = window_minima(shingles, stride)[choices].astype(np.int64)
+    starts = starts[changes(starts)]
+    gaps = np.diff(starts, prepend=-stride)
+    is_new = changes(shingles[starts]) | changes(gaps) | (gaps >= stride)
+    since_new = np.arange(len(starts)) - np.maximum.accumulate(np.arange(len(starts)) * is_new)
+    return starts[(since_new % np.maximum(stride // gaps, 1) == 0) | np.roll(is_new, -1)]
 
 
 def _with_bands(units: DataFrame, width: int, banding: Banding) -> DataFrame:

@@ -51,16 +51,22 @@ def _is_card_number(value: str) -> bool:
 # A match that fails from the start of a run fails from every later character of it. (*SKIP) says so,
 # which keeps the search linear on very long words and numbers.
 DETECTORS = (
-    Detector("email", "@", regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), bool),
+    Detector(
+        "email", "@", regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), bool
+    ),
     Detector("ip", ".", regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]++){3}"), _is_ip_address),
     Detector("card", "", regex.compile(r"[0-9](?:[\x20-]?[0-9])++"), _is_card_number),
     Detector(
-        "phone", "+", regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda value: 9 <= len(_digits(value)) <= 15
+        "phone", "+", regex.compile(
+            r"\+[0-9][\x20().0-9-]+[0-9]"
+        ), lambda value: 9 <= len(_digits(value)) <= 15
     ),
 )
 KINDS = tuple(detector.kind for detector in DETECTORS)
 
-_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}))
+_FINDINGS = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
+)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -89,7 +95,9 @@ def redacted(text: Column) -> Column:
     @F.arrow_udf("string")
     def redact(column: pa.Array) -> pa.Array:
         values = (value.as_py() for value in column)
-        return pa.array([value and _masked(value, findings_in(value, transducers)) for value in values], pa.string())
+        return pa.array(
+            [value and _masked(value, findings_in(value, transducers)) for value in values], pa.string()
+        )
 
     return redact(text.cast("string"))
 

@@ -61,7 +61,9 @@ class PieceModel:
         log_probabilities[ordinary] = scores
         trie = _trie({piece: spellings[piece] for piece in ordinary})
         prefix = " " if source.normalize("a").startswith(SPACE_MARK) else ""
-        return cls(pa.array(spellings, pa.binary()), log_probabilities, np.array(byte_ids, np.int32), *trie, prefix)
+        return cls(
+            pa.array(spellings, pa.binary()), log_probabilities, np.array(byte_ids, np.int32), *trie, prefix
+        )
 
     @property
     def lengths(self) -> np.ndarray:

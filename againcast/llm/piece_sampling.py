@@ -17,7 +17,9 @@ _BATCH_BYTES = 2_000_000
 _SAMPLE = "struct<ids: array<int>, log_probability: double, log_inclusion: double>"
 
 
-def sample_segmentations(docs: DataFrame, model: PieceModel, k: int = 2, alpha: float = 0.5, seed: int = 0) -> DataFrame:
+def sample_segmentations(
+    docs: DataFrame, model: PieceModel, k: int = 2, alpha: float = 0.5, seed: int = 0
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``samples`` of its whole text, and ``round_trip``.
 
     The samples are ``k`` different segmentations, or all if there are fewer, drawn without replacement

@@ -74,7 +74,9 @@ def assess_quality(
     """
     verdict = compile_rules(F.col("text"), rules, stop_words).alias("verdict")
     return texts(docs).select("doc_id", verdict).select(
-        "doc_id", "verdict.counts.*", "verdict.failed_rules", (F.size("verdict.failed_rules") == 0).alias("kept")
+        "doc_id", "verdict.counts.*", "verdict.failed_rules", (
+            F.size("verdict.failed_rules") == 0
+        ).alias("kept")
     )
 
 
@@ -91,7 +93,9 @@ def compile_rules(text: Column, rules: Sequence[Rule], stop_words: Sequence[str]
 
     def judge(counts: Column) -> Column:
         failures = F.array(*[F.when(_breaks(rule, counts), rule.measure) for rule in rules])
-        return named_struct({"counts": counts, "failed_rules": F.array_compact(failures.cast("array<string>"))})
+        return named_struct(
+            {"counts": counts, "failed_rules": F.array_compact(failures.cast("array<string>"))}
+        )
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -141,7 +145,9 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.sort_array(repeated["at"])
 
     def covered(starts: Column) -> Column:
-        own = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
+        own = F.transform(
+            starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
     windows = F.transform(F.slice(words, REPEAT_WINDOW, F.size(words)), window)

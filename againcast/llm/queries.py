@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from againcast.llm import mixing, personal_data, quality, secret_scan
 from againcast.llm.jaccard_join import jaccard_classes
-from againcast.llm.linking import Similarity
 from againcast.llm.neighbours import VectorIndex
 from againcast.llm.paragraph_dedup import dedup_paragraphs
 from againcast.llm.piece_model import PieceModel
 from againcast.llm.piece_sampling import sample_segmentations
+from againcast.llm.shingles import Similarity
 from againcast.llm.suffix_dedup import remove_repeats
 from againcast.llm.toxicity import fit_toxicity
 
@@ -112,5 +112,7 @@ def _count_of(kind: str, findings: Column) -> Column:
 
 
 def _listed(findings: Column) -> Column:
-    entries = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+    entries = F.transform(
+        findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"])
+    )
     return F.concat_ws(",", entries)

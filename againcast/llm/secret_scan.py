@@ -123,7 +123,9 @@ def scan_secrets(docs: DataFrame, models: MarkovModels, least_log_ratio: float =
     findings, and repeated rows and null ids come back as they are.
     """
     text = F.col("text")
-    candidates = F.concat(*[_matches(text, pattern, rank) for rank, pattern in enumerate((*PATTERNS, RANDOM))])
+    candidates = F.concat(
+        *[_matches(text, pattern, rank) for rank, pattern in enumerate((*PATTERNS, RANDOM))]
+    )
 
     def scored(match: Column) -> Column:
         place = {name: match[name] for name in ("kind", "start", "end")}
@@ -150,7 +152,9 @@ def _transitions(token: Column) -> Column:
     """Each pair of neighbouring characters of the alphabet, as its place in the transition table."""
 
     def pairs(codes: Column) -> Column:
-        return F.array_compact(F.transform(codes, lambda code, at: code * len(ALPHABET) + F.get(codes, at + 1)))
+        return F.array_compact(
+            F.transform(codes, lambda code, at: code * len(ALPHABET) + F.get(codes, at + 1))
+        )
 
     def code(character: Column) -> Column:
         return let(F.instr(F.lit(ALPHABET), character), lambda place: F.when(place > 0, place - 1))

@@ -1,5 +1,7 @@
 """Words and word shingles of a batch of texts, as 64-bit hashes."""
 
+from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,6 +16,28 @@ from againcast.llm.arrays import GOLDEN, binary_column, bounds_of, bytes_of, cha
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Texts link if the Jaccard similarity of their sets of word shingles reaches the threshold.
+
+    Words are split at ASCII white space, with A to Z in lower case. ``slice_weight`` is about half the
+    shingles that a task compares at once, and has no effect on results.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    slice_weight: int = 250_000
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("Shingles need a word at least, and the threshold must be above 0 and at most 1")
+
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as whole numbers, so that a pair exactly on it is never lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+
+
 class Words(NamedTuple):
     """The words of all texts in a row. Text i has those from ``bounds[i]`` up to ``bounds[i + 1]``.
 
@@ -41,7 +65,8 @@ def words_of(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray = NOT_SPA
     continues[text_bounds] = False
     starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
     encoded = binary_column(data[inside], bounds_of(ends - starts)).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), starts, ends, np.searchsorted(starts, text_bounds))
+    bounds = np.searchsorted(starts, text_bounds)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), starts, ends, bounds)
 
 
 def shingles_from(words: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:

@@ -36,7 +36,9 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BATCH_BYTES):
         data, bounds = bytes_of(batch["text"])
-        owners, spans = owners_of(batch["spans"].value_lengths().fill_null(0).to_numpy()), batch["spans"].flatten()
+        owners, spans = owners_of(
+            batch["spans"].value_lengths().fill_null(0).to_numpy()
+        ), batch["spans"].flatten()
         starts, ends = (spans.field(name).to_numpy() + bounds[owners] for name in ("start", "end"))
         order = np.argsort(starts)
         starts, reach = starts[order], np.maximum.accumulate(ends[order])

@@ -10,6 +10,8 @@ from againcast.sources.scratch import scratch_path
 MAX_HOT_KEYS = 1024
 ROWS_PER_SALT = 128
 
+COPIES_PER_BLOCK = 100_000
+
 # Rows may be as large as a document, and a reader may hold a whole row group of them unpacked.
 ROW_GROUP_BYTES = 16_000_000
 
@@ -31,7 +33,9 @@ def settle(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join rows that may crowd on a key to a table with one row per key.
 
     The rows of the most frequent keys are dealt over many tasks by the column ``spread_by``, and the
@@ -44,3 +48,12 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, h
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
     copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def repeated(rows: DataFrame, times: str, spread_by: str) -> DataFrame:
+    """Each row as many times as its column says. The copies of one row are made by many tasks."""
+    last = F.col(times) - 1
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
+    dealt = blocks.repartition(task_count(rows.sparkSession), spread_by, "_first")
+    copies = F.sequence("_first", F.least(F.col("_first") + COPIES_PER_BLOCK - 1, last))
+    return dealt.withColumn("_copy", F.explode(copies)).drop("_first", "_copy")

@@ -1,11 +1,10 @@
 """Removes every byte that lies in a long string found twice in the corpus, by sorted suffixes.
 
-One transform of the whole corpus would take as many rounds as the longest document has bytes, and
-rewrite everything in each. So documents are cut into short overlapping *pieces* by minimizers: each
-window of the corpus belongs to one piece, under an *anchor* that depends on the window's bytes alone.
-Equal windows therefore fall into the same *collection* of pieces, and collections are independent.
-Their transforms and common prefixes grow column by column (``collection_bwt``), in passes that read
-the files of the pass before in sequence and write new ones to the shared folder.
+One transform of the whole corpus would insert as many columns as the longest document has bytes, and
+rewrite everything for each. So documents are cut into short overlapping *pieces* (``minimizers``),
+and pieces with the same anchor, which include all equal windows, go into the same *collection*. The
+collections' transforms and common prefixes grow column by column (``collection_bwt``), in passes that
+read the files of the pass before in sequence and write new ones to the shared folder.
 
 Two kinds of anchor leave nothing to sort: one that occurs once has no repeat, and under one whose
 pieces all occur twice everything is a repeat.
@@ -15,34 +14,26 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from againcast.llm.arrays import (
-    GOLDEN,
-    binary_column,
-    bounds_of,
-    bytes_of,
-    changes,
-    mixed,
-    owners_of,
-    ranges,
-    small_batches,
-    window_minima,
-)
-from againcast.llm.census import with_corpus_counts
+from againcast.llm.arrays import bounds_of, bytes_of, excerpts, mixed, small_batches
+from againcast.llm.census import Fingerprints, with_corpus_counts
 from againcast.llm.collection_bwt import STATE_SCHEMA, CollectionBwt
+from againcast.llm.minimizers import Pieces, cut_pieces
 from againcast.llm.spans import cut_spans
 from againcast.llm.staging import salted_lookup, settle
 from againcast.operators.keyed import lookup
 
-_PIECES = "row_key binary, copies long, start long, anchor long, echoes boolean, text binary"
-_WINDOWS_AT_ONCE = 65_536
-_SPAN_DIVISOR = 8
+# Anchors first have this share of a window's bytes. For crowded ones, the rest shrinks by the divisor.
+ANCHOR_SHARE = 0.3
+SPAN_DIVISOR = 8
+
+_OCCURRENCES = "row_key binary, copies long, start long, anchor long, echoes boolean, text binary"
+_RECUT_BYTES = 65_536
 
 
 @dataclass(frozen=True)
@@ -50,22 +41,12 @@ class Workload:
     """How the work is divided, which has no effect on results.
 
     A collection holds about ``collection_bytes``. An anchor with more than ``crowd`` different pieces is
-    split by longer anchors. ``rounds_per_pass`` columns are inserted between one file and the next.
+    split by longer anchors. ``columns_per_pass`` columns are inserted between one file and the next.
     """
 
     collection_bytes: int = 300_000
     crowd: int = 4_000
-    rounds_per_pass: int = 128
-
-
-class _Pieces(NamedTuple):
-    """Pieces as byte ranges of a batch of texts. A piece ``echoes`` if it holds its anchor twice."""
-
-    owners: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    anchors: np.ndarray
-    echoes: np.ndarray
+    columns_per_pass: int = 128
 
 
 def remove_repeats(docs: DataFrame, window: int = 200, workload: Workload = Workload()) -> DataFrame:
@@ -78,41 +59,41 @@ def remove_repeats(docs: DataFrame, window: int = 200, workload: Workload = Work
     """
     if window < 1:
         raise ValueError("The window must be at least one byte")
-    span = math.ceil(0.7 * window)
+    span = math.ceil((1 - ANCHOR_SHARE) * window)
     occurrences = _uncrowded(_shared_pieces(docs, window, span), window, span, workload.crowd)
 
-    under_anchor = Window.partitionBy("anchor")
+    piece, under_anchor = F.unhex(F.md5("text")).alias("piece"), Window.partitionBy("anchor")
     has_company = F.col("echoes") | (F.count("*").over(under_anchor) > 1)
     pieces = settle(
         occurrences.groupBy("anchor", "echoes", "text")
         .agg(F.sum("copies").alias("copies"))
         .withColumn("is_open", has_company & (F.min("copies").over(under_anchor) == 1))
         .where("is_open OR copies > 1")
-        .selectExpr("anchor", "copies", "unhex(md5(text)) AS piece", "length(text) AS length", "IF(is_open, text, NULL) AS text")
+        .withColumns({"piece": piece, "length": F.length("text"), "text": F.expr("IF(is_open, text, NULL)")})
     )
-    partly = _repeats_by_transform(pieces.where("text IS NOT NULL"), window, workload)
+    partly = _repeats_by_transform(pieces.where("is_open"), window, workload)
     wholly = pieces.where("copies > 1").selectExpr("piece", "0L AS first", "bigint(length) AS end")
 
-    places = occurrences.selectExpr("row_key", "start", "unhex(md5(text)) AS piece")
+    places = occurrences.select("row_key", "start", piece)
     removed = salted_lookup(places, partly.unionByName(wholly), "piece", spread_by="row_key")
-    spans = removed.groupBy("row_key").agg(F.expr("collect_list(struct(start + first AS start, start + end AS end)) AS spans"))
-    return cut_spans(docs, settle(spans))
+    spans = F.expr("collect_list(struct(start + first AS start, start + end AS end)) AS spans")
+    return cut_spans(docs, settle(removed.groupBy("row_key").agg(spans)))
 
 
 def _shared_pieces(docs: DataFrame, window: int, span: int) -> DataFrame:
-    """Every piece whose anchor occurs more than once in the corpus."""
+    """Every occurrence of a piece whose anchor is found more than once in the corpus."""
 
-    def fingerprint(texts: pa.ChunkedArray) -> tuple:
-        pieces = _cut_pieces(texts, window, span)
+    def fingerprint(texts: pa.ChunkedArray) -> Fingerprints:
+        pieces = cut_pieces(texts, window, span)
         times = 1 + pieces.echoes
-        return np.repeat(mixed(pieces.anchors), times), np.repeat(pieces.owners, times), pieces
+        return Fingerprints(np.repeat(mixed(pieces.anchors), times), np.repeat(pieces.owners, times), pieces)
 
-    def describe(chunk: pa.Table, pieces: _Pieces, counts: np.ndarray) -> pa.Table:
-        is_shared = counts[bounds_of(1 + pieces.echoes)[:-1]] > 1
+    def describe(chunk: pa.Table, found: Fingerprints, counts: np.ndarray) -> pa.Table:
+        is_shared = counts[bounds_of(1 + found.details.echoes)[:-1]] > 1
         whole = chunk.append_column("start", pa.array(np.zeros(len(chunk), np.int64)))
-        return _piece_rows(whole, _Pieces(*(values[is_shared] for values in pieces)))
+        return _occurrences(whole, Pieces(*(values[is_shared] for values in found.details)))
 
-    return with_corpus_counts(docs, fingerprint, describe, _PIECES, bytes_per_fingerprint=span / 2)
+    return with_corpus_counts(docs, fingerprint, describe, _OCCURRENCES, bytes_per_fingerprint=span / 2)
 
 
 def _uncrowded(occurrences: DataFrame, window: int, span: int, crowd: int) -> DataFrame:
@@ -124,17 +105,32 @@ def _uncrowded(occurrences: DataFrame, window: int, span: int, crowd: int) -> Da
         if crowded.isEmpty():
             break
         done.append(lookup(occurrences, crowded, ["anchor"], "left_anti"))
-        span = math.ceil(span / _SPAN_DIVISOR)
+        span = math.ceil(span / SPAN_DIVISOR)
         occurrences = settle(_cut_again(lookup(occurrences, crowded, ["anchor"], "left_semi"), window, span))
     return reduce(DataFrame.unionByName, done, occurrences)
 
 
 def _cut_again(occurrences: DataFrame, window: int, span: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _WINDOWS_AT_ONCE):
-            yield from _piece_rows(batch, _cut_pieces(batch["text"], window, span)).to_batches()
+        for batch in small_batches(batches, _RECUT_BYTES):
+            yield from _occurrences(batch, cut_pieces(batch["text"], window, span)).to_batches()
 
-    return occurrences.mapInArrow(cut, _PIECES)
+    return occurrences.mapInArrow(cut, _OCCURRENCES)
+
+
+def _occurrences(rows: pa.Table | pa.RecordBatch, pieces: Pieces) -> pa.Table:
+    """The pieces of texts that begin at the byte ``start`` of their documents."""
+    data, bounds = bytes_of(rows["text"])
+    return pa.table(
+        {
+            "row_key": rows["row_key"].take(pieces.owners),
+            "copies": rows["copies"].take(pieces.owners),
+            "start": rows["start"].to_numpy()[pieces.owners] + pieces.starts - bounds[pieces.owners],
+            "anchor": pieces.anchors.view(np.int64),
+            "echoes": pieces.echoes,
+            "text": excerpts(data, pieces.starts, pieces.lengths),
+        }
+    )
 
 
 def _repeats_by_transform(pieces: DataFrame, window: int, workload: Workload) -> DataFrame:
@@ -144,89 +140,35 @@ def _repeats_by_transform(pieces: DataFrame, window: int, workload: Workload) ->
     """
     total, longest = pieces.agg(F.sum("length"), F.max("length")).first()
     n_collections = math.ceil((total or 1) / workload.collection_bytes)
-    members = F.collect_list(F.struct("length", F.expr("IF(copies = 1, piece, NULL) AS piece"), "text"))
-    collections = pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(n_collections))).agg(
-        F.sort_array(members, asc=False).alias("members")
-    )
+    n_passes = math.ceil((longest or 1) / workload.columns_per_pass)
 
-    def transforms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, CollectionBwt]]:
+    def advanced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, CollectionBwt]]:
         """Each collection's piece keys, and its state after this pass."""
-        for batch in batches:
-            for record in (batch.slice(row, 1) for row in range(len(batch))):
-                if "texts" in batch.schema.names:
-                    data, bounds = bytes_of(record["texts"].flatten())
-                    state = CollectionBwt.start(data, np.diff(bounds), cap=window)
-                else:
-                    state = CollectionBwt.from_record(record.drop_columns("pieces").to_pylist()[0], cap=window)
-                state.advance(workload.rounds_per_pass)
-                yield record["pieces"], state
+        for record in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            if "texts" in record.schema.names:
+                data, bounds = bytes_of(record["texts"].flatten())
+                state = CollectionBwt.start(data, np.diff(bounds), cap=window)
+            else:
+                state = CollectionBwt.from_record(record.drop_columns("pieces").to_pylist()[0], cap=window)
+            state.advance(workload.columns_per_pass)
+            yield record["pieces"], state
 
     def write_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, state in transforms(batches):
+        for keys, state in advanced(batches):
             yield pa.RecordBatch.from_pylist([state.to_record()]).append_column("pieces", keys)
 
     def write_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, state in transforms(batches):
+        for keys, state in advanced(batches):
             first, last = state.repeat_extents()
-            yield pa.record_batch({"piece": keys.flatten(), "first": first, "end": last + window}).filter(first >= 0)
-
-    states = collections.selectExpr("members.piece AS pieces", "members.text AS texts")
-    for _ in range(math.ceil((longest or 1) / workload.rounds_per_pass) - 1):
-        states = settle(states.mapInArrow(write_states, f"{STATE_SCHEMA}, pieces array<binary>"))
-    return settle(states.mapInArrow(write_repeats, "piece binary, first long, end long").dropna())
-
-
-def _cut_pieces(texts: pa.Array | pa.ChunkedArray, window: int, span: int) -> _Pieces:
-    """Cut at each change of anchor, and after ``span`` windows at the latest.
-
-    A window's anchor is the smallest hash of its ``span`` substrings of equal length.
-    """
-    data, bounds = bytes_of(texts)
-    moves, places, anchors = _minimizers(data, window, span)
-    limits = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-    cuts = np.unique(np.concatenate([moves[changes(anchors)], bounds, limits]))
-    run_owners = np.searchsorted(bounds, cuts[:-1], "right") - 1
-    n_pieces = np.where(cuts[:-1] < limits[run_owners], -(-np.diff(cuts) // span), 0)
-    runs = owners_of(n_pieces)
-    starts = cuts[runs] + span * ranges(np.zeros_like(n_pieces), n_pieces)
-    lasts = np.minimum(starts + span, cuts[runs + 1]) - 1
-    at_start, at_last = (np.searchsorted(moves, windows, "right") - 1 for windows in (starts, lasts))
-    return _Pieces(run_owners[runs], starts, lasts - starts + window, anchors[at_start], places[at_start] != places[at_last])
-
-
-def _minimizers(data: np.ndarray, window: int, span: int) -> list[np.ndarray]:
-    """The windows at which the anchor moves, with its new place and hash."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-    for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        hashes = _substring_hashes(data[first : first + _WINDOWS_AT_ONCE + window - 1], window - span + 1)
-        smallest = window_minima(hashes, span)
-        moves = np.flatnonzero(changes(smallest))
-        places = smallest[moves].astype(np.int64)
-        found.append((first + moves, first + places, hashes[places]))
-    return [np.concatenate(parts) for parts in zip(*found, strict=True)]
-
-
-def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each position on, by doubling from eight bytes."""
-    covered = min(length, 8)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    hashes = np.ndarray(len(data) - covered + 1, "<u8", padded, strides=1) & np.uint64(256**covered - 1)
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = (hashes[:-step] ^ (hashes[:-step] >> 29)) * GOLDEN + hashes[step:]
-        covered += step
-    return mixed(hashes)
-
-
-def _piece_rows(rows: pa.Table | pa.RecordBatch, pieces: _Pieces) -> pa.Table:
-    data, bounds = bytes_of(rows["text"])
-    return pa.table(
-        {
-            "row_key": rows["row_key"].take(pieces.owners),
-            "copies": rows["copies"].take(pieces.owners),
-            "start": rows["start"].to_numpy()[pieces.owners] + pieces.starts - bounds[pieces.owners],
-            "anchor": pieces.anchors.view(np.int64),
-            "echoes": pieces.echoes,
-            "text": binary_column(data[ranges(pieces.starts, pieces.lengths)], bounds_of(pieces.lengths)),
-        }
+            repeats = pa.record_batch({"piece": keys.flatten(), "first": first, "end": last + window})
+            yield repeats.filter(first >= 0).drop_null()
+
+    member = F.struct("length", F.expr("IF(copies = 1, piece, NULL) AS piece"), "text")
+    states = (
+        pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(n_collections)))
+        .agg(F.sort_array(F.collect_list(member), asc=False).alias("members"))
+        .selectExpr("members.piece AS pieces", "members.text AS texts")
     )
+    for _ in range(n_passes - 1):
+        states = settle(states.mapInArrow(write_states, f"{STATE_SCHEMA}, pieces array<binary>"))
+    return settle(states.mapInArrow(write_repeats, "piece binary, first long, end long"))

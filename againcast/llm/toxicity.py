@@ -35,7 +35,9 @@ USES_PER_DOCUMENT = 3
 _TOKEN_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _SKETCHES = 4
 _BATCH_BYTES = 4_000_000
-_PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
+_PASSAGE = pa.struct(
+    {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,10 @@ class Lexicon:
         """For each text, its number of tokens and its maximal segments as start, end and score."""
         tokens, (data, text_bounds) = _tokens(column), bytes_of(column)
         known, absent = pa.array(self.features, pa.string()), len(self.features)
-        ranks = [pc.index_in(features, known).fill_null(absent).to_numpy() for features in _features(tokens.vocabulary)]
+        ranks = [
+            pc.index_in(features, known).fill_null(absent).to_numpy()
+            for features in _features(tokens.vocabulary)
+        ]
         entries = np.min(ranks, axis=0)[tokens.ids]
         places = np.flatnonzero(entries < absent)
         scores = np.asarray(self.log_odds)[entries[places]]
@@ -76,10 +81,16 @@ class Lexicon:
             return int(end - start - trailing_bytes.searchsorted(end) + trailing_bytes.searchsorted(start))
 
         own_places = pairwise(np.searchsorted(places, tokens.bounds).tolist())
-        for (start, end), n_tokens, base in zip(own_places, np.diff(tokens.bounds).tolist(), text_bounds, strict=False):
+        for (start, end), n_tokens, base in zip(
+            own_places, np.diff(tokens.bounds).tolist(), text_bounds, strict=False
+        ):
             found = maximal_segments(places[start:end].tolist(), scores[start:end].tolist(), self.background)
             yield n_tokens, [
-                (code_points(base, tokens.starts[one.first]), code_points(base, tokens.ends[one.last]), one.score)
+                (
+                    code_points(base, tokens.starts[one.first]),
+                    code_points(base, tokens.ends[one.last]),
+                    one.score,
+                )
                 for one in found
             ]
 
@@ -102,8 +113,14 @@ class ToxicityModel:
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, _BATCH_BYTES):
-                scores, passages = zip(*(self._judge(*found) for found in self.lexicon.passages(batch["text"])), strict=True)
-                columns = [batch["doc_id"], pa.array(scores, pa.float64()), pa.array(passages, pa.list_(_PASSAGE))]
+                scores, passages = zip(
+                    *(self._judge(*found) for found in self.lexicon.passages(batch["text"])), strict=True
+                )
+                columns = [
+                    batch["doc_id"],
+                    pa.array(scores, pa.float64()),
+                    pa.array(passages, pa.list_(_PASSAGE)),
+                ]
                 yield pa.record_batch(columns, ["doc_id", "score", "passages"])
 
         passage = "struct<start: long, end: long, log_odds: double, p_value: double>"
@@ -133,14 +150,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
                 own = batch.filter(pc.equal(batch["fold"], fold))
                 found = list(others.passages(own["text"]))
                 counts = pa.array([n_tokens for n_tokens, _ in found], pa.int64())
-                scores = pa.array([[one[2] for one in segments] for _, segments in found], pa.list_(pa.float64()))
-                yield own.select(["doc_id", "toxic"]).append_column("n_tokens", counts).append_column("scores", scores)
+                scores = pa.array(
+                    [[one[2] for one in segments] for _, segments in found], pa.list_(pa.float64())
+                )
+                yield own.select(["doc_id", "toxic"]).append_column("n_tokens", counts).append_column(
+                    "scores", scores
+                )
 
     scanned = sample.mapInArrow(held_out, "doc_id long, toxic boolean, n_tokens long, scores array<double>")
     examples = sorted(scanned.where("n_tokens > 0").collect())
     clean = [one for one in examples if not one.toxic]
-    chance = ChanceSegments.fit(np.array([score for one in clean for score in one.scores]), sum(one.n_tokens for one in clean))
-    evidence = np.array([_evidence(one.scores, one.n_tokens, chance, training.significance) for one in examples])
+    chance = ChanceSegments.fit(
+        np.array([score for one in clean for score in one.scores]), sum(one.n_tokens for one in clean)
+    )
+    evidence = np.array(
+        [_evidence(one.scores, one.n_tokens, chance, training.significance) for one in examples]
+    )
     intercept, slope = _calibrate(evidence, np.array([one.toxic for one in examples], bool))
     return ToxicityModel(lexicon, chance, training.significance, intercept, slope)
 
@@ -150,8 +175,12 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     named = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     known = settle(named.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     draw = uniform("doc_id")
-    chosen = known.where(draw * known.count() < training.max_documents).orderBy(draw).limit(training.max_documents)
-    sample = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    chosen = known.where(draw * known.count() < training.max_documents).orderBy(draw).limit(
+        training.max_documents
+    )
+    sample = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
+        F.min("text").alias("text")
+    )
     return settle(sample.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(training.folds))))
 
 
@@ -170,14 +199,20 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
                 smallest = np.minimum.reduceat(shingles, bounds[:-1][has_words]).view(np.int64)
                 yield pa.record_batch({"doc_id": batch["doc_id"].filter(has_words), "sketch": smallest})
 
-    firsts = sample.mapInArrow(sketch, "doc_id long, sketch long").groupBy("sketch").agg(F.min("doc_id").alias("doc_id"))
+    firsts = sample.mapInArrow(sketch, "doc_id long, sketch long").groupBy("sketch").agg(
+        F.min("doc_id").alias("doc_id")
+    )
     originals = firsts.groupBy("doc_id").count().where(F.col("count") == _SKETCHES)
     return settle(sample.join(F.broadcast(originals), "doc_id", "left_semi"))
 
 
 def _fit_lexicons(sample: DataFrame, training: Training) -> list[Lexicon]:
     """A lexicon without each fold, and last the lexicon of all folds."""
-    counts = settle(sample.mapInArrow(_count_features, "feature string, fold int, toxic boolean, uses long, documents long"))
+    counts = settle(
+        sample.mapInArrow(
+            _count_features, "feature string, fold int, toxic boolean, uses long, documents long"
+        )
+    )
     left_out = range(training.folds + 1)
 
     def tally(fold: int) -> Column:
@@ -198,7 +233,9 @@ def _fit_lexicons(sample: DataFrame, training: Training) -> list[Lexicon]:
         return F.log((uses + prior) / (size + training.prior_share * (all_toxic + all_clean) - uses - prior))
 
     def deviance(uses: Column, size: Column) -> Column:
-        return F.when(uses > 0, 2 * uses * F.log(uses / size * (all_toxic + all_clean) / (toxic + clean))).otherwise(0)
+        return F.when(
+            uses > 0, 2 * uses * F.log(uses / size * (all_toxic + all_clean) / (toxic + clean))
+        ).otherwise(0)
 
     rated = (
         counts.groupBy("feature")
@@ -208,15 +245,22 @@ def _fit_lexicons(sample: DataFrame, training: Training) -> list[Lexicon]:
         .withColumn("evidence", deviance(toxic, all_toxic) + deviance(clean, all_clean))
         .where((F.col("evidence") >= 2 * F.log(all_toxic)) & (F.col("log_odds") >= training.least_log_odds))
     )
-    best = top_per_key(rated, ["left_out"], [F.desc("evidence"), F.asc("feature")], training.max_features, "rank")
+    best = top_per_key(
+        rated, ["left_out"], [F.desc("evidence"), F.asc("feature")], training.max_features, "rank"
+    )
     rows = sorted(best.collect(), key=lambda row: row.rank)
-    return [_lexicon([row for row in rows if row.left_out == fold], n_toxic[fold], n_clean[fold]) for fold in left_out]
+    return [
+        _lexicon([row for row in rows if row.left_out == fold], n_toxic[fold], n_clean[fold])
+        for fold in left_out
+    ]
 
 
 def _lexicon(rows: list, n_toxic: float, n_clean: float) -> Lexicon:
     """Drop stems that owe their leaning to one longer form, and then forms under a stronger stem."""
     uses = {row.feature: row.toxic for row in rows}
-    explained = {stem for row in rows for stem in _stems(row.feature) if row.toxic >= 0.9 * uses.get(stem, math.inf)}
+    explained = {
+        stem for row in rows for stem in _stems(row.feature) if row.toxic >= 0.9 * uses.get(stem, math.inf)
+    }
     kept: dict = {}
     for row in rows:
         if row.feature not in explained and kept.keys().isdisjoint(_stems(row.feature)):
@@ -224,7 +268,9 @@ def _lexicon(rows: list, n_toxic: float, n_clean: float) -> Lexicon:
     outermost = [row for row in kept.values() if kept.keys().isdisjoint(_stems(row.feature))]
     rest_of_toxic = 1 - sum(row.toxic for row in outermost) / n_toxic
     rest_of_clean = 1 - sum(row.clean for row in outermost) / n_clean
-    return Lexicon(list(kept), [row.log_odds for row in kept.values()], math.log(rest_of_toxic / rest_of_clean))
+    return Lexicon(
+        list(kept), [row.log_odds for row in kept.values()], math.log(rest_of_toxic / rest_of_clean)
+    )
 
 
 def _stems(feature: str) -> list[str]:
@@ -234,7 +280,9 @@ def _stems(feature: str) -> list[str]:
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BATCH_BYTES):
         tokens = _tokens(batch["text"])
-        pairs, uses = np.unique(tokens.ids * np.int64(len(batch)) + owners_of(np.diff(tokens.bounds)), return_counts=True)
+        pairs, uses = np.unique(
+            tokens.ids * np.int64(len(batch)) + owners_of(np.diff(tokens.bounds)), return_counts=True
+        )
         words, owners = np.divmod(pairs, len(batch))
         used = pa.table(batch.select(["doc_id", "fold", "toxic"]).take(owners))
         used = used.append_column("uses", pa.array(np.minimum(uses, USES_PER_DOCUMENT)))
@@ -242,7 +290,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for features in _features(tokens.vocabulary):
             rows = used.append_column("feature", features.take(words)).drop_null()
             per_document = rows.group_by([*keys, "doc_id"], use_threads=False).aggregate([("uses", "sum")])
-            counts = per_document.group_by(keys, use_threads=False).aggregate([("uses_sum", "sum"), ([], "count_all")])
+            counts = per_document.group_by(keys, use_threads=False).aggregate(
+                [("uses_sum", "sum"), ([], "count_all")]
+            )
             yield from counts.rename_columns([*keys, "uses", "documents"]).to_batches()
 
 
@@ -253,20 +303,31 @@ def _tokens(column: pa.Array) -> Words:
     lowered = pc.utf8_lower(bare).dictionary_encode()
     ids = lowered.indices.to_numpy()[words.ids]
     is_new = changes(ids) | changes(owners_of(np.diff(words.bounds)))
-    return Words(lowered.dictionary, ids[is_new], words.starts[is_new], words.ends[is_new], bounds_of(is_new)[words.bounds])
+    return Words(
+        lowered.dictionary,
+        ids[is_new],
+        words.starts[is_new],
+        words.ends[is_new],
+        bounds_of(is_new)[words.bounds],
+    )
 
 
 def _features(vocabulary: pa.Array) -> list[pa.Array]:
     """The words themselves and their stems of each length; null where a word is too short."""
     lengths = pc.utf8_length(vocabulary).to_numpy()
-    stems = [pc.if_else(lengths >= length, pc.utf8_slice_codeunits(vocabulary, 0, length), None) for length in STEM_LENGTHS]
+    stems = [
+        pc.if_else(lengths >= length, pc.utf8_slice_codeunits(vocabulary, 0, length), None)
+        for length in STEM_LENGTHS
+    ]
     return [pc.binary_join_element_wise(vocabulary, WORD_END, ""), *stems]
 
 
 def _evidence(scores: Sequence[float], n_tokens: int, chance: ChanceSegments, significance: float) -> float:
     """The summed surprise of the significant segments, or that of the best; large sums are compressed."""
     significant = [score for score in scores if chance.p_value(score, n_tokens) <= significance]
-    return math.asinh(sum(chance.surprise(score, n_tokens) for score in significant or [max(scores, default=0.0)]))
+    return math.asinh(
+        sum(chance.surprise(score, n_tokens) for score in significant or [max(scores, default=0.0)])
+    )
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:

@@ -126,7 +126,9 @@ def _homoglyphs() -> dict[int, str]:
         if character.isdecimal():
             table[code] = str(int(character))
         elif unicodedata.decomposition(character):
-            bare = [part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part)]
+            bare = [
+                part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part)
+            ]
             if len(bare) == 1 and bare[0].isascii():
                 table[code] = bare[0]
     for foreign, plain in LOOKALIKES:

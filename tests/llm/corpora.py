@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 SYLLABLES = "ba ke li mo nu ra se ti vo zu é ñö".split()
 
 # Columns named like those that the operators use inside and in their results.
-CLASHING = "size key range document row_key copies chunk item spans findings score kept seed taken verdict".split()
+CLASHING = "size key range document row_key copies chunk item spans findings score kept seed taken".split()
 
 type Document = tuple[int | None, str | None]
 

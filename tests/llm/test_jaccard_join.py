@@ -8,7 +8,7 @@ import pytest
 
 from againcast.llm.components import connected_components
 from againcast.llm.jaccard_join import drop_near_duplicates, jaccard_classes
-from againcast.llm.linking import Similarity
+from againcast.llm.shingles import Similarity
 from tests.llm.corpora import bag, components, edited, odd_rows, prose, shingles, table
 
 STRICT = Similarity(shingle_words=3, threshold=0.9)
@@ -18,7 +18,9 @@ def brute_force(rows, similarity):
     sets = [shingles(text, similarity.shingle_words) for _, text in rows]
     threshold = Fraction(str(similarity.threshold))
     overlaps = {pair: len(sets[pair[0]] & sets[pair[1]]) for pair in combinations(range(len(rows)), 2)}
-    links = [(a, b) for (a, b), n in overlaps.items() if n and n >= threshold * (len(sets[a]) + len(sets[b]) - n)]
+    links = [
+        (a, b) for (a, b), n in overlaps.items() if n and n >= threshold * (len(sets[a]) + len(sets[b]) - n)
+    ]
     roots, degrees = components(len(rows), links), Counter(node for link in links for node in link)
     named = [(doc_id, root) for (doc_id, _), root in zip(rows, roots) if doc_id is not None]
     smallest = {root: doc_id for doc_id, root in sorted(named, reverse=True)}
@@ -40,10 +42,14 @@ def mixed_corpus():
 
 def test_classes_and_link_counts_equal_brute_force(spark):
     rows, tiled = mixed_corpus(), replace(STRICT, slice_weight=3000)
-    assert bag(jaccard_classes(table(spark, rows), tiled, count_links=True)) == Counter(brute_force(rows, STRICT))
+    assert bag(
+        jaccard_classes(table(spark, rows), tiled, count_links=True)
+    ) == Counter(brute_force(rows, STRICT))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), replace(STRICT, slice_weight=1000)], ids=["whole", "swept"])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), replace(STRICT, slice_weight=1000)], ids=["whole", "swept"]
+)
 def test_classes_equal_brute_force(spark, similarity):
     rows = mixed_corpus()
     expected = Counter(row[:3] for row in brute_force(rows, similarity))
@@ -52,7 +58,9 @@ def test_classes_equal_brute_force(spark, similarity):
 
 def test_a_pair_on_the_threshold_keeps_its_smallest_id_and_other_rows_stay_whole(spark):
     twelve, eleven = prose(12, 1), prose(11, 2)
-    rows = [(7, twelve), (3, twelve.rsplit(" ", 1)[0]), (None, twelve), (4, eleven), (5, eleven.rsplit(" ", 1)[0])]
+    rows = [
+        (7, twelve), (3, twelve.rsplit(" ", 1)[0]), (None, twelve), (4, eleven), (5, eleven.rsplit(" ", 1)[0])
+    ]
     docs = table(spark, [*rows, (4, eleven), (8, None), (9, "")])
     kept = drop_near_duplicates(docs, STRICT)
     assert kept.columns == docs.columns
@@ -67,5 +75,7 @@ def test_an_empty_table_has_no_classes(spark):
 def test_components_of_paths_stars_and_loops(spark):
     nodes = random.Random(2).sample(range(400), 400)
     links = [*zip(nodes[:40], nodes[1:40]), *[(max(nodes[40:]), node) for node in nodes[40:]], (5, 5)]
-    found = connected_components(spark.createDataFrame(links * 2, "node long, other long"))
-    assert bag(found) == Counter((node, root) for node, root in enumerate(components(400, links)) if node != root)
+    found = connected_components(spark.createDataFrame(links * 2, "node long, root long"))
+    assert bag(found) == Counter(
+        (node, root) for node, root in enumerate(components(400, links)) if node != root
+    )

@@ -9,7 +9,9 @@ SCHEMA = "doc_id long, text string, source string"
 RECIPE = Recipe(weights=(3, 1, 2), share=1.5, max_epochs=2)
 SOURCES = ["web"] * 6 + ["Web", "", "\U0001f600", "\U0001f600", "～", None]
 ROWS = [(n, prose(5 + n % 23, n), SOURCES[n % len(SOURCES)]) for n in range(600)]
-ROWS += [(*row, "web") for row in odd_rows(long_words=2000)] + [(1, None, "wordless")] + [(7, "a b c", "")] * 40
+ROWS += [
+    (*row, "web") for row in odd_rows(long_words=2000)
+] + [(1, None, "wordless")] + [(7, "a b c", "")] * 40
 
 
 def reshared_targets(sizes):
@@ -39,7 +41,9 @@ def plan(spark):
 def test_every_source_is_cut_at_its_exact_target(plan):
     sizes = by_source((source, len(words(text))) for _, text, source in ROWS)
     targets = reshared_targets(sizes)
-    assert Counter((r.doc_id, r.size, r.source_size) for r in plan) == Counter((n, len(words(t)), sizes[s]) for n, t, s in ROWS)
+    assert Counter((r.doc_id, r.size, r.source_size) for r in plan) == Counter(
+        (n, len(words(t)), sizes[s]) for n, t, s in ROWS
+    )
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
     assert by_source((row.source, row.taken) for row in plan) == pytest.approx(targets, abs=0.5)
 
@@ -64,7 +68,9 @@ def test_the_mix_holds_the_planned_words_of_each_document(spark, plan):
     mixed = mix_documents(docs, RECIPE)
     assert mixed.columns == docs.columns
     rows = mixed.collect()
-    assert by_source(((r.doc_id, r.source), len(words(r.text))) for r in rows) == by_source(((r.doc_id, r.source), r.taken) for r in plan)
+    assert by_source(((r.doc_id, r.source), len(words(r.text))) for r in rows) == by_source(
+        ((r.doc_id, r.source), r.taken) for r in plan
+    )
     assert all(ROWS[row.doc_id][1].startswith(row.text) for row in rows if row.doc_id in range(8, 600))
 
 

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from againcast.llm.neighbours import Coder, Layout, SubstringTables, VectorIndex
+from againcast.llm.multi_index import Coder, Layout, SubstringTables
+from againcast.llm.neighbours import VectorIndex
 from tests.llm.corpora import table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -23,15 +24,19 @@ def test_probes_find_every_code_within_the_radius():
 
 def test_learning_the_rotation_lowers_the_quantisation_error():
     draw = np.random.default_rng(1)
-    sample = units(draw.standard_normal((8, 16))[draw.integers(8, size=600)] + 0.2 * draw.standard_normal((600, 16)))
+    sample = units(
+        draw.standard_normal((8, 16))[draw.integers(8, size=600)] + 0.2 * draw.standard_normal((600, 16))
+    )
     coders = [Coder.fit(sample, Layout(substrings=2, substring_bits=4, iterations=n)) for n in (0, 20)]
     random_fit, learned_fit = (np.abs((sample - coder.mean) @ coder.projection).sum() for coder in coders)
     assert learned_fit > 1.05 * random_fit
 
 
-@pytest.mark.parametrize("offset", [0, 2], ids=["centred", "off_centre"])
-def test_recall_against_brute_force_over_shards_and_blocks(spark, offset):
-    vectors = np.random.default_rng(2).standard_normal((3000, 32)) + offset
+@pytest.mark.parametrize(("n_centres", "distance"), [(1, 0), (1, 2), (300, 6)])
+def test_recall_against_brute_force_over_shards_and_blocks(spark, n_centres, distance):
+    draw = np.random.default_rng(2)
+    centres = distance * draw.standard_normal((n_centres, 32))
+    vectors = draw.standard_normal((3000, 32)) + centres[draw.integers(n_centres, size=3000)]
     rows = table(spark, list(enumerate(vectors.tolist())), SCHEMA)
     index = VectorIndex.build(rows, Layout(shard_rows=1500, block_rows=25, sample_rows=500))
     found = index.search(rows.where("vec_id % 50 = 0")).collect()
@@ -40,7 +45,9 @@ def test_recall_against_brute_force_over_shards_and_blocks(spark, offset):
     nearest = {(query, other) for query in range(0, 3000, 50) for other in np.argsort(-cosines[query])[:5]}
     assert len(found) == len(nearest)
     assert len(nearest & {(row.query_id, row.vec_id) for row in found}) >= 0.97 * len(nearest)
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id, row.vec_id] for row in found], abs=1e-14)
+    assert [row.score for row in found] == pytest.approx(
+        [cosines[row.query_id, row.vec_id] for row in found], abs=1e-14
+    )
 
 
 def test_a_fixed_radius_ranks_exactly_the_codes_within_it(spark):
@@ -49,12 +56,15 @@ def test_a_fixed_radius_ranks_exactly_the_codes_within_it(spark):
     index = VectorIndex.build(rows, Layout(substrings=3, substring_bits=6, shard_rows=150))
     codes = index.coder.encode(units(vectors))
     within = set(np.flatnonzero(np.bitwise_count(codes ^ codes[0]).sum(axis=1) <= 5)) - {0}
-    assert {row.vec_id for row in index.search(rows.where("vec_id = 0"), k=400, radius=5).collect()} == within
+    found = index.search_within(rows.where("vec_id = 0"), radius=5, k=400)
+    assert {row.vec_id for row in found.collect()} == within
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
-    usable = [(0, [1.0, 0.0]), (9, [1e300, 1e300]), (8, [1e-300, 1e-300]), (8, [1e-300, 1e-300]), (8, [0.0, 1.0])]
+    usable = [
+        (0, [1.0, 0.0]), (9, [1e300, 1e300]), (8, [1e-300, 1e-300]), (8, [1e-300, 1e-300]), (8, [0.0, 1.0])
+    ]
     rows = table(spark, [*usable, (7, [-2.0, 0.0]), (None, [1.0, 0.0]), *enumerate(unusable, 100)], SCHEMA)
     found = VectorIndex.build(rows).search(rows.where("vec_id = 0 OR vec_id >= 100")).collect()
     assert sorted(row[:3] for row in found) == [(0, 1, 8), (0, 2, 9), (0, 3, 7)]

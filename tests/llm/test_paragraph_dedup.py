@@ -1,12 +1,14 @@
 import numpy as np
 import pytest
 
-from againcast.llm.paragraph_dedup import Banding, dedup_paragraphs
+from againcast.llm.minhash import Banding
+from againcast.llm.paragraph_dedup import dedup_paragraphs
 from tests.llm.corpora import edited, odd_rows, prose, table
 
-PARAGRAPH, PASSAGE, SHORT = prose(48, 1), prose(51, 2), prose(24, 3)
+PARAGRAPH, PASSAGE, SHORT = prose(48, 1), prose(51, 2), prose(20, 3)
 NEAR = PARAGRAPH.rsplit(" ", 2)[0].upper().replace("É", "é").replace("ÑÖ", "ñö") + " other ending"
 NEARER_TO_NEAR = "a new start " + NEAR.split(" ", 3)[3]
+VERSE = "\n".join(prose(10, 120 + n) for n in range(5))
 ROWS = [
     (5, f"{prose(30, 10)}\n{PARAGRAPH}\n{SHORT}"),
     (2, f"{PARAGRAPH}\n{prose(30, 11)}\n{PARAGRAPH}"),
@@ -15,6 +17,8 @@ ROWS = [
     (8, edited(PARAGRAPH, 4, 1)),
     (None, PARAGRAPH),
     *[(100 + n, f"{prose(3 * n, 20 + n)} {PASSAGE} {prose(70 - 2 * n, 60 + n)}") for n in range(30)],
+    *[(200 + n, f"{prose(40, 100 + n)}\n{VERSE}\n{prose(40, 110 + n)}") for n in range(3)],
+    (300, "again and " * 500),
     *odd_rows(),
 ]
 
@@ -32,12 +36,12 @@ def by_id(deduplicated):
 def test_only_the_first_copy_of_a_paragraph_stays(by_id):
     assert by_id[2].text == f"{PARAGRAPH}\n{prose(30, 11)}\n"
     assert by_id[5].text == f"{prose(30, 10)}\n\n{SHORT}"
-    assert (by_id[2].n_repeated, by_id[5].n_removed) == (2, len(PARAGRAPH.encode()))
+    assert by_id[2].n_removed == by_id[5].n_removed == len(PARAGRAPH.encode())
 
 
 def test_near_copies_join_a_class_through_each_other(by_id):
     assert (by_id[6].text, by_id[7].text) == (f"{SHORT}\n", "")
-    assert by_id[7].class_ids == by_id[2].class_ids
+    assert set(by_id[7].class_ids) <= set(by_id[2].class_ids)
     assert by_id[8].n_repeated == 0
 
 
@@ -46,7 +50,13 @@ def test_a_passage_is_found_inside_longer_paragraphs(by_id):
     for doc_id, text in ROWS[7:36]:
         [(start, end)] = by_id[doc_id].removed
         cut = text.encode()[start:end].decode().split()
-        assert len(cut) >= 25 and " ".join(cut[2:-2]) in PASSAGE
+        assert len(cut) >= 23 and " ".join(cut) in PASSAGE
+
+
+def test_a_passage_is_found_across_short_lines_and_within_one_text(by_id):
+    assert [by_id[doc_id].n_removed > 0 for doc_id in (200, 201, 202)] == [False, True, True]
+    assert by_id[201].text.startswith(prose(40, 101)) and by_id[201].text.endswith(prose(40, 111))
+    assert 0 < len(by_id[300].text.split()) < 50
 
 
 def test_odd_rows_come_back_whole(deduplicated, by_id):
@@ -65,5 +75,7 @@ def test_tuned_bands_collide_as_promised(common, least, most):
     banding, n_pairs = Banding.tuned(0.8), 4000
     shingles = np.random.default_rng(0).integers(2**64, size=100 * n_pairs, dtype=np.uint64)
     starts, own = 100 * np.arange(n_pairs), (100 - common) // 2
-    same = banding.keys(shingles, starts, starts + 100 - own) == banding.keys(shingles, starts + own, starts + 100)
+    same = banding.keys(shingles, starts, starts + 100 - own) == banding.keys(
+        shingles, starts + own, starts + 100
+    )
     assert least <= same.any(axis=1).mean() <= most

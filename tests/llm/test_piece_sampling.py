@@ -10,7 +10,13 @@ from againcast.llm.piece_model import DEFAULT_MODEL, PieceModel
 from againcast.llm.piece_sampling import decoded, sample_segmentations
 from tests.llm.corpora import odd_rows, prose, table
 
-ROWS = [*odd_rows(), (1, "  two   spaces ▁ <s> <0x41> ﬁＡ 梦 "), (2, "a" * 3000), (3, prose(40, 1)), (4, prose(40, 1))]
+ROWS = [
+    *odd_rows(),
+    (1, "  two   spaces ▁ <s> <0x41> ﬁＡ 梦 "),
+    (2, "a" * 3000),
+    (3, prose(40, 1)),
+    (4, prose(40, 1)),
+]
 
 
 @pytest.fixture(scope="module")
@@ -29,13 +35,18 @@ def all_segmentations(model, text, alpha):
             if rest[:length] in ids:
                 yield from ((ids[rest[:length]], *tail) for tail in spell(rest[length:]))
 
-    weights = {path: math.exp(alpha * sum(model.log_probabilities[list(path)])) for path in spell(f" {text}".encode())}
+    weights = {
+        path: math.exp(alpha * sum(model.log_probabilities[list(path)]))
+        for path in spell(f" {text}".encode())
+    }
     return {path: weight / sum(weights.values()) for path, weight in weights.items()}
 
 
 def test_samples_differ_and_decode_to_the_text_also_with_sentencepiece(spark, model):
     found = sample_segmentations(table(spark, ROWS), model, k=3).collect()
-    processor = sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}")
+    processor = sentencepiece.SentencePieceProcessor(
+        model_file=f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}"
+    )
     for (doc_id, text), row in zip(ROWS, found, strict=True):
         assert (row.doc_id, row.round_trip) == (doc_id, True)
         possible = 1 if not text else 2 if text.isspace() else 3
@@ -45,7 +56,9 @@ def test_samples_differ_and_decode_to_the_text_also_with_sentencepiece(spark, mo
 
 def test_draws_follow_the_row_key_and_not_the_partitioning(spark, model):
     docs = table(spark, ROWS)
-    together, apart = (sample_segmentations(rows, model).collect() for rows in (docs.coalesce(1), docs.repartition(7)))
+    together, apart = (
+        sample_segmentations(rows, model).collect() for rows in (docs.coalesce(1), docs.repartition(7))
+    )
     assert sorted(together, key=str) == sorted(apart, key=str)
     assert together[-1].samples != together[-2].samples
     assert sample_segmentations(docs, model, seed=1).collect()[-1].samples != together[-1].samples

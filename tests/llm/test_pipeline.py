@@ -22,7 +22,9 @@ def documents(spark, rows):
 def test_every_stage_leaves_its_mark_on_the_encoded_texts(spark, tmp_path):
     # The address is made up.
     signed = f"{article(3)} Write to jo [at] example [dot] com now."
-    rows = [(1, article(1)), (2, edited(article(1), 1, 0)), (3, signed), (4, article(4).upper()), (5, article(5))]
+    rows = [
+        (1, article(1)), (2, edited(article(1), 1, 0)), (3, signed), (4, article(4).upper()), (5, article(5))
+    ]
     documents(spark, [*rows, (6, article(5)), (7, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     found = encoded.select("doc_id", decoded(F.col("samples")[0]["ids"], PieceModel.load())).collect()
@@ -37,7 +39,9 @@ def test_each_stage_takes_odd_input_of_its_own(spark, rows):
     docs = documents(spark, rows)
     results = [stage(spark, docs, "unused") for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes[:5] for result in results[:-1])
-    filtered, distinct, redacted, mixed, encoded = (Counter(row.doc_id for row in result.collect()) for result in results)
+    filtered, distinct, redacted, mixed, encoded = (
+        Counter(row.doc_id for row in result.collect()) for result in results
+    )
     assert redacted == encoded == Counter(doc_id for doc_id, _ in rows)
     assert distinct == Counter(doc_id for doc_id, _ in set(rows))
     assert filtered == Counter(doc_id for doc_id, _ in rows[-1:])

@@ -26,7 +26,10 @@ def digest(data):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"), [(queries.quality_rules, "quality_counts"), (queries.jaccard_join, "jaccard_components")]
+    ("query", "statement"), [
+        (queries.quality_rules, "quality_counts"),
+        (queries.jaccard_join, "jaccard_components"),
+    ]
 )
 def test_the_leading_columns_match_their_sql(spark, query, statement):
     columns, expected = run_sql(sql_spec(statement), sample_folder("sf0.01"))
@@ -46,7 +49,9 @@ def test_neighbours_are_nearly_those_of_brute_force(spark):
 
 def test_suffix_dedup_equals_brute_force(spark):
     expected = test_suffix_dedup.brute_force(list(column("documents", "text").items()), 200)
-    assert bag(queries.suffix_dedup(spark, sample_folder())) == Counter((*row[:3], len(row[3]), digest(row[4])) for row in expected)
+    assert bag(queries.suffix_dedup(spark, sample_folder())) == Counter(
+        (*row[:3], len(row[3]), digest(row[4])) for row in expected
+    )
 
 
 def test_no_long_paragraph_survives_twice_and_most_documents_stay_whole(spark):
@@ -60,7 +65,9 @@ def test_toxicity_is_accurate_on_held_out_rows_and_ignores_their_labels(spark, t
     folder, toxic = sample_folder("sf0.01"), column("labels", "toxic", "sf0.01")
     found = sorted(queries.toxicity_scores(spark, folder).collect())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
-    outcomes = Counter((toxic[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in toxic)
+    outcomes = Counter(
+        (toxic[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in toxic
+    )
     assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 15 * outcomes[0, 1]
 
     shutil.copy(f"{folder}/documents.parquet", tmp_path)
@@ -71,7 +78,10 @@ def test_toxicity_is_accurate_on_held_out_rows_and_ignores_their_labels(spark, t
 
 @pytest.mark.parametrize(
     ("query", "kinds"),
-    [(queries.personal_data_spans, ("email", "ip", "card", "phone")), (queries.secret_spans, ("assign", "access", "hex"))],
+    [
+        (queries.personal_data_spans, ("email", "ip", "card", "phone")),
+        (queries.secret_spans, ("assign", "access", "hex")),
+    ],
 )
 def test_counts_and_digests_describe_the_listed_spans(spark, query, kinds):
     found = query(spark, sample_folder("sf0.01")).collect()
@@ -79,7 +89,9 @@ def test_counts_and_digests_describe_the_listed_spans(spark, query, kinds):
     for row in found:
         spans = [span for span in row.spans.split(",") if span.startswith(kinds)]
         assert row.base_sha256 == digest(",".join(spans).encode())
-        assert [row[f"n_{kind}"] for kind in kinds] == [sum(span.startswith(kind) for span in spans) for kind in kinds]
+        assert [row[f"n_{kind}"] for kind in kinds] == [
+            sum(span.startswith(kind) for span in spans) for kind in kinds
+        ]
 
 
 def test_the_mix_is_half_as_large_again_and_every_text_survives_encoding(spark):

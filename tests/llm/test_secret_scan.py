@@ -12,7 +12,9 @@ from tests.comparing import plan_of
 from tests.llm.corpora import odd_rows, prose, table
 
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
@@ -31,7 +33,9 @@ def models(spark):
 
 def test_pattern_findings_equal_plain_python(spark, models):
     draw = random.Random(0)
-    parts = ["Token", "APIkey", "paſſwd", "=", ': "', " ", "\n", "\U0001f600", "AKIA", "0123456", "abcdef012", "Q"]
+    parts = [
+        "Token", "APIkey", "paſſwd", "=", ': "', " ", "\n", "\U0001f600", "AKIA", "0123456", "abcdef012", "Q"
+    ]
     rows = [(n, "".join(draw.choices(parts, k=n // 2))) for n in range(600)]
     rows += [*odd_rows(), (1, "é 0123456789abcdef" * 20_000), (2, "f" * 200_000)]
     for (doc_id, text), row in zip(rows, scan_secrets(table(spark, rows), models).collect(), strict=True):
@@ -47,7 +51,11 @@ def test_pattern_findings_equal_plain_python(spark, models):
 
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, models):
     draw = random.Random(1)
-    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, string.hexdigits[:16]]
+    alphabets = [
+        string.ascii_letters + string.digits,
+        string.ascii_uppercase + string.digits,
+        string.hexdigits[:16],
+    ]
     keys = ["".join(draw.choices(alphabets[n % 3], k=draw.randint(24, 40))) for n in range(300)]
     rows = [(n, f"{prose(3, n)} ({token}).") for n, token in enumerate(keys + UNSEEN_IDENTIFIERS)]
     flagged = {
@@ -62,7 +70,9 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, models):
 def test_the_models_follow_their_labelled_samples(spark):
     samples = [("abab" * 9, True), ("aabb" * 9, False), ("", True), (None, False), ("ab", None), ("é", True)]
     fitted = fit_markov_models(spark.createDataFrame(samples, "sample string, is_random boolean"))
-    ratios = spark.range(1).select(*[fitted.log_likelihood_ratio(F.lit(token)) for token in ("ababab", "aaa", "aéb", "")])
+    ratios = spark.range(1).select(
+        *[fitted.log_likelihood_ratio(F.lit(token)) for token in ("ababab", "aaa", "aéb", "")]
+    )
     alternating, doubled, foreign, empty = ratios.first()
     assert alternating > foreign == empty == 0 > doubled
 

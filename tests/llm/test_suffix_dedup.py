@@ -27,15 +27,23 @@ def brute_force(rows, window):
 
 def outcome(spark, rows, window, workload=Workload()):
     found = remove_repeats(table(spark, rows), window, workload).collect()
-    return Counter((r.doc_id, r.n_bytes, r.n_removed, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in found)
+    return Counter(
+        (r.doc_id, r.n_bytes, r.n_removed, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in found
+    )
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=12).map(bytes), min_size=1, max_size=8))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=12).map(bytes), min_size=1, max_size=8
+    )
+)
 def test_the_transform_equals_sorted_suffixes_across_saved_states(strings):
     strings, cap = sorted(strings, key=len, reverse=True), 4
-    state = CollectionBwt.start(np.frombuffer(b"".join(strings), np.uint8), np.array([*map(len, strings)]), cap)
-    while state.rounds_left:
+    state = CollectionBwt.start(
+        np.frombuffer(b"".join(strings), np.uint8), np.array([*map(len, strings)]), cap
+    )
+    while state.columns_left:
         state.advance(3)
         state = CollectionBwt.from_record(state.to_record(), cap)
 
@@ -61,7 +69,7 @@ def test_crowded_anchors_small_collections_and_other_windows(spark, window):
     draw, passage = random.Random(window), prose(45, 5)
     noise = ["".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(160)]
     rows = [(n, noise[n] + passage * (n % 2) + noise[-n]) for n in range(80)] + odd_rows(long_words=500)
-    workload = Workload(collection_bytes=5000, crowd=4, rounds_per_pass=window)
+    workload = Workload(collection_bytes=5000, crowd=4, columns_per_pass=window)
     assert outcome(spark, rows, window, workload) == Counter(brute_force(rows, window))
 
 

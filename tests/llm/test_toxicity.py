@@ -15,16 +15,25 @@ LABELS = "doc_id long, toxic int"
 def insult(seed):
     """Made-up rude words: one stem with many endings, and one whole word."""
     draw = random.Random(seed)
-    return " ".join(draw.choice([f"grump{prose(1, draw.random())}", "Blergh!"]) + " " + prose(2, draw.random()) for _ in range(5))
+    return " ".join(
+        draw.choice([f"grump{prose(1, draw.random())}", "Blergh!"]) + " " + prose(2, draw.random())
+        for _ in range(5)
+    )
 
 
 def best_first(scores, offset=0):
     """The definition: take the best segment, the shortest on a tie, and go on to its left and right."""
-    spans = [(sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    spans = [
+        (sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)
+    ]
     total, _, start, end = max(spans, default=(0, 0, 0, 0))
     if total <= 0:
         return []
-    return [*best_first(scores[:start], offset), (offset + start, offset + end - 1, total), *best_first(scores[end:], offset + end)]
+    return [
+        *best_first(scores[:start], offset),
+        (offset + start, offset + end - 1, total),
+        *best_first(scores[end:], offset + end),
+    ]
 
 
 @given(st.lists(st.sampled_from([-2, -2, -2, 1, 3, 4]), max_size=25))
@@ -43,7 +52,9 @@ def test_chance_segments_are_significant_about_as_often_as_stated():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, f"{prose(100, n)} {insult(n) if n % 6 == 0 else ''} {prose(60, n + 0.5)}") for n in range(300)]
+    rows = [
+        (n, f"{prose(100, n)} {insult(n) if n % 6 == 0 else ''} {prose(60, n + 0.5)}") for n in range(300)
+    ]
     rows += [(1000 + n, edited(f"{prose(150, 77.7)} {insult(1)}", 1, n)) for n in range(60)]
     labels = [(doc_id, int(doc_id % 6 == 0 or doc_id >= 1000)) for doc_id, _ in rows]
     labels += [(0, 0), (1, None), (None, 1), (9000, 1), (9001, 0), (9005, 0), (9006, 0), (123_456, 1)]
