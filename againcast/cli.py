@@ -8,10 +8,10 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime, timedelta
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from againcast.functions.times import naive_utc
 from againcast.jobs import job, replace_table
@@ -84,12 +84,17 @@ JOBS = (
     requests.score_live_requests,
 )
 
-QUERIES = tuple(
-    function
-    for module in (plan_queries, store_queries, model_queries, serving_queries, streaming_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-)
+
+def public_functions(*modules: ModuleType) -> tuple[Callable, ...]:
+    return tuple(
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    )
+
+
+QUERIES = public_functions(plan_queries, store_queries, model_queries, serving_queries, streaming_queries)
 
 
 def timestamp(text: str) -> datetime:
@@ -108,11 +113,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in JOBS:
         _add_command(commands, job)
-    query = commands.add_parser("query", help="Run a named query on a data folder.")
-    names = query.add_subparsers(required=True, metavar="NAME")
-    for function in QUERIES:
-        command = _add_command(names, function)
-        command.add_argument("--output", help="write the result here instead of showing its start")
+    _add_queries(commands.add_parser("query", help="Run a named query on a data folder."), QUERIES)
+    return parser
+
+
+def query_parser(program: str, queries: Sequence[Callable]) -> argparse.ArgumentParser:
+    """A command line of its own for further functions that return a DataFrame."""
+    parser = argparse.ArgumentParser(prog=program)
+    _add_queries(parser, queries)
     return parser
 
 
@@ -120,7 +128,7 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen command and print its report."""
     with scratch_scope(spark):
         result = options.function(spark, **_arguments(options.function, options))
-        if options.function in QUERIES:
+        if isinstance(result, DataFrame):
             if not options.output:
                 result.show(truncate=40)
                 return
@@ -128,8 +136,8 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
         print(json.dumps(result, indent=2, default=str))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("againcast").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"againcast {options.function.__name__}")
@@ -139,6 +147,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         sys.exit(f"againcast: {error}")
 
 
+def _add_queries(parser: argparse.ArgumentParser, queries: Sequence[Callable]) -> None:
+    names = parser.add_subparsers(required=True, metavar="NAME")
+    for function in queries:
+        command = _add_command(names, function)
+        command.add_argument("--output", help="write the result here instead of showing its start")
+
+
 def _add_command(commands: Any, function: Callable) -> argparse.ArgumentParser:
     text = inspect.getdoc(function)
     summary = text.splitlines()[0].replace("%", "%%")

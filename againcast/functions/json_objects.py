@@ -100,7 +100,8 @@ def _with_object(rows: DataFrame, name: str, text: Column, kinds: Mapping[str, s
     sealed = {**kinds, _SEAL: "string"}
     members = StructType([StructField(member, _PARSED_TYPES[kind]) for member, kind in sealed.items()])
     positional = ", ".join(f"m{index}: {kind}" for index, kind in enumerate(sealed.values()))
-    return _with_only_value(rows, name, text, members).withColumn(name, F.col(name).cast(f"struct< {positional} >"))
+    parsed = _with_only_value(rows, name, text, members)
+    return parsed.withColumn(name, F.col(name).cast(f"struct< {positional} >"))
 
 
 def _with_only_value(rows: DataFrame, name: str, text: Column, kind: StructType | MapType) -> DataFrame:
@@ -127,7 +128,7 @@ def _value(index: int, kind: str) -> Column:
 
 
 def _as_decimal(number: Column, text: Column, member: Member) -> Column:
-    """The number as written, rounded half up. Where a double is too coarse to decide, the text is read again."""
+    """The number as written, rounded half up. Where a double is too coarse, the text is read again."""
     kind = DataType.fromDDL(member.kind)
     units = F.abs(number) * 10.0**kind.scale
     is_undecided = (F.abs(units % 1 - 0.5) <= units * 1e-15) & (units < 10.0 ** (kind.precision + 1))

@@ -41,7 +41,9 @@ class Forest:
     codes: DataFrame | None = None
 
     @classmethod
-    def collect(cls, trees: DataFrame, version: str, node_count: int, codes: DataFrame | None = None) -> "Forest":
+    def collect(
+        cls, trees: DataFrame, version: str, node_count: int, codes: DataFrame | None = None
+    ) -> "Forest":
         """Gather one model's trees, which have ``node_count`` nodes in all."""
         if node_count > MAX_NODES:
             raise ValueError(f"Model {version} has {node_count} nodes; at most {MAX_NODES} fit")
@@ -72,7 +74,9 @@ class Forest:
     def absent_inputs(self, offered: Iterable[str], source: str) -> list[str]:
         """Warn about the inputs that the trees use and a source does not offer, and return them."""
         if absent := sorted(set(self.feature_names) - set(offered)):
-            log.warning("%s lacks the model's features %s; they count as 0 for model %s", source, absent, self.version)
+            log.warning(
+                "%s lacks the model's features %s; they count as 0 for model %s", source, absent, self.version
+            )
         return absent
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -81,8 +85,8 @@ class Forest:
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the chance of label 1. Absent or unusable features, and texts without a code, count as 0."""
-        texts = [] if self.codes is None else [text for text in text_columns(rows) if text in self.feature_names]
-        if not texts:
+        texts = [text for text in text_columns(rows) if text in self.feature_names]
+        if self.codes is None or not texts:
             return rows.withColumn(name, self._probability(rows))
         encoded = with_codes(rows.withColumn("_texts", F.struct(*texts)), self.codes, texts)
         restored = {text: F.col("_texts")[text] for text in texts}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.functions.times import at, naive_utc
-from againcast.model.fitting import FittedForest
+from againcast.model.fitting import FittedForest, ForestSettings
 from againcast.model.forest import Forest
 from againcast.schemas import MODEL_TREES, MODEL_VERSIONS
 from againcast.sources.outputs import Output
@@ -28,8 +28,6 @@ def save_model(fitted: FittedForest, registry: str, trained_at: datetime) -> str
     A version names one model for good: saving it again is harmless, and saving another under it fails.
     """
     version = naive_utc(trained_at).isoformat(timespec="microseconds")
-    settings = {name: value for name, value in asdict(fitted.settings).items() if name != "concurrent_fits"}
-    settings |= {"n_estimators": settings["trees"], "min_samples_leaf": settings["min_rows_per_leaf"], "class_weight": "balanced"}
     rows = fitted.trees.withColumns(
         {
             "model_version": F.lit(version),
@@ -37,12 +35,13 @@ def save_model(fitted: FittedForest, registry: str, trained_at: datetime) -> str
             "trained_at": at(trained_at),
             "n_features": F.lit(len(fitted.feature_names)),
             "feature_names": F.lit(list(fitted.feature_names)),
-            "model_params": F.lit(json.dumps(settings)),
+            "model_params": F.lit(_described(fitted.settings)),
         }
     )
     parts = [(Output(fitted.spark, registry), rows)]
     if fitted.codes is not None:
-        parts.insert(0, (_code_books(fitted.spark, registry), fitted.codes.withColumn("model_version", F.lit(version))))
+        codes = fitted.codes.withColumn("model_version", F.lit(version))
+        parts.insert(0, (_code_books(fitted.spark, registry), codes))
     for table, new in parts:
         if table.holds(version):
             saved = table.read().where(F.col("model_version") == version)
@@ -72,6 +71,13 @@ def load_model(spark: SparkSession, registry: str, version: str | None = None) -
     return found[0]
 
 
+def _described(settings: ForestSettings) -> str:
+    """All that decides the forest, as JSON; two settings also go by the names that other tools use."""
+    own = {name: value for name, value in asdict(settings).items() if name != "concurrent_fits"}
+    usual = {"n_estimators": settings.trees, "min_samples_leaf": settings.min_rows_per_leaf}
+    return json.dumps({**own, **usual, "class_weight": "balanced"})
+
+
 def _code_books(spark: SparkSession, registry: str) -> Output:
     return Output(spark, f"{registry}/_texts/codes")
 

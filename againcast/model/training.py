@@ -174,7 +174,9 @@ def try_habit_features(
     pairs = stage(stratified_split(pairs, example_keys(pairs), seed=settings.seed))
     split = stage(with_features(pairs, "cutoff_time", log, extended_features))
     fit = partial(fit_forest, split.where(IS_TRAIN), settings=settings)
-    base, extended = side_by_side(spark, settings, partial(fit, list(FEATURES)), partial(fit, extended_features))
+    base, extended = side_by_side(
+        spark, settings, partial(fit, list(FEATURES)), partial(fit, extended_features)
+    )
 
     forests = {"base_probability": base.forest, "extended_probability": extended.forest}
     Output(spark, scores).replace(_score_test_rows(split, forests))
@@ -208,7 +210,8 @@ def _score_test_rows(split: DataFrame, forests: Mapping[str, Forest]) -> DataFra
     tested = split.where(IS_TEST)
     for name, forest in forests.items():
         tested = forest.with_probability(tested, name)
-    return tested.select(*columns, *forests).unionByName(split.where(IS_TRAIN).select(*columns), allowMissingColumns=True)
+    unscored = split.where(IS_TRAIN).select(*columns)
+    return tested.select(*columns, *forests).unionByName(unscored, allowMissingColumns=True)
 
 
 def _areas(scores: DataFrame, model: str) -> dict:

@@ -82,7 +82,9 @@ def pair_totals(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     return lookup(pairs, user_totals(rows, measures), ["user_id"], "inner")
 
 
-def purchased_pair_features(events: DataFrame, as_of: datetime, names: Sequence[str] = tuple(FEATURES)) -> DataFrame:
+def purchased_pair_features(
+    events: DataFrame, as_of: datetime, names: Sequence[str] = tuple(FEATURES)
+) -> DataFrame:
     """Training features, at one moment, of every pair bought by then."""
     known = events.where(F.col("event_time") <= at(as_of))
     totals = pair_totals(known, [*TRAINING, *RHYTHM]).where("n_product_purchases > 0")

@@ -101,8 +101,10 @@ def disjoint_windows(events: DataFrame, horizon: timedelta = HORIZON) -> DataFra
     """
     times = stage(purchase_times(events).groupBy(*PAIR, "event_time").count())
     time = F.col("event_time")
-    starts = times.select(*PAIR, time.alias("cutoff_time"), "count", (time + F.lit(horizon)).alias("closes_at"))
-    around = History(times, time, [Measure("bought", "sum", "count")], [Measure("next_start", "min", "event_time")])
+    starts = times.withColumn("closes_at", time + F.lit(horizon))
+    starts = starts.withColumnRenamed("event_time", "cutoff_time")
+    bought, next_start = Measure("bought", "sum", "count"), Measure("next_start", "min", "event_time")
+    around = History(times, time, behind=[bought], ahead=[next_start])
     candidates = stage(aggregate_as_of(starts, PAIR, "closes_at", around))
 
     start = [*PAIR, "cutoff_time"]
@@ -112,8 +114,8 @@ def disjoint_windows(events: DataFrame, horizon: timedelta = HORIZON) -> DataFra
         reached = chosen.join(jumps, start).select(*PAIR, "next_start", F.col("window_no") + length)
         chosen = stage(chosen.union(reached))
         halfway = jumps.selectExpr(*PAIR, "cutoff_time AS origin", "next_start AS cutoff_time")
-        doubled = lookup(halfway, jumps, start, "inner").selectExpr(*PAIR, "origin AS cutoff_time", "next_start")
-        jumps, length = stage(doubled), 2 * length
+        doubled = lookup(halfway, jumps, start, "inner")
+        jumps, length = stage(doubled.selectExpr(*PAIR, "origin AS cutoff_time", "next_start")), 2 * length
 
     inside = F.col("bought") - F.lag("bought", 1, 0).over(Window.partitionBy(*PAIR).orderBy("window_no"))
     repeats = (inside > F.col("count")).cast("int")

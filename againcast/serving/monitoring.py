@@ -73,10 +73,11 @@ def model_metadata(versions: DataFrame, trees: DataFrame) -> DataFrame:
     sizes = trees.groupBy("model_version").agg(F.count("*").alias("tree_count"))
     both = versions.withColumn("is_described", F.lit(True)).join(sizes, "model_version", "full")
     names, settings = F.coalesce("feature_names", F.array()), F.col("settings")
-    status = F.when(F.isnull("is_described"), "metadata_not_found").when(F.isnull("tree_count"), "model_not_found")
+    status = """CASE WHEN is_described IS NULL THEN 'metadata_not_found'
+        WHEN tree_count IS NULL THEN 'model_not_found' ELSE 'ok' END AS status"""
     return with_json_object(both, "model_params", "settings").select(
         "model_version",
-        status.otherwise("ok").alias("status"),
+        F.expr(status),
         F.col("model_version").eqNullSafe(trees.agg(F.max("model_version")).scalar()).alias("is_current"),
         F.expr("coalesce(tree_count, 0) AS tree_count"),
         F.expr("coalesce(model_type, 'Unknown') AS model_type"),
@@ -92,47 +93,32 @@ def model_metadata(versions: DataFrame, trees: DataFrame) -> DataFrame:
 @job
 def describe_models(spark: SparkSession, registry: str, output: str, versions: str | None = None) -> Report:
     """Write the metadata of all saved models. ``versions`` is needed if the registry holds only trees."""
-    described = model_metadata(read_model_versions(spark, versions or registry), read_table(spark, registry, MODEL_TREES))
+    trees = read_table(spark, registry, MODEL_TREES)
     return replace_table(
-        described,
+        model_metadata(read_model_versions(spark, versions or registry), trees),
         output,
         current_version=F.expr("max(IF(is_current, model_version, NULL))"),
         incomplete=F.expr("count_if(status <> 'ok')"),
     )
 
 
-def zero_filled_inputs(requests: DataFrame, writes: DataFrame, view_log: DataFrame, versions: DataFrame) -> DataFrame:
+def zero_filled_inputs(
+    requests: DataFrame, writes: DataFrame, view_log: DataFrame, versions: DataFrame
+) -> DataFrame:
     """Per model, store and input, the requests that the store gives nothing or nothing usable for it.
 
     What the stores give is counted by name first, so the requests are not repeated for every model.
     """
-    members = with_json_object(with_cached_payload(requests, writes), "payload", "members")
-    viewed = join_views(requests, "requested_at", ViewLookup(USER_BEHAVIOR, view_log))
-
-    def given(key: Column, number: Column, is_default: bool = False) -> Column:
-        is_usable = F.coalesce(F.abs(number) < float("inf"), F.lit(False))
-        return F.struct(F.lit(is_default).alias("is_default"), key.alias("key"), is_usable.alias("is_usable"))
-
-    def counted(store: str, rows: DataFrame, found: Column) -> DataFrame:
-        defaults = F.array(*[given(F.lit(name), F.lit(0.0), is_default=True) for name in FEATURES])
-        by_key = rows.select(F.inline(F.coalesce(found, defaults))).groupBy(F.lit(store).alias("store_name"), "is_default", "key")
-        return by_key.agg(F.expr("count(1) AS given"), F.expr("count_if(NOT is_usable) AS unusable"))
-
-    in_payload = F.transform(F.array_distinct("members.key"), lambda key: given(key, json_number(json_member(F.col("members"), key))))
-    in_view = F.array(*[given(F.lit(name), F.col(name).cast("double")) for name in USER_BEHAVIOR.fields])
-    counts = counted("cache", members, in_payload).union(
-        counted("view", viewed, F.when(F.isnotnull(USER_BEHAVIOR.time_column), in_view))
-    )
-    name = F.col("feature_name")
+    name, is_in_payload = F.col("feature_name"), F.expr("store_name = 'cache' AND NOT is_default")
     wanted = (
-        versions.selectExpr("model_version", "explode(array_distinct(array_compact(feature_names))) AS feature_name")
+        versions.withColumn("feature_name", F.explode(F.array_distinct(F.array_compact("feature_names"))))
         .withColumn("store_name", F.explode(F.lit(["cache", "view"])))
         .withColumn("is_default", F.explode(F.lit([False, True])))
-        .withColumn("key", F.when(F.expr("store_name = 'cache' AND NOT is_default"), payload_key(name)).otherwise(name))
+        .withColumn("key", F.when(is_in_payload, payload_key(name)).otherwise(name))
     )
     total = F.lit(requests.count()).cast("long")
     return (
-        lookup(wanted, counts, ["store_name", "is_default", "key"])
+        lookup(wanted, _given_values(requests, writes, view_log), ["store_name", "is_default", "key"])
         .groupBy("model_version", "store_name", "feature_name", total.alias("requests"))
         .agg(
             (total - F.expr("coalesce(sum(given), 0)")).alias("absent_count"),
@@ -142,20 +128,48 @@ def zero_filled_inputs(requests: DataFrame, writes: DataFrame, view_log: DataFra
     )
 
 
+def _given_values(requests: DataFrame, writes: DataFrame, view_log: DataFrame) -> DataFrame:
+    """How many requests each store gives a value under each key, and how many of these are unusable."""
+
+    def given(key: Column, number: Column, is_default: bool = False) -> Column:
+        is_usable = F.coalesce(F.abs(number) < float("inf"), F.lit(False))
+        return F.struct(F.lit(is_default).alias("is_default"), key.alias("key"), is_usable.alias("is_usable"))
+
+    def counted(store: str, rows: DataFrame, found: Column) -> DataFrame:
+        defaults = F.array(*[given(F.lit(name), F.lit(0.0), is_default=True) for name in FEATURES])
+        return (
+            rows.select(F.inline(F.coalesce(found, defaults)))
+            .groupBy(F.lit(store).alias("store_name"), "is_default", "key")
+            .agg(F.expr("count(1) AS given"), F.expr("count_if(NOT is_usable) AS unusable"))
+        )
+
+    def member(key: Column) -> Column:
+        return given(key, json_number(json_member(F.col("members"), key)))
+
+    cached = with_json_object(with_cached_payload(requests, writes), "payload", "members")
+    in_payload = F.transform(F.array_distinct("members.key"), member)
+    viewed = join_views(requests, "requested_at", ViewLookup(USER_BEHAVIOR, view_log))
+    fields = [given(F.lit(name), F.col(name).cast("double")) for name in USER_BEHAVIOR.fields]
+    in_view = F.when(F.isnotnull(USER_BEHAVIOR.time_column), F.array(*fields))
+    return counted("cache", cached, in_payload).union(counted("view", viewed, in_view))
+
+
 @job
-def check_model_inputs(spark: SparkSession, requests: str, cache: str, view_log: str, registry: str, output: str) -> Report:
+def check_model_inputs(
+    spark: SparkSession, requests: str, cache: str, view_log: str, registry: str, output: str
+) -> Report:
     """Write how often scoring would fill each model input with 0, and warn about the absent ones."""
     asked = accepted_requests(read_table(spark, requests, ASKED))
     stores = read_cache_writes(spark, cache), USER_BEHAVIOR.read_log(spark, view_log)
     lines = zero_filled_inputs(asked, *stores, read_model_versions(spark, registry))
     report = replace_table(lines, output, absent_inputs=F.expr("count_if(absent_count > 0)"))
-    absent = read_table(spark, output).where("absent_count > 0")
-    for line in absent.select("model_version", "store_name", "feature_name", "absent_count").toLocalIterator():
+    columns = ("model_version", "store_name", "feature_name", "absent_count")
+    for line in read_table(spark, output).where("absent_count > 0").select(*columns).toLocalIterator():
         log.warning("For model %s, the %s lacks the input %s in %d requests", *line)
     return report
 
 
-def prediction_outcomes(predictions: DataFrame, log: DataFrame, observed_until: datetime) -> DataFrame:
+def prediction_outcomes(predictions: DataFrame, events: DataFrame, observed_until: datetime) -> DataFrame:
     """Predictions against what was then bought, per version and band, for closed windows only."""
     probability = F.col("probability")
     settled = (
@@ -164,7 +178,7 @@ def prediction_outcomes(predictions: DataFrame, log: DataFrame, observed_until:
         .distinct()
     )
     next_purchase = [Measure("next_purchase_time", "min", "event_time")]
-    later = History(purchase_times(log), F.col("event_time"), ahead=next_purchase)
+    later = History(purchase_times(events), F.col("event_time"), ahead=next_purchase)
     outcomes = aggregate_as_of(stage(settled), PAIR, "cutoff_time", later).select("*", label())
     return outcomes.groupBy("model_version", confidence(probability).alias("confidence")).agg(
         F.count("*").alias("predictions"),

@@ -181,7 +181,8 @@ def _model_and_requests(spark: SparkSession, registry: str, requests: str) -> tu
     """The newest model, and the requests with those of its inputs that only they can bring."""
     model, rows = load_model(spark, registry), read_table(spark, requests)
     wanted = set(model.feature_names) - {*FEATURES, *HABIT_FEATURES}
-    return model, conformed(rows, ASKED | {name: kind for name, kind in rows.dtypes if name in wanted}, requests)
+    brought = {name: kind for name, kind in rows.dtypes if name in wanted}
+    return model, conformed(rows, ASKED | brought, requests)
 
 
 def _write_answers(asked: DataFrame, answers: DataFrame, model: Forest, output: str, rejects: str) -> Report:

@@ -66,7 +66,8 @@ class Output:
         if not self.exists():
             raise FileNotFoundError(f"No table at {self._root.path}")
         schema = StructType.fromJson(json.loads((self._root / _SCHEMA).read_text()))
-        return self._spark.read.schema(schema).parquet(self._root.path).select(*[f"`{name}`" for name in schema.names])
+        rows = self._spark.read.schema(schema).parquet(self._root.path)
+        return rows.select(*[f"`{name}`" for name in schema.names])
 
     def _retire(self, names: Sequence[str]) -> None:
         kept = self._root / f"_replaced/{file_name(utc_now().isoformat())}"

@@ -66,7 +66,8 @@ class Table:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._root = Location(spark, location)
-        self._parts = [_Part(*found.groups()) for found in map(_PART_NAME.fullmatch, self._root.names()) if found]
+        matches = map(_PART_NAME.fullmatch, self._root.names())
+        self._parts = [_Part(*match.groups()) for match in matches if match]
         self._written: list[_Part] = []
         self._schema = None
 
@@ -135,7 +136,8 @@ class Table:
             return
         number = int(self._parts[-1].number) + 1 if self._parts else 1
         part = _Part(f"{number:09d}", kind, file_name(tag))
-        with written_aside(rows.write.option("parquet.page.row.count.limit", PAGE_ROWS), self._root, _KEYED_MARK) as pending:
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        with written_aside(writer, self._root, _KEYED_MARK) as pending:
             if rule:
                 (pending / "_keys.json").create(json.dumps(rule))
             pending.move_to(self._root / part.name)
@@ -172,7 +174,8 @@ def _narrowed(rows: DataFrame, within: DataFrame | None) -> DataFrame:
     values = [value for (value,) in within.select(leading).distinct().take(MAX_KEYS_IN_FILTER + 1)]
     if len(values) <= MAX_KEYS_IN_FILTER:
         # Parquet is only told the least and greatest value of a longer list.
-        rows = rows.where(reduce(or_, [F.col(leading).isin(*few) for few in batched(values, 10)], F.lit(False)))
+        short_lists = [F.col(leading).isin(*few) for few in batched(values, 10)]
+        rows = rows.where(reduce(or_, short_lists, F.lit(False)))
     return having_key(rows, within, within.columns)
 
 

@@ -127,8 +127,13 @@ def send_events(events: DataFrame, topic: str, partitions: int) -> None:
     Kafka keeps order only per producer, so there a user's messages leave from one task.
     """
     if address := kafka_address(topic):
-        encoded = encode_events(events).selectExpr("message_key AS key", "message_value AS value", "event_time")
-        records = encoded.repartition("key").sortWithinPartitions("event_time").drop("event_time")
+        records = (
+            encode_events(events)
+            .selectExpr("message_key AS key", "message_value AS value", "event_time")
+            .repartition("key")
+            .sortWithinPartitions("event_time")
+            .drop("event_time")
+        )
         options = {"kafka.bootstrap.servers": address[0], "topic": address[1], **_DELIVERY}
         records.write.format("kafka").options(**options).save()
         return

@@ -39,13 +39,18 @@ def read_training_file(spark: SparkSession, location: str, multi_line: bool = Fa
     if is_fanned_out := {FEATURE_PRODUCT, LABEL_PRODUCT} <= set(texts.columns):
         texts = texts.withColumnRenamed(FEATURE_PRODUCT, "product_id")
     require_columns(texts, [*PAIR, *FEATURES, LABEL], location)
-    optional = {"row_id": F.monotonically_increasing_id(), "cutoff_time": F.lit(None), LABEL_PRODUCT: F.col("product_id")}
+    optional = {
+        "row_id": F.monotonically_increasing_id(),
+        "cutoff_time": F.lit(None),
+        LABEL_PRODUCT: F.col("product_id"),
+    }
     texts = texts.withColumns({name: value for name, value in optional.items() if name not in texts.columns})
 
     def typed(name: str) -> Column:
         # Whole numbers may be written as '3.0', which only a fractional type accepts.
         is_whole = TRAINING_FILE[name] in ("int", "bigint")
-        return (F.col(name).try_cast("decimal(38,10)") if is_whole else F.col(name)).try_cast(TRAINING_FILE[name])
+        value = F.col(name).try_cast("decimal(38,10)") if is_whole else F.col(name)
+        return value.try_cast(TRAINING_FILE[name])
 
     is_unreadable = [(F.col(name).cast("string") != "") & typed(name).isNull() for name in TRAINING_FILE]
     records = texts.select(
@@ -67,11 +72,13 @@ def _without_other_cutoffs(records: DataFrame) -> DataFrame:
     cutoff, so equal ranks belong together. If some cutoffs are missing, the events must be exactly the
     pair's purchases and views; a pair for which that cannot be told is left without an example.
     """
-    counts = ["user_id", "events_count", "purchase_count"]
-    ranks = [F.dense_rank().over(Window.partitionBy("user_id").orderBy(name)) for name in counts[1:]]
-    ranked = records.where("reject_reason IS NULL").select(*counts).distinct().withColumns(dict(zip(("a", "b"), ranks)))
-    is_complete = "max(a) OVER (PARTITION BY user_id) = max(b) OVER (PARTITION BY user_id)"
-    by_rank = ranked.selectExpr(*counts, f"IF({is_complete}, a = b, NULL) AS is_own")
+    counts, of_user = ["user_id", "events_count", "purchase_count"], Window.partitionBy("user_id")
+    ranked = records.where("reject_reason IS NULL").select(*counts).distinct()
+    for name in counts[1:]:
+        ranked = ranked.withColumn(f"{name}_rank", F.dense_rank().over(of_user.orderBy(name)))
+    is_complete = F.max("events_count_rank").over(of_user) == F.max("purchase_count_rank").over(of_user)
+    is_own = F.when(is_complete, F.expr("events_count_rank = purchase_count_rank"))
+    by_rank = ranked.select(*counts, is_own.alias("is_own"))
     adds_up = "events_count = purchase_count + view_count AND abs(amount_sum - total_spend) < 0.005"
     reason = F.expr(f"coalesce(reject_reason, IF(coalesce(is_own, {adds_up}), NULL, 'other_cutoff'))")
     return lookup(records, by_rank, counts).withColumn("reject_reason", reason).select(*records.columns)

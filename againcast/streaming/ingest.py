@@ -40,7 +40,8 @@ def ingest_topic(
 
     def append(batch: DataFrame, tag: str) -> None:
         nonlocal oversized
-        valid = batch.where(IS_VALID).withColumn("sent_amount", F.expr("IF(amount IS NULL, sent_amount, NULL)"))
+        if_oversized = F.expr("IF(amount IS NULL, sent_amount, NULL)")
+        valid = batch.where(IS_VALID).withColumn("sent_amount", if_oversized)
         accepted.append(valid.select(*ARRIVAL, *EVENTS, "session_id", "sent_amount", "message_value"), tag)
         set_aside.append(dead_letters(batch), tag)
         oversized += valid.where("amount IS NULL").count()
@@ -110,8 +111,8 @@ def drop_retries(
         unfinished = chains.where(F.col("last_time") >= at(latest - retry_window))
         sightings.append(unfinished.select("message_value", "last_time"), tag, retain=matters)
 
-    messages = topic_stream(spark, topic, checkpoint, pace).where("message_value IS NOT NULL").drop("message_key")
-    return run(messages, append, checkpoint, pace)
+    messages = topic_stream(spark, topic, checkpoint, pace).where("message_value IS NOT NULL")
+    return run(messages.drop("message_key"), append, checkpoint, pace)
 
 
 @job

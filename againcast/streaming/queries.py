@@ -150,9 +150,8 @@ def live_request_scoring_stream(spark: SparkSession, data_dir: str, pace: Pace =
     """Each request scored with the features that the topic had cached by then, or defaults."""
     run = _Run(spark, data_dir)
     sources = run.data.path("score_requests"), run.topic, run.data.path("model_trees")
-    requests.score_live_requests(
-        spark, *sources, run.output, run.rejects, run.side_output, run.checkpoint, inputs_complete=True, pace=pace
-    )
+    outputs = run.output, run.rejects, run.side_output
+    requests.score_live_requests(spark, *sources, *outputs, run.checkpoint, inputs_complete=True, pace=pace)
     return run.result()
 
 

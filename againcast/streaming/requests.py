@@ -130,13 +130,14 @@ def score_live_requests(
 
     def append(rows: DataFrame, tag: str) -> None:
         unread.append(dead_letters(rows), tag)
-        rows = live_events(rows.where(f"NOT {_IS_REQUEST}")).unionByName(rows.where(_IS_REQUEST).select(*ASKED), allowMissingColumns=True)
+        messages, arrived = live_events(rows.where(f"NOT {_IS_REQUEST}")), rows.where(_IS_REQUEST)
+        rows = messages.unionByName(arrived.select(*ASKED), allowMissingColumns=True)
         # Within an instant, messages have no request id and so come before requests.
         timeline = accepted_requests(rows).selectExpr("*", "nvl(received_at, requested_at) AS time")
         featured = replay.features_at(timeline, tag, ("time", "request_id", "message_id"))
         asked = or_defaults(featured.where(_IS_REQUEST), is_cached, "cache", CACHE_DEFAULTS)
         answers.append(predictions(asked, model, 2), tag)
-        set_aside.append(rejected_requests(rows.where(_IS_REQUEST).select(*ASKED)), tag)
+        set_aside.append(rejected_requests(arrived.select(*ASKED)), tag)
 
     streams = folder_stream(spark, requests, ASKED, pace), decoded_stream(spark, topic, checkpoint, pace)
     progress = run_in_step(*streams, "received_at", append, checkpoint, pace, inputs_complete)

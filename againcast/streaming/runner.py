@@ -72,7 +72,7 @@ def kafka_options(servers: str, name: str, pace: Pace, start_at: datetime | None
 def topic_stream(
     spark: SparkSession, topic: str, checkpoint: str, pace: Pace, start_at: datetime | None = None
 ) -> DataFrame:
-    """The topic's raw messages, without those before ``start_at`` or before the position that the pace asks for."""
+    """The topic's raw messages, from ``start_at`` and from the position that the pace asks for."""
     if address := kafka_address(topic):
         options = kafka_options(*address, pace, start_at)
         messages = from_kafka_records(spark.readStream.format("kafka").options(**options).load())

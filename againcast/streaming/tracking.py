@@ -56,7 +56,8 @@ def track_labels(
     The stored cutoff and repeat time are all that a late purchase needs to be weighed against.
     A batch rewrites the pairs with a new purchase and those whose window it closes.
     """
-    table, clock, timers = Table(spark, output), Clock(spark, checkpoint, "received_at"), Timers(spark, checkpoint)
+    table, timers = Table(spark, output), Timers(spark, checkpoint)
+    clock = Clock(spark, checkpoint, "received_at")
     closes_at = F.col("cutoff_time") + F.lit(HORIZON)
 
     def relabel(batch: DataFrame, tag: str) -> None:

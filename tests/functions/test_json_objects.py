@@ -51,5 +51,7 @@ def test_decimals_round_half_up_and_keep_every_cent(spark):
     cents = {"1.005": "1.01", "-2.675": "-2.68", "1e2": "100.00", greatest: greatest}
     cents |= {"1.00499999999999999": "1.00", "100.499999999999999e-2": "1.00", "9999999999999.995": "1e13"}
     expected = [(f'{{"size": {sent}}}', True, None, Decimal(kept)) for sent, kept in cents.items()]
-    expected += [(f'{{"size": {sent}}}', True, None, None) for sent in ("1e16", f"{greatest}5", "1e999999999")]
+    expected += [
+        (f'{{"size": {sent}}}', True, None, None) for sent in ("1e16", f"{greatest}5", "1e999999999")
+    ]
     assert_rows(read(spark, [row[0] for row in expected], "decimal(18,2)"), expected)

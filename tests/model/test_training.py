@@ -120,14 +120,21 @@ def test_text_inputs_are_encoded_and_one_label_is_enough_to_train(spark, tmp_pat
     examples = read_examples(spark, write(tmp_path / "examples", layout, rows))
     fitted = fit_forest(examples, ["channel"], SMALL)
     assert_rows(fitted.codes.select("text_value", "code"), [("app", 0), ("nan", 1), ("web", 2)])
-    assert_rows(fitted.forest.score(examples).select("row_id", "channel", "probability"), [(*row[:2], 0.0) for row in rows])
+    assert_rows(
+        fitted.forest.score(examples).select("row_id", "channel", "probability"),
+        [(*row[:2], 0.0) for row in rows],
+    )
 
 
 def test_text_codes_are_saved_with_the_model_and_applied_to_new_rows(spark, tmp_path):
     layout = {"row_id": "bigint", "channel": "string", LABEL: "int"}
     rows = [(n, ("app", "mail", "web")[n % 3], int(n % 3 == 2)) for n in range(90)]
-    training.train_model(spark, write(tmp_path / "examples", layout, rows), f"{tmp_path}/models", START, SMALL)
-    scored = load_model(spark, f"{tmp_path}/models").score(frame(spark, {"channel": "string"}, [("web",), ("x",)]))
+    training.train_model(
+        spark, write(tmp_path / "examples", layout, rows), f"{tmp_path}/models", START, SMALL
+    )
+    scored = load_model(spark, f"{tmp_path}/models").score(
+        frame(spark, {"channel": "string"}, [("web",), ("x",)])
+    )
     assert_rows(scored.select("channel", "probability"), [("web", 1.0), ("x", 0.0)])
 
 
@@ -135,7 +142,9 @@ def test_a_seed_names_one_forest_whatever_the_sessions_parallelism(spark):
     def trees(shuffle_partitions):
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
-        rows = session.range(30_000).selectExpr("id AS row_id", "hash(id) AS spend", f"pmod(hash(id, 1), 2) AS {LABEL}")
+        rows = session.range(30_000).selectExpr(
+            "id AS row_id", "hash(id) AS spend", f"pmod(hash(id, 1), 2) AS {LABEL}"
+        )
         return sorted(fit_forest(rows, ["spend"], ForestSettings(trees=2, max_depth=3)).trees.collect())
 
     assert trees("4") == trees("200")

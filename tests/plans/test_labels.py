@@ -28,7 +28,9 @@ def test_disjoint_windows_follow_chains_of_any_length(spark, tiny_ranges):
     daily = [purchase("ann", "tea", START + day * DAY) for day in range(700)]
     windows = labels.disjoint_windows(frame(spark, EVENTS, daily + daily[:1]))
     sizes = [32, *[31] * 21, 18]
-    assert_rows(windows, [("ann", "tea", n + 1, START + 31 * n * DAY, size, 1) for n, size in enumerate(sizes)])
+    assert_rows(
+        windows, [("ann", "tea", n + 1, START + 31 * n * DAY, size, 1) for n, size in enumerate(sizes)]
+    )
 
 
 def test_a_sample_larger_than_the_cutoffs_holds_them_all(spark, awkward_shop):

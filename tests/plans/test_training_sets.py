@@ -73,8 +73,14 @@ def test_consecutive_refreshes_remember_each_other_until_the_next_build(spark, t
 
     def refreshed(number, product):
         time = START + number * DAY
-        topic = write(tmp_path / "topic", MESSAGES, [(number, time, None, event_json("ann", product, "purchase", 1, time))])
-        training_sets.refresh_training_set(spark, events, topic, time, training, f"{tmp_path}/changes", f"{tmp_path}/rejects")
+        topic = write(
+            tmp_path / "topic",
+            MESSAGES,
+            [(number, time, None, event_json("ann", product, "purchase", 1, time))],
+        )
+        training_sets.refresh_training_set(
+            spark, events, topic, time, training, f"{tmp_path}/changes", f"{tmp_path}/rejects"
+        )
         return spark.read.parquet(training).select("product_id", "events_count", LABEL)
 
     training_sets.build_training_set(spark, events, training)
@@ -102,16 +108,27 @@ def test_a_file_joined_on_the_user_alone_keeps_only_each_products_own_label(spar
 
 def test_such_a_file_yields_no_example_from_another_cutoff(spark, tmp_path):
     def line(user, events, spent, product, purchases, label):
-        values = dict.fromkeys(FEATURES, 0) | {"events_count": events, "amount_sum": spent, "amount_max": "much"}
+        values = dict.fromkeys(FEATURES, 0) | {
+            "events_count": events,
+            "amount_sum": spent,
+            "amount_max": "much",
+        }
         values |= {"purchase_count": purchases, "total_spend": 10 * purchases}
         return ",".join(map(str, [user, *values.values(), product, *label]))
 
     # Ann also has events that are neither views nor purchases. Bob's first cutoff is not in the file.
     cutoffs, pairs = [("ann", 2, 10), ("ann", 5, 20), ("bob", 2, 20)], [("tea", 1), ("jam", 2)]
-    lines = [line(*cutoff, *pair, label) for cutoff in cutoffs for pair in pairs for label in [("tea", 1), ("jam", 0)]]
+    lines = [
+        line(*cutoff, *pair, label)
+        for cutoff in cutoffs
+        for pair in pairs
+        for label in [("tea", 1), ("jam", 0)]
+    ]
     header = ",".join(["user_id", *FEATURES, "product_id_x", "product_id_y", LABEL])
     (tmp_path / "file.csv").write_text("\n".join([header, *lines, "cut,off"]))
-    report = training_sets.import_training_set(spark, f"{tmp_path}/file.csv", f"{tmp_path}/out", f"{tmp_path}/aside")
+    report = training_sets.import_training_set(
+        spark, f"{tmp_path}/file.csv", f"{tmp_path}/out", f"{tmp_path}/aside"
+    )
     imported = read_table(spark, f"{tmp_path}/out").select("user_id", "product_id", "events_count", LABEL)
     assert_rows(imported, [("ann", "tea", 2, 1), ("ann", "jam", 5, 0), ("bob", "jam", 2, 0)])
     assert report["rejected"] == {"field_count": 1, "other_cutoff": 3, "other_product": 6}
@@ -123,13 +140,17 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "file.csv").write_text("\n".join(lines))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    records = read_training_file(session, f"{tmp_path}/file.csv").selectExpr("*", "spark_partition_id() AS task").collect()
+    records = read_training_file(session, f"{tmp_path}/file.csv").selectExpr(
+        "*", "spark_partition_id() AS task"
+    ).collect()
     assert len({row.row_id for row in records if not row.reject_reason}) == 500
     assert len({row.task for row in records}) > 3
 
 
 def test_the_log_is_scanned_three_times_for_a_training_set_and_four_for_the_skew_report(spark, tmp_path):
-    logged = [(view if n % 200 else purchase)(f"user-{n % 999}", "tea", START + n * TICK) for n in range(20_000)]
+    logged = [
+        (view if n % 200 else purchase)(f"user-{n % 999}", "tea", START + n * TICK) for n in range(20_000)
+    ]
     events = write(tmp_path / "events", EVENTS, [*logged, view(None, "tea", START)])
     with rows_scanned(spark) as building:
         training_sets.build_training_set(spark, events, f"{tmp_path}/training")

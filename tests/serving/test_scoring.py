@@ -1,3 +1,4 @@
+import json
 from datetime import datetime
 
 import pytest
@@ -79,12 +80,20 @@ def test_scoring_from_the_log_computes_all_that_the_model_was_trained_on(spark,
 
 def test_only_history_that_the_requests_can_see_leaves_the_scan(spark, sample_shop):
     data, moment = Dataset(spark, sample_shop), datetime(2025, 7, 1, 12)
-    asked, model = frame(spark, scoring.ASKED, [(1, "ann", "tea", moment)]), load_model(spark, data.path("model_trees"))
+    asked, model = frame(spark, scoring.ASKED, [(1, "ann", "tea", moment)]), load_model(
+        spark, data.path("model_trees")
+    )
     view_log = data.read("user_feature_log", USER_BEHAVIOR.schema)
     pushed = {
-        "GreaterThanOrEqual(written_at,2025-07-01T11:00)": scoring.predict_from_cache(asked, data.cache_writes(), model),
-        "GreaterThanOrEqual(feature_timestamp,2025-06-01T12:00)": scoring.predict_from_view(asked, view_log, model),
-        "LessThanOrEqual(event_time,2025-07-01T12:00)": scoring.predict_from_history(asked, data.events(), model),
+        "GreaterThanOrEqual(written_at,2025-07-01T11:00)": scoring.predict_from_cache(
+            asked, data.cache_writes(), model
+        ),
+        "GreaterThanOrEqual(feature_timestamp,2025-06-01T12:00)": scoring.predict_from_view(
+            asked, view_log, model
+        ),
+        "LessThanOrEqual(event_time,2025-07-01T12:00)": scoring.predict_from_history(
+            asked, data.events(), model
+        ),
         "GreaterThanOrEqual(feature_timestamp,": point_in_time_view_join(spark, sample_shop),
     }
     for condition, answers in pushed.items():
@@ -94,23 +103,44 @@ def test_only_history_that_the_requests_can_see_leaves_the_scan(spark, sample_sh
 
 def test_any_number_of_models_get_their_input_vectors(spark):
     models = [(f"v{n}", None, [f"f{n}", "events_count", None], None) for n in range(1001)]
-    writes = frame(spark, CACHE_WRITES, [(1, START, "features:ann:tea", '{"f1000": 2, "f3": "4", "COUNT(events)": 5}')])
+    writes = frame(
+        spark, CACHE_WRITES, [(1, START, "features:ann:tea", '{"f1000": 2, "f3": "4", "COUNT(events)": 5}')]
+    )
     vectors = scoring.input_vectors(writes, frame(spark, MODEL_VERSIONS, models))
     assert_rows(vectors, [*[(1, f"v{n}", [0, 5, 0], 2) for n in range(1000)], (1, "v1000", [2, 5, 0], 1)])
 
 
 def test_each_absent_input_is_warned_about_by_model_and_store(spark, tmp_path, caplog):
     asked = write(tmp_path / "requests", scoring.ASKED, [(1, "ann", "tea", START), (2, "bob", "tea", START)])
-    cache = write(tmp_path / "cache", CACHE_WRITES, [(1, START, "features:ann:tea", '{"height": 1e999, "events_count": 1}')])
-    models = write(tmp_path / "models", MODEL_VERSIONS, [("v1", None, ["height", "events_count", "height"], None)])
-    monitoring.check_model_inputs(spark, asked, cache, write(tmp_path / "log", USER_BEHAVIOR.schema, []), models, f"{tmp_path}/out")
-    counts = read_table(spark, f"{tmp_path}/out").select("store_name", "feature_name", "absent_count", "unusable_count")
-    assert_rows(counts, [("cache", "height", 1, 1), ("cache", "events_count", 1, 0), ("view", "height", 2, 0), ("view", "events_count", 0, 0)])
+    cache = write(
+        tmp_path / "cache",
+        CACHE_WRITES,
+        [(1, START, "features:ann:tea", '{"height": 1e999, "events_count": 1}')],
+    )
+    models = write(
+        tmp_path / "models", MODEL_VERSIONS, [("v1", None, ["height", "events_count", "height"], None)]
+    )
+    monitoring.check_model_inputs(
+        spark, asked, cache, write(tmp_path / "log", USER_BEHAVIOR.schema, []), models, f"{tmp_path}/out"
+    )
+    counts = read_table(spark, f"{tmp_path}/out").select(
+        "store_name", "feature_name", "absent_count", "unusable_count"
+    )
+    assert_rows(
+        counts,
+        [
+            ("cache", "height", 1, 1),
+            ("cache", "events_count", 1, 0),
+            ("view", "height", 2, 0),
+            ("view", "events_count", 0, 0),
+        ],
+    )
     assert "For model v1, the view lacks the input height in 2 requests" in caplog.text
 
 
 def test_model_settings_count_only_if_written_as_what_they_are(spark):
-    settings = '{"n_estimators": 7, "max_depth": 7.0, "min_samples_split": "7", "min_samples_leaf": 7000000000, "class_weight": 1}'
+    mistyped = {"max_depth": 7.0, "min_samples_split": "7", "min_samples_leaf": 2**31, "class_weight": 1}
+    settings = json.dumps({"n_estimators": 7, **mistyped})
     versions = frame(spark, MODEL_VERSIONS, [("described", None, ["a"], settings)])
     trees = frame(spark, MODEL_TREES, [(1, "2025-03-01T13:00:00+01:00", [{"positive_share": 0.5}])])
     expected = [

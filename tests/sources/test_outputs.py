@@ -40,7 +40,9 @@ def test_a_failed_write_leaves_the_previous_rows_and_nothing_else(spark, tmp_pat
     Output(spark, location).replace(rows((FIRST, 1)))
     files = set(tmp_path.rglob("*.parquet"))
     with pytest.raises(PySparkException):
-        Output(spark, location).replace(spark.range(0, 9, 1, 1).selectExpr("IF(id = 8, raise_error('made up'), id) AS n"))
+        Output(spark, location).replace(
+            spark.range(0, 9, 1, 1).selectExpr("IF(id = 8, raise_error('made up'), id) AS n")
+        )
     assert_rows(read_table(spark, location), [(FIRST, 1)])
     assert set(tmp_path.rglob("*.parquet")) == files
 

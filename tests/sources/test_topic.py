@@ -63,7 +63,9 @@ def test_kafka_is_told_where_to_start():
 def test_message_ids_go_on_from_one_publication_to_the_next(spark, tmp_path):
     for product in ("tea", "jam"):
         send_events(frame(spark, EVENTS, [purchase("ann", product, START)] * 2), f"{tmp_path}/topic", 2)
-    sent = sorted(decode_messages(read_topic(spark, f"{tmp_path}/topic")).select("message_id", "product_id").collect())
+    sent = sorted(
+        decode_messages(read_topic(spark, f"{tmp_path}/topic")).select("message_id", "product_id").collect()
+    )
     assert len({row.message_id for row in sent}) == 4
     assert [row.product_id for row in sent] == ["tea", "tea", "jam", "jam"]
 
