@@ -1,13 +1,19 @@
 """What every operator takes from a table of documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from againcast.sources.dataset import Dataset
+from againcast.sources.tables import read_table
 from againcast.validation import require_columns
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    return read_table(spark, Dataset(spark, data_dir).path(table))
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

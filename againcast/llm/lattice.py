@@ -1,49 +1,27 @@
-"""Distinct random segmentations of a batch of texts, by A* search with Gumbel-perturbed scores.
-
-Adding independent Gumbel noise to the log-probability of every segmentation and taking the best k is
-sampling without replacement (Kool, van Hoof and Welling 2019). The noise is drawn from the top down
-(Maddison, Tarlow and Minka 2014): a hypothesis is a path into the lattice, and its priority is the
-best perturbed score of all its completions, drawn from their total probability. That heuristic is
-exact, so each hypothesis taken from the agenda runs straight to the end of the text, and the edges
-that it passes by join the agenda with noise truncated at its own score.
-
-All texts of a batch are searched in step, and all noise is a hash of a text's seed and a position.
-"""
+"""The lattice of all segmentations of a batch of texts, with the probability of every edge."""
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from againcast.llm.arrays import (
-    GOLDEN,
-    binary_column,
-    bounds_of,
-    bytes_of,
-    list_column,
-    mixed,
-    owners_of,
-    ranges,
-)
+from againcast.llm.arrays import binary_column, bounds_of, bytes_of
 from againcast.llm.piece_model import PieceModel
 
-# Noise made from 52 random bits spans less than 41, so a path this much less likely than its
-# hypothesis has no branch that could ever be taken from the agenda.
-HORIZON = 48.0
-
 # The length of a UTF-8 character by its first byte; 0 for the bytes that continue one.
 _CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4], [0x80, 0x40, 0x20, 0x10, 0x10]).astype(np.uint8)
 
 
 class Lattice:
-    """The pieces that match in a batch of texts.
+    """Texts are cut into *stretches* that no piece crosses, and equal stretches share their nodes.
 
-    Texts are cut into stretches that no piece crosses, and equal stretches share their nodes. A node's
-    edges are ``edge_bounds[node]`` up to the next bound. An edge has a piece, a target (``end`` after the
-    stretch) and the log-probability of being taken from its node, given all that can follow.
+    ``text_bounds`` and ``stretch_bounds`` are places in the texts' bytes, and ``stretch_nodes`` holds the
+    first node of each stretch. A node's edges run from ``edge_bounds[node]`` to the next bound. An edge
+    has one of the ``pieces``, one of the ``targets`` (``end`` after the stretch), and the log-probability
+    of being taken from its node, given all that can follow.
     """
 
     def __init__(self, model: PieceModel, texts: pa.Array, alpha: float):
@@ -54,40 +32,17 @@ class Lattice:
         is_cut[self.text_bounds] = True
         self.stretch_bounds = np.flatnonzero(is_cut)
         stretches = binary_column(data, self.stretch_bounds).dictionary_encode()
-        data, bounds = bytes_of(stretches.dictionary)
-
-        # Nodes are numbered by the bytes left in their stretch, so that targets come before sources.
-        left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
-        left = left.astype(np.min_scalar_type(left.max(initial=0)))
-        self.end, self.lengths = len(data), model.lengths
-        node_at = np.full(self.end + 1, self.end, np.int32)
-        node_at[np.argsort(left, kind="stable")] = np.arange(self.end)
-        self.stretch_nodes = node_at[bounds[:-1]][stretches.indices.to_numpy()]
-        matches = [(at, node_at[at], pieces) for at, pieces in _matches(model, data, left)]
-        node_at[bounds] = self.end
 
-        degrees = np.bincount(np.concatenate([nodes for _, nodes, _ in matches]), minlength=self.end)
-        self.edge_bounds = bounds_of(degrees).astype(np.int32)
-        self.pieces, self.targets = np.empty((2, self.edge_bounds[-1]), np.int32)
-        free = self.edge_bounds[:-1].copy()
-        for at, nodes, pieces in reversed(matches):
-            edges = free[nodes]
-            self.pieces[edges], self.targets[edges], free[nodes] = pieces, node_at[
-                at + self.lengths[pieces]
-            ], edges + 1
+        self._piece_lengths = model.lengths
+        first_nodes, levels = self._connect(model, *bytes_of(stretches.dictionary))
+        self.stretch_nodes = first_nodes[stretches.indices.to_numpy()]
         self.log_probabilities = (alpha * model.log_probabilities)[self.pieces]
-        self._normalise(bounds_of(np.bincount(left)[1:]), degrees)
+        self._normalise(levels)
         self._shares = np.exp(self.log_probabilities)
         self._shares[self.edge_bounds[1:] - 1] = np.inf
 
-    def _normalise(self, levels: np.ndarray, degrees: np.ndarray) -> None:
-        """The backward pass: weigh each edge by the total of all paths on from its target."""
-        totals = np.zeros(self.end + 1)
-        for first, last in zip(levels[:-1].tolist(), levels[1:].tolist(), strict=True):
-            edges = slice(self.edge_bounds[first], self.edge_bounds[last])
-            weights = self.log_probabilities[edges] + totals[self.targets[edges]]
-            totals[first:last] = np.logaddexp.reduceat(weights, self.edge_bounds[first:last] - edges.start)
-            self.log_probabilities[edges] = weights - np.repeat(totals[first:last], degrees[first:last])
+    def lengths(self, edges: np.ndarray) -> np.ndarray:
+        return self._piece_lengths.take(self.pieces.take(edges))
 
     def draw_edges(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """The edge of each node in whose share a uniform draw falls."""
@@ -102,10 +57,41 @@ class Lattice:
             undecided, draws = undecided.take(beyond), draws.take(beyond)
         return edges
 
+    def _connect(self, model: PieceModel, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Make a node of every byte, and the edges. Returns each stretch's first node, and the levels.
+
+        Nodes are numbered in *levels* by the bytes left in their stretch, so targets precede sources.
+        """
+        left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
+        left = left.astype(np.min_scalar_type(left.max(initial=0)))
+        self.end = len(data)
+        node_at = np.full(self.end + 1, self.end, np.int32)
+        node_at[np.argsort(left, kind="stable")] = np.arange(self.end)
+        target_at = node_at.copy()
+        target_at[bounds] = self.end
 
-def _matches(
-    model: PieceModel, data: np.ndarray, left: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        matches = list(_matches(model, data, left))
+        degrees = np.bincount(np.concatenate([node_at[at] for at, _ in matches]), minlength=self.end)
+        self.edge_bounds = bounds_of(degrees).astype(np.int32)
+        self.pieces, self.targets = np.empty((2, self.edge_bounds[-1]), np.int32)
+        free = self.edge_bounds[node_at]
+        for at, pieces in reversed(matches):
+            edges = free[at]
+            self.pieces[edges], self.targets[edges] = pieces, target_at[at + self._piece_lengths[pieces]]
+            free[at] = edges + 1
+        return node_at[bounds[:-1]], bounds_of(np.bincount(left)[1:])
+
+    def _normalise(self, levels: np.ndarray) -> None:
+        """The backward pass: weigh each edge by the total of all paths on from its target."""
+        totals, degrees = np.zeros(self.end + 1), np.diff(self.edge_bounds)
+        for first, last in pairwise(levels.tolist()):
+            edges = slice(self.edge_bounds[first], self.edge_bounds[last])
+            weights = self.log_probabilities[edges] + totals[self.targets[edges]]
+            totals[first:last] = np.logaddexp.reduceat(weights, self.edge_bounds[first:last] - edges.start)
+            self.log_probabilities[edges] = weights - np.repeat(totals[first:last], degrees[first:last])
+
+
+def _matches(model: PieceModel, data: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Positions and the pieces that start there, by length; last, the bytes of unknown characters."""
     steps, is_unknown = pd.Index(model.steps), np.ones(len(data), bool)
     at, states, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
@@ -120,170 +106,3 @@ def _matches(
         alive = np.flatnonzero((states > 0) & (left.take(at) > length))
         at, states = at.take(alive), states.take(alive)
     yield np.flatnonzero(is_unknown), model.byte_ids[data[is_unknown]]
-
-
-class _Hypotheses(NamedTuple):
-    """Paths that follow an earlier ``sample`` of a text up to a byte, and there take another edge."""
-
-    texts: np.ndarray
-    samples: np.ndarray
-    positions: np.ndarray
-    edges: np.ndarray
-    log_probabilities: np.ndarray
-    priorities: np.ndarray
-
-
-class Samples(NamedTuple):
-    """``ids[j]`` has the j-th segmentation of every text; its scores are NaN where a text has fewer."""
-
-    ids: list[pa.Array]
-    log_probabilities: np.ndarray
-    log_inclusions: np.ndarray
-
-
-class PerturbedSearch:
-    def __init__(self, lattice: Lattice, seeds: np.ndarray, k: int):
-        self._lattice, self._seeds, self._k = lattice, seeds, k
-        self._starts, self._ends = lattice.text_bounds[:-1], lattice.text_bounds[1:]
-        self._stretch_texts = owners_of(np.diff(np.searchsorted(lattice.stretch_bounds, lattice.text_bounds)))
-        self._paths = np.full((k, lattice.text_bounds[-1]), -1, np.int32)
-
-    def run(self) -> Samples:
-        """The best k by perturbed score. The next best score is the threshold that each had to beat."""
-        n_texts = len(self._seeds)
-        texts, nothing = np.arange(n_texts), np.zeros(n_texts, np.int64)
-        taken = _Hypotheses(texts, nothing, self._starts, nothing, np.zeros(n_texts), _gumbel(self._seeds))
-        agenda = _Hypotheses(*(values[:0] for values in taken))
-        ids, log_probabilities = [], np.full((self._k, n_texts), np.nan)
-        for sample in range(self._k):
-            resumed = self._complete(sample, taken)
-            pieces, totals = self._read(sample)
-            ids.append(pieces)
-            log_probabilities[sample, taken.texts] = totals[taken.texts]
-            branches = self._branches(self._departures(sample, taken, resumed))
-            agenda = _Hypotheses(*map(np.concatenate, zip(agenda, branches, strict=True)))
-            best = _best_per_text(agenda.texts, agenda.priorities, 1)
-            taken = _Hypotheses(*(values[best] for values in agenda))
-            agenda = _Hypotheses(*(np.delete(values, best) for values in agenda))
-        thresholds = np.full(n_texts, -np.inf)
-        thresholds[taken.texts] = taken.priorities
-        margins = log_probabilities - thresholds
-        exact = np.log(-np.expm1(-np.exp(np.clip(margins, -30, 30))))
-        return Samples(ids, log_probabilities, np.where(margins < -30, margins, exact))
-
-    def _complete(self, sample: int, taken: _Hypotheses) -> np.ndarray:
-        """Follow each hypothesis to its best completion, which is a plain draw from all of them.
-
-        Stretches are independent, so all are walked at once. Returns where the free choices began.
-        """
-        lattice, path, resumed = self._lattice, self._paths[sample], taken.positions
-        nodes = np.full(len(resumed), lattice.end)
-        if sample:
-            lengths = taken.positions - self._starts[taken.texts]
-            shared = ranges(self._starts[taken.texts], lengths)
-            path[shared] = self._paths[np.repeat(taken.samples, lengths), shared]
-            path[taken.positions] = taken.edges
-            resumed, nodes = resumed + lattice.lengths[lattice.pieces[taken.edges]], lattice.targets[
-                taken.edges
-            ]
-        free_from = self._ends.copy()
-        free_from[taken.texts] = resumed
-        whole = np.flatnonzero(lattice.stretch_bounds[:-1] >= free_from[self._stretch_texts])
-        positions = np.concatenate([resumed, lattice.stretch_bounds[whole]])
-        nodes = np.concatenate([nodes, lattice.stretch_nodes[whole]])
-        streams = self._streams(2 * sample)[np.concatenate([taken.texts, self._stretch_texts[whole]])]
-        while len(walking := np.flatnonzero(nodes != lattice.end)):
-            positions, nodes, streams = positions.take(walking), nodes.take(walking), streams.take(walking)
-            path[positions] = edges = lattice.draw_edges(
-                nodes, _uniform(streams + positions.view(np.uint64) * GOLDEN)
-            )
-            positions, nodes = positions + lattice.lengths.take(
-                lattice.pieces.take(edges)
-            ), lattice.targets.take(edges)
-        return resumed
-
-    def _read(self, sample: int) -> tuple[pa.Array, np.ndarray]:
-        """Each text's ids and log-probability."""
-        positions = np.flatnonzero(self._paths[sample] >= 0)
-        edges, bounds = self._paths[sample].take(positions), np.searchsorted(
-            positions, self._lattice.text_bounds
-        )
-        totals, has_pieces = np.zeros(len(self._seeds)), np.diff(bounds) > 0
-        totals[has_pieces] = np.add.reduceat(
-            self._lattice.log_probabilities.take(edges), bounds[:-1][has_pieces]
-        )
-        return list_column(self._lattice.pieces.take(edges), bounds), totals
-
-    def _departures(self, sample: int, taken: _Hypotheses, resumed: np.ndarray) -> _Hypotheses:
-        """The best places at which to leave the new paths, as many as can still be taken.
-
-        Each entry has the path's own edge and probability so far, and the priority of all other edges there.
-        """
-        lattice, path = self._lattice, self._paths[sample]
-        ends, floors = self._ends[taken.texts], taken.log_probabilities - HORIZON
-        parents, positions, so_far = np.arange(len(resumed)), resumed, taken.log_probabilities
-        steps = [(parents[:0], positions[:0], path[:0], so_far[:0], so_far[:0])]
-        while len(going := np.flatnonzero((positions < ends[parents]) & (so_far > floors[parents]))):
-            parents, positions, so_far = parents[going], positions[going], so_far[going]
-            edges = path[positions]
-            steps.append((parents, positions, edges, so_far, stays := lattice.log_probabilities[edges]))
-            positions, so_far = positions + lattice.lengths[lattice.pieces[edges]], so_far + stays
-        columns = [np.concatenate(parts) for parts in zip(*steps, strict=True)]
-        forks = np.flatnonzero(columns[-1] < 0)
-        parents, positions, edges, so_far, stays = (column.take(forks) for column in columns)
-
-        texts = taken.texts[parents]
-        noise = _gumbel(self._streams(2 * sample + 1)[texts] + positions.view(np.uint64) * GOLDEN)
-        perturbed = so_far + np.log(-np.expm1(stays)) + noise
-        best = _best_per_text(texts, perturbed, self._k - sample)
-        truncated = -np.logaddexp(-perturbed[best], -taken.priorities[parents[best]])
-        return _Hypotheses(
-            texts[best], np.full(len(best), sample), positions[best], edges[best], so_far[best], truncated
-        )
-
-    def _branches(self, departures: _Hypotheses) -> _Hypotheses:
-        """A hypothesis for each other edge, perturbed so that the best at a place has its priority."""
-        lattice = self._lattice
-        nodes = np.searchsorted(lattice.edge_bounds, departures.edges, "right") - 1
-        degrees = lattice.edge_bounds[nodes + 1] - lattice.edge_bounds[nodes]
-        edges, at = ranges(lattice.edge_bounds[nodes], degrees), owners_of(degrees)
-        is_other = edges != departures.edges[at]
-        edges, at = edges[is_other], at[is_other]
-        places = _Hypotheses(*(values[at] for values in departures))
-        scores = places.log_probabilities + lattice.log_probabilities[edges]
-        offsets = (places.positions - self._starts[places.texts]) * self._k + places.samples
-        counters = mixed(
-            mixed(self._seeds[places.texts]) ^ offsets.view(np.uint64)
-        ) + GOLDEN * lattice.pieces[edges].astype(np.uint64)
-        perturbed = scores + _gumbel(mixed(counters))
-        highest = np.full(len(nodes), -np.inf)
-        np.maximum.at(highest, at, perturbed)
-        with np.errstate(divide="ignore"):
-            lag = np.log(-np.expm1(perturbed - highest[at])) - perturbed
-        return places._replace(
-            edges=edges, log_probabilities=scores, priorities=-np.logaddexp(lag, -places.priorities)
-        )
-
-    def _streams(self, purpose: int) -> np.ndarray:
-        """Each text's start of a random sequence, shifted so that its place in the batch does not count."""
-        return mixed(mixed(self._seeds) + np.uint64(purpose + 1)) - self._starts.view(np.uint64) * GOLDEN
-
-
-def _best_per_text(texts: np.ndarray, priorities: np.ndarray, count: int) -> np.ndarray:
-    """The places of each text's ``count`` highest priorities."""
-    left, chosen = priorities.copy(), []
-    for _ in range(count):
-        highest = np.full(texts.max(initial=0) + 1, np.finfo(float).min)
-        np.maximum.at(highest, texts, left)
-        winners = np.flatnonzero(left == highest[texts])
-        chosen.append(winners[np.unique(texts[winners], return_index=True)[1]])
-        left[chosen[-1]] = -np.inf
-    return np.concatenate(chosen)
-
-
-def _uniform(counters: np.ndarray) -> np.ndarray:
-    return ((mixed(counters) >> 12).view(np.int64) + 0.5) * 2.0**-52
-
-
-def _gumbel(counters: np.ndarray) -> np.ndarray:
-    return -np.log(-np.log(_uniform(counters)))

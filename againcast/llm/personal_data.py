@@ -48,19 +48,22 @@ def _is_card_number(value: str) -> bool:
     return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
+def _is_phone_number(value: str) -> bool:
+    return 9 <= len(_digits(value)) <= 15
+
+
 # A match that fails from the start of a run fails from every later character of it. (*SKIP) says so,
 # which keeps the search linear on very long words and numbers.
+_EMAIL = regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]++){3}")
+_CARD = regex.compile(r"[0-9](?:[\x20-]?[0-9])++")
+_PHONE = regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+
 DETECTORS = (
-    Detector(
-        "email", "@", regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), bool
-    ),
-    Detector("ip", ".", regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]++){3}"), _is_ip_address),
-    Detector("card", "", regex.compile(r"[0-9](?:[\x20-]?[0-9])++"), _is_card_number),
-    Detector(
-        "phone", "+", regex.compile(
-            r"\+[0-9][\x20().0-9-]+[0-9]"
-        ), lambda value: 9 <= len(_digits(value)) <= 15
-    ),
+    Detector("email", "@", _EMAIL, bool),
+    Detector("ip", ".", _IP, _is_ip_address),
+    Detector("card", "", _CARD, _is_card_number),
+    Detector("phone", "+", _PHONE, _is_phone_number),
 )
 KINDS = tuple(detector.kind for detector in DETECTORS)
 
@@ -94,10 +97,9 @@ def redacted(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def redact(column: pa.Array) -> pa.Array:
-        values = (value.as_py() for value in column)
-        return pa.array(
-            [value and _masked(value, findings_in(value, transducers)) for value in values], pa.string()
-        )
+        originals = (value.as_py() for value in column)
+        masked = [one and _masked(one, findings_in(one, transducers)) for one in originals]
+        return pa.array(masked, pa.string())
 
     return redact(text.cast("string"))
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from againcast.llm.arrays import bounds_of, list_column, small_batches
 from againcast.llm.corpus import texts
-from againcast.llm.lattice import Lattice, PerturbedSearch
+from againcast.llm.lattice import Lattice
+from againcast.llm.perturbed_search import PerturbedSearch
 from againcast.llm.piece_model import PieceModel
 
 _BATCH_BYTES = 2_000_000

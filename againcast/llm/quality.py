@@ -73,11 +73,8 @@ def assess_quality(
     judged alone, so repeated rows and null ids come back as they are.
     """
     verdict = compile_rules(F.col("text"), rules, stop_words).alias("verdict")
-    return texts(docs).select("doc_id", verdict).select(
-        "doc_id", "verdict.counts.*", "verdict.failed_rules", (
-            F.size("verdict.failed_rules") == 0
-        ).alias("kept")
-    )
+    columns = ["verdict.counts.*", "verdict.failed_rules", "size(verdict.failed_rules) = 0 AS kept"]
+    return texts(docs).select("doc_id", verdict).selectExpr("doc_id", *columns)
 
 
 def keep_good_documents(

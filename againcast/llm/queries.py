@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.llm import mixing, personal_data, quality, secret_scan
+from againcast.llm.corpus import read_corpus
 from againcast.llm.jaccard_join import jaccard_classes
 from againcast.llm.neighbours import VectorIndex
 from againcast.llm.paragraph_dedup import dedup_paragraphs
@@ -16,21 +17,17 @@ from againcast.llm.toxicity import fit_toxicity
 MIX = mixing.Recipe(weights=(3, 1, 2), share=1.5, max_epochs=2)
 
 
-def read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/{table}.parquet")
-
-
-def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all vectors, by cosine, for every vector whose id is divisible by 50."""
-    vectors = read(spark, sf_dir, "embeddings")
+    vectors = read_corpus(spark, data_dir, "embeddings")
     return VectorIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its toxicity and toxic passages. The labels of a quarter are ``held_out`` of training."""
     held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
-    docs = read(spark, sf_dir)
-    model = fit_toxicity(docs, read(spark, sf_dir, "labels").where(~held_out))
+    docs = read_corpus(spark, data_dir)
+    model = fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
     return model.score(docs).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -40,23 +37,23 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def paragraph_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its repeated paragraphs and passages, and its text without the later copies."""
-    return dedup_paragraphs(read(spark, sf_dir))
+    return dedup_paragraphs(read_corpus(spark, data_dir))
 
 
-def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what repeated strings of 200 bytes cover, and a digest of the rest."""
-    return remove_repeats(read(spark, sf_dir), window=200).selectExpr(
+    return remove_repeats(read_corpus(spark, data_dir), window=200).selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
     )
 
 
-def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the identifiers in plain sight, and all spans."""
     findings = F.col("findings")
     plain = F.filter(findings, lambda found: ~found["disguised"])
-    return personal_data.find_personal_data(read(spark, sf_dir)).select(
+    return personal_data.find_personal_data(read_corpus(spark, data_dir)).select(
         "doc_id",
         *[_count_of(kind, plain) for kind in personal_data.KINDS],
         F.sha2(_listed(plain), 256).alias("base_sha256"),
@@ -65,9 +62,9 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the patterns' matches, and all spans with random tokens."""
-    docs = read(spark, sf_dir)
+    docs = read_corpus(spark, data_dir)
     models = secret_scan.fit_markov_models(secret_scan.labelled_samples(docs))
     findings = F.col("findings")
     matched = F.filter(findings, lambda found: found["kind"] != secret_scan.RANDOM.kind)
@@ -81,10 +78,10 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its counts and the verdict; ``base_failed`` marks short and mostly repeated texts."""
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    return quality.assess_quality(read(spark, sf_dir)).select(
+    return quality.assess_quality(read_corpus(spark, data_dir)).select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         base_failed.alias("base_failed"),
         (~base_failed & F.col("kept")).alias("kept"),
@@ -92,19 +89,19 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, different sampled segmentations with their scores, each decoded again as a check."""
-    return sample_segmentations(read(spark, sf_dir), PieceModel.load())
+    return sample_segmentations(read_corpus(spark, data_dir), PieceModel.load())
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that a mix of one and a half corpora takes from it."""
-    return mixing.plan_mix(read(spark, sf_dir), MIX)
+    return mixing.plan_mix(read_corpus(spark, data_dir), MIX)
 
 
-def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class under a Jaccard similarity of 0.9 or more on three-word shingles."""
-    return jaccard_classes(read(spark, sf_dir), Similarity(shingle_words=3, threshold=0.9))
+    return jaccard_classes(read_corpus(spark, data_dir), Similarity(shingle_words=3, threshold=0.9))
 
 
 def _count_of(kind: str, findings: Column) -> Column:
@@ -112,7 +109,7 @@ def _count_of(kind: str, findings: Column) -> Column:
 
 
 def _listed(findings: Column) -> Column:
-    entries = F.transform(
-        findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"])
-    )
-    return F.concat_ws(",", entries)
+    def described(found: Column) -> Column:
+        return F.concat_ws(":", found["kind"], found["start"], found["end"])
+
+    return F.concat_ws(",", F.transform(findings, described))

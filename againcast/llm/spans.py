@@ -6,15 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from againcast.llm.arrays import (
-    binary_column,
-    bounds_of,
-    bytes_of,
-    changes,
-    list_column,
-    owners_of,
-    small_batches,
-)
+from againcast.llm import arrays
 from againcast.llm.corpus import row_key, texts
 
 _BATCH_BYTES = 8_000_000
@@ -34,29 +26,29 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, _BATCH_BYTES):
-        data, bounds = bytes_of(batch["text"])
-        owners, spans = owners_of(
-            batch["spans"].value_lengths().fill_null(0).to_numpy()
-        ), batch["spans"].flatten()
-        starts, ends = (spans.field(name).to_numpy() + bounds[owners] for name in ("start", "end"))
-        order = np.argsort(starts)
-        starts, reach = starts[order], np.maximum.accumulate(ends[order])
-        opens = changes(owners)
-        opens[1:] |= starts[1:] > reach[:-1]
-        starts, ends, owners = starts[opens], reach[np.roll(opens, -1)], owners[opens]
-
+    for batch in arrays.small_batches(batches, _BATCH_BYTES):
+        data, bounds = arrays.bytes_of(batch["text"])
+        owners, starts, ends = _maximal_runs(batch["spans"], bounds)
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
         is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
         run_bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
-        removed_before = bounds_of(ends - starts)[run_bounds]
+        removed_before = arrays.bounds_of(ends - starts)[run_bounds]
         runs = pa.StructArray.from_arrays([starts - bounds[owners], ends - bounds[owners]], ["start", "end"])
-        yield pa.record_batch(
-            {name: batch[name] for name in batch.schema.names if name not in ("text", "spans")}
-            | {
-                "n_bytes": np.diff(bounds),
-                "n_removed": np.diff(removed_before),
-                "removed": list_column(runs, run_bounds),
-                "kept": binary_column(data[is_kept], bounds - removed_before),
-            }
+        yield (
+            batch.drop_columns(["text", "spans"])
+            .append_column("n_bytes", pa.array(np.diff(bounds)))
+            .append_column("n_removed", pa.array(np.diff(removed_before)))
+            .append_column("removed", arrays.list_column(runs, run_bounds))
+            .append_column("kept", arrays.binary_column(data[is_kept], bounds - removed_before))
         )
+
+
+def _maximal_runs(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge the spans of a text that overlap or touch; returns their texts, and places in all the bytes."""
+    owners = arrays.owners_of(spans.value_lengths().fill_null(0).to_numpy())
+    starts, ends = (spans.flatten().field(name).to_numpy() + bounds[owners] for name in ("start", "end"))
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    opens = arrays.changes(owners)
+    opens[1:] |= starts[1:] > reach[:-1]
+    return owners[opens], starts[opens], reach[np.roll(opens, -1)]

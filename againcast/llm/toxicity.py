@@ -1,105 +1,42 @@
 """Toxicity by maximum-scoring segments.
 
-Each token scores its log-odds between toxic and clean documents under an informative Dirichlet prior
-(Monroe, Colaresi and Quinn 2008), by its whole form or by a stem. Tokens without a significant
-leaning share one negative score. A linear scan finds every maximal segment, extreme-value statistics
-say which are significant in a text of that length, and the sum of their surprises is calibrated to a
-probability on documents that the scores were not learned from.
+Each token scores its log-odds (``lexicon``). A linear scan finds every maximal segment of a text, and
+extreme-value statistics say which are significant in a text of that length (``segments``). The sum of
+their surprises is calibrated to a probability, on documents that the scores were not learned from.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from againcast.llm.arrays import bounds_of, bytes_of, changes, mixed, owners_of, small_batches
+from againcast.llm.arrays import mixed, small_batches
 from againcast.llm.corpus import doc_id, texts, uniform
-from againcast.llm.segments import ChanceSegments, maximal_segments
-from againcast.llm.shingles import Words, shingle_sets, words_of
+from againcast.llm.lexicon import BATCH_BYTES, Lexicon, Scan, Selection, fit_lexicons
+from againcast.llm.segments import ChanceSegments
+from againcast.llm.shingles import Similarity, shingle_sets
 from againcast.llm.staging import settle
-from againcast.operators.keyed import top_per_key
 from againcast.validation import require_columns
 
-STEM_LENGTHS = range(3, 9)
-WORD_END = "$"
+# A passage is significant if chance gives one as good to at most this share of texts of its length.
+SIGNIFICANCE = 0.05
 
-# One document's uses of a word count up to this, so that no single text decides its leaning.
-USES_PER_DOCUMENT = 3
+FOLDS = 5
+SKETCHES = 4
 
-_TOKEN_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-_SKETCHES = 4
-_BATCH_BYTES = 4_000_000
-_PASSAGE = pa.struct(
-    {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
-)
-
-
-@dataclass(frozen=True)
-class Training:
-    """``max_documents`` bounds the labelled sample, chosen by hash, and ``max_features`` the lexicon.
-
-    The prior weighs ``prior_share`` of the sample. A word or stem enters the lexicon with log-odds of
-    ``least_log_odds``, two toxic documents, and a G-statistic that chance gives to hardly any toxic token.
-    """
-
-    max_documents: int = 20_000
-    max_features: int = 20_000
-    prior_share: float = 0.02
-    least_log_odds: float = 2.0
-    significance: float = 0.05
-    folds: int = 5
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """Words and stems by falling evidence. A token scores as the first that it has, or as ``background``."""
-
-    features: Sequence[str]
-    log_odds: Sequence[float]
-    background: float
-
-    def passages(self, column: pa.Array) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
-        """For each text, its number of tokens and its maximal segments as start, end and score."""
-        tokens, (data, text_bounds) = _tokens(column), bytes_of(column)
-        known, absent = pa.array(self.features, pa.string()), len(self.features)
-        ranks = [
-            pc.index_in(features, known).fill_null(absent).to_numpy()
-            for features in _features(tokens.vocabulary)
-        ]
-        entries = np.min(ranks, axis=0)[tokens.ids]
-        places = np.flatnonzero(entries < absent)
-        scores = np.asarray(self.log_odds)[entries[places]]
-        trailing_bytes = np.flatnonzero(data & 0xC0 == 0x80)
-
-        def code_points(start: int, end: int) -> int:
-            return int(end - start - trailing_bytes.searchsorted(end) + trailing_bytes.searchsorted(start))
-
-        own_places = pairwise(np.searchsorted(places, tokens.bounds).tolist())
-        for (start, end), n_tokens, base in zip(
-            own_places, np.diff(tokens.bounds).tolist(), text_bounds, strict=False
-        ):
-            found = maximal_segments(places[start:end].tolist(), scores[start:end].tolist(), self.background)
-            yield n_tokens, [
-                (
-                    code_points(base, tokens.starts[one.first]),
-                    code_points(base, tokens.ends[one.last]),
-                    one.score,
-                )
-                for one in found
-            ]
+_PASSAGE = {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
+_SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "passages": pa.list_(pa.struct(_PASSAGE))})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: Lexicon
     chance: ChanceSegments
-    significance: float
     intercept: float
     slope: float
 
@@ -112,76 +49,53 @@ class ToxicityModel:
         """
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, _BATCH_BYTES):
-                scores, passages = zip(
-                    *(self._judge(*found) for found in self.lexicon.passages(batch["text"])), strict=True
-                )
-                columns = [
-                    batch["doc_id"],
-                    pa.array(scores, pa.float64()),
-                    pa.array(passages, pa.list_(_PASSAGE)),
-                ]
-                yield pa.record_batch(columns, ["doc_id", "score", "passages"])
+            for batch in small_batches(batches, BATCH_BYTES):
+                scans = list(self.lexicon.scan(batch["text"]))
+                scores, passages = list(map(self._probability, scans)), list(map(self._significant, scans))
+                yield pa.record_batch([batch["doc_id"], scores, passages], _SCORES)
 
         passage = "struct<start: long, end: long, log_odds: double, p_value: double>"
         return texts(docs).mapInArrow(judge, f"doc_id long, score double, passages array<{passage}>")
 
-    def _judge(self, n_tokens: int, segments: list[tuple[int, int, float]]) -> tuple[float, list[tuple]]:
-        if not n_tokens:
-            return 0.0, []
-        evidence = _evidence([score for *_, score in segments], n_tokens, self.chance, self.significance)
-        rated = [(*segment, self.chance.p_value(segment[2], n_tokens)) for segment in segments]
-        probability = float(_logistic(self.intercept + self.slope * evidence))
-        return probability, [passage for passage in rated if passage[3] <= self.significance]
+    def _probability(self, scan: Scan) -> float:
+        if not scan.n_tokens:
+            return 0.0
+        evidence = _evidence([passage.log_odds for passage in scan.passages], scan.n_tokens, self.chance)
+        return float(_logistic(self.intercept + self.slope * evidence))
+
+    def _significant(self, scan: Scan) -> list[tuple]:
+        rated = [(one, self.chance.p_value(one.log_odds, scan.n_tokens)) for one in scan.passages]
+        return [(*passage, p_value) for passage, p_value in rated if p_value <= SIGNIFICANCE]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, selection: Selection = Selection()
+) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
 
-    Labels with a null are ignored. An id with several labels is toxic if any says so, and of its texts
-    the smallest is used. Without examples of both classes, the lexicon is empty and no passage is found.
+    At most ``max_documents`` of them are used, chosen by hash. Labels with a null are ignored. An id with
+    several labels is toxic if any says so, and of its texts the smallest is used. Without examples of
+    both classes, the lexicon is empty and no passage is found.
     """
-    sample = _without_near_copies(_labelled_sample(docs, labels, training))
-    *fold_lexicons, lexicon = _fit_lexicons(sample, training)
-
-    def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            for fold, others in enumerate(fold_lexicons):
-                own = batch.filter(pc.equal(batch["fold"], fold))
-                found = list(others.passages(own["text"]))
-                counts = pa.array([n_tokens for n_tokens, _ in found], pa.int64())
-                scores = pa.array(
-                    [[one[2] for one in segments] for _, segments in found], pa.list_(pa.float64())
-                )
-                yield own.select(["doc_id", "toxic"]).append_column("n_tokens", counts).append_column(
-                    "scores", scores
-                )
-
-    scanned = sample.mapInArrow(held_out, "doc_id long, toxic boolean, n_tokens long, scores array<double>")
-    examples = sorted(scanned.where("n_tokens > 0").collect())
-    clean = [one for one in examples if not one.toxic]
-    chance = ChanceSegments.fit(
-        np.array([score for one in clean for score in one.scores]), sum(one.n_tokens for one in clean)
-    )
-    evidence = np.array(
-        [_evidence(one.scores, one.n_tokens, chance, training.significance) for one in examples]
-    )
-    intercept, slope = _calibrate(evidence, np.array([one.toxic for one in examples], bool))
-    return ToxicityModel(lexicon, chance, training.significance, intercept, slope)
-
-
-def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    sample = _without_near_copies(_labelled_sample(docs, labels, max_documents))
+    *fold_lexicons, lexicon = fit_lexicons(sample, FOLDS, selection)
+    examples = _scanned_out_of_fold(sample, fold_lexicons)
+    clean = [example for example in examples if not example.toxic]
+    chance_scores = np.array([score for example in clean for score in example.scores])
+    chance = ChanceSegments.fit(chance_scores, sum(example.n_tokens for example in clean))
+    evidence = np.array([_evidence(example.scores, example.n_tokens, chance) for example in examples])
+    is_toxic = np.array([example.toxic for example in examples], bool)
+    return ToxicityModel(lexicon, chance, *_calibrate(evidence, is_toxic))
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     require_columns(labels, ["doc_id", "toxic"], "The table of labels")
     named = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     known = settle(named.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     draw = uniform("doc_id")
-    chosen = known.where(draw * known.count() < training.max_documents).orderBy(draw).limit(
-        training.max_documents
-    )
-    sample = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
-        F.min("text").alias("text")
-    )
-    return settle(sample.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(training.folds))))
+    chosen = F.broadcast(known.where(draw * known.count() < size).orderBy(draw).limit(size))
+    sample = texts(docs).join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    return settle(sample.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(FOLDS))))
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
@@ -191,143 +105,44 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            shingles, bounds = shingle_sets(batch["text"], 5)
+        for batch in small_batches(batches, BATCH_BYTES):
+            shingles, bounds = shingle_sets(batch["text"], Similarity.shingle_words)
             has_words = np.diff(bounds) > 0
-            for _ in range(_SKETCHES):
+            for _ in range(SKETCHES):
                 shingles = mixed(shingles)
                 smallest = np.minimum.reduceat(shingles, bounds[:-1][has_words]).view(np.int64)
                 yield pa.record_batch({"doc_id": batch["doc_id"].filter(has_words), "sketch": smallest})
 
-    firsts = sample.mapInArrow(sketch, "doc_id long, sketch long").groupBy("sketch").agg(
-        F.min("doc_id").alias("doc_id")
-    )
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == _SKETCHES)
+    sketches = sample.mapInArrow(sketch, "doc_id long, sketch long")
+    firsts = sketches.groupBy("sketch").agg(F.min("doc_id").alias("doc_id"))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") == SKETCHES)
     return settle(sample.join(F.broadcast(originals), "doc_id", "left_semi"))
 
 
-def _fit_lexicons(sample: DataFrame, training: Training) -> list[Lexicon]:
-    """A lexicon without each fold, and last the lexicon of all folds."""
-    counts = settle(
-        sample.mapInArrow(
-            _count_features, "feature string, fold int, toxic boolean, uses long, documents long"
-        )
-    )
-    left_out = range(training.folds + 1)
-
-    def tally(fold: int) -> Column:
-        return F.expr(
-            f"struct({fold} AS left_out, sum(IF(toxic AND fold != {fold}, uses, 0)) AS toxic, "
-            f"sum(IF(NOT toxic AND fold != {fold}, uses, 0)) AS clean, "
-            f"sum(IF(toxic AND fold != {fold}, documents, 0)) AS documents)"
-        )
-
-    tallies = F.array(*map(tally, left_out)).alias("tallies")
-    totals = counts.where(F.col("feature").endswith(WORD_END)).agg(tallies).first().tallies
-    n_toxic, n_clean = ([(total[name] or 0) + 1.0 for total in totals] for name in ("toxic", "clean"))
-    all_toxic, all_clean = (F.lit(sizes)[F.col("left_out")] for sizes in (n_toxic, n_clean))
-    toxic, clean = F.col("toxic"), F.col("clean")
-
-    def log_odds(uses: Column, size: Column) -> Column:
-        prior = training.prior_share * (toxic + clean)
-        return F.log((uses + prior) / (size + training.prior_share * (all_toxic + all_clean) - uses - prior))
-
-    def deviance(uses: Column, size: Column) -> Column:
-        return F.when(
-            uses > 0, 2 * uses * F.log(uses / size * (all_toxic + all_clean) / (toxic + clean))
-        ).otherwise(0)
-
-    rated = (
-        counts.groupBy("feature")
-        .agg(tallies)
-        .select("feature", F.inline(F.filter("tallies", lambda one: one["documents"] >= 2)))
-        .withColumn("log_odds", log_odds(toxic, all_toxic) - log_odds(clean, all_clean))
-        .withColumn("evidence", deviance(toxic, all_toxic) + deviance(clean, all_clean))
-        .where((F.col("evidence") >= 2 * F.log(all_toxic)) & (F.col("log_odds") >= training.least_log_odds))
-    )
-    best = top_per_key(
-        rated, ["left_out"], [F.desc("evidence"), F.asc("feature")], training.max_features, "rank"
-    )
-    rows = sorted(best.collect(), key=lambda row: row.rank)
-    return [
-        _lexicon([row for row in rows if row.left_out == fold], n_toxic[fold], n_clean[fold])
-        for fold in left_out
-    ]
-
-
-def _lexicon(rows: list, n_toxic: float, n_clean: float) -> Lexicon:
-    """Drop stems that owe their leaning to one longer form, and then forms under a stronger stem."""
-    uses = {row.feature: row.toxic for row in rows}
-    explained = {
-        stem for row in rows for stem in _stems(row.feature) if row.toxic >= 0.9 * uses.get(stem, math.inf)
-    }
-    kept: dict = {}
-    for row in rows:
-        if row.feature not in explained and kept.keys().isdisjoint(_stems(row.feature)):
-            kept[row.feature] = row
-    outermost = [row for row in kept.values() if kept.keys().isdisjoint(_stems(row.feature))]
-    rest_of_toxic = 1 - sum(row.toxic for row in outermost) / n_toxic
-    rest_of_clean = 1 - sum(row.clean for row in outermost) / n_clean
-    return Lexicon(
-        list(kept), [row.log_odds for row in kept.values()], math.log(rest_of_toxic / rest_of_clean)
-    )
-
-
-def _stems(feature: str) -> list[str]:
-    return [feature[:length] for length in STEM_LENGTHS if length < len(feature)]
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, _BATCH_BYTES):
-        tokens = _tokens(batch["text"])
-        pairs, uses = np.unique(
-            tokens.ids * np.int64(len(batch)) + owners_of(np.diff(tokens.bounds)), return_counts=True
-        )
-        words, owners = np.divmod(pairs, len(batch))
-        used = pa.table(batch.select(["doc_id", "fold", "toxic"]).take(owners))
-        used = used.append_column("uses", pa.array(np.minimum(uses, USES_PER_DOCUMENT)))
-        keys = ["feature", "fold", "toxic"]
-        for features in _features(tokens.vocabulary):
-            rows = used.append_column("feature", features.take(words)).drop_null()
-            per_document = rows.group_by([*keys, "doc_id"], use_threads=False).aggregate([("uses", "sum")])
-            counts = per_document.group_by(keys, use_threads=False).aggregate(
-                [("uses_sum", "sum"), ([], "count_all")]
-            )
-            yield from counts.rename_columns([*keys, "uses", "documents"]).to_batches()
-
-
-def _tokens(column: pa.Array) -> Words:
-    """Lower-case runs of letters and digits. A token said over and over in a row counts once."""
-    words = words_of(column, _TOKEN_BYTES)
-    bare = pc.replace_substring_regex(words.vocabulary.view(pa.string()), r"[^\pL\pN\pM]+", "")
-    lowered = pc.utf8_lower(bare).dictionary_encode()
-    ids = lowered.indices.to_numpy()[words.ids]
-    is_new = changes(ids) | changes(owners_of(np.diff(words.bounds)))
-    return Words(
-        lowered.dictionary,
-        ids[is_new],
-        words.starts[is_new],
-        words.ends[is_new],
-        bounds_of(is_new)[words.bounds],
-    )
-
-
-def _features(vocabulary: pa.Array) -> list[pa.Array]:
-    """The words themselves and their stems of each length; null where a word is too short."""
-    lengths = pc.utf8_length(vocabulary).to_numpy()
-    stems = [
-        pc.if_else(lengths >= length, pc.utf8_slice_codeunits(vocabulary, 0, length), None)
-        for length in STEM_LENGTHS
-    ]
-    return [pc.binary_join_element_wise(vocabulary, WORD_END, ""), *stems]
-
-
-def _evidence(scores: Sequence[float], n_tokens: int, chance: ChanceSegments, significance: float) -> float:
+def _scanned_out_of_fold(sample: DataFrame, lexicons: Sequence[Lexicon]) -> list[Row]:
+    """Each document of the bounded sample, with its segments' ``scores`` by a lexicon that never saw it."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, BATCH_BYTES):
+            for fold, lexicon in enumerate(lexicons):
+                own = batch.filter(pc.equal(batch["fold"], fold))
+                scans = list(lexicon.scan(own["text"]))
+                scores = [[passage.log_odds for passage in one.passages] for one in scans]
+                yield (
+                    own.select(["doc_id", "toxic"])
+                    .append_column("n_tokens", pa.array([one.n_tokens for one in scans], pa.int64()))
+                    .append_column("scores", pa.array(scores, pa.list_(pa.float64())))
+                )
+
+    scanned = sample.mapInArrow(scan, "doc_id long, toxic boolean, n_tokens long, scores array<double>")
+    return sorted(scanned.where("n_tokens > 0").collect())
+
+
+def _evidence(scores: Sequence[float], n_tokens: int, chance: ChanceSegments) -> float:
     """The summed surprise of the significant segments, or that of the best; large sums are compressed."""
-    significant = [score for score in scores if chance.p_value(score, n_tokens) <= significance]
-    return math.asinh(
-        sum(chance.surprise(score, n_tokens) for score in significant or [max(scores, default=0.0)])
-    )
+    significant = [score for score in scores if chance.p_value(score, n_tokens) <= SIGNIFICANCE]
+    counted = significant or [max(scores, default=0.0)]
+    return math.asinh(sum(chance.surprise(score, n_tokens) for score in counted))
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:

@@ -3,18 +3,22 @@
 Each stage takes (spark, docs, sf_dir). Its result is written as Parquet to the shared folder and read
 back as the next stage's ``docs``, so a lost executor costs part of one stage at most. All stages but
 the last return the columns of ``documents``; other columns are dropped.
+
+    python corpus_pipeline.py run --sf-dir data --output out/tokens
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from againcast.cli import main, query_parser
+from againcast.llm.corpus import read_corpus
 from againcast.llm.jaccard_join import drop_near_duplicates
 from againcast.llm.mixing import mix_documents
 from againcast.llm.personal_data import redacted
 from againcast.llm.piece_model import PieceModel
 from againcast.llm.piece_sampling import sample_segmentations
 from againcast.llm.quality import keep_good_documents
-from againcast.llm.queries import MIX, read
+from againcast.llm.queries import MIX
 from againcast.llm.staging import settle
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -56,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs = read(spark, sf_dir)
+    docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = settle(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
@@ -64,3 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main(parser=query_parser("corpus_pipeline.py", [run]))
