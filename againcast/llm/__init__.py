@@ -2,7 +2,8 @@
 
 They take a DataFrame with ``doc_id`` and ``text``, and share these rules:
 
-- A null text is an empty text. Texts are processed whole, however long they are.
+- A null text is an empty text, and bytes that are not UTF-8 count as U+FFFD.
+- Texts are processed whole, so a task's memory follows the longest of them.
 - Every row is a document, also if its id is null or repeated; a repeated row is a copy.
 - Other columns are never read, so their names cannot clash with those of a result.
 - An empty table gives an empty result with the usual columns.

@@ -19,7 +19,7 @@ def doc_id() -> Column:
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def texts(docs: DataFrame) -> DataFrame:

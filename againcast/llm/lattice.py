@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 from againcast.llm.arrays import binary_column, bounds_of, bytes_of
 from againcast.llm.piece_model import PieceModel
 
+# A stretch is worked through byte by byte, so one that runs on is cut after so many characters.
+LONGEST_STRETCH = 4_096
+
 # The length of a UTF-8 character by its first byte; 0 for the bytes that continue one.
 _CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4], [0x80, 0x40, 0x20, 0x10, 0x10]).astype(np.uint8)
 
@@ -27,10 +30,7 @@ class Lattice:
     def __init__(self, model: PieceModel, texts: pa.Array, alpha: float):
         marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(model.prefix, texts, ""))
         data, self.text_bounds = bytes_of(marked)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~model.joins.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[self.text_bounds] = True
-        self.stretch_bounds = np.flatnonzero(is_cut)
+        self.stretch_bounds = _stretch_bounds(model, data, self.text_bounds)
         stretches = binary_column(data, self.stretch_bounds).dictionary_encode()
 
         self._piece_lengths = model.lengths
@@ -91,6 +91,17 @@ class Lattice:
             self.log_probabilities[edges] = weights - np.repeat(totals[first:last], degrees[first:last])
 
 
+def _stretch_bounds(model: PieceModel, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~model.joins.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_cut[text_bounds] = True
+    bounds = np.flatnonzero(is_cut)
+    for stretch in np.flatnonzero(np.diff(bounds) > LONGEST_STRETCH):
+        start, end = bounds[stretch : stretch + 2]
+        is_cut[start + np.flatnonzero(_CHARACTER_BYTES[data[start:end]])[::LONGEST_STRETCH]] = True
+    return np.flatnonzero(is_cut)
+
+
 def _matches(model: PieceModel, data: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Positions and the pieces that start there, by length; last, the bytes of unknown characters."""
     steps, is_unknown = pd.Index(model.steps), np.ones(len(data), bool)

@@ -67,7 +67,7 @@ def _visits(items: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _loads(visits: DataFrame, similarity: Similarity) -> DataFrame:
     """The slices that each arena of more than one tile needs, for open and for joined visitors."""
-    weight = f"(size + {ROW_WEIGHT}) / {similarity.slice_weight}"
+    weight = f"least((size + {ROW_WEIGHT}) / {similarity.slice_weight}, 1)"
     loads = visits.groupBy("arena").agg(
         F.expr(f"ceil(sum(IF(joined, 0, {weight}))) AS open_slices"),
         F.expr(f"ceil(sum(IF(joined, {weight}, 0))) AS joined_slices"),

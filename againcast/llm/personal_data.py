@@ -101,7 +101,7 @@ def redacted(text: Column) -> Column:
         masked = [one and _masked(one, findings_in(one, transducers)) for one in originals]
         return pa.array(masked, pa.string())
 
-    return redact(text.cast("string"))
+    return redact(F.make_valid_utf8(text.cast("string")))
 
 
 def findings_in(text: str, transducers: Sequence[Transducer]) -> list[Finding]:

@@ -55,6 +55,20 @@ class _Hypotheses(NamedTuple):
         return self.at(best), self.at(np.delete(np.arange(len(self.texts)), best))
 
 
+class _Walk(NamedTuple):
+    """One sample of all texts, step by step. Text i has the steps from ``bounds[i]`` to the next bound."""
+
+    positions: np.ndarray
+    edges: np.ndarray
+    log_probabilities: np.ndarray
+    bounds: np.ndarray
+
+    def totals(self) -> np.ndarray:
+        totals, has_steps = np.zeros(len(self.bounds) - 1), np.diff(self.bounds) > 0
+        totals[has_steps] = np.add.reduceat(self.log_probabilities, self.bounds[:-1][has_steps])
+        return totals
+
+
 class PerturbedSearch:
     def __init__(self, lattice: Lattice, seeds: np.ndarray, k: int):
         self._lattice, self._seeds, self._k = lattice, seeds, k
@@ -71,10 +85,10 @@ class PerturbedSearch:
         agenda, ids, log_probabilities = taken.at(texts[:0]), [], np.full((self._k, n_texts), np.nan)
         for sample in range(self._k):
             resumed = self._complete(sample, taken)
-            pieces, totals = self._read(sample)
-            ids.append(pieces)
-            log_probabilities[sample, taken.texts] = totals[taken.texts]
-            branches = self._branches(sample, self._departures(sample, taken, resumed))
+            walk = self._walk(sample)
+            ids.append(list_column(self._lattice.pieces.take(walk.edges), walk.bounds))
+            log_probabilities[sample, taken.texts] = walk.totals()[taken.texts]
+            branches = self._branches(sample, self._departures(sample, taken, walk, resumed))
             taken, agenda = agenda.plus(branches).best_and_rest()
         thresholds = np.full(n_texts, -np.inf)
         thresholds[taken.texts] = taken.priorities
@@ -107,42 +121,31 @@ class PerturbedSearch:
             positions, nodes = positions + lattice.lengths(edges), lattice.targets.take(edges)
         return resumed
 
-    def _read(self, sample: int) -> tuple[pa.Array, np.ndarray]:
-        """Each text's ids and log-probability."""
+    def _walk(self, sample: int) -> _Walk:
         lattice, positions = self._lattice, np.flatnonzero(self._paths[sample] >= 0)
         edges, bounds = self._paths[sample].take(positions), np.searchsorted(positions, lattice.text_bounds)
-        totals, has_pieces = np.zeros(len(self._seeds)), np.diff(bounds) > 0
-        totals[has_pieces] = np.add.reduceat(lattice.log_probabilities.take(edges), bounds[:-1][has_pieces])
-        return list_column(lattice.pieces.take(edges), bounds), totals
+        return _Walk(positions, edges, lattice.log_probabilities.take(edges), bounds)
 
-    def _departures(self, sample: int, taken: _Hypotheses, resumed: np.ndarray) -> _Hypotheses:
+    def _departures(self, sample: int, taken: _Hypotheses, walk: _Walk, resumed: np.ndarray) -> _Hypotheses:
         """The best places at which to leave the new paths, as many as can still be taken.
 
         Each has the path's own edge and probability so far, and the priority of all other edges there.
         """
-        lattice, path = self._lattice, self._paths[sample]
-        ends, floors = self._ends[taken.texts], taken.log_probabilities - HORIZON
-        parents, positions, so_far = np.arange(len(resumed)), resumed, taken.log_probabilities
-        steps = [(parents[:0], positions[:0], so_far[:0], so_far[:0])]
-        while len(going := np.flatnonzero((positions < ends[parents]) & (so_far > floors[parents]))):
-            parents, positions, so_far = parents[going], positions[going], so_far[going]
-            edges = path[positions]
-            staying = lattice.log_probabilities[edges]
-            steps.append((parents, positions, so_far, staying))
-            positions, so_far = positions + lattice.lengths(edges), so_far + staying
-        columns = [np.concatenate(parts) for parts in zip(*steps, strict=True)]
-        forks = np.flatnonzero(columns[-1] < 0)
-        parents, positions, so_far, staying = (column.take(forks) for column in columns)
-
-        texts = taken.texts[parents]
-        leaving = so_far + np.log(-np.expm1(staying))
+        firsts, lasts = np.searchsorted(walk.positions, resumed), walk.bounds[taken.texts + 1]
+        descents = [_descent(walk.log_probabilities[a:b]) for a, b in zip(firsts, lasts, strict=True)]
+        counts = np.fromiter(map(len, descents), np.int64)
+        steps = ranges(firsts, counts)
+        forks = np.flatnonzero(walk.log_probabilities[steps] < 0)
+        steps, parents = steps[forks], owners_of(counts)[forks]
+        so_far = taken.log_probabilities[parents] + np.concatenate([[], *descents])[forks]
+
+        texts, positions = taken.texts[parents], walk.positions[steps]
+        leaving = so_far + np.log(-np.expm1(walk.log_probabilities[steps]))
         perturbed = leaving + _gumbel(self._counters(sample, _DEPARTING, texts, positions))
         best = _best_per_text(texts, perturbed, self._k - sample)
         truncated = -np.logaddexp(-perturbed[best], -taken.priorities[parents[best]])
-        places = positions[best]
-        return _Hypotheses(
-            texts[best], np.full(len(best), sample), places, path[places], so_far[best], truncated
-        )
+        samples, edges = np.full(len(best), sample), walk.edges[steps[best]]
+        return _Hypotheses(texts[best], samples, positions[best], edges, so_far[best], truncated)
 
     def _branches(self, sample: int, departures: _Hypotheses) -> _Hypotheses:
         """A hypothesis for each other edge, perturbed so that the best at a place has its priority."""
@@ -171,6 +174,13 @@ class PerturbedSearch:
         return origins.take(texts) + GOLDEN * positions.view(np.uint64)
 
 
+def _descent(steps: np.ndarray) -> np.ndarray:
+    """The log-probability lost before each step, as far as the horizon."""
+    lost = np.zeros(len(steps))
+    np.cumsum(steps[:-1], out=lost[1:])
+    return lost[: np.count_nonzero(lost > -HORIZON)]
+
+
 def _best_per_text(texts: np.ndarray, priorities: np.ndarray, count: int) -> np.ndarray:
     """The places of each text's ``count`` highest priorities."""
     left, chosen = priorities.copy(), []

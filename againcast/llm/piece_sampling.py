@@ -29,7 +29,8 @@ def sample_segmentations(
     estimates. ``round_trip`` says that every sample decodes to the text.
 
     The draws depend on ``seed``, the id and the text only, so reruns and repeated rows agree; all null
-    ids are one key. A null or empty text has one sample without ids.
+    ids are one key. A null or empty text has one sample without ids. In a word of more than
+    ``LONGEST_STRETCH`` characters, a piece ends after every so many.
     """
     if k < 1 or alpha < 0:
         raise ValueError("At least one sample is needed, and alpha cannot be negative")

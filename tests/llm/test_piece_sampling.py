@@ -13,7 +13,7 @@ from tests.llm.corpora import odd_rows, prose, table
 ROWS = [
     *odd_rows(),
     (1, "  two   spaces ▁ <s> <0x41> ﬁＡ 梦 "),
-    (2, "a" * 3000),
+    (2, "a" * 200_000 + "н" * 9000 + "梦" * 100_000),
     (3, prose(40, 1)),
     (4, prose(40, 1)),
 ]

@@ -94,6 +94,20 @@ def test_counts_and_digests_describe_the_listed_spans(spark, query, kinds):
         ]
 
 
+@pytest.mark.parametrize(
+    "query", [queries.personal_data_spans, queries.toxicity_scores, queries.sampled_pieces]
+)
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tmp_path, query):
+    # The first text is corrupted on purpose.
+    docs = spark.sql(
+        "SELECT 1L AS doc_id, string(bytes) AS text FROM VALUES X'61FF', X'61EFBFBD' AS t(bytes)"
+    )
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    corrupted, replaced = query(spark, str(tmp_path)).collect()
+    assert corrupted == replaced
+
+
 def test_the_mix_is_half_as_large_again_and_every_text_survives_encoding(spark):
     size, taken = queries.source_mix(spark, sample_folder()).selectExpr("sum(size)", "sum(taken)").first()
     assert taken == pytest.approx(1.5 * size, abs=10)
