@@ -1,12 +1,12 @@
 """Intermediate tables and joins for operators that look across the whole corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from againcast.operators.ranges import task_count
 from againcast.sources.scratch import scratch_path
 
-# Only so many keys are salted, and so broadcast. Any other holds less than a 1,024th of the rows.
+# Only so many keys are salted, and so collected. Any other holds less than a 1,024th of the rows.
 MAX_HOT_KEYS = 1024
 ROWS_PER_SALT = 128
 
@@ -41,13 +41,21 @@ def salted_lookup(
     The rows of the most frequent keys are dealt over many tasks by the column ``spread_by``, and the
     table's row is copied to each. The keys of ``rows`` are read twice, so settle costly rows first.
     """
+    salts = _salt_counts(rows, key)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.withColumn("_salts", salts).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
+    return dealt.join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(rows: DataFrame, key: str) -> Column:
+    """Over how many tasks each key is dealt. Hot keys are known by hash; a collision only adds salts."""
+    key_hash = f"xxhash64({key})"
     salts = F.least(F.floor(F.col("count") / ROWS_PER_SALT), F.lit(task_count(rows.sparkSession)))
-    frequent = rows.groupBy(key).count().where(salts > 1).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(frequent.select(key, salts.alias("_salts")))
-    n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
-    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    counts = rows.groupBy(F.expr(f"{key_hash} AS key")).count().where(salts > 1)
+    hot = dict(counts.orderBy(F.desc("count")).select("key", salts).take(MAX_HOT_KEYS)) or {0: 1}
+    hashes = ", ".join(f"{value}L" for value in hot)
+    entries = ", ".join(f"{value}L, {count}L" for value, count in hot.items())
+    return F.expr(f"IF({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1L)")
 
 
 def repeated(rows: DataFrame, times: str, spread_by: str) -> DataFrame:
