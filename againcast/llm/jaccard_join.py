@@ -113,14 +113,12 @@ def _prefixed_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _filter_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each group with the ``tokens`` under which its members must meet others, and one of its own."""
+    """Each group with the ``tokens`` under which its members must meet each other or others."""
     above, below = similarity.ratio
-    postings = groups.selectExpr(
-        "group",
-        "size",
-        f"size - (size * {below - above} div {below} + 1) AS suffix",
-        "posexplode(reverse(prefix)) AS (following, token)",
-    ).withColumn("rest", F.col("suffix") + F.col("following"))
+    groups = groups.withColumn("suffix", F.expr(f"size - (size * {below - above} div {below} + 1)"))
+    postings = groups.selectExpr("group", "size", "suffix", "posexplode(reverse(prefix)) AS (later, token)")
+    postings = postings.withColumn("rest", F.col("suffix") + F.col("later"))
+    can_link_inside = f"{above + below} * (suffix + size(prefix)) >= {2 * above} * size"
 
     # If this shingle is the first that two sets share, the other can be no larger than this.
     postings = postings.withColumn("reach", F.expr(f"{above + below} * (rest + 1) div {above} - size"))
@@ -135,7 +133,7 @@ def _filter_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     tokens = (
         _filter_pairs(sparse.join(n_crowded, "group", "left").fillna({"n_crowded": 0}), similarity)
         .union(crowded.where("size <= most_reach AND least_size <= reach").select("group", "token"))
-        .union(groups.select("group", F.xxhash64("group")))
+        .union(groups.where(can_link_inside).select("group", F.xxhash64("group")))
     )
     return tokens.groupBy("group").agg(F.collect_set("token").alias("tokens"))
 

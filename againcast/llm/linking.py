@@ -36,11 +36,11 @@ def classify(
     """
     visits = _visits(items, postings).withColumn("joined", F.lit(False))
     loads, swept = _loads(visits, similarity), None
-    large = loads.where(F.col("open_slices") > SWEEP_FROM_SLICES)
-    if not count_links and not large.isEmpty():
-        crowds = _sliced(visits, large).where("open_slices > 1")
-        swept = connected_components(verify_tiles(_with_pivots(crowds), similarity))
-        visits = _with_largest_classes_joined(visits, _rooted(crowds.select("arena", "item"), swept))
+    is_large = F.col("open_slices") > SWEEP_FROM_SLICES
+    if not count_links and not loads.where(is_large).isEmpty():
+        tiled = _sliced(visits, loads).where("open_slices > 1")
+        swept = connected_components(verify_tiles(_with_pivots(tiled.where(is_large)), similarity))
+        visits = _with_largest_classes_joined(visits, _rooted(tiled.select("arena", "item"), swept))
         loads = _loads(visits, similarity)
 
     found = verify_tiles(_in_all_tiles(_sliced(visits, loads)), similarity)

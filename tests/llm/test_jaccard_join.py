@@ -6,9 +6,11 @@ from itertools import combinations
 
 import pytest
 
+from againcast.llm import linking
 from againcast.llm.components import connected_components
 from againcast.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from againcast.llm.shingles import Similarity
+from againcast.llm.tiles import verify_tiles
 from tests.llm.corpora import bag, components, edited, odd_rows, prose, shingles, table
 
 STRICT = Similarity(shingle_words=3, threshold=0.9)
@@ -67,6 +69,21 @@ def test_a_pair_on_the_threshold_keeps_its_smallest_id_and_other_rows_stay_whole
     assert bag(kept) == bag(docs.where("doc_id != 7").distinct())
 
 
+@pytest.mark.parametrize(("own_words", "n_classes"), [(1, 1), (8, 600)])
+def test_the_work_on_a_crowd_of_near_copies_is_linear(spark, monkeypatch, own_words, n_classes):
+    verified = []
+
+    def counting(members, similarity):
+        verified.append(members.count())
+        return verify_tiles(members, similarity)
+
+    monkeypatch.setattr(linking, "verify_tiles", counting)
+    rows = [(n, " ".join([prose(100, 1), *[f"own{n}-{at}" for at in range(own_words)]])) for n in range(600)]
+    classes = jaccard_classes(table(spark, rows), replace(STRICT, slice_weight=10_000))
+    assert classes.select("component_id").distinct().count() == n_classes
+    assert sum(verified) < 2 * len(rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     classes = jaccard_classes(table(spark, []), count_links=True)
     assert (classes.columns, classes.count()) == (["doc_id", "n_shingles", "component_id", "n_links"], 0)
