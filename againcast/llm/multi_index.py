@@ -11,9 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from againcast.llm.arrays import bounds_of, changes, ranges
+from againcast.llm.arrays import bounds_of, changes, owners_of, ranges
 
-_NUMBERS_AT_ONCE = 2_000_000
+_NUMBERS_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -94,10 +94,10 @@ class SubstringTables:
         """
         distance, table = divmod(radius, len(self._rows))
         slots = codes[:, table, None] ^ self._flips[distance]
-        starts = self._bounds[table][slots]
-        counts = self._bounds[table][slots + 1] - starts
-        queries = np.repeat(np.arange(len(codes)), counts.sum(axis=1))
-        return queries, self._rows[table][ranges(starts[counts > 0], counts[counts > 0])]
+        counts = np.diff(self._bounds[table]).take(slots)
+        filled = np.flatnonzero(counts > 0)
+        places = ranges(self._bounds[table].take(slots.take(filled)), counts.take(filled))
+        return owners_of(counts.sum(axis=1)), self._rows[table].take(places)
 
 
 class Hits(NamedTuple):
@@ -120,7 +120,7 @@ class Hits(NamedTuple):
 
 class Shard:
     def __init__(self, coder: Coder, ids: np.ndarray, units: np.ndarray, codes: np.ndarray):
-        self._coder, self._ids, self._units, self._codes = coder, ids, units, codes
+        self._coder, self._ids, self._units, self._words = coder, ids, units, _as_words(codes)
         self._tables = SubstringTables(codes, coder.layout.substring_bits)
 
     def nearest(
@@ -132,22 +132,26 @@ class Shard:
         """
         codes, radii = self._coder.encode(units), radii.copy()
         best = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        seen = np.zeros((len(ids), len(self._ids)), bool)
+        words, floors = _as_words(codes), np.full(len(ids), -np.inf)
+        unseen = np.ones(len(ids) * len(self._ids), bool)
         for reached in range(self._coder.layout.bits + 1):
             if not len(active := np.flatnonzero(radii >= reached)):
                 break
             probing, rows = self._tables.probe(codes[active], reached)
-            is_new = ~seen[active[probing], rows]
-            queries, rows = active[probing[is_new]], rows[is_new]
-            seen[queries, rows] = True
-            distances = np.bitwise_count(codes[queries] ^ self._codes[rows]).sum(axis=1)
-            is_near = (distances <= radii[queries]) & (ids[queries] != self._ids[rows])
-            queries, rows = queries[is_near], rows[is_near]
+            pairs = (active * len(self._ids)).take(probing) + rows
+            new = np.flatnonzero(unseen.take(pairs))
+            unseen[pairs.take(new)] = False
+            queries, rows = active.take(probing.take(new)), rows.take(new)
+            differences = words.take(queries, axis=1) ^ self._words.take(rows, axis=1)
+            near = np.flatnonzero(np.bitwise_count(differences).sum(axis=0) <= radii.take(queries))
+            queries, rows = queries.take(near), rows.take(near)
             found = Hits(queries, self._ids[rows], self._cosines(units, queries, rows))
-            best, is_last = best.best_with(found, k)
+            can_place = (found.scores >= floors[queries]) & (found.ids != ids[queries])
+            best, is_last = best.best_with(Hits(*(values[can_place] for values in found)), k)
+            full = best.queries[is_last]
+            floors[full] = best.scores[is_last]
             if recall is not None:
-                full = best.queries[is_last]
-                needed = self._coder.radius_for(units[full], best.scores[is_last], recall)
+                needed = self._coder.radius_for(units[full], floors[full], recall)
                 radii[full] = np.minimum(radii[full], needed)
         return best
 
@@ -158,3 +162,9 @@ class Shard:
             part = slice(start, start + step)
             cosines[part] = (units[queries[part]] * self._units[rows[part]]).sum(axis=1)
         return cosines
+
+
+def _as_words(codes: np.ndarray) -> np.ndarray:
+    """Codes as columns of 64-bit words, four substrings to a word."""
+    padded = np.pad(codes, [(0, 0), (0, -codes.shape[1] % 4)])
+    return np.ascontiguousarray(np.ascontiguousarray(padded).view(np.uint64).T)
