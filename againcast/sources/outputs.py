@@ -23,16 +23,22 @@ OUTPUT_MARK = "_output"
 # Holds the column types, which partition folders cannot. It is put in place last.
 _SCHEMA = "_schema.json"
 
+_BATCH = "batch"
+
 
 class Output:
     """A table at a location that is either replaced or appended to. One job writes at a time."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark, self._root = spark, Location(spark, location)
+        self._has_appended = False
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace all rows, or with ``partition_by`` only the partitions that the new rows fall in."""
-        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+        writer = rows.write
+        if partition_by:
+            self._require_partitions(partition_by)
+            writer = writer.partitionBy(partition_by)
         with written_aside(writer, self._root, OUTPUT_MARK) as pending:
             new, present = _visible(pending.names()), self._root.names()
             replaced = [name for name in _visible(present) if not partition_by or name in new]
@@ -45,11 +51,14 @@ class Output:
         """Add the rows as the partition ``batch=<tag>``, unless it exists; so a replay is harmless."""
         if self.holds(tag):
             return
+        if not self._has_appended:
+            self._require_partitions(_BATCH)
         with written_aside(rows.write, self._root, OUTPUT_MARK) as pending:
             if not self.exists():
                 (pending / _SCHEMA).create(rows.schema.json())
                 (pending / _SCHEMA).move_to(self._root / _SCHEMA)
             pending.move_to(self._batch(tag))
+        self._has_appended = True
 
     def clear(self) -> None:
         """Start anew with no rows."""
@@ -69,13 +78,18 @@ class Output:
         rows = self._spark.read.schema(schema).parquet(self._root.path)
         return rows.select(*[f"`{name}`" for name in schema.names])
 
+    def _require_partitions(self, column: str) -> None:
+        """Readers would overlook files that lie beside partition folders."""
+        if not all(name.startswith(f"{column}=") for name in _visible(self._root.names())):
+            raise FileExistsError(f"{self._root.path} holds data that is not partitioned by {column}")
+
     def _retire(self, names: Sequence[str]) -> None:
         kept = self._root / f"_replaced/{file_name(utc_now().isoformat())}"
         for name in names:
             (self._root / name).move_to(kept / name)
 
     def _batch(self, tag: str) -> Location:
-        return self._root / f"batch={file_name(tag)}"
+        return self._root / f"{_BATCH}={file_name(tag)}"
 
 
 @contextmanager

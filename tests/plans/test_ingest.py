@@ -84,5 +84,5 @@ def test_merging_the_same_messages_again_adds_nothing(spark, tmp_path):
     events = write(tmp_path / "events", EVENTS, [purchase("ann", "tea", START)])
     merged, rejects = f"{tmp_path}/merged", f"{tmp_path}/rejects"
     first = ingest.merge_topic(spark, events, topic, merged, rejects)
-    assert first == {"rows": 3, "added": 2, "invalid_messages": 1}
+    assert first == {"rows": 3, "added": 2, "oversized_amounts": 0, "invalid_messages": 1}
     assert ingest.merge_topic(spark, merged, topic, merged, rejects) == {**first, "added": 0}

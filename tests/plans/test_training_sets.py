@@ -140,9 +140,8 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "file.csv").write_text("\n".join(lines))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    records = read_training_file(session, f"{tmp_path}/file.csv").selectExpr(
-        "*", "spark_partition_id() AS task"
-    ).collect()
+    read = read_training_file(session, f"{tmp_path}/file.csv")
+    records = read.selectExpr("*", "spark_partition_id() AS task").collect()
     assert len({row.row_id for row in records if not row.reject_reason}) == 500
     assert len({row.task for row in records}) > 3
 

@@ -80,20 +80,15 @@ def test_scoring_from_the_log_computes_all_that_the_model_was_trained_on(spark,
 
 def test_only_history_that_the_requests_can_see_leaves_the_scan(spark, sample_shop):
     data, moment = Dataset(spark, sample_shop), datetime(2025, 7, 1, 12)
-    asked, model = frame(spark, scoring.ASKED, [(1, "ann", "tea", moment)]), load_model(
-        spark, data.path("model_trees")
-    )
-    view_log = data.read("user_feature_log", USER_BEHAVIOR.schema)
+    asked = frame(spark, scoring.ASKED, [(1, "ann", "tea", moment)])
+    model = load_model(spark, data.path("model_trees"))
+    from_cache = scoring.predict_from_cache(asked, data.cache_writes(), model)
+    from_view = scoring.predict_from_view(asked, data.read("user_feature_log", USER_BEHAVIOR.schema), model)
+    from_history = scoring.predict_from_history(asked, data.events(), model)
     pushed = {
-        "GreaterThanOrEqual(written_at,2025-07-01T11:00)": scoring.predict_from_cache(
-            asked, data.cache_writes(), model
-        ),
-        "GreaterThanOrEqual(feature_timestamp,2025-06-01T12:00)": scoring.predict_from_view(
-            asked, view_log, model
-        ),
-        "LessThanOrEqual(event_time,2025-07-01T12:00)": scoring.predict_from_history(
-            asked, data.events(), model
-        ),
+        "GreaterThanOrEqual(written_at,2025-07-01T11:00)": from_cache,
+        "GreaterThanOrEqual(feature_timestamp,2025-06-01T12:00)": from_view,
+        "LessThanOrEqual(event_time,2025-07-01T12:00)": from_history,
         "GreaterThanOrEqual(feature_timestamp,": point_in_time_view_join(spark, sample_shop),
     }
     for condition, answers in pushed.items():

@@ -74,3 +74,11 @@ def test_locations_with_other_data_or_another_kind_of_table_are_refused(spark, t
             Output(spark, taken).replace(rows())
     with pytest.raises(FileExistsError):
         Table(spark, location).upsert(rows(), ["value"])
+
+
+def test_partitions_are_never_put_beside_plain_files(spark, location, rows):
+    Output(spark, location).replace(rows((FIRST, 1)))
+    with pytest.raises(FileExistsError, match="not partitioned by moment"):
+        Output(spark, location).replace(rows((SECOND, 2)), partition_by="moment")
+    with pytest.raises(FileExistsError, match="not partitioned by batch"):
+        Output(spark, location).append(rows((SECOND, 2)), "run.0")

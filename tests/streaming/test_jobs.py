@@ -60,9 +60,8 @@ def test_dead_letters_keep_their_text_and_reason(spark, run):
 def test_an_amount_too_large_for_the_table_is_null_but_kept_and_counted(spark, run):
     huge = event_json("ann", "gold", "purchase", 1e17, START)
     run.send(START, huge, bought("tea"))
-    assert ingest.ingest_topic(
-        spark, run.topic, run.output, run.rejects, run.checkpoint
-    )["oversized_amounts"] == 1
+    report = ingest.ingest_topic(spark, run.topic, run.output, run.rejects, run.checkpoint)
+    assert report["oversized_amounts"] == 1
     assert_rows(run.read("amount", "sent_amount", "message_value"), [(None, 1e17, huge), (10, None, None)])
 
 
