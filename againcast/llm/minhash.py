@@ -26,20 +26,14 @@ class Banding:
     def collision_probability(self, similarity: float) -> float:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def keys(
-        self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchored: np.ndarray | bool = False
-    ) -> np.ndarray:
-        """A row of band keys for each range of shingles. The ranges are not empty, and rise by start.
-
-        An ``anchored`` range only collides with those that begin with the same shingle, which keeps it
-        apart from neighbours that overlap it.
-        """
+    def keys(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A row of band keys for each range of shingles. The ranges are not empty, and rise by start."""
         values = np.append(shingles, np.uint64(0)).astype(np.uint32) | 1
         edges = np.column_stack([starts, ends]).ravel()
         multipliers = mixed(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
         keys = np.empty((len(starts), self.bands), np.uint64)
         for band, permutations in enumerate(multipliers.reshape(self.bands, self.rows)):
-            key = shingles[starts] * anchored + np.uint64(band)
+            key = np.full(len(starts), band, np.uint64)
             for multiplier in permutations:
                 key = key * GOLDEN + np.minimum.reduceat(values * multiplier, edges)[::2]
             keys[:, band] = mixed(key)

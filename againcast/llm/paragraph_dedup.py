@@ -1,11 +1,12 @@
-"""Removes paragraphs and passages that the corpus repeats, exactly or nearly, by MinHash banding.
-
-A paragraph is a line. A passage pasted into a longer paragraph would hardly move its similarity, and
-one made of short lines has no paragraph to speak of. So texts also give overlapping *sections* of the
-least paragraph length, which start where the words themselves say (winnowing; Schleimer, Wilkerson
-and Aiken 2003) and so line up in every copy. Paragraphs and sections, together *units*, are signed
-with MinHash. Units that collide in a band are verified by exact Jaccard similarity, and each
-connected component keeps its first unit only.
+"""Removes paragraphs that the corpus repeats, exactly or nearly, by MinHash banding.
+
+A paragraph is a line. Paragraphs that collide in a band of their MinHash signatures are verified by
+exact Jaccard similarity, and each connected component keeps its first paragraph only.
+
+That cannot see a passage pasted into a longer paragraph, or one made of short lines. So texts also give
+overlapping *sections* of the least paragraph length, which start where the words themselves say
+(winnowing; Schleimer, Wilkerson and Aiken 2003) and so line up in every copy. A section is too short to
+stay similar after an edit, so its class is that of the equal sections. Both kinds are *units* below.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from againcast.llm.census import Fingerprints, with_corpus_counts
 from againcast.llm.corpus import row_order
 from againcast.llm.linking import classify
 from againcast.llm.minhash import Banding
-from againcast.llm.shingles import Similarity, shingles_from, words_of
+from againcast.llm.shingles import Similarity, Words, shingles_from, words_of
 from againcast.llm.spans import cut_spans
 from againcast.llm.staging import salted_lookup, settle
 
@@ -38,13 +40,16 @@ _BATCH_BYTES = 2_000_000
 
 
 class _Units(NamedTuple):
-    """Units as byte ranges of a batch of texts. Each is compared up to ``ends``, and cut up to ``cuts``."""
+    """Ranges of the words of a batch of texts, with the end exclusive."""
 
-    owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    cuts: np.ndarray
-    is_section: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "_Units":
+        return _Units(self.starts[chosen], self.ends[chosen])
+
+    def owners(self, words: Words) -> np.ndarray:
+        return np.searchsorted(words.bounds, self.starts, "right") - 1
 
 
 def dedup_paragraphs(
@@ -56,7 +61,7 @@ def dedup_paragraphs(
     ``class_ids`` names those classes. ``removed`` lists the maximal runs cut out (UTF-8 bytes, end
     exclusive), ``n_removed`` bytes of ``n_bytes``.
 
-    Repeats well under ``least_words`` are left alone; sections have that many words, and any repeated run
+    Repeats under ``least_words`` are left alone; sections have that many words, and any repeated run
     of twice as many holds one. A pair on the threshold is found with probability ``recall``, and an
     identical pair always. The first unit of a class is that of the smallest id (null last, equal ids by
     a hash of the text), then the earliest. Repeats of a whole row cannot be told apart: they count as
@@ -65,18 +70,16 @@ def dedup_paragraphs(
     if least_words < similarity.shingle_words:
         raise ValueError("A unit must have at least the words of one shingle")
     banding = Banding.tuned(similarity.threshold, recall)
-    units = _colliding_units(docs, similarity, least_words, banding).withColumns(
-        {
-            "key": F.unhex(F.md5(F.concat_ws(":", "is_section", "text"))),
-            "place": F.struct(row_order().alias("row"), "start", "is_section"),
-        }
-    )
-    equal_units = units.groupBy("key", "is_section").agg(
-        F.first("text").alias("text"), F.sum("copies").alias("copies"), F.min("place").alias("first")
+    place = F.struct(row_order().alias("row"), "start", "end")
+    units = _colliding_units(docs, similarity.shingle_words, least_words, banding).withColumn("place", place)
+    equal_units = units.groupBy("key", "is_paragraph").agg(
+        F.min("place").alias("first"), F.sum("copies").alias("copies"), F.first("text").alias("text")
     )
-    signed = _with_bands(equal_units, similarity.shingle_words, banding)
-    items = settle(signed.withColumn("item", F.monotonically_increasing_id()))
-    classes = classify(items, items.select("item", F.explode("bands").alias("bucket")), similarity)
+    signed = _with_bands(equal_units.where("is_paragraph"), similarity.shingle_words, banding)
+    paragraphs = settle(signed.withColumn("item", F.monotonically_increasing_id()))
+    postings = paragraphs.select("item", F.explode("bands").alias("bucket"))
+    sections = equal_units.where("NOT is_paragraph").selectExpr("key", "first", "copies AS members")
+    classes = classify(paragraphs, postings, similarity).unionByName(sections)
 
     repeats = salted_lookup(units, classes.where("members > 1"), "key", spread_by="row_key")
     spans = repeats.groupBy("row_key").agg(
@@ -95,85 +98,77 @@ def dedup_paragraphs(
     )
 
 
-def _colliding_units(
-    docs: DataFrame, similarity: Similarity, least_words: int, banding: Banding
-) -> DataFrame:
-    """The units that share a band key with any other unit of the corpus."""
+def _colliding_units(docs: DataFrame, width: int, least_words: int, banding: Banding) -> DataFrame:
+    """The paragraphs that share a band with another, and the sections that are found twice."""
 
     def fingerprint(texts: pa.ChunkedArray) -> Fingerprints:
-        units, keys = _signed_units(texts, similarity, least_words, banding)
-        return Fingerprints(keys.ravel(), np.repeat(units.owners, banding.bands), details=units)
+        words = words_of(texts)
+        shingles = shingles_from(words.hashes(), words.bounds, width)
+        paragraphs, sections = _paragraphs(texts, words, least_words), _sections(words, shingles, least_words)
+        bands = banding.keys(shingles, paragraphs.starts, paragraphs.ends - width + 1)
+        contents = shingles[sections.starts[:, None] + np.arange(least_words - width + 1)]
+        values = np.concatenate([bands.ravel(), contents.sum(axis=1)])
+        owners = np.concatenate([np.repeat(paragraphs.owners(words), banding.bands), sections.owners(words)])
+        return Fingerprints(values, owners, details=(words, shingles, paragraphs, sections))
 
     def describe(chunk: pa.Table, found: Fingerprints, counts: np.ndarray) -> pa.Table:
-        collides = (counts.reshape(-1, banding.bands) > 1).any(axis=1)
-        units = _Units(*(values[collides] for values in found.details))
-        data, bounds = bytes_of(chunk["text"])
-        return pa.table(
-            {
-                **{name: chunk[name].take(units.owners) for name in ("doc_id", "row_key", "copies")},
-                "start": units.starts - bounds[units.owners],
-                "end": units.cuts - bounds[units.owners],
-                "is_section": units.is_section,
-                "text": excerpts(data, units.starts, units.ends - units.starts).view(pa.string()),
-            }
-        )
-
-    schema = "doc_id long, row_key binary, copies long, start long, end long, is_section boolean, text string"
-    bytes_per_key = _BYTES_PER_WORD * least_words / 2 / banding.bands
+        (words, shingles, paragraphs, sections), (data, bounds) = found.details, bytes_of(chunk["text"])
+
+        def rows(units: _Units, is_paragraph: bool) -> pa.Table:
+            owners, starts, ends = units.owners(words), words.starts[units.starts], words.ends[units.ends - 1]
+            extents = zip(units.starts.tolist(), (units.ends - width + 1).tolist(), strict=True)
+            keys = [xxhash.xxh3_128_digest(shingles[first:last], is_paragraph) for first, last in extents]
+            return pa.table(
+                {
+                    **{name: chunk[name].take(owners) for name in ("doc_id", "row_key", "copies")},
+                    "start": starts - bounds[owners],
+                    "end": ends - bounds[owners],
+                    "is_paragraph": np.full(len(keys), is_paragraph),
+                    "key": pa.array(keys, pa.binary()),
+                    "text": excerpts(data, starts, (ends - starts) * is_paragraph).view(pa.string()),
+                }
+            )
+
+        in_bands, as_sections = np.split(counts > 1, [len(paragraphs.starts) * banding.bands])
+        colliding = paragraphs.where(in_bands.reshape(-1, banding.bands).any(axis=1))
+        return pa.concat_tables([rows(colliding, True), rows(sections.where(as_sections), False)])
+
+    schema = "doc_id long, row_key binary, copies long, start long, end long"
+    schema += ", is_paragraph boolean, key binary, text string"
+    bytes_per_key = _BYTES_PER_WORD * least_words / (banding.bands / 2 + 2)
     return with_corpus_counts(docs, fingerprint, describe, schema, bytes_per_key)
 
 
-def _signed_units(
-    texts: pa.ChunkedArray, similarity: Similarity, least_words: int, banding: Banding
-) -> tuple[_Units, np.ndarray]:
-    """All units in the order of the texts, and their band keys.
-
-    Similar sections may differ in their last few words. These are never cut, and sections follow each
-    other closely enough to cover them.
-    """
-    width, (above, below) = similarity.shingle_words, similarity.ratio
-    stride = least_words - (least_words - width + 1) * (below - above) // (below + above)
-    words = words_of(texts)
-    shingles = shingles_from(words.hashes(), words.bounds, width)
+def _paragraphs(texts: pa.ChunkedArray, words: Words, least_words: int) -> _Units:
     line_ends = np.flatnonzero(bytes_of(texts)[0] == ord("\n"))
     lines = np.union1d(words.bounds, np.searchsorted(words.starts, line_ends))
-    paragraphs = np.flatnonzero(np.diff(lines) >= least_words)
-    sections = _section_starts(words.bounds, shingles, least_words, stride)
-
-    first = np.concatenate([lines[paragraphs], sections])
-    last = np.concatenate([lines[paragraphs + 1], sections + least_words]) - 1
-    order = np.argsort(first, kind="stable")
-    first, last, is_section = first[order], last[order], order >= len(paragraphs)
-    owners = np.searchsorted(words.bounds, first, "right") - 1
-    cuts = words.ends[np.where(is_section, first + stride - 1, last)]
-    units = _Units(owners, words.starts[first], words.ends[last], cuts, is_section)
-    return units, banding.keys(shingles, first, last - width + 2, anchored=is_section)
+    return _Units(lines[:-1], lines[1:]).where(np.diff(lines) >= least_words)
 
 
-def _section_starts(bounds: np.ndarray, shingles: np.ndarray, length: int, stride: int) -> np.ndarray:
-    """Of any ``stride`` neighbouring words with room for a section, the one with the smallest shingle.
+def _sections(words: Words, shingles: np.ndarray, length: int) -> _Units:
+    """Of any ``length`` neighbouring words with room for a section, one starts at the smallest shingle.
 
-    Where a text stutters, and that shingle comes again and again, about one start per stride is kept.
+    Where a text stutters, and that shingle comes again and again, sections are kept about end to end.
     """
-    choices = ranges(bounds[:-1], np.maximum(np.diff(bounds) - length - stride + 2, 0))
-    starts = window_minima(shingles, stride)[choices].astype(np.int64)
+    choices = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - 2 * length + 2, 0))
+    starts = window_minima(shingles, length)[choices].astype(np.int64)
     starts = starts[changes(starts)]
-    gaps = np.diff(starts, prepend=-stride)
-    is_new = changes(shingles[starts]) | changes(gaps) | (gaps >= stride)
+    gaps = np.diff(starts, prepend=-length)
+    is_new = changes(shingles[starts]) | changes(gaps) | (gaps >= length)
     since_new = np.arange(len(starts)) - np.maximum.accumulate(np.arange(len(starts)) * is_new)
-    return starts[(since_new % np.maximum(stride // gaps, 1) == 0) | np.roll(is_new, -1)]
+    is_kept = (since_new % np.maximum(length // gaps, 1) == 0) | np.roll(is_new, -1)
+    return _Units(starts, starts + length).where(is_kept)
 
 
-def _with_bands(units: DataFrame, width: int, banding: Banding) -> DataFrame:
+def _with_bands(paragraphs: DataFrame, width: int, banding: Banding) -> DataFrame:
     """Add ``bands`` and the number of shingles as ``size``; signing again is cheaper than carrying keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
             words = words_of(batch["text"])
             starts, ends = words.bounds[:-1], words.bounds[1:] - width + 1
-            shingles = shingles_from(words.hashes(), words.bounds, width)
-            keys = banding.keys(shingles, starts, ends, batch["is_section"].to_numpy(zero_copy_only=False))
+            keys = banding.keys(shingles_from(words.hashes(), words.bounds, width), starts, ends)
             bands = list_column(keys.ravel().view(np.int64), np.arange(len(batch) + 1) * banding.bands)
             yield batch.append_column("size", pa.array(ends - starts)).append_column("bands", bands)
 
-    return units.mapInArrow(sign, f"{units.schema.toDDL()}, size long, bands array<long>")
+    return paragraphs.mapInArrow(sign, f"{paragraphs.schema.toDDL()}, size long, bands array<long>")

@@ -5,7 +5,7 @@ from againcast.llm.minhash import Banding
 from againcast.llm.paragraph_dedup import dedup_paragraphs
 from tests.llm.corpora import edited, odd_rows, prose, table
 
-PARAGRAPH, PASSAGE, SHORT = prose(48, 1), prose(51, 2), prose(20, 3)
+PARAGRAPH, PASSAGE, SHORT = prose(48, 1), prose(51, 2), prose(24, 3)
 NEAR = PARAGRAPH.rsplit(" ", 2)[0].upper().replace("É", "é").replace("ÑÖ", "ñö") + " other ending"
 NEARER_TO_NEAR = "a new start " + NEAR.split(" ", 3)[3]
 VERSE = "\n".join(prose(10, 120 + n) for n in range(5))
@@ -50,7 +50,7 @@ def test_a_passage_is_found_inside_longer_paragraphs(by_id):
     for doc_id, text in ROWS[7:36]:
         [(start, end)] = by_id[doc_id].removed
         cut = text.encode()[start:end].decode().split()
-        assert len(cut) >= 23 and " ".join(cut) in PASSAGE
+        assert len(cut) >= 25 and " ".join(cut) in PASSAGE
 
 
 def test_a_passage_is_found_across_short_lines_and_within_one_text(by_id):
