@@ -14,7 +14,7 @@ from againcast.llm.lattice import Lattice
 from againcast.llm.perturbed_search import PerturbedSearch
 from againcast.llm.piece_model import PieceModel
 
-_BATCH_BYTES = 2_000_000
+_BATCH_BYTES = 1_000_000
 _SAMPLE = "struct<ids: array<int>, log_probability: double, log_inclusion: double>"
 
 
