@@ -46,7 +46,7 @@ def odd_rows(long_words: int = 30_000) -> list[Document]:
         repeated,
         (9006, prose(70, 9006)),
         (9006, prose(80, 9007)),
-        (9008, "nul\x00 \U0001f600 no\xa0break line"),
+        (9008, "nul\x00 \U0001f600 no\xa0break\u2028line"),
         (None, prose(90, 9009)),
         (None, None),
     ]

@@ -44,9 +44,8 @@ def mixed_corpus():
 
 def test_classes_and_link_counts_equal_brute_force(spark):
     rows, tiled = mixed_corpus(), replace(STRICT, slice_weight=3000)
-    assert bag(
-        jaccard_classes(table(spark, rows), tiled, count_links=True)
-    ) == Counter(brute_force(rows, STRICT))
+    classes = jaccard_classes(table(spark, rows), tiled, count_links=True)
+    assert bag(classes) == Counter(brute_force(rows, STRICT))
 
 
 @pytest.mark.parametrize(
@@ -93,6 +92,5 @@ def test_components_of_paths_stars_and_loops(spark):
     nodes = random.Random(2).sample(range(400), 400)
     links = [*zip(nodes[:40], nodes[1:40]), *[(max(nodes[40:]), node) for node in nodes[40:]], (5, 5)]
     found = connected_components(spark.createDataFrame(links * 2, "node long, root long"))
-    assert bag(found) == Counter(
-        (node, root) for node, root in enumerate(components(400, links)) if node != root
-    )
+    roots = enumerate(components(400, links))
+    assert bag(found) == Counter((node, root) for node, root in roots if node != root)

@@ -26,10 +26,10 @@ def reshared_targets(sizes):
         targets, weights = targets | capped, {name: weights[name] for name in weights.keys() - capped.keys()}
 
 
-def by_source(pairs):
+def summed(pairs):
     totals = Counter()
-    for source, amount in pairs:
-        totals[source] += amount
+    for key, amount in pairs:
+        totals[key] += amount
     return totals
 
 
@@ -39,13 +39,12 @@ def plan(spark):
 
 
 def test_every_source_is_cut_at_its_exact_target(plan):
-    sizes = by_source((source, len(words(text))) for _, text, source in ROWS)
+    sizes = summed((source, len(words(text))) for _, text, source in ROWS)
     targets = reshared_targets(sizes)
-    assert Counter((r.doc_id, r.size, r.source_size) for r in plan) == Counter(
-        (n, len(words(t)), sizes[s]) for n, t, s in ROWS
-    )
+    expected = Counter((doc_id, len(words(text)), sizes[source]) for doc_id, text, source in ROWS)
+    assert Counter((row.doc_id, row.size, row.source_size) for row in plan) == expected
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
-    assert by_source((row.source, row.taken) for row in plan) == pytest.approx(targets, abs=0.5)
+    assert summed((row.source, row.taken) for row in plan) == pytest.approx(targets, abs=0.5)
 
 
 def test_a_second_epoch_begins_only_after_the_first_and_one_document_is_cut(plan):
@@ -68,9 +67,8 @@ def test_the_mix_holds_the_planned_words_of_each_document(spark, plan):
     mixed = mix_documents(docs, RECIPE)
     assert mixed.columns == docs.columns
     rows = mixed.collect()
-    assert by_source(((r.doc_id, r.source), len(words(r.text))) for r in rows) == by_source(
-        ((r.doc_id, r.source), r.taken) for r in plan
-    )
+    taken = summed(((row.doc_id, row.source), row.taken) for row in plan)
+    assert summed(((row.doc_id, row.source), len(words(row.text))) for row in rows) == taken
     assert all(ROWS[row.doc_id][1].startswith(row.text) for row in rows if row.doc_id in range(8, 600))
 
 

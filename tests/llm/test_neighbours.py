@@ -45,9 +45,8 @@ def test_recall_against_brute_force_over_shards_and_blocks(spark, n_centres, dis
     nearest = {(query, other) for query in range(0, 3000, 50) for other in np.argsort(-cosines[query])[:5]}
     assert len(found) == len(nearest)
     assert len(nearest & {(row.query_id, row.vec_id) for row in found}) >= 0.97 * len(nearest)
-    assert [row.score for row in found] == pytest.approx(
-        [cosines[row.query_id, row.vec_id] for row in found], abs=1e-14
-    )
+    exact = [cosines[row.query_id, row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, abs=1e-14)
 
 
 def test_a_fixed_radius_ranks_exactly_the_codes_within_it(spark):

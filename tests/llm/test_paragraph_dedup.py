@@ -75,7 +75,6 @@ def test_tuned_bands_collide_as_promised(common, least, most):
     banding, n_pairs = Banding.tuned(0.8), 4000
     shingles = np.random.default_rng(0).integers(2**64, size=100 * n_pairs, dtype=np.uint64)
     starts, own = 100 * np.arange(n_pairs), (100 - common) // 2
-    same = banding.keys(shingles, starts, starts + 100 - own) == banding.keys(
-        shingles, starts + own, starts + 100
-    )
-    assert least <= same.any(axis=1).mean() <= most
+    one = banding.keys(shingles, starts, starts + 100 - own)
+    other = banding.keys(shingles, starts + own, starts + 100)
+    assert least <= (one == other).any(axis=1).mean() <= most

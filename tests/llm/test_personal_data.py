@@ -54,7 +54,7 @@ def test_undisguised_findings_equal_the_plain_patterns(text):
         ("email", "jane at mail dot example dot org"),
         ("email", "jane AT example.com"),
         ("email", "jane.doe at example.com"),
-        ("email", "jаne＠exa​mple．cοm"),
+        ("email", "j\u0430ne＠exa\u200bmple．c\u03bfm"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "192[.]0[.]2[.]17"),
         ("card", "four one one one 1111 １１１１ 111 one"),
@@ -62,10 +62,9 @@ def test_undisguised_findings_equal_the_plain_patterns(text):
     ],
 )
 def test_a_disguise_is_mapped_back_to_its_own_characters(kind, disguise):
-    text = f"\U0001f600 seven​ days: ​{disguise}​; nine"
-    assert [
-        (f.kind, text[f.start : f.end], f.disguised) for f in findings_in(text, TRANSDUCERS)
-    ] == [(kind, disguise, True)]
+    text = f"\U0001f600 seven\u200b days: \u200b{disguise}\u200b; nine"
+    [found] = findings_in(text, TRANSDUCERS)
+    assert (found.kind, text[found.start : found.end], found.disguised) == (kind, disguise, True)
 
 
 def test_everyday_uses_of_the_same_words_are_left_alone():

@@ -88,7 +88,7 @@ def test_draws_are_without_replacement_and_inclusion_scores_are_unbiased(spark,
 def test_decoding_odd_ids(spark, model):
     rows = [(None,), ([],), ([1, 264, None, 2],), ([int(model.byte_ids[0xFF])],)]
     found = spark.createDataFrame(rows, "ids array<int>").select(decoded(F.col("ids"), model))
-    assert [row[0] for row in found.collect()] == [None, "", "a", "�"]
+    assert [row[0] for row in found.collect()] == [None, "", "a", "\ufffd"]
 
 
 def test_an_empty_table(spark, model):

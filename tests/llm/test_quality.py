@@ -44,16 +44,14 @@ def test_counts_equal_plain_python(spark):
 
 def test_each_rule_catches_its_kind_of_junk(spark):
     found = assess_quality(table(spark, list(enumerate([GOOD, *JUNK.values()])))).collect()
-    assert [(row.failed_rules, row.kept) for row in found] == [
-        ([], True), *[([name], False) for name in JUNK]
-    ]
+    assert [row.failed_rules for row in found] == [[], *[[name] for name in JUNK]]
+    assert [row.doc_id for row in found if row.kept] == [0]
 
 
 def test_own_rules_include_their_bounds_and_keep_all_columns(spark):
     docs = table(spark, [(1, "a"), (2, "a b"), (2, "a b"), (None, "a b c"), (4, "a b c d"), (5, None)])
-    assert bag(keep_good_documents(docs, [Rule("n_words", 2, 3)])) == bag(
-        docs.where("length(text) IN (3, 5)")
-    )
+    kept = keep_good_documents(docs, [Rule("n_words", least=2, most=3)])
+    assert bag(kept) == bag(docs.where("length(text) IN (3, 5)"))
     assert keep_good_documents(docs, []).count() == 6
     with pytest.raises(ValueError, match="Unknown measure"):
         keep_good_documents(docs, [Rule("beauty", least=1)])

@@ -26,10 +26,8 @@ def digest(data):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"), [
-        (queries.quality_rules, "quality_counts"),
-        (queries.jaccard_join, "jaccard_components"),
-    ]
+    ("query", "statement"),
+    [(queries.quality_rules, "quality_counts"), (queries.jaccard_join, "jaccard_components")],
 )
 def test_the_leading_columns_match_their_sql(spark, query, statement):
     columns, expected = run_sql(sql_spec(statement), sample_folder("sf0.01"))
@@ -49,9 +47,8 @@ def test_neighbours_are_nearly_those_of_brute_force(spark):
 
 def test_suffix_dedup_equals_brute_force(spark):
     expected = test_suffix_dedup.brute_force(list(column("documents", "text").items()), 200)
-    assert bag(queries.suffix_dedup(spark, sample_folder())) == Counter(
-        (*row[:3], len(row[3]), digest(row[4])) for row in expected
-    )
+    digested = Counter((*counts, len(runs), digest(kept)) for *counts, runs, kept in expected)
+    assert bag(queries.suffix_dedup(spark, sample_folder())) == digested
 
 
 def test_no_long_paragraph_survives_twice_and_most_documents_stay_whole(spark):
