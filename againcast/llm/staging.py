@@ -1,6 +1,9 @@
 """Intermediate tables and joins for operators that look across the whole corpus."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from againcast.operators.ranges import task_count
@@ -15,21 +18,19 @@ COPIES_PER_BLOCK = 100_000
 # Rows may be as large as a document, and a reader may hold a whole row group of them unpacked.
 ROW_GROUP_BYTES = 16_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written: release its shuffles at the end, and hand Python small batches of texts.
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared scratch folder, which outlives any executor, and read them back.
-
-    The shuffles behind them are of no further use, and are released at once.
-    """
+    """Write the rows to the shared scratch folder, which outlives any executor, and read them back."""
     spark = rows.sparkSession
-    path, cleanup = scratch_path(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    path = scratch_path(spark, "corpus")
+    with _settings(spark, _WHILE_SETTLING):
         rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -65,3 +66,15 @@ def repeated(rows: DataFrame, times: str, spread_by: str) -> DataFrame:
     dealt = blocks.repartition(task_count(rows.sparkSession), spread_by, "_first")
     copies = F.sequence("_first", F.least(F.col("_first") + COPIES_PER_BLOCK - 1, last))
     return dealt.withColumn("_copy", F.explode(copies)).drop("_first", "_copy")
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
