@@ -23,6 +23,9 @@ class Pieces(NamedTuple):
     anchors: np.ndarray
     echoes: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> "Pieces":
+        return Pieces(*(values[chosen] for values in self))
+
 
 def cut_pieces(texts: pa.Array | pa.ChunkedArray, window: int, span: int) -> Pieces:
     """Each window goes into one piece. A piece ends where the anchor changes, or after ``span`` windows."""

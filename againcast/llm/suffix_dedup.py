@@ -20,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from againcast.llm.arrays import bounds_of, bytes_of, excerpts, mixed, small_batches
+from againcast.llm.arrays import (
+    bounds_of,
+    bytes_of,
+    changes,
+    excerpts,
+    list_column,
+    mixed,
+    ranges,
+    small_batches,
+)
 from againcast.llm.census import Fingerprints, with_corpus_counts
 from againcast.llm.collection_bwt import STATE_SCHEMA, CollectionBwt
 from againcast.llm.minimizers import Pieces, cut_pieces
@@ -32,6 +41,9 @@ from againcast.operators.keyed import lookup
 ANCHOR_SHARE = 0.3
 SPAN_DIVISOR = 8
 
+# Inside a collection, anchors of this share show which ends of the pieces need not be sorted.
+TRIMMING_SHARE = 0.9
+
 _OCCURRENCES = "row_key binary, copies long, start long, anchor long, echoes boolean, text binary"
 _RECUT_BYTES = 65_536
 
@@ -91,7 +103,7 @@ def _shared_pieces(docs: DataFrame, window: int, span: int) -> DataFrame:
     def describe(chunk: pa.Table, found: Fingerprints, counts: np.ndarray) -> pa.Table:
         is_shared = counts[bounds_of(1 + found.details.echoes)[:-1]] > 1
         whole = chunk.append_column("start", pa.array(np.zeros(len(chunk), np.int64)))
-        return _occurrences(whole, Pieces(*(values[is_shared] for values in found.details)))
+        return _occurrences(whole, found.details.where(is_shared))
 
     return with_corpus_counts(docs, fingerprint, describe, _OCCURRENCES, bytes_per_fingerprint=span / 2)
 
@@ -142,33 +154,53 @@ def _repeats_by_transform(pieces: DataFrame, window: int, workload: Workload) ->
     n_collections = math.ceil((total or 1) / workload.collection_bytes)
     n_passes = math.ceil((longest or 1) / workload.columns_per_pass)
 
-    def advanced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, CollectionBwt]]:
-        """Each collection's piece keys, and its state after this pass."""
+    def advanced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, CollectionBwt]]:
+        """Each collection's strings, as ``piece`` and ``offset`` in it, and its state after this pass."""
         for record in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            if "texts" in record.schema.names:
-                data, bounds = bytes_of(record["texts"].flatten())
-                state = CollectionBwt.start(data, np.diff(bounds), cap=window)
+            if "members" in record.schema.names:
+                strings, data, lengths = _trimmed(record["members"].flatten(), window)
+                if not len(strings):
+                    continue
+                state = CollectionBwt.start(data, lengths, cap=window)
             else:
-                state = CollectionBwt.from_record(record.drop_columns("pieces").to_pylist()[0], cap=window)
+                strings = record["strings"].flatten()
+                state = CollectionBwt.from_record(record.drop_columns("strings").to_pylist()[0], cap=window)
             state.advance(workload.columns_per_pass)
-            yield record["pieces"], state
+            yield strings, state
 
     def write_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, state in advanced(batches):
-            yield pa.RecordBatch.from_pylist([state.to_record()]).append_column("pieces", keys)
+        for strings, state in advanced(batches):
+            listed = list_column(strings, np.array([0, len(strings)]))
+            yield pa.RecordBatch.from_pylist([state.to_record()]).append_column("strings", listed)
 
     def write_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, state in advanced(batches):
-            first, last = state.repeat_extents()
-            repeats = pa.record_batch({"piece": keys.flatten(), "first": first, "end": last + window})
-            yield repeats.filter(first >= 0).drop_null()
-
-    member = F.struct("length", F.expr("IF(copies = 1, piece, NULL) AS piece"), "text")
-    states = (
-        pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(n_collections)))
-        .agg(F.sort_array(F.collect_list(member), asc=False).alias("members"))
-        .selectExpr("members.piece AS pieces", "members.text AS texts")
-    )
+        for strings, state in advanced(batches):
+            (first, last), offsets = state.repeat_extents(), strings.field("offset").to_numpy()
+            extents = {"first": offsets + first, "end": offsets + last + window}
+            yield pa.record_batch({"piece": strings.field("piece"), **extents}).filter(first >= 0).drop_null()
+
+    member = F.struct(F.expr("IF(copies = 1, piece, NULL) AS piece"), "text")
+    collection = F.pmod(F.xxhash64("anchor"), F.lit(n_collections))
+    states = pieces.groupBy(collection).agg(F.collect_list(member).alias("members")).select("members")
+    schema = f"{STATE_SCHEMA}, strings array<struct<piece: binary, offset: long>>"
     for _ in range(n_passes - 1):
-        states = settle(states.mapInArrow(write_states, f"{STATE_SCHEMA}, pieces array<binary>"))
+        states = settle(states.mapInArrow(write_states, schema))
     return settle(states.mapInArrow(write_repeats, "piece binary, first long, end long"))
+
+
+def _trimmed(members: pa.StructArray, window: int) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """The pieces without the windows at their ends whose long anchor occurs once, longest first.
+
+    Returns each one's ``piece`` and ``offset``, their bytes, and their lengths.
+    """
+    data, bounds = bytes_of(members.field("text"))
+    parts = cut_pieces(members.field("text"), window, math.ceil((1 - TRIMMING_SHARE) * window))
+    _, places, counts = np.unique(parts.anchors, return_inverse=True, return_counts=True)
+    parts = parts.where((counts[places] > 1) | parts.echoes)
+    opens = changes(parts.owners)
+    firsts, lasts = parts.where(opens), parts.where(np.roll(opens, -1))
+    lengths = lasts.starts + lasts.lengths - firsts.starts
+    kept = firsts._replace(lengths=lengths).where(np.argsort(-lengths))
+    origins = [members.field("piece").take(kept.owners), kept.starts - bounds[kept.owners]]
+    strings = pa.StructArray.from_arrays(origins, ["piece", "offset"])
+    return strings, data[ranges(kept.starts, kept.lengths)], kept.lengths
