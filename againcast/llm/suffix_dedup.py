@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +45,9 @@ SPAN_DIVISOR = 8
 # Inside a collection, anchors of this share show which ends of the pieces need not be sorted.
 TRIMMING_SHARE = 0.9
 
-_OCCURRENCES = "row_key binary, copies long, start long, anchor long, echoes boolean, text binary"
+_OCCURRENCES = (
+    "row_key binary, copies long, start long, anchor long, echoes boolean, piece binary, text binary"
+)
 _RECUT_BYTES = 65_536
 
 
@@ -74,19 +77,19 @@ def remove_repeats(docs: DataFrame, window: int = 200, workload: Workload = Work
     span = math.ceil((1 - ANCHOR_SHARE) * window)
     occurrences = _uncrowded(_shared_pieces(docs, window, span), window, span, workload.crowd)
 
-    piece, under_anchor = F.unhex(F.md5("text")).alias("piece"), Window.partitionBy("anchor")
+    under_anchor = Window.partitionBy("anchor")
     has_company = F.col("echoes") | (F.count("*").over(under_anchor) > 1)
     pieces = settle(
-        occurrences.groupBy("anchor", "echoes", "text")
+        occurrences.groupBy("anchor", "echoes", "piece", "text")
         .agg(F.sum("copies").alias("copies"))
         .withColumn("is_open", has_company & (F.min("copies").over(under_anchor) == 1))
         .where("is_open OR copies > 1")
-        .withColumns({"piece": piece, "length": F.length("text"), "text": F.expr("IF(is_open, text, NULL)")})
+        .withColumns({"length": F.length("text"), "text": F.expr("IF(is_open, text, NULL)")})
     )
     partly = _repeats_by_transform(pieces.where("is_open"), window, workload)
     wholly = pieces.where("copies > 1").selectExpr("piece", "0L AS first", "bigint(length) AS end")
 
-    places = occurrences.select("row_key", "start", piece)
+    places = occurrences.select("row_key", "start", "piece")
     removed = salted_lookup(places, partly.unionByName(wholly), "piece", spread_by="row_key")
     spans = F.expr("collect_list(struct(start + first AS start, start + end AS end)) AS spans")
     return cut_spans(docs, settle(removed.groupBy("row_key").agg(spans)))
@@ -112,7 +115,7 @@ def _uncrowded(occurrences: DataFrame, window: int, span: int, crowd: int) -> Da
     """Cut the pieces of crowded anchors again with longer anchors, at last as long as the window."""
     done = []
     while span > 1:
-        variety = occurrences.groupBy("anchor").agg(F.count_distinct(F.xxhash64("text")).alias("variety"))
+        variety = occurrences.groupBy("anchor").agg(F.count_distinct("piece").alias("variety"))
         crowded = settle(variety.where(F.col("variety") > crowd).select("anchor"))
         if crowded.isEmpty():
             break
@@ -133,6 +136,8 @@ def _cut_again(occurrences: DataFrame, window: int, span: int) -> DataFrame:
 def _occurrences(rows: pa.Table | pa.RecordBatch, pieces: Pieces) -> pa.Table:
     """The pieces of texts that begin at the byte ``start`` of their documents."""
     data, bounds = bytes_of(rows["text"])
+    texts = excerpts(data, pieces.starts, pieces.lengths)
+    digests = map(xxhash.xxh3_128_digest, texts.to_numpy(zero_copy_only=False))
     return pa.table(
         {
             "row_key": rows["row_key"].take(pieces.owners),
@@ -140,7 +145,8 @@ def _occurrences(rows: pa.Table | pa.RecordBatch, pieces: Pieces) -> pa.Table:
             "start": rows["start"].to_numpy()[pieces.owners] + pieces.starts - bounds[pieces.owners],
             "anchor": pieces.anchors.view(np.int64),
             "echoes": pieces.echoes,
-            "text": excerpts(data, pieces.starts, pieces.lengths),
+            "piece": pa.array(list(digests), pa.binary()),
+            "text": texts,
         }
     )
 
