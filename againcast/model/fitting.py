@@ -1,4 +1,4 @@
-"""Fits random forests with ``pyspark.ml`` and exports them as tree tables."""
+"""Fits random forests and exports them as tree tables."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -7,23 +7,32 @@ from contextvars import copy_context
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from againcast.model.forest import Forest
 from againcast.model.inputs import class_counts, cleaned, example_keys
+from againcast.model.levels import GrownTrees, grow_trees
 from againcast.model.splits import SEED
 from againcast.operators.encoding import text_codes, text_columns, with_codes
-from againcast.schemas import LABEL
+from againcast.schemas import LABEL, MODEL_TREES
 from againcast.sources.scratch import scratch_path, stage
 
 # Every task sends statistics for every open node, so tasks grow only as the root of the rows over this.
 _ROWS_PER_TASK_SQUARED = 500
 
+# pyspark.ml visits every row once per tree and level, one at a time. Larger tables go to ``levels``,
+# which has the same method and settings but random draws of its own.
+MAX_ROWS_ONE_BY_ONE = 100_000
+
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -47,7 +56,7 @@ class ForestSettings:
 @dataclass(frozen=True, eq=False)
 class FittedForest:
     spark: SparkSession
-    model: RandomForestClassificationModel
+    model: RandomForestClassificationModel | GrownTrees
     feature_names: Sequence[str]
     settings: ForestSettings
     class_counts: dict[int, int]
@@ -55,7 +64,11 @@ class FittedForest:
 
     @cached_property
     def trees(self) -> DataFrame:
-        """One row per tree, rebuilt from the node table in which Spark saves the model."""
+        """One row per tree; Spark's own models are rebuilt from the node table in which it saves them."""
+        if isinstance(self.model, GrownTrees):
+            layout = StructType.fromDDL(f"tree_id bigint, nodes {MODEL_TREES['nodes']}")
+            table = pa.Table.from_pylist(self.model.records(), to_arrow_schema(layout))
+            return stage(self.spark.createDataFrame(table, layout))
         path = scratch_path(self.spark, "forest")
         self.model.save(path)
         node = """IF(leftChild < 0,
@@ -74,11 +87,14 @@ class FittedForest:
 
     @cached_property
     def forest(self) -> Forest:
+        if isinstance(self.model, GrownTrees):
+            return Forest.collect(self.trees, uuid4().hex, self.model.node_count(), self.codes)
         return Forest.collect(self.trees, self.model.uid, self.model.totalNumNodes, self.codes)
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the decrease in Gini impurity, the most important first."""
-        shares = self.model.featureImportances.toArray().tolist()
+        is_grown = isinstance(self.model, GrownTrees)
+        shares = (self.model.importances() if is_grown else self.model.featureImportances.toArray()).tolist()
         return sorted(zip(self.feature_names, shares), key=lambda item: (-item[1], item[0]))
 
 
@@ -100,8 +116,22 @@ def fit_forest(
     if texts := text_columns(examples.select(*[name for name in features if name in examples.columns])):
         codes = stage(text_codes(examples.select(*texts)))
         examples = with_codes(examples, codes, texts)
-    # Bootstrap draws follow row positions. Fixing those makes reruns and retried tasks agree.
     keys = example_keys(examples)
+    if total > MAX_ROWS_ONE_BY_ONE:
+        grown = grow_trees(
+            cleaned(examples, features),
+            keys,
+            features,
+            row_count=total,
+            weights=weights,
+            trees=settings.trees,
+            max_depth=settings.max_depth,
+            min_rows_per_leaf=settings.min_rows_per_leaf,
+            seed=settings.seed,
+            partitions=settings.partitions,
+        )
+        return FittedForest(spark, grown, list(features), settings, counts, codes)
+    # Bootstrap draws follow row positions. Fixing those makes reruns and retried tasks agree.
     dealt = cleaned(examples, features).repartition(settings.partitions, *keys)
     placed = dealt.sortWithinPartitions(*keys, LABEL, *features)
     assembled = VectorAssembler(inputCols=list(features), outputCol="_inputs").transform(placed)
