@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from againcast.functions.measures import Measure, subkeys
 from againcast.functions.times import EPOCH, at, span_number
 from againcast.operators.ranges import Ranges, sampled
-from againcast.operators.running import running
+from againcast.operators.running import running_at
 
 # Within an instant, rows sort by a 32-bit hash, so that a crowd of them can be cut into ranges.
 # These offsets put the history rows before or after all probes.
@@ -107,13 +107,15 @@ def aggregate_as_of(probes: DataFrame, keys: Sequence[str], time: str, *historie
 
     sample = reduce(DataFrame.union, map(sample_of, histories), sampled(asked.select(*keys, *_ORDER)))
     ranges = Ranges.of_sample(sample, keys, _ORDER)
-    totals = running(
+    totals = running_at(
         timeline(fold_ties=ranges.has_heavy_ties),
         ranges,
+        wanted="_probe IS NOT NULL",
+        columns=[*identity, "_time", "_probe"],
         behind=[measure.over_partials() for history in histories for measure in history.behind],
         ahead=[measure.over_partials() for history in histories for measure in history.ahead],
     )
-    return totals.where("_probe IS NOT NULL").selectExpr(
+    return totals.selectExpr(
         *[name if name in identity else f"_probe.`{name}`" for name in probes.columns],
         *[f"IF(_time IS NULL, NULL, {m.name}) AS {m.name}" for m in measures],
     )

@@ -17,6 +17,7 @@ HOT_ROWS_SETTING = "spark.againcast.hotKeyRows"
 DEFAULT_HOT_ROWS = 200_000
 
 MIN_ROWS_PER_RANGE = 5_000
+MAX_ROWS_PER_RANGE = 100_000
 RANGES_PER_TASK = 16
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
@@ -44,13 +45,17 @@ def sampled(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ranges:
-    """Cut points for the order of every hot key; about ``MAX_RANGES`` at most, whatever the data."""
+    """Cut points for the order of every hot key; about ``MAX_RANGES`` at most, whatever the data.
+
+    ``row_count`` is the size of the table as estimated from the sample.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot_hashes: tuple[int, ...] = ()
     cuts: tuple[str, ...] = ()
     cut_type: str = ""
+    row_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ranges":
@@ -69,10 +74,10 @@ class Ranges:
     def _planned(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ranges":
         keys, order, spark = tuple(keys), tuple(order), rows.sparkSession
         total, tasks, hot_rows = round(rows.count() / sample_rate(spark)), task_count(spark), _hot_rows(spark)
-        wanted = min(RANGES_PER_TASK * tasks, MAX_RANGES)
+        wanted = min(max(RANGES_PER_TASK * tasks, total // MAX_ROWS_PER_RANGE), MAX_RANGES)
         rows_per_range = max(total // wanted, min(MIN_ROWS_PER_RANGE, hot_rows))
         if total < 2 * rows_per_range:
-            return cls(keys, order)
+            return cls(keys, order, row_count=total)
 
         step = min(SAMPLES_PER_RANGE, rows_per_range)
         drawn = rows.sample(min(step / rows_per_range / sample_rate(spark), 1.0), seed=_SECOND_SEED)
@@ -92,6 +97,7 @@ class Ranges:
             hot_hashes=tuple(sorted(hot)),
             cuts=tuple(cut.point for cut in cuts if cut.key_hash in hot),
             cut_type=sample.schema["point"].dataType.simpleString(),
+            row_count=total,
         )
 
     @property

@@ -5,13 +5,28 @@ totals of the ranges before it. Seeds come from a map-side aggregation of the ho
 the rows themselves are shuffled once and nothing is joined or broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
 from againcast.functions.measures import Measure, subkeys
 from againcast.operators.ranges import Ranges
+from againcast.operators.scans import totals_at
+
+# Tasks and buckets keep about these sizes; it is their number that grows with the table.
+ROWS_PER_TASK = 500_000
+ROWS_PER_BUCKET = 25_000
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_UNWEIGHED = str(2**31 - 1)
+
+_PLAIN_KEYS = {"string", "int", "bigint", "date", "timestamp_ntz"}
+_PLAIN_MEASURES = {"bigint", "double", "timestamp_ntz"}
 
 _RANGE = "_range"
 _IS_ROW = "_is_row"
@@ -32,35 +47,129 @@ def running(
     directed = [(m, "ASC") for m in behind] + [(m, "DESC") for m in ahead]
     replaced = {measure.name for measure, _ in directed}
     kept = [name for name in rows.columns if name not in replaced]
-    values = [measure.of_row() for measure, _ in directed]
-    marked = ranges.assign(rows, _RANGE).select(*kept, _RANGE, F.lit(True).alias(_IS_ROW), *values)
-    if ranges.cuts:
-        seeds = _seeds(marked.where(ranges.is_hot()), ranges.keys, directed)
-        marked = marked.unionByName(seeds, allowMissingColumns=True)
+    marked, values = _seeded(rows, ranges, directed)
+    # Spark drops a constant from a window's keys but not from a shuffle's, and would then shuffle again.
+    keys = [*ranges.keys, _RANGE] if ranges.cuts or not ranges.keys else ranges.keys
 
     totals = [
         _running_fold(
             measure,
-            partition=[*ranges.keys, _RANGE, *measure.per],
+            partition=[*keys, *measure.per],
             order=[_IS_ROW, *[f"{column} {direction}" for column in ranges.order]],
             inclusive=inclusive,
         )
         + f" AS {measure.name}"
         for measure, direction in directed
     ]
+    # A task holds its rows once for every sort. Small tables are left to adaptive execution.
+    sorts = len({(measure.per, direction) for measure, direction in directed})
+    tasks = ranges.row_count * sorts // ROWS_PER_TASK
+    count = [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
     return (
-        marked.repartition(*ranges.keys, _RANGE)
+        marked.repartition(*count, *keys)
+        .select(*kept, _RANGE, _IS_ROW, *values)
         .selectExpr(*kept, _IS_ROW, *totals)
         .where(_IS_ROW)
         .drop(_IS_ROW)
     )
 
 
+@contextmanager
+def bucketed_totals(spark: SparkSession) -> Iterator[None]:
+    """Let ``running_at`` use buckets, for tables of short rows that are both built and written in the block.
+
+    Buckets pay only if Arrow batches are cut by rows alone; otherwise Spark weighs the batch after
+    every row. A limit that the session sets itself is respected.
+    """
+    is_open = spark.conf.get(_BATCH_BYTES, None) is None
+    if is_open:
+        spark.conf.set(_BATCH_BYTES, _UNWEIGHED)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_BATCH_BYTES)
+
+
+def running_at(
+    rows: DataFrame,
+    ranges: Ranges,
+    wanted: str,
+    columns: Sequence[str],
+    behind: Sequence[Measure] = (),
+    ahead: Sequence[Measure] = (),
+) -> DataFrame:
+    """The ``columns`` and ``running`` measures of the rows that meet the condition ``wanted``.
+
+    Windows sort and copy every row with all its measures, once per direction and subkey. Within
+    ``bucketed_totals``, numbers and times go into small buckets of whole ranges instead, and totals
+    are formed at the wanted rows only.
+    """
+    directed = [(m, "ASC") for m in behind] + [(m, "DESC") for m in ahead]
+    spark, measures = rows.sparkSession, [*behind, *ahead]
+    names = [measure.name for measure in measures]
+    keys, order, identity = [*ranges.keys, _RANGE], ranges.order, [*ranges.keys, *subkeys(measures)]
+    layout = rows.select(*columns, *[measure.of_row() for measure in measures]).schema.toNullable()
+    if not (
+        spark.conf.get(_BATCH_BYTES, None) == _UNWEIGHED
+        and {kind for _, kind in rows.select(*identity, *order).dtypes} <= _PLAIN_KEYS
+        and {layout[name].dataType.simpleString() for name in names} <= _PLAIN_MEASURES
+        and _is_plain(layout)
+    ):
+        return running(rows, ranges, behind, ahead).where(wanted).select(*columns, *names)
+
+    marked, values = _seeded(rows, ranges, directed)
+    arrow_layout = to_arrow_schema(layout)
+
+    def measure_bucket(table: pa.Table) -> pa.Table:
+        is_row, is_wanted = table[_IS_ROW].to_numpy(), table["_is_wanted"].to_numpy()
+        totals = totals_at(table.combine_chunks(), keys, order, directed, is_row, is_wanted)
+        found = table.select(columns).filter(is_wanted)
+        return pa.table([*found.columns, *[totals[name] for name in names]], schema=arrow_layout)
+
+    buckets = ranges.row_count // ROWS_PER_BUCKET + 1
+    tasks = max(ranges.row_count // ROWS_PER_TASK, min(buckets, 2 * spark.sparkContext.defaultParallelism))
+    return (
+        marked.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        .repartition(tasks, "_bucket")
+        .sortWithinPartitions("_bucket")
+        .select(
+            *dict.fromkeys(["_bucket", _RANGE, _IS_ROW, *identity, *order, *columns]),
+            F.expr(f"{_IS_ROW} AND ({wanted}) IS TRUE AS _is_wanted"),
+            *values,
+        )
+        .groupBy("_bucket")
+        .applyInArrow(measure_bucket, layout)
+    )
+
+
 def numbered(rows: DataFrame, ranges: Ranges, name: str) -> DataFrame:
     """Add ``name``, counting each key's rows from 1 in the order of the ranges."""
     return running(rows, ranges, [Measure(name, "sum", "1L")])
 
 
+def _is_plain(kind: DataType) -> bool:
+    """Whether values of the type are sure to come back from Arrow as they were."""
+    if isinstance(kind, StructType):
+        return all(_is_plain(field.dataType) for field in kind)
+    return isinstance(kind, NumericType | BooleanType) or kind.simpleString() in _PLAIN_KEYS
+
+
+def _seeded(
+    rows: DataFrame, ranges: Ranges, directed: Sequence[tuple[Measure, str]]
+) -> tuple[DataFrame, list[Column]]:
+    """The rows with their range, then the seeds; and the measures' values, to be taken after the shuffle."""
+    measures = [measure for measure, _ in directed]
+    names, values = [m.name for m in measures], [m.of_row() for m in measures]
+    marked = ranges.assign(rows, _RANGE).withColumn(_IS_ROW, F.lit(True))
+    if not ranges.cuts:
+        return marked, values
+    hot = marked.where(ranges.is_hot()).select(*ranges.keys, *subkeys(measures), _RANGE, *values)
+    seeds = _seeds(hot, ranges.keys, directed).withColumn("_seed", F.struct(*names)).drop(*names)
+    values = [F.expr(f"IF({_IS_ROW}, {m.value}, _seed.{m.name}) AS {m.name}") for m in measures]
+    return marked.unionByName(seeds, allowMissingColumns=True), values
+
+
 def _seeds(hot: DataFrame, keys: Sequence[str], directed: Sequence[tuple[Measure, str]]) -> DataFrame:
     """One row per range, and per subkey within it, with the totals that the range starts from."""
     measures = [measure for measure, _ in directed]

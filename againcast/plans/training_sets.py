@@ -10,6 +10,7 @@ from againcast.functions.times import at
 from againcast.jobs import Report, job, replace_table
 from againcast.operators.keyed import having_key, lacking_key
 from againcast.operators.ranges import sample_rate
+from againcast.operators.running import bucketed_totals
 from againcast.plans.history_features import with_features, with_live_features
 from againcast.plans.ingest import sift_messages
 from againcast.plans.labels import labelled_first_purchases, labelled_purchases
@@ -59,8 +60,9 @@ def build_training_set(
     require_known([recipe], RECIPES, "recipe")
     log = read_event_log(spark, events)
     sample, set_aside = _sample_and_unusable_count(log)
-    examples = RECIPES[recipe](log.where(IS_USABLE), sample)
-    written = replace_table(examples, output, positive_share=F.avg(LABEL))
+    with bucketed_totals(spark):
+        examples = RECIPES[recipe](log.where(IS_USABLE), sample)
+        written = replace_table(examples, output, positive_share=F.avg(LABEL))
     if (applied := _applied_messages(spark, output)).exists():
         applied.clear()
     return Report(**written, feature_names=list(FEATURES), events_set_aside=set_aside)
