@@ -20,3 +20,7 @@ def test_the_last_write_is_read_without_a_join(table):
     assert plan_of(table.read()).splitlines()[2].endswith("Union")
     assert_rows(table.read(), [("a", 2), ("b", 1), ("c", 0), ("d", 1), ("e", 0)])
     assert_rows(table.read().where(F.col("total") == 1), [("b", 1), ("d", 1)])
+
+
+def test_a_lasting_condition_selects_the_current_rows_that_meet_it(table):
+    assert_rows(table.read(lasting=F.col("total") > 0), [("a", 2), ("b", 1), ("d", 1)])
