@@ -6,14 +6,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from againcast.functions.features import IS_PURCHASE
 from againcast.functions.times import at
 from againcast.jobs import Report, job, replace_table
-from againcast.operators.keyed import having_key, lacking_key
+from againcast.operators.asof import Reach
+from againcast.operators.keyed import having_key, lacking_key, lookup
 from againcast.operators.ranges import sample_rate
 from againcast.operators.running import bucketed_totals
 from againcast.plans.history_features import with_features, with_live_features
 from againcast.plans.ingest import sift_messages
-from againcast.plans.labels import labelled_first_purchases, labelled_purchases
+from againcast.plans.labels import labelled_first_purchases, labelled_purchases, purchase_times
 from againcast.schemas import EVENTS, FEATURES, LABEL, PAIR, TRAINING_FILE, TRAINING_SET
 from againcast.sources.events import IS_USABLE, read_event_log, read_events
 from againcast.sources.outputs import Output
@@ -104,17 +106,29 @@ def import_training_set(
     )
 
 
+def changeable_pairs(stored: DataFrame, new_events: DataFrame) -> DataFrame:
+    """The pairs with a new purchase, and those whose user has a new event at or before their cutoff."""
+    earliest = new_events.groupBy("user_id").agg(F.min("event_time").alias("event_time"))
+    cutoffs = lookup(stored.select(*PAIR, "cutoff_time"), earliest, ["user_id"], "inner")
+    overtaken = cutoffs.where("event_time <= cutoff_time").select(*PAIR)
+    return overtaken.union(purchase_times(new_events).select(*PAIR))
+
+
 def training_changes(stored: DataFrame, old_events: DataFrame, new_events: DataFrame) -> DataFrame:
     """The first-purchase rows that new events insert or update, with their ``change_type``.
 
-    A row depends on its own user's events only, so only users with a new event are rebuilt.
+    A row depends on its pair's purchases and on its user's events up to the cutoff, so only the
+    ``changeable_pairs`` are rebuilt.
     """
-    affected = stage(having_key(old_events, new_events, ["user_id"]).unionByName(new_events))
+    events = old_events.unionByName(new_events)
+    purchases = having_key(events.where(IS_PURCHASE), stage(changeable_pairs(stored, new_events)), PAIR)
+    examples = stage(labelled_first_purchases(purchases).drop("next_purchase_time"))
+    relevant = Reach.of(examples, ["user_id"], "cutoff_time").narrow(events, "event_time")
     values = F.struct(*[name for name in TRAINING_SET if name not in PAIR])
     before = F.col("before")
     change = F.when(before.isNull(), "inserted").when(before != values, "updated")
     return (
-        at_first_purchases(affected)
+        with_features(examples, "cutoff_time", relevant)
         .join(stored.select(*PAIR, values.alias("before")), list(PAIR), "left")
         .select(*TRAINING_SET, change.alias("change_type"))
         .where("change_type IS NOT NULL")
@@ -141,12 +155,13 @@ def refresh_training_set(
     arrived, invalid = sift_messages(messages, rejects)
     earlier = applied.read() if applied.exists() else arrived.limit(0)
     history = read_events(spark, events).union(lacking_key(earlier, arrived, ["message_id"]).select(*EVENTS))
-    counts = replace_table(
-        training_changes(stored, history, arrived.select(*EVENTS)),
-        changes,
-        inserted=F.expr("count_if(change_type = 'inserted')"),
-        updated=F.expr("count_if(change_type = 'updated')"),
-    )
+    with bucketed_totals(spark):
+        counts = replace_table(
+            training_changes(stored, history, arrived.select(*EVENTS)),
+            changes,
+            inserted=F.expr("count_if(change_type = 'inserted')"),
+            updated=F.expr("count_if(change_type = 'updated')"),
+        )
     if counts.pop("rows"):
         changed = read_table(spark, changes, TRAINING_SET)
         Output(spark, training).replace(lacking_key(stored, changed, PAIR).union(changed))

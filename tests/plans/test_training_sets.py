@@ -68,6 +68,17 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, awkw
     assert_rows(read_table(spark, training), rebuilt.collect())
 
 
+def test_a_refresh_rebuilds_only_pairs_that_a_new_event_can_change(spark):
+    stored = training_sets.at_first_purchases(frame(spark, EVENTS, HISTORY)).localCheckpoint()
+
+    def changeable(*events):
+        return training_sets.changeable_pairs(stored, frame(spark, EVENTS, events))
+
+    assert_rows(changeable(view("ann", "jam", START + TICK), view("bob", "tea", START)), [])
+    assert_rows(changeable(view("ann", "jam", START)), [("ann", "tea")])
+    assert_rows(changeable(purchase("ann", "jam", START + TICK)), [("ann", "jam")])
+
+
 def test_consecutive_refreshes_remember_each_other_until_the_next_build(spark, tmp_path):
     events, training = write(tmp_path / "events", EVENTS, [view("ann", "tea", START)]), f"{tmp_path}/training"
 
