@@ -96,10 +96,6 @@ def aggregate_as_of(probes: DataFrame, keys: Sequence[str], time: str, *historie
         f"struct({', '.join(f'`{name}`' for name in payload)}) AS _probe",
     )
 
-    def timeline(fold_ties: bool) -> DataFrame:
-        parts = [_entries(history, keys, fold_ties) for history in histories]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, asked)
-
     def sample_of(history: History) -> DataFrame:
         if history.sample is None:
             return sampled(_entries(history, keys, fold_ties=False).select(*keys, *_ORDER))
@@ -107,13 +103,23 @@ def aggregate_as_of(probes: DataFrame, keys: Sequence[str], time: str, *historie
 
     sample = reduce(DataFrame.union, map(sample_of, histories), sampled(asked.select(*keys, *_ORDER)))
     ranges = Ranges.of_sample(sample, keys, _ORDER)
+    # A row has fewer columns than measures, so it is shuffled as it is unless it must be folded first.
+    is_raw = not ranges.has_heavy_ties and _agree_in_types([asked, *[history.rows for history in histories]])
+    parts = [
+        _raw_entries(history, keys, number) if is_raw else _entries(history, keys, ranges.has_heavy_ties)
+        for number, history in enumerate(histories)
+    ]
+
+    def on_timeline(measure: Measure, number: int) -> Measure:
+        return measure.only_if(f"_history = {number}") if is_raw else measure.over_partials()
+
     totals = running_at(
-        timeline(fold_ties=ranges.has_heavy_ties),
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, asked),
         ranges,
         wanted="_probe IS NOT NULL",
         columns=[*identity, "_time", "_probe"],
-        behind=[measure.over_partials() for history in histories for measure in history.behind],
-        ahead=[measure.over_partials() for history in histories for measure in history.ahead],
+        behind=[on_timeline(m, number) for number, history in enumerate(histories) for m in history.behind],
+        ahead=[on_timeline(m, number) for number, history in enumerate(histories) for m in history.ahead],
     )
     return totals.selectExpr(
         *[name if name in identity else f"_probe.`{name}`" for name in probes.columns],
@@ -160,8 +166,25 @@ def _entries(history: History, keys: Sequence[str], fold_ties: bool) -> DataFram
     if fold_ties:
         partials = [measure.of_partials() for measure in history.measures]
         entries = entries.groupBy(*keys, *divisions, "_time").agg(*partials)
+    return entries.withColumn("_place", _place(history, keys))
+
+
+def _raw_entries(history: History, keys: Sequence[str], number: int) -> DataFrame:
+    """The history's part of the timeline, in its own columns and marked with its number."""
+    marks = {"_time": history.time, "_place": _place(history, keys), "_history": F.lit(number)}
+    entries = history.rows.withColumns(marks)
+    return entries.where(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, "_time"]))
+
+
+def _place(history: History, keys: Sequence[str]) -> Column:
     side = _BEFORE_PROBES if history.ties_behind else _AFTER_PROBES
-    return entries.withColumn("_place", F.lit(side) + F.hash(*keys, *divisions))
+    return F.lit(side) + F.hash(*keys, *subkeys(history.measures))
+
+
+def _agree_in_types(tables: Sequence[DataFrame]) -> bool:
+    """Whether a union by name leaves every column's type as it is."""
+    columns = {(name.lower(), kind) for table in tables for name, kind in table.dtypes}
+    return len(columns) == len(dict(columns))
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:

@@ -66,3 +66,10 @@ def test_probes_survive_an_empty_history(spark):
     history = History(frame(spark, LAYOUT, []), F.col("time"), MEASURES)
     totals = aggregate_as_of(frame(spark, LAYOUT, PROBES[:3] * 2), ["key"], "time", history)
     assert_rows(totals, [(*probe, None, None, None) for probe in PROBES[:3] * 2])
+
+
+def test_rows_are_measured_after_the_shuffle(spark):
+    rows = frame(spark.newSession(), LAYOUT, HISTORY).localCheckpoint()
+    history = History(rows, F.col("time"), [Measure("total", "sum", "value * 12345")])
+    after, _, before = plan_of(aggregate_as_of(rows, ["key"], "time", history)).partition("Exchange")
+    assert "* 12345" in after and "* 12345" not in before
