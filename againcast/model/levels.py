@@ -8,9 +8,9 @@ Being whole numbers, they do not depend on how the blocks are shared among tasks
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +18,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from againcast.model.descent import BITMAP_LEVELS, paths, picked, right_turns, upper_nodes
 from againcast.schemas import LABEL
 from againcast.sources.scratch import stage
 
 # As in pyspark.ml, the edges of the bins come from about so many rows. Every row is binned and counted.
-BINS = 32
+BIN_BITS = 5
+BINS = 2**BIN_BITS
 ROWS_FOR_EDGES = 10_000
 
 BLOCK_ROWS = 32_768
 ROWS_PER_TASK = 1_000_000
 
+# A task holds about so many rows at once, in slabs that fit the processor's cache.
+HELD_ROWS = 500_000
+SLAB_ROWS = 24_000
+
+# On levels of up to so many nodes, masks select the candidates' bins, and two candidates share a count.
+MASKED_NODES = 4
+PAIRED_NODES = 8
+
 # A task holds 256 bytes of counts per candidate feature of a node; a wider level takes several passes.
 CANDIDATES_PER_PASS = 400_000
 
@@ -38,6 +48,9 @@ _POISSON = np.searchsorted(
 
 _SPLITS = "tree long, node long, feature long, cut long, decrease double, sides array<long>"
 
+# Per row: twice its place plus its label, its copies in the tree, and its bin in each candidate feature.
+_Selection = tuple[np.ndarray, np.ndarray, list[np.ndarray]]
+
 
 @dataclass
 class Node:
@@ -54,6 +67,32 @@ class Node:
         return self.label_weights[1] / sum(self.label_weights) if any(self.label_weights) else 0.5
 
 
+@dataclass(frozen=True, eq=False)
+class _Question:
+    """The open ``nodes`` on one level of a tree, their ``candidates``, and the way to their ``places``.
+
+    A row's place is at first its path through the ``upper`` splits. Each of the ``lower`` levels has a
+    feature and a step per place, and ``(step + bin) // BINS`` is the place on the next level.
+    """
+
+    nodes: np.ndarray
+    candidates: np.ndarray
+    upper: np.ndarray
+    lower: list[tuple[np.ndarray, np.ndarray]]
+    places: np.ndarray
+    place_count: int
+
+
+@dataclass(frozen=True, eq=False)
+class _Slab:
+    """The columns of one or more blocks, with each block's row count and dice."""
+
+    blocks: list[tuple[int, bytes]]
+    labels: np.ndarray
+    bins: np.ndarray
+    turns: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class GrownTrees:
     trees: list[list[Node]]
@@ -108,13 +147,11 @@ def grow_trees(
     """Grow the trees on all examples, whose features are finite doubles; ``weights`` are by label."""
     if trees < 1 or max_depth < 0 or min_rows_per_leaf < 1 or not features:
         raise ValueError("A forest needs a tree, a feature, a row per leaf and a depth of 0 or more")
-    spark = examples.sparkSession
     rows = examples.select(F.xxhash64(*keys).alias("_key"), LABEL, *features)
     edges = _bin_edges(rows, features, row_count, weights, seed)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
-    blocks = stage(_blocks(rows, features, edges, partitions)).coalesce(tasks)
-
     seed %= 2**64
+    blocks = _staged_evenly(_blocks(rows, edges, partitions, trees, seed), partitions, row_count)
+
     dice = np.random.default_rng(seed)
     tried = math.ceil(math.sqrt(len(features))) if trees > 1 else len(features)
     forest, level = [[Node()] for _ in range(trees)], [(tree, 0) for tree in range(trees)]
@@ -125,20 +162,19 @@ def grow_trees(
             for tree, own in groupby(some, key=lambda place: place[0]):
                 nodes = np.array([node for _, node in own])
                 candidates = dice.random((len(nodes), len(features))).argsort()[:, :tried]
-                questions[tree] = (nodes, candidates.T.copy(), _routes(forest[tree], nodes))
-            splits += _best_splits(blocks, questions, depth, weights, min_rows_per_leaf, seed)
+                questions[tree] = _question(forest[tree], depth, nodes, candidates.T.copy())
+            splits += _best_splits(blocks, questions, weights, min_rows_per_leaf)
         level = []
-        for split in splits:
-            tree = forest[split["tree"]]
-            node, sides = tree[split["node"]], np.reshape(split["sides"], (2, 2)) * weights
-            node.label_weights = tuple(sides.sum(axis=0).tolist())
-            if split["decrease"] > 0 and depth < max_depth:
-                node.left, node.decrease = len(tree), split["decrease"]
-                node.feature, node.cut = split["feature"], split["cut"]
-                for side in sides.tolist():
+        for number, asked, feature, cut, decrease, counts in splits:
+            tree, node = forest[number], forest[number][asked]
+            left, right = [(counts[n] * weights[0], counts[n + 1] * weights[1]) for n in (0, 2)]
+            node.label_weights = (left[0] + right[0], left[1] + right[1])
+            if decrease > 0 and depth < max_depth:
+                node.left, node.feature, node.cut, node.decrease = len(tree), feature, cut, decrease
+                for side in (left, right):
                     if all(side):
-                        level.append((split["tree"], len(tree)))
-                    tree.append(Node(tuple(side)))
+                        level.append((number, len(tree)))
+                    tree.append(Node(side))
     return GrownTrees([_pruned(tree) for tree in forest], list(features), edges)
 
 
@@ -165,15 +201,17 @@ def _bin_edges(
     return [edges(feature) for feature in features]
 
 
-def _blocks(rows: DataFrame, features: Sequence[str], edges: list[np.ndarray], partitions: int) -> DataFrame:
+def _blocks(rows: DataFrame, edges: list[np.ndarray], partitions: int, trees: int, seed: int) -> DataFrame:
     """Blocks of rows, each row its label and its bins. A row's place follows from the values alone."""
-    block_size = BLOCK_ROWS * (len(features) + 1)
+    width = len(edges) + 1
+    block_size = BLOCK_ROWS * width
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         held = b""
         for batch in batches:
-            bins = [np.searchsorted(edge, batch[name].to_numpy()) for name, edge in zip(features, edges)]
-            held += np.column_stack([np.asarray(batch[LABEL]), *bins]).astype(np.uint8).tobytes()
+            labels, *columns = batch["values"].flatten().to_numpy().reshape(-1, width).T.copy()
+            bins = [(own > edge[:, None]).sum(axis=0, dtype=np.uint8) for own, edge in zip(columns, edges)]
+            held += np.column_stack([labels.astype(np.uint8), *bins]).tobytes()
             while len(held) >= block_size:
                 yield held[:block_size]
                 held = held[block_size:]
@@ -183,59 +221,167 @@ def _blocks(rows: DataFrame, features: Sequence[str], edges: list[np.ndarray], p
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, cells in enumerate(cut(batches)):
             block = number * partitions + TaskContext.get().partitionId()
-            yield pa.record_batch({"block": [block], "cells": [cells]})
+            yield pa.record_batch({"block": [block], "cells": [cells], "dice": [_dice(block, trees, seed)]})
 
     placed = rows.repartition(partitions, "_key").sortWithinPartitions(*rows.columns)
-    return placed.mapInArrow(pack, "block long, cells binary").withColumn("width", F.lit(len(features) + 1))
-
-
-def _routes(tree: list[Node], asked: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The tree as arrays. A leaf is its own child, and nodes that are not asked about share a spare slot."""
-    slots = np.full(len(tree), len(asked))
-    slots[asked] = np.arange(len(asked))
-    return (
-        np.array([node.feature for node in tree]),
-        np.array([node.cut for node in tree], np.uint8),
-        np.array([node.left or number for number, node in enumerate(tree)]),
-        slots,
-    )
+    # Spark weighs every column of an Arrow batch after each row, so the values travel as one.
+    values = placed.select(F.array(*[F.col(n).cast("double") for n in rows.columns[1:]]).alias("values"))
+    return values.mapInArrow(pack, "block long, cells binary, dice binary").withColumn("width", F.lit(width))
+
+
+def _dice(block: int, trees: int, seed: int) -> bytes:
+    """The state that each tree's random numbers for the block start from, so that no level seeds anew."""
+    starts = [np.random.PCG64([tree + 1, block + 1, seed]).state["state"] for tree in range(trees)]
+    return b"".join(start["state"].to_bytes(16) + start["inc"].to_bytes(16) for start in starts)
+
+
+def _staged_evenly(blocks: DataFrame, partitions: int, row_count: int) -> DataFrame:
+    """A level lasts as long as its slowest task, so every core gets equally many files of like size."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(row_count / ROWS_PER_TASK / cores)
+    turn = F.expr(f"int((block % {partitions} + block div {partitions}) % {tasks})")
+    return stage(blocks.repartitionById(tasks, turn)).coalesce(tasks)
+
+
+def _question(tree: list[Node], depth: int, nodes: np.ndarray, candidates: np.ndarray) -> _Question:
+    """Rows that meet a leaf above the level go on to a spare node, which is never asked about."""
+    spare, tree = len(tree), [*tree, Node()]
+    features = np.array([node.feature for node in tree])
+    cuts = np.minimum([node.cut for node in tree], BINS - 1)
+    lefts = np.array([node.left or spare for node in tree])
+    children = np.column_stack([lefts, np.minimum(lefts + 1, spare)])
+    (passed,), (reached,) = upper_nodes(np.array([0]), children, depth)
+    lower = []
+    for _ in range(depth - BITMAP_LEVELS):
+        is_split = lefts[reached] != spare
+        left_places = np.where(is_split, 2 * is_split.cumsum() - 1, 0)
+        steps = (left_places + 1) * BINS - 1 - cuts[reached]
+        lower.append((features[reached], steps.astype(np.min_scalar_type(steps.max() + BINS))))
+        reached = np.append(spare, children[reached[is_split]])
+    places = np.zeros(len(tree), np.intp)
+    places[reached] = np.arange(len(reached))
+    upper = features[passed] * BINS + cuts[passed]
+    return _Question(nodes, candidates, upper, lower, places[nodes], len(reached))
+
+
+def _runs(blocks: Iterable[dict], rows: int) -> Iterator[list[dict]]:
+    """The blocks in runs that end on reaching so many rows."""
+    run, size = [], 0
+    for block in blocks:
+        run.append(block)
+        size += len(block["cells"]) // block["width"]
+        if size >= rows:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def _slab(blocks: Sequence[dict], splits: Sequence[tuple[int, int]]) -> _Slab:
+    parts = [np.frombuffer(block["cells"], np.uint8).reshape(-1, block["width"]) for block in blocks]
+    cells = np.concatenate(parts).T.copy()
+    sized = [(len(part), block["dice"]) for part, block in zip(parts, blocks)]
+    return _Slab(sized, cells[0], cells[1:], right_turns(cells[1:], splits))
+
+
+def _rolls(generator: np.random.PCG64, slab: _Slab, tree: int) -> np.ndarray:
+    """A 16-bit random number for each row, the same on every level of the tree."""
+    rolls, state = [], generator.state
+    for size, dice in slab.blocks:
+        start, step = divmod(int.from_bytes(dice[32 * tree : 32 * tree + 32]), 2**128)
+        generator.state = state | {"state": {"state": start, "inc": step}}
+        rolls.append(generator.random_raw((size + 3) // 4).astype("<u8", copy=False).view("<u2")[:size])
+    return np.concatenate(rolls)
+
+
+def _label_counts(blocks: Iterable[dict], questions: dict[int, _Question]) -> dict[int, np.ndarray]:
+    """Each tree's drawn rows by candidate, node, label and bin."""
+    counts = {tree: np.zeros((*own.candidates.shape, 2, BINS), np.uint32) for tree, own in questions.items()}
+    codes, generator = np.unique([own.upper for own in questions.values()]), np.random.PCG64(0)
+    splits = [divmod(code, BINS) for code in codes.tolist()]
+    uppers = {tree: np.searchsorted(codes, own.upper) for tree, own in questions.items()}
+    for held in _runs(blocks, HELD_ROWS):
+        slabs = [_slab(run, splits) for run in _runs(held, SLAB_ROWS)]
+        for tree, question in questions.items():
+            select = _masked if question.place_count <= MASKED_NODES and not question.lower else _looked_up
+            tables = _empty_tables(question)
+            for slab in slabs:
+                path = paths(slab.turns, uppers[tree], len(slab.labels))
+                _tally(tables, *select(question, slab, path, _rolls(generator, slab, tree)))
+            counts[tree] += _by_candidate(tables, question.places)
+    return counts
+
+
+def _masked(question: _Question, slab: _Slab, path: np.ndarray, rolls: np.ndarray) -> _Selection:
+    """All rows of the slab, at the price of a few byte operations per node."""
+    members = (path == question.places[:, None].astype(np.uint8)).view(np.uint8)
+    bins = [np.bitwise_or.reduce(slab.bins[features] * members) for features in question.candidates]
+    return path * 2 + slab.labels, picked(_POISSON, rolls), bins
+
+
+def _looked_up(question: _Question, slab: _Slab, path: np.ndarray, rolls: np.ndarray) -> _Selection:
+    """The drawn rows of the slab, at a price that does not depend on the number of nodes."""
+    drawn = np.flatnonzero(rolls >= int(_POISSON.searchsorted(np.uint8(1))))
+    group = picked(path * 2 + slab.labels, drawn)
+    place = (group // 2).astype(np.intp)
+
+    def bins_in(features: np.ndarray) -> np.ndarray:
+        cells = picked(features * len(path), place)
+        cells += drawn
+        return picked(slab.bins, cells)
+
+    for features, steps in question.lower:
+        moved = (picked(steps, place) + bins_in(features)) >> BIN_BITS
+        group, place = moved * 2 + (group & 1), moved.astype(np.intp)
+    candidates = np.zeros((len(question.candidates), question.place_count), np.intp)
+    candidates[:, question.places] = question.candidates
+    return group, picked(_POISSON, picked(rolls, drawn)), [bins_in(features) for features in candidates]
+
+
+def _empty_tables(question: _Question) -> list[np.ndarray]:
+    """Counts by place, label and the bins of one candidate, or of two where there are few places."""
+    shared = batched(question.candidates, 2 if question.place_count <= PAIRED_NODES else 1)
+    return [np.zeros((question.place_count, 2, *[BINS] * len(some))) for some in shared]
+
+
+def _tally(tables: list[np.ndarray], group: np.ndarray, copies: np.ndarray, bins: list[np.ndarray]) -> None:
+    first, copies = group.astype(np.min_scalar_type(tables[0].size - 1)) * BINS, copies.astype(float)
+    for table, some in zip(map(np.ravel, tables), batched(bins, tables[0].ndim - 2)):
+        cell = (first + some[0]) * BINS + some[1] if len(some) == 2 else first + some[0]
+        # ``bincount`` is quicker per row, but fills a whole new table.
+        if len(table) > 2 * len(cell):
+            np.add.at(table, cell.astype(np.intp), copies)
+        else:
+            table += np.bincount(cell, copies, len(table))
+
+
+def _by_candidate(tables: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+    """The counts at the places; those of two candidates are the margins of their joint table."""
+    counts = []
+    for asked in (table[places] for table in tables):
+        counts += [asked.sum(axis=3), asked.sum(axis=2)] if asked.ndim == 4 else [asked]
+    return np.array(counts, np.uint32)
 
 
 def _best_splits(
-    blocks: DataFrame, questions: dict, depth: int, weights: Sequence[float], min_rows: int, seed: int
-) -> list[dict]:
-    """One pass over the blocks. ``questions`` has each tree's nodes, their candidate features and routes."""
+    blocks: DataFrame, questions: dict[int, _Question], weights: Sequence[float], min_rows: int
+) -> list[tuple]:
+    """One pass over the blocks, which answers each tree's question with rows as in ``_SPLITS``."""
     context = blocks.sparkSession.sparkContext
-    shared, poisson = context.broadcast(questions), _POISSON
+    # Unlike a function, a broadcast value cannot bring its class along to executors.
+    shared = context.broadcast({tree: vars(question) for tree, question in questions.items()})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {
-            tree: np.zeros((len(candidates), (len(nodes) + 1) * 2 * BINS), np.uint32)
-            for tree, (nodes, candidates, _) in shared.value.items()
-        }
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            cells, width = np.frombuffer(block["cells"], np.uint8), block["width"]
-            bins = cells[1:]
-            for tree, (_, candidates, (features, cuts, lefts, slots)) in shared.value.items():
-                dice = np.random.default_rng([tree + 1, block["block"] + 1, seed])
-                draws = poisson.take(dice.integers(2**16, size=len(cells) // width, dtype=np.uint16))
-                drawn = np.flatnonzero(draws > 0)
-                starts, copies, node = drawn * width, draws.take(drawn).astype(np.uint32), 0
-                for _ in range(depth):
-                    node = lefts.take(node) + (bins.take(starts + features.take(node)) > cuts.take(node))
-                slot = slots.take(node)
-                first_bin = (slot * 2 + cells.take(starts)) * BINS
-                for own, feature in zip(counts[tree], candidates):
-                    np.add.at(own, first_bin + bins.take(starts + feature.take(slot, mode="clip")), copies)
-        for tree, own in counts.items():
-            asked = own[:, : -2 * BINS]
-            packed = asked.astype(np.min_scalar_type(asked.max()))
+        read = (block for batch in batches for block in batch.to_pylist())
+        asked = {tree: _Question(**fields) for tree, fields in shared.value.items()}
+        for tree, own in _label_counts(read, asked).items():
+            packed = own.astype(np.min_scalar_type(own.max()))
             yield pa.record_batch({"tree": [tree], "kind": [packed.dtype.str], "counts": [packed.tobytes()]})
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
         for tree, own in groupby(parts, key=lambda part: part["tree"]):
-            nodes, candidates, _ = shared.value[tree]
+            nodes, candidates = shared.value[tree]["nodes"], shared.value[tree]["candidates"]
             counts = sum(np.frombuffer(part["counts"], part["kind"]).astype(np.int64) for part in own)
             left = counts.reshape(-1, len(nodes), 2, BINS).transpose(2, 1, 0, 3).cumsum(axis=-1)
             whole = left[..., -1:]
@@ -260,12 +406,15 @@ def _best_splits(
             )
 
     counted = blocks.mapInArrow(count, "tree long, kind string, counts binary")
-    by_tree = counted.repartition(min(len(questions), context.defaultParallelism, 2**depth), "tree")
+    widest = max(len(question.nodes) for question in questions.values())
+    by_tree = counted.repartition(min(len(questions), context.defaultParallelism, widest // 16 + 1), "tree")
     try:
         splits = by_tree.sortWithinPartitions("tree").mapInArrow(choose, _SPLITS).toArrow()
     finally:
         shared.destroy()
-    return splits.sort_by([("tree", "ascending"), ("node", "ascending")]).to_pylist()
+    *plain, sides = splits.sort_by([("tree", "ascending"), ("node", "ascending")]).columns
+    sides = sides.combine_chunks().flatten().to_numpy().reshape(-1, 4)
+    return list(zip(*[column.to_numpy().tolist() for column in plain], sides.tolist()))
 
 
 def _impurity(counts: np.ndarray, weights: Sequence[float]) -> np.ndarray:
@@ -285,8 +434,9 @@ def _pruned(tree: list[Node]) -> list[Node]:
     return tree
 
 
-def _reachable(tree: list[Node], number: int = 0) -> Iterator[int]:
-    yield number
-    if (left := tree[number].left) is not None:
-        yield from _reachable(tree, left)
-        yield from _reachable(tree, left + 1)
+def _reachable(tree: list[Node]) -> Iterator[int]:
+    waiting = [0]
+    while waiting:
+        yield (number := waiting.pop())
+        if (left := tree[number].left) is not None:
+            waiting += (left + 1, left)
