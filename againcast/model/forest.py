@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from againcast.functions.scores import finite_or_zero
 from againcast.jobs import log
+from againcast.model.descent import BITMAP_LEVELS, paths, picked, right_turns, upper_nodes
 from againcast.operators.encoding import text_columns, with_codes
 
 # The most nodes that a forest may have to be collected and broadcast; about 200 MB.
 MAX_NODES = 5_000_000
 
+# Upper levels are passed by bitmaps as long as all trees together have no more different splits there.
+MAX_BITMAPS = 2_000
+
 
 @dataclass(frozen=True, eq=False)
 class Forest:
@@ -93,21 +97,22 @@ class Forest:
         return encoded.withColumns({name: self._probability(encoded)} | restored).drop("_texts")
 
     def _probability(self, rows: DataFrame) -> Column:
-        shared, depth = self._shared, self._depth
+        shared, width = self._shared, len(self.feature_names)
 
         @F.arrow_udf("double")
         def mean_leaf_share(inputs: pa.Array) -> pa.Array:
-            roots, features, thresholds, children, shares = shared.value
-            values = inputs.flatten().to_numpy()
-            row_starts = np.arange(len(inputs)) * (len(values) // max(len(inputs), 1))
-            total = np.zeros(len(inputs))
-            for root in roots:
-                node = np.full(len(inputs), root)
-                for _ in range(depth):
-                    goes_right = values.take(row_starts + features.take(node)) > thresholds.take(node)
-                    node = children.take(2 * node + goes_right)
-                total += shares.take(node)
-            return pa.array(total / len(roots))
+            splits, uppers, ends, lower_levels, features, thresholds, children, shares = shared.value
+            count = len(inputs)
+            columns = inputs.flatten().to_numpy().reshape(count, width).T.copy()
+            turns, rows, total = right_turns(columns, splits), np.arange(count), np.zeros(count)
+            starts = features * count
+            for upper, reached in zip(uppers, ends):
+                node = picked(reached, paths(turns, upper, count))
+                for _ in range(lower_levels):
+                    goes_right = picked(columns, picked(starts, node) + rows) > picked(thresholds, node)
+                    node = picked(children, 2 * node + goes_right)
+                total += picked(shares, node)
+            return pa.array(total / len(ends))
 
         present = set(rows.columns)
         inputs = [finite_or_zero(n) if n in present else F.lit(0.0) for n in self.feature_names]
@@ -122,7 +127,18 @@ class Forest:
                 raise ValueError(f"A tree of model {self.version} has a cycle")
         return depth
 
+    def _upper_levels(self) -> tuple[list[tuple[int, float]], np.ndarray, np.ndarray, int]:
+        """Their different splits, each tree's places in that list, its paths' ends, and the levels below."""
+        for levels in reversed(range(min(self._depth, BITMAP_LEVELS) + 1)):
+            passed, ends = upper_nodes(self.roots, self.children, levels)
+            pairs = zip(self.features[passed].ravel().tolist(), self.thresholds[passed].ravel().tolist())
+            places = {}
+            uppers = np.array([places.setdefault(pair, len(places)) for pair in pairs], np.intp)
+            if len(places) <= MAX_BITMAPS:
+                break
+        return list(places), uppers.reshape(passed.shape), ends, self._depth - levels
+
     @cached_property
     def _shared(self) -> Broadcast:
-        arrays = (self.roots, self.features, self.thresholds, self.children.ravel(), self.shares)
+        arrays = (*self._upper_levels(), self.features, self.thresholds, self.children.ravel(), self.shares)
         return SparkSession.active().sparkContext.broadcast(arrays)
