@@ -14,7 +14,7 @@ from againcast.jobs import Report, job, log
 from againcast.model import metrics
 from againcast.model.fitting import FittedForest, ForestSettings, fit_forest, side_by_side
 from againcast.model.forest import Forest
-from againcast.model.inputs import class_counts, example_keys, input_names, read_examples
+from againcast.model.inputs import IDENTIFIERS, class_counts, example_keys, input_names, read_examples
 from againcast.model.registry import save_model
 from againcast.model.splits import IS_TEST, IS_TRAIN, stratified_folds, stratified_split
 from againcast.operators.running import bucketed_totals
@@ -47,7 +47,7 @@ def evaluate_holdout(
     spark: SparkSession, training: str, scores: str, settings: ForestSettings = _DEFAULT
 ) -> Report:
     """Fit on four fifths of each label, score the other fifth and report on those scores."""
-    examples = read_examples(spark, training)
+    examples = _used_columns(read_examples(spark, training))
     split = stage(stratified_split(examples, example_keys(examples), seed=settings.seed))
     fitted = fit_forest(split.where(IS_TRAIN), input_names(examples), settings)
     scored = _score_test_rows(split, {"probability": fitted.forest})
@@ -64,7 +64,7 @@ def cross_validate(
     settings: ForestSettings = _DEFAULT,
 ) -> Report:
     """Score each stratified fold with a forest fitted on the others, and report the areas."""
-    examples = read_examples(spark, training)
+    examples = _used_columns(read_examples(spark, training))
     keys, features = example_keys(examples), input_names(examples)
     folded = stage(stratified_folds(examples, keys, folds))
 
@@ -191,6 +191,11 @@ def try_habit_features(
     )
 
 
+def _used_columns(examples: DataFrame) -> DataFrame:
+    """Without the identifiers that are no keys, which a split would shuffle, sort and stage for nothing."""
+    return examples.drop(*[name for name in IDENTIFIERS if name not in example_keys(examples)])
+
+
 def _fit_on_all(spark: SparkSession, training: str, settings: ForestSettings) -> FittedForest:
     examples = read_examples(spark, training)
     return fit_forest(examples, input_names(examples), settings)

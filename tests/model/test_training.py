@@ -185,3 +185,14 @@ def test_the_trial_of_habit_features_saves_the_extended_model(spark, events, tmp
     report = training.try_habit_features(spark, events, f"{tmp_path}/scores", registry, START, SMALL)
     assert (report["base_auc"], report["extended_auc"]) == (1, 1)
     assert read_model_versions(spark, registry).first().feature_names == [*FEATURES, *HABIT_FEATURES]
+
+
+@pytest.mark.parametrize("evaluate", [training.evaluate_holdout, training.cross_validate])
+def test_a_split_carries_only_keys_inputs_and_labels(spark, table, tmp_path, monkeypatch, evaluate):
+    def stop(rows):
+        raise InterruptedError(rows.columns[:-1])
+
+    monkeypatch.setattr(training, "stage", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        evaluate(spark, table, f"{tmp_path}/scores")
+    assert stopped.value.args == (["row_id", *INPUTS, LABEL],)
