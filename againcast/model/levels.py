@@ -3,13 +3,18 @@
 The method is that of ``pyspark.ml``: binned inputs, Poisson bootstrap, a random root-sized share of the
 features at each node, weighted Gini gain, and sibling leaves merged where they decide alike. But rows
 are staged as blocks with one byte per input, and tasks count labels per node and bin a block at a time
-instead of row by row. The counts are shuffled by tree, and only the chosen splits reach the driver.
-Being whole numbers, they do not depend on how the blocks are shared among tasks.
+instead of row by row. The counts are shuffled and summed by tree. Being whole numbers, they do not
+depend on how the blocks are shared among tasks.
+
+On the narrow upper levels, tasks count only the smaller side of each split, but in every feature. These
+few sums are collected, and the other side's are what remains of the parent's. On the wider levels, tasks
+count the candidate features of every open node, and only the chosen splits are collected.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import batched, groupby, product
 
 import numpy as np
@@ -41,11 +46,18 @@ PAIRED_NODES = 8
 # A task holds 256 bytes of counts per candidate feature of a node; a wider level takes several passes.
 CANDIDATES_PER_PASS = 400_000
 
+# Counting only the smaller sides, but in every feature, pays up to so many features for each candidate.
+FEATURES_PER_CANDIDATE = 4
+
+# A tree's copies of one slab's rows add up to less than 2**21, so three trees fit into one number.
+_LANE_BITS = 21
+
 # How often a row enters a tree, for every 16-bit random number.
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)]), (np.arange(2**16) + 0.5) / 2**16
 ).astype(np.uint8)
 
+_COUNTS = "tree long, nodes long, kind string, counts binary"
 _SPLITS = "tree long, node long, feature long, cut long, decrease double, sides array<long>"
 
 # Per row: twice its place plus its label, its copies in the tree, and its bin in each candidate feature.
@@ -73,6 +85,7 @@ class _Question:
 
     A row's place is at first its path through the ``upper`` splits. Each of the ``lower`` levels has a
     feature and a step per place, and ``(step + bin) // BINS`` is the place on the next level.
+    Where the parents' counts are known, ``fewer_left`` marks the parents whose left side is the smaller.
     """
 
     nodes: np.ndarray
@@ -81,6 +94,7 @@ class _Question:
     lower: list[tuple[np.ndarray, np.ndarray]]
     places: np.ndarray
     place_count: int
+    fewer_left: np.ndarray | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -155,6 +169,8 @@ def grow_trees(
     dice = np.random.default_rng(seed)
     tried = math.ceil(math.sqrt(len(features))) if trees > 1 else len(features)
     forest, level = [[Node()] for _ in range(trees)], [(tree, 0) for tree in range(trees)]
+    choose = partial(_best_splits, weights=weights, min_rows=min_rows_per_leaf)
+    known = {}
     for depth in range(max(max_depth, 1)):
         splits = []
         for some in batched(level, CANDIDATES_PER_PASS // tried):
@@ -163,7 +179,16 @@ def grow_trees(
                 nodes = np.array([node for _, node in own])
                 candidates = dice.random((len(nodes), len(features))).argsort()[:, :tried]
                 questions[tree] = _question(forest[tree], depth, nodes, candidates.T.copy())
-            splits += _best_splits(blocks, questions, weights, min_rows_per_leaf)
+            if _is_subtracted(depth, trees, len(features), tried):
+                known = _counts_by_subtraction(blocks, questions, known)
+                chosen = pa.Table.from_batches(
+                    choose(tree, own, known[tree][own.candidates, own.places])
+                    for tree, own in questions.items()
+                )
+            else:
+                known.clear()
+                chosen = _one_pass(blocks, questions, _label_counts, choose, _SPLITS)
+            splits += _split_rows(chosen)
         level = []
         for number, asked, feature, cut, decrease, counts in splits:
             tree, node = forest[number], forest[number][asked]
@@ -264,6 +289,38 @@ def _question(tree: list[Node], depth: int, nodes: np.ndarray, candidates: np.nd
     return _Question(nodes, candidates, upper, lower, places[nodes], len(reached))
 
 
+def _is_subtracted(depth: int, trees: int, features: int, tried: int) -> bool:
+    """Whether smaller sides are quicker to count, and the level's counts few enough to collect."""
+    # Features are counted in pairs, whose tables outgrow the processor's cache on wider levels.
+    is_quicker = 2**depth <= 4 * PAIRED_NODES and features <= FEATURES_PER_CANDIDATE * tried
+    return is_quicker and trees * 2**depth * features <= CANDIDATES_PER_PASS // 4
+
+
+def _counts_by_subtraction(
+    blocks: DataFrame, questions: dict[int, _Question], parents: dict[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """Each tree's drawn rows by feature, place, label and bin, given those of the level above, if any."""
+    if parents:
+        questions = {tree: _with_smaller_sides(own, parents[tree]) for tree, own in questions.items()}
+    counter = _side_counts if parents else _root_counts
+    summed = _one_pass(blocks, questions, counter, lambda tree, _, own: _packed(tree, own), _COUNTS)
+    counts = {}
+    for part in summed.to_pylist():
+        tree, own = part["tree"], _unpacked(part)
+        if parents:
+            left = np.where(questions[tree].fewer_left[:, None, None], own, parents[tree] - own)
+            own = np.hstack([left, parents[tree] - left])
+        counts[tree] = own
+    return counts
+
+
+def _with_smaller_sides(question: _Question, parents: np.ndarray) -> _Question:
+    places = np.arange(parents.shape[1])
+    features, cuts = np.divmod(question.upper[-len(places) :], BINS)
+    reached = parents[features, places].sum(axis=1).cumsum(axis=1)
+    return replace(question, fewer_left=2 * reached[places, cuts] < reached[:, -1])
+
+
 def _runs(blocks: Iterable[dict], rows: int) -> Iterator[list[dict]]:
     """The blocks in runs that end on reaching so many rows."""
     run, size = [], 0
@@ -294,12 +351,74 @@ def _rolls(generator: np.random.PCG64, slab: _Slab, tree: int) -> np.ndarray:
     return np.concatenate(rolls)
 
 
+def _is_drawn(rolls: np.ndarray) -> np.ndarray:
+    return rolls >= int(_POISSON.searchsorted(np.uint8(1)))
+
+
+def _upper_splits(questions: dict[int, _Question]) -> tuple[list[tuple[int, int]], dict[int, np.ndarray]]:
+    """The different upper splits of all trees, and each tree's places in that list."""
+    codes = np.unique([own.upper for own in questions.values()])
+    uppers = {tree: np.searchsorted(codes, own.upper) for tree, own in questions.items()}
+    return [divmod(code, BINS) for code in codes.tolist()], uppers
+
+
+def _paired_cells(slab: _Slab) -> list[np.ndarray]:
+    """For every two features, each row's cell in a table by label and their bins."""
+    labels = slab.labels.astype(np.uint16)
+    return [reduce(lambda cell, bins: cell * BINS + bins, some, labels) for some in batched(slab.bins, 2)]
+
+
+def _paired_tables(slab: _Slab, places: int, kind: type) -> list[np.ndarray]:
+    return [np.zeros((places, 2, *[BINS] * len(some)), kind) for some in batched(slab.bins, 2)]
+
+
+def _root_counts(blocks: Iterable[dict], questions: dict[int, _Question]) -> dict[int, np.ndarray]:
+    """Each tree's drawn rows by feature, root, label and bin. A row has the same cells in all trees."""
+    counts, generator = dict.fromkeys(questions, 0), np.random.PCG64(0)
+    for slab in (_slab(run, []) for run in _runs(blocks, SLAB_ROWS)):
+        cells = [own.astype(np.intp) for own in _paired_cells(slab)]
+        for some in batched(questions, 63 // _LANE_BITS):
+            lanes = {tree: lane * _LANE_BITS for lane, tree in enumerate(some)}
+            tables, copies = _paired_tables(slab, 1, np.int64), 0
+            for tree, lane in lanes.items():
+                copies |= picked(_POISSON, _rolls(generator, slab, tree)).astype(np.int64) << lane
+            for table, cell in zip(tables, cells):
+                np.add.at(table.ravel(), cell, copies)
+            shared = _by_candidate(tables)
+            for tree, lane in lanes.items():
+                counts[tree] += (shared >> lane) & (2**_LANE_BITS - 1)
+    return counts
+
+
+def _side_counts(blocks: Iterable[dict], questions: dict[int, _Question]) -> dict[int, np.ndarray]:
+    """Each tree's drawn rows on the smaller sides of its last splits, by feature, parent, label and bin."""
+    counts, generator = dict.fromkeys(questions, 0), np.random.PCG64(0)
+    splits, uppers = _upper_splits(questions)
+    for tree, question in questions.items():
+        # With the opposite bitmap where the left side is smaller, a last turn right leads to that side.
+        uppers[tree][-len(question.fewer_left) :] += len(splits) * question.fewer_left
+    for held in _runs(blocks, HELD_ROWS):
+        slabs = (_slab(run, splits) for run in _runs(held, 2 * SLAB_ROWS))
+        ready = [(slab, np.vstack([slab.turns, ~slab.turns]), _paired_cells(slab)) for slab in slabs]
+        for tree, question in questions.items():
+            parents = len(question.fewer_left)
+            tables = _paired_tables(ready[0][0], parents, np.uint32)
+            for slab, turns, cells in ready:
+                path, rolls = paths(turns, uppers[tree], len(slab.labels)), _rolls(generator, slab, tree)
+                drawn = np.flatnonzero((path >= parents) & _is_drawn(rolls))
+                parent = picked(path - parents, drawn).astype(np.min_scalar_type(tables[0].size))
+                copies = picked(_POISSON, picked(rolls, drawn)).astype(np.uint32)
+                for table, own in zip(tables, cells):
+                    cell = parent * table[0].size + picked(own, drawn)
+                    np.add.at(table.ravel(), cell.astype(np.intp), copies)
+            counts[tree] += _by_candidate(tables)
+    return counts
+
+
 def _label_counts(blocks: Iterable[dict], questions: dict[int, _Question]) -> dict[int, np.ndarray]:
     """Each tree's drawn rows by candidate, node, label and bin."""
     counts = {tree: np.zeros((*own.candidates.shape, 2, BINS), np.uint32) for tree, own in questions.items()}
-    codes, generator = np.unique([own.upper for own in questions.values()]), np.random.PCG64(0)
-    splits = [divmod(code, BINS) for code in codes.tolist()]
-    uppers = {tree: np.searchsorted(codes, own.upper) for tree, own in questions.items()}
+    (splits, uppers), generator = _upper_splits(questions), np.random.PCG64(0)
     for held in _runs(blocks, HELD_ROWS):
         slabs = [_slab(run, splits) for run in _runs(held, SLAB_ROWS)]
         for tree, question in questions.items():
@@ -308,7 +427,7 @@ def _label_counts(blocks: Iterable[dict], questions: dict[int, _Question]) -> di
             for slab in slabs:
                 path = paths(slab.turns, uppers[tree], len(slab.labels))
                 _tally(tables, *select(question, slab, path, _rolls(generator, slab, tree)))
-            counts[tree] += _by_candidate(tables, question.places)
+            counts[tree] += _by_candidate(table[question.places] for table in tables).astype(np.uint32)
     return counts
 
 
@@ -321,7 +440,7 @@ def _masked(question: _Question, slab: _Slab, path: np.ndarray, rolls: np.ndarra
 
 def _looked_up(question: _Question, slab: _Slab, path: np.ndarray, rolls: np.ndarray) -> _Selection:
     """The drawn rows of the slab, at a price that does not depend on the number of nodes."""
-    drawn = np.flatnonzero(rolls >= int(_POISSON.searchsorted(np.uint8(1))))
+    drawn = np.flatnonzero(_is_drawn(rolls))
     group = picked(path * 2 + slab.labels, drawn)
     place = (group // 2).astype(np.intp)
 
@@ -355,18 +474,22 @@ def _tally(tables: list[np.ndarray], group: np.ndarray, copies: np.ndarray, bins
             table += np.bincount(cell, copies, len(table))
 
 
-def _by_candidate(tables: list[np.ndarray], places: np.ndarray) -> np.ndarray:
-    """The counts at the places; those of two candidates are the margins of their joint table."""
+def _by_candidate(tables: Iterable[np.ndarray]) -> np.ndarray:
+    """The counts of each candidate; those of two are the margins of their joint table."""
     counts = []
-    for asked in (table[places] for table in tables):
-        counts += [asked.sum(axis=3), asked.sum(axis=2)] if asked.ndim == 4 else [asked]
-    return np.array(counts, np.uint32)
-
-
-def _best_splits(
-    blocks: DataFrame, questions: dict[int, _Question], weights: Sequence[float], min_rows: int
-) -> list[tuple]:
-    """One pass over the blocks, which answers each tree's question with rows as in ``_SPLITS``."""
+    for table in tables:
+        counts += [np.einsum(f"plab->pl{own}", table) for own in "ab"] if table.ndim == 4 else [table]
+    return np.array(counts)
+
+
+def _one_pass(
+    blocks: DataFrame,
+    questions: dict[int, _Question],
+    counter: Callable[[Iterable[dict], dict[int, _Question]], dict[int, np.ndarray]],
+    answer: Callable[[int, _Question, np.ndarray], pa.RecordBatch],
+    layout: str,
+) -> pa.Table:
+    """Count in all blocks, and gather the ``answer`` to each tree's question and summed counts."""
     context = blocks.sparkSession.sparkContext
     # Unlike a function, a broadcast value cannot bring its class along to executors.
     shared = context.broadcast({tree: vars(question) for tree, question in questions.items()})
@@ -374,44 +497,65 @@ def _best_splits(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = (block for batch in batches for block in batch.to_pylist())
         asked = {tree: _Question(**fields) for tree, fields in shared.value.items()}
-        for tree, own in _label_counts(read, asked).items():
-            packed = own.astype(np.min_scalar_type(own.max()))
-            yield pa.record_batch({"tree": [tree], "kind": [packed.dtype.str], "counts": [packed.tobytes()]})
+        for tree, own in counter(read, asked).items():
+            yield _packed(tree, own)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
         for tree, own in groupby(parts, key=lambda part: part["tree"]):
-            nodes, candidates = shared.value[tree]["nodes"], shared.value[tree]["candidates"]
-            counts = sum(np.frombuffer(part["counts"], part["kind"]).astype(np.int64) for part in own)
-            left = counts.reshape(-1, len(nodes), 2, BINS).transpose(2, 1, 0, 3).cumsum(axis=-1)
-            whole = left[..., -1:]
-            right = whole - left
-            impurity = _impurity(whole, weights)
-            decrease = impurity - _impurity(left, weights) - _impurity(right, weights)
-            # Rounding must not pass for a gain where both sides have the same shares.
-            is_useful = (np.minimum(sum(left), sum(right)) >= min_rows) & (decrease > impurity * 1e-12)
-            decrease = np.where(is_useful, decrease, 0)
-            slot = np.arange(len(nodes))
-            choice, cut = np.divmod(decrease.reshape(len(nodes), -1).argmax(axis=1), BINS)
-            sides = np.concatenate([left[:, slot, choice, cut], right[:, slot, choice, cut]])
-            yield pa.record_batch(
-                {
-                    "tree": np.full(len(nodes), tree),
-                    "node": nodes,
-                    "feature": candidates[choice, slot],
-                    "cut": cut,
-                    "decrease": decrease[slot, choice, cut],
-                    "sides": sides.T.tolist(),
-                }
-            )
-
-    counted = blocks.mapInArrow(count, "tree long, kind string, counts binary")
+            counts = sum(_unpacked(part).astype(np.int64) for part in own)
+            yield answer(tree, _Question(**shared.value[tree]), counts)
+
+    counted = blocks.mapInArrow(count, _COUNTS)
     widest = max(len(question.nodes) for question in questions.values())
     by_tree = counted.repartition(min(len(questions), context.defaultParallelism, widest // 16 + 1), "tree")
     try:
-        splits = by_tree.sortWithinPartitions("tree").mapInArrow(choose, _SPLITS).toArrow()
+        return by_tree.sortWithinPartitions("tree").mapInArrow(add_up, layout).toArrow()
     finally:
         shared.destroy()
+
+
+def _packed(tree: int, counts: np.ndarray) -> pa.RecordBatch:
+    """Counts by feature, node, label and bin as a row of ``_COUNTS``, in the smallest type that fits."""
+    small = counts.astype(np.min_scalar_type(counts.max()))
+    return pa.record_batch(
+        {"tree": [tree], "nodes": [small.shape[1]], "kind": [small.dtype.str], "counts": [small.tobytes()]}
+    )
+
+
+def _unpacked(part: dict) -> np.ndarray:
+    return np.frombuffer(part["counts"], part["kind"]).reshape(-1, part["nodes"], 2, BINS)
+
+
+def _best_splits(
+    tree: int, question: _Question, counts: np.ndarray, weights: Sequence[float], min_rows: int
+) -> pa.RecordBatch:
+    """Rows as in ``_SPLITS``, from the question's counts by candidate, node, label and bin."""
+    nodes = question.nodes
+    left = counts.transpose(2, 1, 0, 3).cumsum(axis=-1, dtype=np.int64)
+    whole = left[..., -1:]
+    right = whole - left
+    impurity = _impurity(whole, weights)
+    decrease = impurity - _impurity(left, weights) - _impurity(right, weights)
+    # Rounding must not pass for a gain where both sides have the same shares.
+    is_useful = (np.minimum(sum(left), sum(right)) >= min_rows) & (decrease > impurity * 1e-12)
+    decrease = np.where(is_useful, decrease, 0)
+    slot = np.arange(len(nodes))
+    choice, cut = np.divmod(decrease.reshape(len(nodes), -1).argmax(axis=1), BINS)
+    sides = np.concatenate([left[:, slot, choice, cut], right[:, slot, choice, cut]])
+    return pa.record_batch(
+        {
+            "tree": np.full(len(nodes), tree),
+            "node": nodes,
+            "feature": question.candidates[choice, slot],
+            "cut": cut,
+            "decrease": decrease[slot, choice, cut],
+            "sides": sides.T.tolist(),
+        }
+    )
+
+
+def _split_rows(splits: pa.Table) -> list[tuple]:
     *plain, sides = splits.sort_by([("tree", "ascending"), ("node", "ascending")]).columns
     sides = sides.combine_chunks().flatten().to_numpy().reshape(-1, 4)
     return list(zip(*[column.to_numpy().tolist() for column in plain], sides.tolist()))
