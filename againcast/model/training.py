@@ -5,6 +5,7 @@ from datetime import date, datetime, time
 from functools import partial, reduce
 from statistics import fmean, pstdev
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +89,9 @@ def feature_importance(examples: DataFrame, settings: ForestSettings = _DEFAULT)
     """The features ranked by how much a forest fitted on the examples relies on them."""
     ranking = fit_forest(examples, input_names(examples), settings).importances()
     log.info("The most important features: %s", ranking[:10])
-    rows = [(name, share, rank) for rank, (name, share) in enumerate(ranking, start=1)]
+    (names, shares), ranks = zip(*ranking), range(1, len(ranking) + 1)
+    # Unlike a list of rows, an Arrow table is read without starting a Python worker on every core.
+    rows = pa.table({"feature_name": names, "importance": shares, "importance_rank": ranks})
     layout = "feature_name string, importance double, importance_rank int"
     return examples.sparkSession.createDataFrame(rows, layout)
 

@@ -16,3 +16,10 @@ def test_masks_and_joint_counts_rank_as_plain_counts_do(spark, monkeypatch):
     monkeypatch.setattr(levels, "MASKED_NODES", 0)
     monkeypatch.setattr(levels, "PAIRED_NODES", 0)
     assert feature_importance(rows, settings).collect() == ranking
+
+
+def test_the_ranking_is_a_local_table_that_needs_no_python_workers(spark):
+    ranking = feature_importance(examples(spark, 200), ForestSettings(trees=1, max_depth=2))
+    assert ranking.isLocal()
+    assert [kind for _, kind in ranking.dtypes] == ["string", "double", "int"]
+    assert [row.importance_rank for row in ranking.collect()] == [1, 2, 3]
